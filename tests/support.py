@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,15 +20,41 @@ from weirhouse.definitions import definition
 from weirhouse.sources.schemas import ddl, literal_table
 from weirhouse.sources.tables import SCHEMAS
 
+Rows = DataFrame | pa.Table | Sequence[tuple]
+
+
+class Stopped(Exception):
+    """Raised by a test where a job is to be cut short."""
+
+
+@contextmanager
+def stopping(owner: object, name: str, on_call: int = 1) -> Iterator[None]:
+    """Expect the block to be cut short at the given call of a function or method."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stop_or_call(*args, **kwargs):
+        if next(calls) == on_call:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(owner, name, stop_or_call)
+        yield
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
 
 def defined_result(name: str, data_dir: str) -> pa.Table:
     """The rows that the SQL definition of a result gives."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            file = Path(data_dir, f"{table}.parquet")
-            if file.exists():
-                database.execute(f"CREATE VIEW {table} AS FROM '{file}'")
-        return database.execute(definition(name)).to_arrow_table()
+        for file in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
+        return database.sql(definition(name)).to_arrow_table()
 
 
 def source_rows(data_dir: str, table: str) -> list[dict]:
@@ -43,24 +72,30 @@ def source_frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> Da
     return literal_table(spark, ([row.get(name) for name in schema] for row in rows), schema)
 
 
-def tuples(result: DataFrame | pa.Table) -> list[tuple]:
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+def tuples(rows: Rows) -> list[tuple]:
+    if isinstance(rows, Sequence):
+        return list(rows)
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | Sequence[tuple]) -> None:
+def assert_rows(actual: Rows, expected: Rows) -> None:
     """The same rows in any order; doubles may differ in their last digits."""
-    wanted = expected if isinstance(expected, Sequence) else tuples(expected)
-    found, wanted = sorted(tuples(actual), key=_sort_key), sorted(wanted, key=_sort_key)
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
+        actual, expected = _without(actual, expected), _without(expected, actual)
+    found, wanted = sorted(tuples(actual), key=_sort_key), sorted(tuples(expected), key=_sort_key)
     for found_row, wanted_row in zip(found, wanted):
-        assert found_row == wanted_row or _close(found_row, wanted_row), f"{found_row} != {wanted_row}"
-    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+        assert _close(found_row, wanted_row), f"{found_row} != {wanted_row}"
+    assert len(found) == len(wanted), f"extra {found[len(wanted):][:3]}, missing {wanted[len(found):][:3]}"
 
 
-def assert_matches_definition(actual: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_definition(actual: DataFrame | pa.Table, name: str, data_dir: str) -> None:
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     expected = defined_result(name, data_dir)
-    assert actual.columns == expected.column_names
-    assert_rows(actual, expected)
+    assert table.column_names == expected.column_names
+    with duckdb.connect() as database:
+        assert database.from_arrow(table).types == database.from_arrow(expected).types
+    assert_rows(table, expected)
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -69,8 +104,15 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def _sort_key(row: tuple) -> str:
-    return repr([value for value in row if not _has_double(value)])
+def _without(rows: pa.Table, others: pa.Table) -> pa.Table:
+    with duckdb.connect() as database:
+        database.register("these", rows)
+        database.register("those", others)
+        return database.sql("FROM these EXCEPT ALL FROM those").to_arrow_table()
+
+
+def _sort_key(row: tuple) -> tuple[str, str]:
+    return repr([value for value in row if not _has_double(value)]), repr(row)
 
 
 def _has_double(value: object) -> bool:

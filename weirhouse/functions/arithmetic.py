@@ -23,15 +23,19 @@ def _divide(a: str, b: str) -> str:
     return f"if({b} = 0, {infinity}, {a} / {b})"
 
 
-# Euclid's algorithm takes at most 1.45 steps per bit of the smaller number (Lamé's theorem), so
-# the usual small quantities cost only a few steps.
-_GCD = """
-    aggregate(
+def _euclid(result: str) -> str:
+    """Reduce ``(a, b)`` until ``pair[0]`` is their greatest common divisor, up to its sign.
+
+    That takes at most 1.45 steps per bit of the smaller number (Lamé's theorem), so the usual
+    small quantities cost only a few steps.
+    """
+    return f"""aggregate(
         sequence(0, 2 + int(1.45 * log2(1 + least(abs(double(a)), abs(double(b)))))),
         array(a, b),
         (pair, step) -> if(pair[1] = 0, pair, array(pair[1], pair[0] % pair[1])),
-        pair -> try_multiply(pair[0], bigint(signum(pair[0]))))
-"""
+        pair -> try_cast(abs({result}) AS bigint))"""
+
+
 # The top 53 bits of a hash, which is all that a double holds.
 _DRAW = "(xxhash64(seed, row_key) >>> 11) / pow(2, 53)"
 
@@ -54,12 +58,12 @@ FUNCTIONS = {
     "asec": SqlFunction("x double", "double", f"acos({_divide('1', 'x')})"),
     "acsc": SqlFunction("x double", "double", f"asin({_divide('1', 'x')})"),
     "acot": SqlFunction("x double", "double", f"atan({_divide('1', 'x')})"),
-    "gcd": SqlFunction("a bigint, b bigint", "bigint", _GCD),
+    "gcd": SqlFunction("a bigint, b bigint", "bigint", _euclid("pair[0]::decimal(19)")),
     # Null when both numbers are 0 or the result does not fit.
     "lcm": SqlFunction(
         "a bigint, b bigint",
         "bigint",
-        f"try_cast(abs(cast(a div nullif({_GCD}, 0) AS decimal(19)) * b) AS bigint)",
+        _euclid("(a div CASE pair[0] WHEN 0 THEN NULL WHEN -1 THEN 1 ELSE pair[0] END) * b::decimal(19)"),
     ),
     # 1 for any n up to 0, and null above 20.
     "fact": SqlFunction("n bigint", "bigint", "if(n < 0, 1, factorial(try_cast(n AS int)))"),

@@ -17,9 +17,9 @@ def is_null_token(name: str) -> str:
     return f"`{name}` IN {NULL_TOKENS}"
 
 
-def is_missing(name: str) -> str:
-    """Whether the field is null or a null token."""
-    return f"(`{name}` IS NULL OR {is_null_token(name)})"
+def is_present(name: str) -> str:
+    """Whether the field holds a value; never null."""
+    return f"(`{name}` IS NOT NULL AND NOT {is_null_token(name)})"
 
 
 def present(name: str) -> str:
@@ -29,21 +29,35 @@ def present(name: str) -> str:
 
 @dataclass(frozen=True)
 class FieldType:
-    """A type with one exact spelling, stricter than Spark's casts, which trim and guess."""
+    """A type with one exact spelling, stricter than Spark's casts, which trim and guess.
+
+    ``always_converts`` is false if text can match the pattern and still be no value of the type.
+    """
 
     name: str
     sql_type: str
     pattern: str
+    always_converts: bool = True
 
     def fits(self, name: str) -> str:
-        """Whether the field is well-formed; never null."""
-        return f"({self.parse(f'`{name}`')} IS NOT NULL)"
+        """Whether the field is well-formed."""
+        return self._matches(f"`{name}`") + self._converts(name)
+
+    def fits_unless_missing(self, name: str) -> str:
+        """Whether the field is missing or well-formed; never null."""
+        return f"(`{name}` IS NULL OR {is_null_token(name)} OR {self.fits(name)})"
 
     def parse(self, text: str) -> str:
         """The typed value of a text expression, or null unless it is well-formed."""
-        return f"if({text} RLIKE r'\\A{self.pattern}\\z', try_cast({text} AS {self.sql_type}), NULL)"
+        return f"if({self._matches(text)}, try_cast({text} AS {self.sql_type}), NULL)"
+
+    def _matches(self, text: str) -> str:
+        return f"{text} RLIKE r'\\A{self.pattern}\\z'"
+
+    def _converts(self, name: str) -> str:
+        return "" if self.always_converts else f" AND try_cast(`{name}` AS {self.sql_type}) IS NOT NULL"
 
 
-DATE = FieldType("date", "date", r"(19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}")
+DATE = FieldType("date", "date", r"(19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}", always_converts=False)
 INTEGER = FieldType("integer", "int", r"-?[0-9]{1,9}")
 AMOUNT = FieldType("amount", "decimal(18,4)", r"-?[0-9]{1,9}(\.[0-9]{1,4})?")

@@ -4,21 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Keep, per key, the whole row that is last by the ``order`` columns.
 
-    Rows that tie on the order must be copies of each other. This is an aggregate rather than a
-    window, so a hot key shrinks to one row per task before the shuffle, and columns that nothing
-    reads afterwards are never scanned.
+    Spark plans "row number 1" as a group limit on both sides of the shuffle. Like a partial
+    aggregate, that shrinks a hot key to one row per task before anything is sent; unlike
+    ``max_by`` over a struct, it still leaves unread the columns that nothing uses afterwards.
     """
-    position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    winners = [
-        F.expr(f"max_by(`{name}`, {position}) AS `{name}`")
-        for name in rows.columns
-        if name not in keys
-    ]
-    return rows.groupBy(*keys).agg(*winners)
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    ranked = rows.withColumn("_age", F.row_number().over(newest_first))
+    return ranked.where("_age = 1").drop("_age")

@@ -37,6 +37,7 @@ REPORT_COLUMNS = {
     "daily_user_installs": "Daily User Installs",
     "daily_user_uninstalls": "Daily User Uninstalls",
 }
+PARSED = {"file_path": "string", "file_dt": "date", "records": "array<array<string>>"}
 BY_MONTH = {"p_file_dt": "file_dt"}
 
 
@@ -66,22 +67,9 @@ class ReportFeed:
     columns: Mapping[str, str] = field(default_factory=REPORT_COLUMNS.copy)
     literals: Mapping[str, str] = field(default_factory=lambda: {"account": "main"})
 
-    def records(self, files: DataFrame, days: DateRange | None = None) -> DataFrame:
+    def records(self, files: DataFrame) -> DataFrame:
         """The data records of the newest upload of every report in the range."""
-        wanted = listed_reports(files).where(F.col("file_dt").between(*(days or self.days)))
-        records = csv_records(F.col("content"), list(self.columns.values()), REPORT_ENCODING)
-        return (
-            current_uploads(wanted)
-            .withColumn("records", records)
-            .selectExpr("file_path", "file_dt", "posexplode(records) AS (position, fields)")
-            .select(
-                "file_path",
-                F.expr("position + 1 AS row_no"),
-                "file_dt",
-                *(F.lit(value).alias(name) for name, value in self.literals.items()),
-                *(F.expr(f"fields[{n}] AS `{name}`") for n, name in enumerate(self.columns)),
-            )
-        )
+        return self._as_rows(self._parsed(files, self.days))
 
     def exported(self, folder: Folder) -> StoredTable:
         """The export that :meth:`ingest` keeps under a folder."""
@@ -96,15 +84,16 @@ class ReportFeed:
         mark, export = Mark(folder / "mark"), self.exported(folder)
         resume = mark.read().get("next_start", self.days.start.isoformat())
         pending = DateRange(max(date.fromisoformat(resume), self.days.start), self.days.end)
-        fetched = StoredTable(scratch_folder(folder.spark, "fetched") / "reports", export.schema, PARQUET, BY_MONTH)
-        fetched.replace(self.records(files, pending))
+        fetched = StoredTable(scratch_folder(folder.spark, "fetched") / "reports", PARSED, PARQUET, BY_MONTH)
+        fetched.replace(self._parsed(files, pending))
         months = [date.fromisoformat(month) for month in fetched.folder_values()]
         for chunk in pending.chunks(self.chunk_days):
-            if due := [month for month in months if chunk.start <= month <= chunk.end]:
-                export.replace_folders(fetched.read_folders(due))
-                mark.write(next_start=self._next_start(max(due)).isoformat())
-            elif not mark.read():
-                mark.write(next_start=self._next_start(self._day_before).isoformat())
+            due = [month for month in months if chunk.start <= month <= chunk.end]
+            for month in due:
+                export.replace_folder(month, self._as_rows(fetched.read_folders([month])))
+            if due or not mark.read():
+                latest = max(due, default=self._day_before)
+                mark.write(next_start=str(latest + timedelta(days=1 + self.offset_days)))
             yield chunk
 
     def plan(self, files: DataFrame) -> DataFrame:
@@ -133,8 +122,19 @@ class ReportFeed:
     def _day_before(self) -> date:
         return self.days.start - timedelta(days=1)
 
-    def _next_start(self, latest: date) -> date:
-        return latest + timedelta(days=1 + self.offset_days)
+    def _parsed(self, files: DataFrame, days: DateRange) -> DataFrame:
+        reports = current_uploads(listed_reports(files).where(F.col("file_dt").between(*days)))
+        records = csv_records(F.col("content"), list(self.columns.values()), REPORT_ENCODING)
+        return reports.select("file_path", "file_dt", records.alias("records"))
+
+    def _as_rows(self, parsed: DataFrame) -> DataFrame:
+        return parsed.selectExpr("*", "posexplode(records) AS (position, fields)").select(
+            "file_path",
+            F.expr("position + 1 AS row_no"),
+            "file_dt",
+            *(F.lit(value).alias(name) for name, value in self.literals.items()),
+            *(F.expr(f"fields[{n}] AS `{name}`") for n, name in enumerate(self.columns)),
+        )
 
 
 DEFAULT_FEED = ReportFeed()

@@ -58,7 +58,7 @@ def staged_items(
 def reconcile(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Put every staged order line in exactly one class, and count the classes per arrival day."""
     known = products.selectExpr("dw_src_id AS product_dw_src_id", "true AS known")
-    barcode = F.when(ORDERS.reason(lines).isNull(), F.col("barcode")).alias("product_dw_src_id")
+    barcode = F.when(ORDERS.passes(lines), F.col("barcode")).alias("product_dw_src_id")
     arrivals = lookup(lines.groupBy("load_dt", barcode).count(), known, ["product_dw_src_id"])
     arrivals = arrivals.selectExpr(
         "load_dt",

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.functions.staged import is_missing, is_null_token
+from weirhouse.functions.staged import is_null_token, is_present
 from weirhouse.operators.reshape import to_cells
 from weirhouse.plans.warehouse.rules import ACTIVE_USERS, INVENTORY, ORDERS, PROMOTIONS, Export
 from weirhouse.sources.schemas import union_all
@@ -73,6 +73,6 @@ def staged_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_column_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn catalogue lines into versioned cells, ready for bulk loading into a wide-column store."""
-    lines = read_table(spark, data_dir, "stg_product").where(f"NOT {is_missing('barcode')}")
+    lines = read_table(spark, data_dir, "stg_product").where(is_present("barcode"))
     dated = lines.withColumn("load_dt", F.col("load_ts").cast("date"))
     return to_cells(dated, key="barcode", version="line_seq", families=PRODUCT_FAMILIES)

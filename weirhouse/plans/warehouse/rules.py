@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.functions.staged import AMOUNT, DATE, INTEGER, FieldType, is_missing, present
+from weirhouse.functions.staged import AMOUNT, DATE, INTEGER, FieldType, is_present, present
 from weirhouse.operators.dimension import Dimension
 from weirhouse.sources.exports import BROKEN_RECORD
 from weirhouse.sources.schemas import Schema
@@ -23,33 +23,43 @@ class Export:
     required: Sequence[str]
     typed: Mapping[str, FieldType] = field(default_factory=dict)
 
-    def reason(self, lines: DataFrame) -> Column:
-        """Why a line is rejected; null for a line that is accepted."""
-        faults = {}
-        if BROKEN_RECORD in lines.columns:
-            faults["broken record"] = f"{BROKEN_RECORD} IS NOT NULL"
-        for name, kind in SCHEMAS[self.table].items():
-            if kind != "string":
-                faults[f"missing {name}"] = f"{name} IS NULL"
-        for name in self.required:
-            faults[f"missing {name}"] = is_missing(name)
-        for name, kind in self.typed.items():
-            faults[f"malformed {name}"] = f"NOT ({is_missing(name)} OR {kind.fits(name)})"
-        cases = " ".join(f"WHEN {fault} THEN '{reason}'" for reason, fault in faults.items())
-        return F.expr(f"CASE {cases} END")
+    @property
+    def fields(self) -> list[str]:
+        """The export's own text fields, without the position and time that staging adds."""
+        return [name for name, kind in SCHEMAS[self.table].items() if kind == "string"]
+
+    def passes(self, lines: DataFrame) -> Column:
+        """Whether a line is accepted."""
+        return F.expr(" AND ".join(self._checks(lines).values()))
 
     def rejected(self, lines: DataFrame) -> DataFrame:
-        """The lines to quarantine, as they were staged, each with its ``reason``."""
-        return lines.withColumn("reason", self.reason(lines)).where("reason IS NOT NULL")
+        """The lines to quarantine, as they were staged, each with the first ``reason`` it gives."""
+        cases = (f"WHEN NOT {check} THEN '{reason}'" for reason, check in self._checks(lines).items())
+        return lines.where(~self.passes(lines)).selectExpr("*", f"CASE {' '.join(cases)} END AS reason")
 
     def accepted(self, lines: DataFrame) -> DataFrame:
         """All other lines, typed and with missing fields as null."""
         values = {name: name for name in SCHEMAS[self.table]}
-        values |= {name: present(name) for name, kind in SCHEMAS[self.table].items() if kind == "string"}
-        values |= {name: f"try_cast({values[name]} AS {kind.sql_type})" for name, kind in self.typed.items()}
-        fit = lines.where(self.reason(lines).isNull())
+        values |= {name: present(name) for name in self.fields if name not in self.required}
+        for name, kind in self.typed.items():
+            values[name] = f"try_cast({values[name]} AS {kind.sql_type})"
+        fit = lines.where(self.passes(lines))
         return fit.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
 
+    def _checks(self, lines: DataFrame) -> dict[str, str]:
+        """The never-null conditions that a line must meet, by the reason given if it does not."""
+        checks = {}
+        if BROKEN_RECORD in lines.columns:
+            checks["broken record"] = f"({BROKEN_RECORD} IS NULL)"
+        for name in SCHEMAS[self.table]:
+            if name in self.required:
+                checks[f"missing {name}"] = is_present(name)
+            elif name not in self.fields:
+                checks[f"missing {name}"] = f"({name} IS NOT NULL)"
+        for name, kind in self.typed.items():
+            checks[f"malformed {name}"] = kind.fits_unless_missing(name)
+        return checks
+
 
 @dataclass(frozen=True, kw_only=True)
 class FactExport(Export):
@@ -62,10 +72,8 @@ class FactExport(Export):
     @property
     def schema(self) -> Schema:
         """The audited table: the position, the audit columns, then the export's own fields."""
-        staged = SCHEMAS[self.table]
-        position = {"line_seq": "bigint"} if "line_seq" in staged else {}
-        fields = {name: kind for name, kind in staged.items() if kind == "string"}
-        fields = {name: kind for name, kind in fields.items() if name not in self.omitted}
+        position = {"line_seq": "bigint"} if "line_seq" in SCHEMAS[self.table] else {}
+        fields = {name: "string" for name in self.fields if name not in self.omitted}
         fields |= {name: kind.sql_type for name, kind in self.typed.items()}
         return {**position, "dw_dt": "date", "dw_ts": "string", "dw_src_id": "string", **fields}
 

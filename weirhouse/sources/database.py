@@ -43,13 +43,17 @@ class Database:
         return self._reader(spark).option("query", text).load()
 
     def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
-        """A table, with each connection fetching one range of an integer column."""
+        """A table, with each connection fetching one range of an integer column.
+
+        Filters stay in Spark, because databases may ignore case or trailing blanks in text.
+        """
         dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
         column = dialect.quoteIdentifier(split_by)
         bounds = f"SELECT min({column}) AS low, max({column}) AS high FROM {table}"
         low, high = self.query(spark, bounds).collect()[0]
         return self._reader(spark).load(
             dbtable=table,
+            pushDownPredicate=False,
             partitionColumn=split_by,
             lowerBound=int(low or 0),
             upperBound=int(high or 0) + self.connections,

@@ -83,12 +83,12 @@ class StoredTable:
         self._finish_swap()
         self._write(rows, self.folder, "append")
 
-    def replace_folders(self, rows: DataFrame) -> None:
-        """Replace the partition folders that the rows belong in, and keep all others."""
-        if not self.partitions:
-            raise ValueError(f"{self.folder.path} has no partition folders")
+    def replace_folder(self, value: object, rows: DataFrame) -> None:
+        """Replace the one folder of a single-level table that the rows belong in, or empty it."""
+        (level,) = self.partitions
+        records = {name: kind for name, kind in self.schema.items() if name != level}
         self._finish_swap()
-        self._write(rows, self.folder, "overwrite")
+        StoredTable(self.folder / f"{level}={value}", records, self.format).replace(rows)
 
     @property
     def _ready(self) -> Folder:
@@ -110,5 +110,4 @@ class StoredTable:
     def _write(self, rows: DataFrame, target: Folder, mode: str) -> None:
         levels = {level: F.col(column) for level, column in self.partitions.items()}
         records = conform(rows, self.schema).withColumns(levels)
-        files = self.format.using(partitionOverwriteMode="dynamic")
-        files.write(records, target.path, list(levels), mode)
+        self.format.write(records, target.path, list(levels), mode)

@@ -90,9 +90,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan of fewer files than cores out to all cores, ahead of costly per-row work.
+    """Deal a scan of fewer splits than cores out to all cores, ahead of costly per-row work.
 
     Larger inputs are parallel already and are returned as they are, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
