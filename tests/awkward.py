@@ -68,7 +68,9 @@ class Maker(Random):
         return self.mostly(self.mostly(text, [f" {text}\n"]), [*faults, text.replace('"', "'")], 0.06)
 
     def some_of(self, members: dict) -> dict:
-        return {name: self.mostly(value, [None], 0.04) for name, value in members.items() if self.random() > 0.04}
+        return {
+            name: self.mostly(value, [None], 0.04) for name, value in members.items() if self.random() > 0.04
+        }
 
     def stg_order(self) -> Iterator[dict]:
         edges = ["2016-03-29", "2016-03-26", "2016-03-25", "2015-11-04", "2015-11-03", "2016-06-30"]
@@ -80,7 +82,9 @@ class Maker(Random):
                 "line_seq": line_seq,
                 "load_dt": date(2016, 6, 28) + timedelta(self.randrange(5)),
                 "pay_dt": self.day(days),
-                "user_id": self.mostly(self.skewed([f"u{n}" for n in range(30)] + ["u1 ", "😀"]), MISSING, 0.03),
+                "user_id": self.mostly(
+                    self.skewed([f"u{n}" for n in range(30)] + ["u1 ", "😀"]), MISSING, 0.03
+                ),
                 "order_id": self.mostly(self.skewed(["o1", "o2", "o3", "o,4"]), MISSING, 0.03),
                 "barcode": self.mostly(self.skewed(BARCODES), [*MISSING, "unknown"], 0.05),
                 "quantity": self.number(["1", "2", "3", "0", "-1", "-7", "7", "20", "21", "999999999"]),
@@ -153,24 +157,34 @@ class Maker(Random):
         return [*self.with_copies(rows), {}, {"rn": "rn", "dt": "dt", "dau": "dau"}]
 
     def read_log(self) -> list[dict]:
-        hours = ["2016060100", "2016053123", "2016060423", "2016060500", "2016060124", "2016063100", "2017031202"]
+        hours = [
+            "2016060100", "2016053123", "2016060423", "2016060500", "2016060124", "2016063100", "2017031202"
+        ]
         names = [f"readtime_{hour}.log" for hour in hours]
         names += ["readtime_2016060100.log.tmp", "readtime_2016060100xlog", "readtime_201606010.log"]
+        odd_times = ["", "0", "-5", "9" * 13, "9" * 25]
 
         def line() -> str:
             midnight = 1_464_796_800_000 + 86_400_000 * self.choice([0, 1, 6, 7, 9])
             pairs = [
-                f"readingTime={self.mostly(midnight - self.randrange(2), ['', '0', '-5', '9' * 13, '9' * 25])}",
+                f"readingTime={self.mostly(midnight - self.randrange(2), odd_times)}",
                 f"userId={self.skewed(['7', '8', '8 ', 'a=b', 'é', '%41', *map(str, range(20)), ''])}",
                 f"logTime={self.mostly(self.choice(['5', '-3', '999999999']), BAD_NUMBERS[:-2])}",
-                *self.sample(["", "bare", "=", "=x", "userId=9", "userid=1", "xuserId=2", "userId", "a=1"], 2),
+                *self.sample(
+                    ["", "bare", "=", "=x", "userId=9", "userid=1", "xuserId=2", "userId", "a=1"], 2
+                ),
             ]
             self.shuffle(pairs)
             whole = "clock|reader|" + "&".join(pairs) + self.mostly("", ["|logTime=1"])
             return self.mostly(whole, ["", "a|b", "||", " "], 0.05)
 
         return self.with_copies(
-            {"host": self.skewed(["a", "b", "c"]), "file_name": self.skewed(names), "byte_offset": offset, "line": line()}
+            {
+                "host": self.skewed(["a", "b", "c"]),
+                "file_name": self.skewed(names),
+                "byte_offset": offset,
+                "line": line(),
+            }
             for offset in self.positions(300)
         )
 
@@ -186,10 +200,20 @@ class Maker(Random):
                 )
                 for _ in range(self.randrange(5))
             ]
-            basic = {"appID": self.skewed(["a", "b", "A", "", "😀"]), "appVersion": "1", "Model": "m", "mobileOS": "o"}
+            basic = {
+                "appID": self.skewed(["a", "b", "A", "", "😀"]),
+                "appVersion": "1",
+                "Model": "m",
+                "mobileOS": "o",
+            }
             report = self.some_of({"basicInfo": self.some_of(basic), "interfaceInfos": calls})
-            entry = {"logger_name": self.mostly("APMInfoDev", ["apminfodev"], 0.05), "message": self.damaged(report)}
-            delay = self.mostly(timedelta(0), [timedelta(microseconds=1), timedelta(hours=3), timedelta(hours=30)], 0.3)
+            entry = {
+                "logger_name": self.mostly("APMInfoDev", ["apminfodev"], 0.05),
+                "message": self.damaged(report),
+            }
+            delay = self.mostly(
+                timedelta(0), [timedelta(microseconds=1), timedelta(hours=3), timedelta(hours=30)], 0.3
+            )
             yield {
                 "msg_offset": offset,
                 "partition_no": self.mostly(self.skewed([0, 1, 2, 3][: 4 if n < 350 else 3]), [-1, 4], 0.03),
@@ -198,16 +222,21 @@ class Maker(Random):
             }
 
     def packed_topic(self) -> Iterator[dict]:
-        fields = ["01", "03", "05", "06", "12018-07-10", "1", "210:00:00.000", "3s1", "3s2", "4>>", "5t", "6l"]
+        fields = [
+            "01", "03", "05", "06", "12018-07-10", "1", "210:00:00.000", "3s1", "3s2", "4>>", "5t", "6l"
+        ]
         fields += ["7pay", "7Pay", "8proc", "9two\nlines", "9 100%s ", "9好", ""]
+        faults = ["07", "0", "012", "x", "９"]
         for offset in self.positions(200):
             entries = [
-                "#,#".join(self.mostly(self.choice(fields), ["07", "0", "012", "x", "９"], 0.01) for _ in range(self.randrange(8)))
+                "#,#".join(self.mostly(self.choice(fields), faults, 0.01) for _ in range(self.randrange(8)))
                 for _ in range(self.randrange(5))
             ]
             text = "#;#".join(entries).encode()
             packed = gzip.compress(text, mtime=0)
-            packed = self.mostly(packed, [packed[:-3], packed + b"x", text, b"", gzip.compress(b"9\xff", mtime=0)])
+            packed = self.mostly(
+                packed, [packed[:-3], packed + b"x", text, b"", gzip.compress(b"9\xff", mtime=0)]
+            )
             encoded = base64.b64encode(packed).decode()
             pieces = [
                 self.choice(["1", "", "x"]),
@@ -218,7 +247,9 @@ class Maker(Random):
             yield {
                 "msg_offset": offset,
                 "msg_ts": datetime(2018, 7, 10) + timedelta(hours=self.randrange(48)),
-                "payload": self.damaged(self.some_of({"host": "core-1", "message": message, "zone": {"n": 1}})),
+                "payload": self.damaged(
+                    self.some_of({"host": "core-1", "message": message, "zone": {"n": 1}})
+                ),
             }
 
     def binlog_events(self) -> list[dict]:
@@ -227,14 +258,19 @@ class Maker(Random):
                 "openid": self.skewed(["a", "b", "c", "d", "e", "f", "nil", "", None]),
                 "state": self.mostly(1, [None, -2]),
                 "nickname": self.mostly("n", ["", None, "nil", " ", "a\nb"]),
-                "subscribe_time": self.mostly(LOADS[1], [LOADS[2], datetime(1969, 12, 31, 23, 59, 59, 5), None]),
+                "subscribe_time": self.mostly(
+                    LOADS[1], [LOADS[2], datetime(1969, 12, 31, 23, 59, 59, 5), None]
+                ),
                 "coupon_date": self.mostly(None, [date(2016, 5, 2)]),
                 "active_bits": self.mostly(9, [0, None, -1, -(2**63), 2**40], 0.2),
             }
 
         def event(log_pos: int) -> dict:
             kind = self.choice(["TABLE_MAP", "WRITE_ROWS", "WRITE_ROWS", "UPDATE_ROWS", "DELETE_ROWS", "XID"])
-            pairs = [self.mostly(self.some_of({"old_row": row(), "new_row": row()}), [None]) for _ in range(self.randrange(4))]
+            pairs = [
+                self.mostly(self.some_of({"old_row": row(), "new_row": row()}), [None])
+                for _ in range(self.randrange(4))
+            ]
             return {
                 "log_pos": log_pos,
                 "event_ts": LOADS[0],
@@ -248,36 +284,61 @@ class Maker(Random):
         return self.with_copies(map(event, self.positions(400)))
 
     def install_report(self, package: str) -> bytes:
-        names = ["Date", "Package Name", "Current User Installs", "Daily User Installs", "Daily User Uninstalls"]
+        names = [
+            "Date", "Package Name", "Current User Installs", "Daily User Installs", "Daily User Uninstalls"
+        ]
         header = self.sample([*names, "Remark", "date", "Total User Installs"], self.choice([7, 8, 8]))
-        usual = {"Date": ["2015-08-01", "2015-08-02", "2015-09-30", "2015-02-30", ""], "Package Name": [package, f'"{package}"', "z", ""]}
+        usual = {
+            "Date": ["2015-08-01", "2015-08-02", "2015-09-30", "2015-02-30", ""],
+            "Package Name": [package, f'"{package}"', "z", ""],
+        }
         figures = ["1", "20", "-3", "", '""', '"1,204"', '"a ""b"""', '"two\nlines"', " 4", "NULL"]
         lines = [",".join(header)]
         for _ in range(self.randrange(8)):
             record = [self.choice(usual.get(name, figures)) for name in header]
             lines.append(",".join(self.mostly(record, [record[:3], [*record, "extra"], []], 0.3)))
         end = self.choice(["\n", "\r\n"])
-        return (self.choice(["", "﻿"]) + end.join(lines) + self.choice(["", end])).encode("utf-16-le")
+        return (self.choice(["", "\ufeff"]) + end.join(lines) + self.choice(["", end])).encode("utf-16-le")
 
     def description(self) -> bytes:
-        fields = ['<fielda flow="in&amp;out" type="文本"/>', '<fielda flow=""/>', '<fielda type="&#65;"/>', "<fielda/>"]
-        fields += ['<!-- <fielda flow="no"/> -->', '<group><fielda flow="no"/></group>', '<Fielda flow="no"/>']
-        fields += ['<fielda flow="outer"><analytic><dataset><fielda flow="inner"/></dataset></analytic></fielda>']
+        fields = [
+            '<fielda flow="in&amp;out" type="文本"/>',
+            '<fielda flow=""/>',
+            '<fielda type="&#65;"/>',
+            "<fielda/>",
+        ]
+        fields += [
+            '<!-- <fielda flow="no"/> -->', '<group><fielda flow="no"/></group>', '<Fielda flow="no"/>'
+        ]
+        fields += [
+            '<fielda flow="outer"><analytic><dataset><fielda flow="inner"/></dataset></analytic></fielda>'
+        ]
         dataset = f"<dataset>{''.join(self.choices(fields, k=self.randrange(6)))}</dataset>"
-        text = self.choice([f"<analytic>{dataset}</analytic>", f"<s>{dataset}<t><analytic>{dataset * 2}</analytic></t></s>"])
+        text = self.choice(
+            [f"<analytic>{dataset}</analytic>", f"<s>{dataset}<t><analytic>{dataset * 2}</analytic></t></s>"]
+        )
         return self.mostly(text.encode(), [b"", text[:-2].encode(), b"<a>\xff</a>", (text * 2).encode()], 0.3)
 
     def landed_files(self) -> Iterator[dict]:
         for upload_no in self.positions(120):
             package = self.skewed(["app", "app_201501", "other.app"])
-            month = self.choice(["201507", "201508", "201509", "201602", "201610", "201611", "201613", "201600"])
+            month = self.choice(
+                ["201507", "201508", "201509", "201602", "201610", "201611", "201613", "201600"]
+            )
             report = f"stats/installs/installs_{package}_{month}_overview.csv"
             alike = [report + ".bak", "x/" + report, "stats/installs/installs_old_201401_overview.csv"]
             if self.random() < 0.3:
-                path, content = f"schemas/{self.randrange(25)}" + self.mostly(".xml", [".XML"]), self.description()
+                path = f"schemas/{self.randrange(25)}" + self.mostly(".xml", [".XML"])
+                content = self.description()
             else:
-                path, content = self.mostly(report, alike, 0.2), self.mostly(self.install_report(package), [b""], 0.05)
-            yield {"upload_no": upload_no, "file_path": path, "updated_ts": self.choice(LOADS), "content": content}
+                path = self.mostly(report, alike, 0.2)
+                content = self.mostly(self.install_report(package), [b""], 0.05)
+            yield {
+                "upload_no": upload_no,
+                "file_path": path,
+                "updated_ts": self.choice(LOADS),
+                "content": content,
+            }
 
     def shop_responses(self) -> Iterator[dict]:
         def level(make) -> object:
@@ -294,7 +355,12 @@ class Maker(Random):
             statuses = self.choices([200, 200, 404, 500, 502, 502, 503], k=self.randint(1, 4))
             statuses = [502] * 90 + [200, 404] if shop_id == 7 else statuses
             for attempt, status in zip(sorted(self.sample(range(-5, 500), len(statuses))), statuses):
-                yield {"shop_id": shop_id, "attempt": attempt, "status": status, "body": self.damaged({"menus": level(menu)})}
+                yield {
+                    "shop_id": shop_id,
+                    "attempt": attempt,
+                    "status": status,
+                    "body": self.damaged({"menus": level(menu)}),
+                }
 
     def events(self) -> list[dict]:
         return self.with_copies(
@@ -309,8 +375,12 @@ class Maker(Random):
         )
 
     def text(self) -> str | None:
-        vocabulary = ["the", "The", "the,", "", "a\tb", "a\nb", "é", "é", " ", f"w{self.randrange(99)}"]
-        return self.mostly(" ".join(self.skewed(vocabulary) for _ in range(self.randrange(40))), [None, "", "  "])
+        vocabulary = [
+            "the", "The", "the,", "", "a\tb", "a\nb", "é", "e\u0301", "\u00a0", f"w{self.randrange(99)}"
+        ]
+        return self.mostly(
+            " ".join(self.skewed(vocabulary) for _ in range(self.randrange(40))), [None, "", "  "]
+        )
 
     def documents(self) -> list[dict]:
         return [{"doc_id": doc_id, "text": self.text()} for doc_id in self.positions(60)]

@@ -2,12 +2,24 @@
 
 import base64
 import gzip
+import shutil
+from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_definition, assert_rows
+from tests.support import assert_matches_definition, assert_rows, defined_result
 from weirhouse.cli import main
 from weirhouse.jobs import JOBS
+from weirhouse.sources.exports import restore_exports
+from weirhouse.sources.formats import WAREHOUSE_TEXT
+from weirhouse.sources.tables import STAGED_TABLES
+
+
+@pytest.fixture(scope="module")
+def warehouse(spark, awkward_dir, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("warehouse"))
+    main(["warehouse", restore_exports(spark, awkward_dir, *STAGED_TABLES).path, path])
+    return path
 
 
 def test_list_describes_every_job(capsys):
@@ -34,6 +46,46 @@ def test_decode_reads_files_of_packed_lines(spark, tmp_path):
     assert_rows(found, [(readable, None), (None, "not three pieces")])
 
 
+def test_derive_takes_types_hidden_columns_and_expressions(spark, awkward_dir, warehouse, tmp_path):
+    hidden = [f"--hide={name}" for name in ("dw_dt", "dw_ts", "dw_src_id", "dt")]
+    expressions = ["busy=half >= 40", "half=dau / 2"]
+    main(
+        ["derive", warehouse, str(tmp_path / "dau"), "model.dau", *expressions, "--type=dau=double", *hidden]
+    )
+    schema = {"dau": "double", "busy": "boolean", "half": "double"}
+    counts = defined_result("ods_dau_load", awkward_dir)["dau"].to_pylist()
+    expected = [(None,) * 3 if dau is None else (float(dau), dau >= 80, dau / 2) for dau in counts]
+    assert_rows(WAREHOUSE_TEXT.read(spark, str(tmp_path / "dau"), schema).select(*schema), expected)
+
+
+def test_scoring_needs_a_trained_forest_and_replaces_the_scores_of_its_day(
+    spark, awkward_dir, warehouse, tmp_path
+):
+    with pytest.raises(FileNotFoundError, match="no forest"):
+        main(["score", warehouse])
+    main(["train", warehouse])
+    main(["score", warehouse])
+    main(["score", warehouse, "--output", str(tmp_path / "scores")])
+    users = defined_result("user_revenue_summary", awkward_dir).select(["user_id"])
+    assert_rows(spark.read.parquet(str(tmp_path / "scores")).select("user_id"), users)
+
+
+@pytest.mark.parametrize(
+    ("name", "result"), [("category-revenue", "category_revenue_stream"), ("run-totals", "run_totals_stream")]
+)
+def test_a_stream_job_follows_a_folder(spark, awkward_dir, warehouse, tmp_path, name, result):
+    state, topic, output = (str(tmp_path / part) for part in ("state", "topic", "output"))
+    Path(topic).mkdir()
+    shutil.copy(Path(awkward_dir, "stg_order.parquet"), topic)
+    main(["stream", name, state, topic, "--warehouse", warehouse, "--finish", "--output", output])
+    assert_matches_definition(spark.read.parquet(output), result, awkward_dir)
+
+
+def test_a_stream_job_names_the_inputs_that_it_needs(spark, tmp_path):
+    with pytest.raises(SystemExit, match="stg_order, stg_inventory"):
+        main(["stream", "sales-and-stock", str(tmp_path), str(tmp_path)])
+
+
 def test_an_unknown_job_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["run", "no_such_job", "anywhere"])

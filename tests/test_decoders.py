@@ -30,7 +30,9 @@ def decodable_records(data_dir):
             text = inflater.decompress(base64.b64decode(packed, validate=True)).decode()
         except (AttributeError, KeyError, TypeError, ValueError, zlib.error):
             continue
-        entries = [{field[0]: field[1:] for field in entry.split("#,#") if field} for entry in text.split("#;#")]
+        entries = [
+            {field[0]: field[1:] for field in entry.split("#,#") if field} for entry in text.split("#;#")
+        ]
         entries = [entry for entry in entries if entry]
         intact = inflater.eof and not inflater.unused_data and kind in list("123456789")
         known = all(set(e) <= set("0123456789") and e.get("0", "2") in list("123456") for e in entries)
@@ -91,7 +93,7 @@ def install_report_feed(data_dir):
     for path, content in newest_files(data_dir).items():
         named = re.fullmatch(r"stats/installs/installs_.+_(\d{4})(\d\d)_overview\.csv", path)
         if named and "01" <= named[2] <= "12" and "201508" <= named[1] + named[2] <= "201610":
-            records = csv_by_hand(content.decode("utf-16-le").lstrip("﻿"))
+            records = csv_by_hand(content.decode("utf-16-le").lstrip("\ufeff"))
             header = next(records, [])
             for row_no, record in enumerate(records, start=1):
                 fields = dict(zip(header, record))
@@ -132,7 +134,8 @@ def xml_field_attributes(data_dir):
         matches = [
             dict(element.attributes.items())
             for element in elements
-            if (element.parentNode.nodeName, element.parentNode.parentNode.nodeName) == ("dataset", "analytic")
+            if element.parentNode.nodeName == "dataset"
+            and element.parentNode.parentNode.nodeName == "analytic"
         ]
         if path.endswith(".xml"):
             rows += [(path, no, found.get("flow"), found.get("type")) for no, found in enumerate(matches, 1)]

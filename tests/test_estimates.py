@@ -73,7 +73,9 @@ def test_frequent_words_are_all_found_and_nearly_counted(results, job, data):
 
 def test_the_word_summary_stays_small_and_finds_a_word_that_is_never_on_top(spark, folder):
     texts = [
-        " ".join(["steady"] * 6 + [f"burst{n}-{k}" for k in range(8)] * 9 + [f"rare{n}-{k}" for k in range(30)])
+        " ".join(
+            ["steady"] * 6 + [f"burst{n}-{k}" for k in range(8)] * 9 + [f"rare{n}-{k}" for k in range(30)]
+        )
         for n in range(4)
     ]
     documents = literal_table(spark, enumerate(texts), {"doc_id": "bigint", "text": "string"})

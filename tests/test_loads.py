@@ -22,6 +22,7 @@ from weirhouse.plans.repurchase.shifts import DEFAULT_PLAN
 from weirhouse.plans.warehouse import dimensions, layout
 from weirhouse.plans.warehouse.facts import load_facts, load_new_orders, order_mark
 from weirhouse.plans.warehouse.layout import ODS_EVENT, ODS_ORDER, Warehouse, quarantine_of
+from weirhouse.plans.warehouse.model import publish
 from weirhouse.plans.warehouse.raw import partition_export, read_partitioned
 from weirhouse.plans.warehouse.relational import DatabaseMerge
 from weirhouse.plans.warehouse.rules import ORDERS, PRODUCTS, PROMOTIONS
@@ -49,11 +50,26 @@ def data_files(table: StoredTable):
 
 def test_every_exported_line_is_either_loaded_or_quarantined_with_a_reason(folder, warehouse):
     header = "line_seq,event_id,type_name,event_name,create_dt"
-    put(folder, "stg_event/2016/01/a.csv", f"{header}\r\n", '1,e1,null,"a, b",2016-01-04\r\n', "2,NULL,t,n,2016-01-04\r\n")
-    put(folder, "stg_event/b.csv", f"{header}\n", "3,e3,t,n,2016-02-30\n", "4,e4,t\n", "5,e5,t,n,2016-01-04,extra\n")
+    put(
+        folder,
+        "stg_event/2016/01/a.csv",
+        f"{header}\r\n",
+        '1,e1,null,"a, b",2016-01-04\r\n',
+        "2,NULL,t,n,2016-01-04\r\n",
+    )
+    put(
+        folder,
+        "stg_event/b.csv",
+        f"{header}\n",
+        "3,e3,t,n,2016-02-30\n",
+        "4,e4,t\n",
+        "5,e5,t,n,2016-01-04,extra\n",
+    )
     for _ in range(2):
         load_facts(folder, PROMOTIONS, warehouse, ODS_EVENT)
-        assert_rows(warehouse[ODS_EVENT].read().select("line_seq", "type_name", "event_name"), [(1, None, "a, b")])
+        assert_rows(
+            warehouse[ODS_EVENT].read().select("line_seq", "type_name", "event_name"), [(1, None, "a, b")]
+        )
         assert_rows(
             warehouse[quarantine_of(PROMOTIONS)].read().select("line_seq", "reason"),
             [(2, "missing event_id"), (3, "malformed create_dt"), (4, "broken record"), (5, "broken record")],
@@ -94,7 +110,9 @@ def test_incremental_loads_go_on_from_a_full_load(spark, awkward_dir, warehouse)
     assert_matches_definition(warehouse[ODS_ORDER].read(), "ods_order_load", awkward_dir)
 
 
-def test_a_catalogue_merge_stopped_between_its_two_tables_resumes_with_the_same_ids(spark, awkward_dir, warehouse):
+def test_a_catalogue_merge_stopped_between_its_two_tables_resumes_with_the_same_ids(
+    spark, awkward_dir, warehouse
+):
     exports = restore_exports(spark, awkward_dir, "stg_product")
     with stopping(dimensions, "update_dictionary", on_call=3):
         dimensions.merge_catalogue(exports, warehouse)
@@ -105,6 +123,19 @@ def test_a_catalogue_merge_stopped_between_its_two_tables_resumes_with_the_same_
     assert_rows(warehouse[quarantine_of(PRODUCTS)].read().select("reason").distinct(), [("missing barcode",)])
 
 
+@pytest.mark.parametrize("merges", [1, 2])
+def test_a_backlog_merged_in_groups_gets_the_same_ids(spark, awkward_dir, warehouse, merges):
+    dimensions.merge_catalogue(restore_exports(spark, awkward_dir, "stg_product"), warehouse, merges)
+    assert_matches_definition(warehouse.read(layout.ODS_PRODUCT), "ods_product_merge", awkward_dir)
+    assert_matches_definition(warehouse.read(layout.MODEL_KEYWORD), "keyword_dictionary_merge", awkward_dir)
+
+
+def test_a_step_fails_rather_than_publish_an_input_that_was_never_written(warehouse):
+    with pytest.raises(FileNotFoundError, match="ods/event"):
+        publish(warehouse, ODS_EVENT)
+    assert not warehouse[layout.MODEL_EVENT].exists()
+
+
 def test_merging_the_latest_load_again_changes_nothing(spark, awkward_dir):
     deltas = PRODUCTS.deltas(read_table(spark, awkward_dir, "stg_product"))
     merged = PRODUCTS.dimension.merge(deltas)
@@ -144,14 +175,18 @@ def test_a_stopped_full_run_resumes_without_redoing_finished_tables(spark, awkwa
     assert all(warehouse[table].exists() for table in full_run.TABLES)
     assert_matches_definition(warehouse[layout.MODEL_ORDER].read(), "model_order_build", awkward_dir)
     items = defined_result("history_items", awkward_dir)
-    assert_rows(history.HISTORY.select(warehouse[history.AGG_USER_HISTORY].read()).select(items.column_names), items)
+    assert_rows(
+        history.HISTORY.select(warehouse[history.AGG_USER_HISTORY].read()).select(items.column_names), items
+    )
     stored = warehouse[samples.MLIN_SAMPLES].read()
     vectors = samples.vectors_of_samples(stored, DEFAULT_PLAN.spans)
     assert_matches_definition(vectors, "sample_feature_vectors", awkward_dir)
 
 
 @pytest.mark.parametrize(("chunks", "next_start"), [(1, "2015-08-01"), (8, "2016-02-01")])
-def test_the_report_feed_resumes_from_its_mark_to_the_same_rows(spark, awkward_dir, folder, chunks, next_start):
+def test_the_report_feed_resumes_from_its_mark_to_the_same_rows(
+    spark, awkward_dir, folder, chunks, next_start
+):
     files = read_table(spark, awkward_dir, "landed_files")
     run = DEFAULT_FEED.ingest(files, folder)
     for _ in range(chunks):
@@ -165,7 +200,9 @@ def test_the_newest_month_is_replaced_when_its_report_has_changed(spark, folder)
     feed = ReportFeed(columns={"day": "Date"}, literals={"shop": "it's ours"})
     path = "stats/installs/installs_app_201509_overview.csv"
     for days in (["01"], ["01", "02"], []):
-        upload = {"upload_no": 1, "file_path": path, "content": "\n".join(["Date", *days]).encode("utf-16-le")}
+        upload = {
+            "upload_no": 1, "file_path": path, "content": "\n".join(["Date", *days]).encode("utf-16-le")
+        }
         list(feed.ingest(source_frame(spark, "landed_files", [upload]), folder))
         assert_rows(feed.exported(folder).read().select("shop", "day"), [("it's ours", day) for day in days])
 
@@ -173,7 +210,11 @@ def test_the_newest_month_is_replaced_when_its_report_has_changed(spark, folder)
 def test_a_malformed_document_is_set_aside_and_no_earlier_upload_stands_in(spark, folder):
     whole = b'<analytic><dataset><fielda flow="in"/></dataset></analytic>'
     uploads = [("a.xml", whole), ("a.xml", whole[:-1]), ("b.xml", b""), ("b.xml", whole)]
-    rows = [{"upload_no": n, "file_path": path, "content": content} for n, (path, content) in enumerate(uploads)]
+    rows = [
+        {"upload_no": n, "file_path": path, "content": content} for n, (path, content) in enumerate(uploads)
+    ]
     malformed = malformed_documents(folder)
-    assert_rows(extract_fields(source_frame(spark, "landed_files", rows), malformed), [("b.xml", 1, "in", None)])
+    assert_rows(
+        extract_fields(source_frame(spark, "landed_files", rows), malformed), [("b.xml", 1, "in", None)]
+    )
     assert_rows(malformed.read(), [("a.xml", 1)])

@@ -1,7 +1,7 @@
 """The generic operators on small rows, against plain Python."""
 
 from datetime import date
-from itertools import accumulate, groupby
+from itertools import groupby
 from random import Random
 
 import pytest
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, session_with
 from weirhouse.functions.dates import DateRange
-from weirhouse.operators.documents import follow, member, with_json_object
+from weirhouse.functions.totals import totals
+from weirhouse.operators import ordered
+from weirhouse.operators.documents import follow, member, with_json_object, with_json_record
 from weirhouse.operators.frontier import frontier, side_by_side
 from weirhouse.operators.latest import latest_per_key
 from weirhouse.operators.lookup import TableTree, join_tree, matching
@@ -17,7 +19,7 @@ from weirhouse.operators.numbering import number_rows
 from weirhouse.operators.ordered import KeyOrder, number_runs
 from weirhouse.operators.reshape import to_cells, to_chart_points
 from weirhouse.operators.trees import KeyRange, Level, Tree
-from weirhouse.operators.windows import DateWindows
+from weirhouse.operators.windows import DateWindows, timelines, window_totals
 from weirhouse.sources.schemas import literal_table, strings
 
 SERIES = {"key": "string", "place": "int", "value": "int"}
@@ -43,11 +45,14 @@ def test_running_values_carry_across_the_slices_of_a_hot_key(strained, series, k
     rows = literal_table(strained, series, SERIES)
     order = KeyOrder.sliced(rows, keys, ["place"])
     assert order.cut_count >= 4
-    rows = order.row_number(rows, "number")
-    rows = order.running_sum(rows, "total", F.zeroifnull("value"))
-    rows = order.running_max(rows, "peak", F.expr("value * place % 101"))
-    rows = order.last_known(rows, "known", F.expr("if(place % 170 = 9, place, NULL)"))
-    rows = order.following(order.previous(rows, "before", "value"), "after", "value")
+    rows = order.scan(
+        rows,
+        number=ordered.row_number(),
+        total=ordered.running_sum(F.zeroifnull("value")),
+        peak=ordered.running_max(F.expr("value * place % 101")),
+        known=ordered.last_known(F.expr("if(place % 170 = 9, place, NULL)")),
+    )
+    rows = order.scan(rows, before=ordered.previous("value"), after=ordered.following("value"))
     expected = []
     for key in {row[0] for row in series} if keys else [None]:
         own = [row for row in series if not keys or row[0] == key]
@@ -55,13 +60,15 @@ def test_running_values_carry_across_the_slices_of_a_hot_key(strained, series, k
         for n, (_, place, _) in enumerate(own, start=1):
             peak = max((v * p % 101 for _, p, v in own[:n] if v is not None), default=None)
             known = max((p for _, p, _ in own[:n] if p % 170 == 9), default=None)
-            expected.append((place, n, sum(v or 0 for *_, v in own[:n]), peak, known, around[n - 1], around[n + 1]))
+            expected.append(
+                (place, n, sum(v or 0 for *_, v in own[:n]), peak, known, around[n - 1], around[n + 1])
+            )
     assert_rows(rows.select("place", "number", "total", "peak", "known", "before", "after"), expected)
 
 
 def test_no_slice_of_a_hot_key_is_much_larger_than_a_fair_share(strained):
     rows = strained.range(30_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS key", "id")
-    numbered = KeyOrder.sliced(rows, ["key"], ["id"]).row_number(rows, "number")
+    numbered = KeyOrder.sliced(rows, ["key"], ["id"]).scan(rows, number=ordered.row_number())
     assert numbered.groupBy("key", "_slice_key").count().agg(F.max("count")).first()[0] < 30_000 / 8 * 1.6
 
 
@@ -76,7 +83,7 @@ def test_runs_continue_across_slices_and_treat_null_as_a_value(strained, series)
     expected = [
         (row[1], run_no)
         for key in {row[0] for row in series}
-        for run_no, (_, run) in enumerate(groupby((r for r in series if r[0] == key), lambda r: r[2]), start=1)
+        for run_no, (_, run) in enumerate(groupby((r for r in series if r[0] == key), lambda r: r[2]), 1)
         for row in run
     ]
     assert_rows(numbered.select("place", "run_no"), expected)
@@ -107,7 +114,9 @@ def test_a_table_tree_joins_one_table_in_two_roles_and_over_two_levels(spark):
     towns = literal_table(spark, [("x", "n"), ("y", None), (None, "n")], strings("id", "land_id"))
     town = TableTree(towns, {"land": literal_table(spark, [("n", "North")], strings("id", "name"))})
     joined = join_tree(TableTree(trips, {"from": town, "to": town}))
-    assert_rows(joined.select("trip", "from_land_name", "to_land_name"), [("t1", "North", None), ("t2", None, None)])
+    assert_rows(
+        joined.select("trip", "from_land_name", "to_land_name"), [("t1", "North", None), ("t2", None, None)]
+    )
 
 
 def test_a_branch_without_a_shared_column_is_rejected(spark):
@@ -132,7 +141,12 @@ def test_a_path_takes_ranges_sets_and_wildcards(spark, leaves):
 
 
 def test_a_deep_merge_keeps_the_greater_version_and_can_be_repeated(spark, leaves):
-    news = [("cold", 1, None, "i1", 4), ("hot", 0, "w0", "i0", 2), ("hot", 7, "w7", "i0", 1), ("new", 1, "w", "i", 1)]
+    news = [
+        ("cold", 1, None, "i1", 4),
+        ("hot", 0, "w0", "i0", 2),
+        ("hot", 7, "w7", "i0", 1),
+        ("new", 1, "w", "i", 1),
+    ]
     trees, arrived = TREE.nest(literal_table(spark, leaves, LEAVES)), literal_table(spark, news, LEAVES)
     for _ in range(2):
         trees = spark.createDataFrame(TREE.merge(trees, arrived, "version").toArrow())
@@ -149,22 +163,31 @@ def test_feeds_are_merged_up_to_the_slowest(spark):
 
 def test_window_sums_include_both_ends_and_fill_idle_windows(spark):
     day = [date(2020, 1, n) for n in range(1, 8)]
-    windows = DateWindows(strings("name"), [(("early",), DateRange(day[1], day[3])), (("late",), DateRange(day[3], day[5]))])
-    amounts = accumulate([1] * 7, lambda amount, _: amount * 2)
-    daily = [*(("a", d, n) for d, n in zip(day, amounts)), ("b", day[1], None), ("c", None, 9)]
-    rows = literal_table(spark, daily, {"key": "string", "day": "date", "n": "int"})
+    ranges = {"early": DateRange(day[1], day[3]), "late": DateRange(day[3], day[5])}
+    daily = [*(("a", d, 2**n) for n, d in enumerate(day)), ("b", day[1], None), ("c", None, 9)]
+    rows = literal_table(spark, daily, {"key": "string", "dt": "date", "n": "int"})
     sparse = [("a", "early", 14), ("a", "late", 56), ("b", "early", 0)]
-    assert_rows(windows.sums(rows, ["key"], "day", {"n": "n"}), sparse)
     idle = [("b", "late", 0), ("c", "early", 0), ("c", "late", 0)]
-    assert_rows(windows.sums(rows, ["key"], "day", {"n": "n"}, fill=True), sparse + idle)
+
+    windows = DateWindows(strings("name"), [((name,), days) for name, days in ranges.items()])
+    assert_rows(windows.assign(rows, "dt").groupBy("key", "name").agg(*totals(["n"])), sparse)
+
+    cuts = [
+        window_totals("timeline", *map(F.lit, days), {"n": "bigint"}, name=F.lit(name))
+        for name, days in ranges.items()
+    ]
+    assert_rows(timelines(rows, ["key"], "dt").select("key", F.inline(F.array(*cuts))), sparse + idle)
 
 
 def test_only_text_that_is_one_whole_json_object_is_read(spark):
     good = ['{"a":{"n":1}}', ' {"a":[{"n":1},2]}\n']
-    bad = ['{"a":{"n":1}} x', '{"a":{"n":1}}]', '{"a":{"n":1}},{}', '[{"a":{"n":1}}]', "{'a':{'n':1}}", "", None]
-    rows = with_json_object(literal_table(spark, zip(good + bad), strings("text")), "doc", F.col("text"))
+    bad = ['{"a":{"n":1}} x', '{"a":{"n":1}}]', '{"a":{"n":1}},{}', '[{"a":{"n":1}}]', "{'a':{'n':1}}"]
+    texts = literal_table(spark, zip([*good, *bad, "null", "7", "", None]), strings("text"))
+    rows = with_json_object(texts, "doc", F.col("text"))
     found = follow(rows, "doc", "a", "no", "part").select("text", "no", member("part", "n", "int"))
     assert_rows(found, [(text, 1, 1) for text in good])
+    declared = with_json_record(texts, "doc", F.col("text"), {"a": "struct<n int>"})
+    assert_rows(declared.select("text", "doc.a.n"), list(zip(good, [1, None])))
 
 
 def test_rows_become_cells_and_maps_become_chart_points(spark):

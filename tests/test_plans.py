@@ -19,7 +19,8 @@ LARGE_DIMENSIONS = {
 
 
 def facts(spark, hot_key):
-    return spark.range(0, 60_000, 1, 8).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id % 1000) AS key", "md5(string(id))")
+    key = f"if(id % 3 = 0, {hot_key}, id % 1000) AS key"
+    return spark.range(0, 60_000, 1, 8).selectExpr("id", key, "md5(string(id))")
 
 
 def dimension(spark):
@@ -28,7 +29,8 @@ def dimension(spark):
 
 def test_a_hot_key_is_split_even_when_the_dimension_comes_from_an_aggregate(spark):
     session = session_with(spark, LARGE_DIMENSIONS)
-    assert "skew=true" in physical_plan(lookup(facts(session, 7), dimension(session), ["key"], spread_by="id"))
+    plan = physical_plan(lookup(facts(session, 7), dimension(session), ["key"], spread_by="id"))
+    assert "skew=true" in plan
 
 
 def test_rows_without_a_key_are_scattered_instead_of_piling_up(spark):

@@ -12,10 +12,10 @@ from tests.support import Stopped, assert_rows, session_with
 from weirhouse.session import preferring
 from weirhouse.sources.bucket import list_bucket
 from weirhouse.sources.folders import Folder, Mark
-from weirhouse.sources.formats import REPORT_TEXT, STAGED_EXPORT, WAREHOUSE_TEXT
+from weirhouse.sources.formats import PARQUET, REPORT_TEXT, STAGED_EXPORT, WAREHOUSE_TEXT
 from weirhouse.sources.log_files import follow_logs
 from weirhouse.sources.schemas import literal_table
-from weirhouse.sources.scratch import scratch_folder
+from weirhouse.sources.scratch import materialized, scratch_folder
 from weirhouse.sources.stored import StoredTable
 from weirhouse.sources.topics import as_json_values, as_messages
 from weirhouse.streaming.logs import LogShipper
@@ -35,7 +35,7 @@ def table(spark, folder):
     "files", [STAGED_EXPORT, WAREHOUSE_TEXT, WAREHOUSE_TEXT.using(compression="bzip2"), REPORT_TEXT]
 )
 def test_any_text_survives_a_round_trip(spark, folder, files):
-    texts = [*ODD_TEXTS, None, *map("".join, product('a ,"\\\r\n\t#\u0000\u0001\u0007﻿', repeat=3))]
+    texts = [*ODD_TEXTS, None, *map("".join, product('a ,"\\\r\n\t#\u0000\u0001\u0007\ufeff', repeat=3))]
     schema = {"number": "int", "middle": "string", "last": "string"}
     rows = [(number, text, text) for number, text in enumerate(texts)]
     files.write(literal_table(spark, rows, schema), (folder / "out").path)
@@ -99,6 +99,22 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert first.path != second.path and first.parent.path == shared.rstrip("/")
 
 
+def test_rows_kept_for_a_block_are_removed_after_it_even_if_it_fails(spark):
+    with pytest.raises(Stopped), materialized(spark.range(3)) as rows:
+        kept_in = Folder(spark, rows.inputFiles()[0]).parent
+        assert rows.count() == 3 and kept_in.exists()
+        raise Stopped
+    assert not kept_in.exists() and kept_in.parent.exists()
+
+
+def test_a_hot_folder_is_written_by_several_tasks_and_a_small_one_by_one(spark, folder):
+    rows = spark.range(0, 300_000, 1, 8).selectExpr("if(id % 3 = 0, 0, 1 + id % 50) AS day", "id")
+    rows = rows.selectExpr("day", "sha2(string(id), 512) AS text")
+    PARQUET.write(rows.where("day < 3"), (folder / "out").path, ["day"])
+    files = {day: len(list(Path(folder.path, "out", f"day={day}").glob("part-*"))) for day in range(3)}
+    assert files[0] >= 3 and files[1] == files[2] == 1
+
+
 def test_a_preferred_setting_is_temporary_and_yields_to_the_user(spark):
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     plain, chosen = session_with(spark, {}), session_with(spark, {key: "5"})

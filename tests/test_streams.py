@@ -3,11 +3,13 @@
 import json
 from datetime import date, datetime, timedelta
 from functools import partial
+from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Stopped, assert_rows, source_frame
+from tests.support import Stopped, assert_rows, physical_plan, source_frame
 from weirhouse.plans.feeds.shops import client_lookup, recorded_lookup
 from weirhouse.plans.warehouse.staged import StagedModel
 from weirhouse.sources.schemas import literal_table
@@ -21,31 +23,33 @@ from weirhouse.streaming.stores import KeyedStore
 
 COUNTS = {"key": "string", "n": "bigint"}
 
-# Each job with the tables that it streams.
 STREAMS = {
-    "account_replica_stream": (accounts.WholeRowReplica, "binlog_events"),
-    "account_upsert_stream": (accounts.KeyedReplica, "binlog_events"),
-    "log_shipper_stream": (logs.LogShipper, "read_log"),
-    "read_time_stream": (logs.ReadTimeTotals, "read_log"),
-    "packed_log_decode_stream": (logs.PackedLogDecoder, "packed_topic"),
-    "message_counter_stream": (monitoring.MessageCounter, "apm_topic"),
-    "kpi_counter_stream": (monitoring.KpiCounters, "apm_topic"),
-    "kpi_closed_days_stream": (monitoring.ClosedDays, "apm_topic"),
-    "frontier_merge_stream": (monitoring.HourlyFrontier, "apm_topic"),
-    "run_totals_stream": (orders.RunTotals, "stg_order"),
-    "category_revenue_stream": (orders.CategoryRevenue, "stg_order"),
-    "sales_stock_join_stream": (orders.SalesAndStock, "stg_order", "stg_inventory"),
-    "shop_enrichment_stream": (ShopEnrichment, "shop_responses"),
-    "word_count_stream": (words.WordCounter, "documents", "conversations"),
-    "frequent_words_approx": (words.FrequentWords, "documents"),
+    "account_replica_stream": accounts.WholeRowReplica,
+    "account_upsert_stream": accounts.KeyedReplica,
+    "log_shipper_stream": logs.LogShipper,
+    "read_time_stream": logs.ReadTimeTotals,
+    "packed_log_decode_stream": logs.PackedLogDecoder,
+    "message_counter_stream": monitoring.MessageCounter,
+    "kpi_counter_stream": monitoring.KpiCounters,
+    "kpi_closed_days_stream": monitoring.ClosedDays,
+    "frontier_merge_stream": monitoring.HourlyFrontier,
+    "run_totals_stream": orders.RunTotals,
+    "category_revenue_stream": orders.CategoryRevenue,
+    "sales_stock_join_stream": orders.SalesAndStock,
+    "shop_enrichment_stream": ShopEnrichment,
+    "word_count_stream": words.WordCounter,
+    "frequent_words_approx": words.FrequentWords,
 }
 # These do not depend on the order of arrival, so their rows and copies are dealt out at random.
-ANY_ORDER = (logs.LogShipper, logs.ReadTimeTotals, orders.CategoryRevenue, orders.SalesAndStock, ShopEnrichment)
+ANY_ORDER = (
+    logs.LogShipper, logs.ReadTimeTotals, orders.CategoryRevenue, orders.SalesAndStock, ShopEnrichment
+)
 
 
 def run_with_stops(name, spark, data_dir):
     """Deliver the streams one after another, and lose the commit of every batch once."""
-    kind, *tables = STREAMS[name]
+    kind = STREAMS[name]
+    tables = ["shop_responses"] if kind is ShopEnrichment else kind.inputs
     arguments = [scratch_folder(spark, "test")]
     if kind is orders.CategoryRevenue:
         arguments.append(StagedModel(spark, data_dir).catalogue())
@@ -77,7 +81,9 @@ def run_with_stops(name, spark, data_dir):
 
 @pytest.fixture(scope="module")
 def stopped_runs(request, results):
-    selected = [test.callspec.params["job"] for test in request.session.items if "stopped_runs" in test.fixturenames]
+    selected = [
+        test.callspec.params["job"] for test in request.session.items if "stopped_runs" in test.fixturenames
+    ]
     return {name: results.submit(partial(run_with_stops, name), "awkward") for name in selected}
 
 
@@ -89,7 +95,9 @@ def test_other_batches_and_replays_give_the_same_result(results, stopped_runs, j
 
 def test_a_keyed_store_adds_deletes_and_compacts(spark, folder):
     store = KeyedStore(folder, COUNTS, keys=["key"], alive="n != 0", compact_every=2)
-    batches = [[("a", 1), ("a", 1), (None, 5), ("b", 3)], [("a", -2)], [("b", -3), ("c", 1)], [("a", 4), (None, 1)]]
+    batches = [
+        [("a", 1), ("a", 1), (None, 5), ("b", 3)], [("a", -2)], [("b", -3), ("c", 1)], [("a", 4), (None, 1)]
+    ]
     for batch_id, increments in enumerate(batches):
         for _ in range(2):
             store.add(batch_id, literal_table(spark, increments, COUNTS))
@@ -98,9 +106,46 @@ def test_a_keyed_store_adds_deletes_and_compacts(spark, folder):
     assert not any("batch_id=0" in file or "batch_id=1" in file for file in store.read().inputFiles())
 
 
+def test_a_keyed_store_equals_a_dictionary_through_every_level_of_compaction(spark, folder):
+    store = KeyedStore(folder, COUNTS, keys=["key"], alive="n != 0", compact_every=3)
+    random, expected = Random(2), {}
+    for batch_id in range(13):
+        changes = {key: random.randrange(3) for key in random.sample(["a", "b", "c", "d", "e", None], 2)}
+        store.upsert(batch_id, literal_table(spark, changes.items(), COUNTS))
+        expected |= changes
+        assert_rows(store.read(), [(key, n) for key, n in expected.items() if n])
+    opened = {Path(file).parent.name for file in store.read().inputFiles()}
+    assert opened == {"batch_id=8", "batch_id=11", "batch_id=12"}
+
+
+def test_looking_up_a_batch_reads_only_its_days(spark, folder):
+    schema, days = {"dt": "date", **COUNTS}, [date(2016, 1, 1), date(2016, 1, 2)]
+    store = KeyedStore(folder, schema, keys=["dt", "key"], day="dt")
+    store.upsert(0, literal_table(spark, [(day, key, 1) for day in days for key in "ab"], schema))
+    found = store.read(like=literal_table(spark, [(days[1], "a", 7)], schema))
+    assert "PushedFilters: [IsNotNull(dt), EqualTo(dt,2016-01-02)]" in physical_plan(found)
+    assert_rows(found, [(days[1], "a", 1)])
+
+
+@pytest.mark.parametrize("kind", [logs.ReadTimeTotals, orders.SalesAndStock, accounts.WholeRowReplica])
+def test_a_batch_is_read_from_its_source_only_once(spark, awkward_dir, folder, kind):
+    job, archives = kind(folder), [Archive.of(spark, awkward_dir, table, 2) for table in kind.inputs]
+    rows_read = 0
+    for _ in zip(*(archive.deliveries() for archive in archives)):
+        query = job.start(*(archive.topic.stream() for archive in archives))
+        query.awaitTermination()
+        rows_read += sum(batch.numInputRows for batch in query.recentProgress)
+    assert rows_read == sum(read_table(spark, awkward_dir, table).count() for table in kind.inputs)
+
+
 def report(offset, moment):
     entry = {"logger_name": "APMInfoDev", "message": json.dumps({"basicInfo": {"appID": "app"}})}
-    return {"msg_offset": offset, "partition_no": 0, "msg_ts": moment, "payload": json.dumps({"message": json.dumps(entry)})}
+    return {
+        "msg_offset": offset,
+        "partition_no": 0,
+        "msg_ts": moment,
+        "payload": json.dumps({"message": json.dumps(entry)}),
+    }
 
 
 def test_a_closed_day_releases_its_state_and_late_messages_are_set_aside(spark, folder):
@@ -136,9 +181,11 @@ def test_a_client_is_asked_again_only_after_passing_faults(spark, folder):
 
 
 def test_decoded_records_keep_their_other_members_and_feed_a_further_stream(spark, awkward_dir, folder):
-    decoder, counter = logs.PackedLogDecoder(folder / "decoder"), monitoring.MessageCounter(folder / "counter")
+    decoder = logs.PackedLogDecoder(folder / "decoder")
+    counter = monitoring.MessageCounter(folder / "counter")
     decoded = replay(decoder, Archive.of(spark, awkward_dir, "packed_topic", 1)).count()
-    assert decoded + decoder.quarantine.read().count() == read_table(spark, awkward_dir, "packed_topic").count()
+    sent = read_table(spark, awkward_dir, "packed_topic").count()
+    assert decoded + decoder.quarantine.read().count() == sent
     assert {"n": 1} in [json.loads(row.value).get("zone") for row in decoder.topic.read().collect()]
     counter.catch_up(decoder.topic.as_topic().stream())
     assert_rows(counter.result(), [("messages", decoded)])

@@ -36,7 +36,8 @@ def test_the_default_plan():
     assert first.label == (date(2016, 4, 30), date(2016, 6, 30))
     assert first.look_backs[3] == (date(2016, 3, 26), date(2016, 3, 29))
     assert last.label == (date(2016, 2, 3), date(2016, 4, 4))
-    assert (test.p_ds, test.label, test.look_backs[59].end) == ("test", DEFAULT_PLAN.target, date(2016, 6, 30))
+    assert (test.p_ds, test.label) == ("test", DEFAULT_PLAN.target)
+    assert test.look_backs[59].end == date(2016, 6, 30)
 
 
 @settings(database=None, deadline=None, derandomize=True, max_examples=400)
@@ -55,7 +56,8 @@ def test_a_plan_equals_trying_every_day(history_end, target_start, length, wante
         return sorted(span for span in spans if y_end - (target_end - known) - span >= 0)
 
     train = [y_end for y_end in range(known, -1, -step) if fitting(y_end)]
-    train = train[:wanted] if len(train) > wanted else [end for end in train if len(fitting(end)) == len(spans)]
+    complete = [y_end for y_end in train if len(fitting(y_end)) == len(spans)]
+    train = train[:wanted] if len(train) > wanted else complete
     expected = [(day(y_end), fitting(y_end)) for y_end in [*train, target_end] if fitting(y_end)]
     history, target = DateRange(day(0), day(history_end)), DateRange(day(target_start), day(target_end))
     plan = ShiftPlan(history, target, wanted, step, tuple(spans))
@@ -64,11 +66,19 @@ def test_a_plan_equals_trying_every_day(history_end, target_start, length, wante
 
 def test_rolling_files_are_listed_and_recognised_on_their_own_period(strained):
     start = datetime(2016, 3, 13, 1, 45)
-    files = RollingFiles("a+{year}-{month}-{day}%{hour}{minute}", start, start + timedelta(hours=1), timedelta(minutes=30))
+    files = RollingFiles(
+        "a+{year}-{month}-{day}%{hour}{minute}", start, start + timedelta(hours=1), timedelta(minutes=30)
+    )
     expected = [("a+2016-03-13%0145", start), ("a+2016-03-13%0215", start + files.period)]
     listed = strained.range(1).select(F.explode(files.moments()).alias("moment"))
     assert_rows(listed.select(files.name_at(F.col("moment")), "moment"), expected)
-    others = ["a+2016-03-13%0115", "a+2016-03-13%0200", "a+2016-03-13%0245", "aa2016-03-13%0145", "a+2016-13-13%0145"]
+    others = [
+        "a+2016-03-13%0115",
+        "a+2016-03-13%0200",
+        "a+2016-03-13%0245",
+        "aa2016-03-13%0145",
+        "a+2016-13-13%0145",
+    ]
     names = literal_table(strained, zip([name for name, _ in expected] + others), strings("name"))
     assert_rows(names.select("name", files.moment_of(F.col("name"))).dropna(), expected)
 

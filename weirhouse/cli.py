@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse.jobs import JOBS
+from weirhouse.jobs import JOBS, STREAM_JOBS
 from weirhouse.plans.feeds.installs import DEFAULT_FEED
 from weirhouse.plans.feeds.packed import decode_files
-from weirhouse.plans.full_run import PUBLISHED, row_counts, run_warehouse
+from weirhouse.plans.full_run import PUBLISHED, TABLES, row_counts, run_warehouse
+from weirhouse.plans.purchases.history import stored_items
+from weirhouse.plans.repurchase.models import MLOUT_SCORES, retrain, score_users
+from weirhouse.plans.warehouse.derived import derive_table
 from weirhouse.plans.warehouse.facts import load_new_orders
 from weirhouse.plans.warehouse.inspection import run_sql
-from weirhouse.plans.warehouse.layout import Warehouse
+from weirhouse.plans.warehouse.layout import MODEL_PRODUCT, Warehouse
 from weirhouse.plans.warehouse.model import publish
 from weirhouse.plans.warehouse.raw import partition_export
 from weirhouse.session import build_session
 from weirhouse.sources.bucket import list_bucket
 from weirhouse.sources.exports import read_export
 from weirhouse.sources.folders import Folder
-from weirhouse.sources.tables import STAGED_TABLES
+from weirhouse.sources.tables import SCHEMAS, STAGED_TABLES
+from weirhouse.sources.topics import open_stream
+from weirhouse.streaming.job import ClosingJob
+from weirhouse.streaming.orders import CategoryRevenue
 
 PUBLISHABLE = {table.name.removeprefix("ods."): table for table in PUBLISHED}
+STORED = {table.name: table for table in TABLES}
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -62,8 +69,46 @@ def _decode(spark: SparkSession, args: Namespace) -> DataFrame:
     return decode_files(spark, args.path)
 
 
+def _derive(spark: SparkSession, args: Namespace) -> None:
+    source = Warehouse(Folder(spark, args.warehouse))[STORED[args.table]].required()
+    derive_table(source, Folder(spark, args.target), dict(args.expressions), dict(args.type), args.hide)
+
+
+def _train(spark: SparkSession, args: Namespace) -> None:
+    retrain(Warehouse(Folder(spark, args.warehouse)))
+
+
+def _score(spark: SparkSession, args: Namespace) -> DataFrame:
+    warehouse = Warehouse(Folder(spark, args.warehouse))
+    score_users(warehouse, stored_items(warehouse))
+    return warehouse[MLOUT_SCORES].read()
+
+
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    kind, arguments = STREAM_JOBS[args.job], [Folder(spark, args.folder)]
+    if len(args.inputs) != len(kind.inputs):
+        raise SystemExit(f"{args.job} takes one input for each of: {', '.join(kind.inputs)}")
+    if kind is CategoryRevenue:
+        if not args.warehouse:
+            raise SystemExit(f"{args.job} needs --warehouse for its products")
+        arguments.append(Warehouse(Folder(spark, args.warehouse)).read(MODEL_PRODUCT))
+    job = kind(*arguments)
+    streams = [open_stream(spark, place, SCHEMAS[table]) for place, table in zip(args.inputs, kind.inputs)]
+    job.start(*streams, every=args.every).awaitTermination()
+    if args.finish and isinstance(job, ClosingJob):
+        job.finish()
+    return job.result()
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected name=value, got {text!r}")
+    return name.strip(), value
+
+
 def _level(text: str) -> tuple[str, int]:
-    name, _, position = text.partition("=")
+    name, position = _assignment(text)
     return name, int(position)
 
 
@@ -95,6 +140,24 @@ def _parser() -> ArgumentParser:
     raw.add_argument("levels", nargs="+", type=_level, metavar="name=position")
     command("installs", _installs, "export new install reports from a bucket", "bucket", "target")
     command("decode", _decode, "decode files of packed log records", "path", shows=True)
+
+    derived = command("derive", _derive, "write a table with derived columns", "warehouse", "target")
+    derived.add_argument("table", choices=STORED, metavar="table")
+    derived.add_argument("expressions", nargs="+", type=_assignment, metavar="name=expression")
+    derived.add_argument("--type", action="append", default=[], type=_assignment, metavar="column=type")
+    derived.add_argument("--hide", action="append", default=[], metavar="column")
+
+    command("train", _train, "fit and store a forest from the stored samples", "warehouse")
+    command("score", _score, "rank all users with the stored forest", "warehouse", shows=True)
+
+    live = command("stream", _stream, "run a stream job on live inputs", shows=True)
+    live.add_argument("job", choices=STREAM_JOBS)
+    live.add_argument("folder", help="where the job keeps its state and output; it resumes from there")
+    live.add_argument("inputs", nargs="+", help="Parquet folder, kafka://servers/topic or tail:folder")
+    live.add_argument("--warehouse", help="the warehouse whose products the job looks up")
+    ending = live.add_mutually_exclusive_group()
+    ending.add_argument("--every", help="keep running at an interval such as '30 seconds'")
+    ending.add_argument("--finish", action="store_true", help="the input has ended: emit what is held")
     return parser
 
 

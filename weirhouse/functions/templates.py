@@ -10,6 +10,8 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from weirhouse.functions.binding import bind
+
 # Each time part with its number of digits, and its value when a template leaves it out.
 TIME_PARTS = {"year": (4, 1970), "month": (2, 1), "day": (2, 1), "hour": (2, 0), "minute": (2, 0)}
 
@@ -68,7 +70,7 @@ class RollingFiles:
             expected = (elapsed >= 0) & (elapsed % self._seconds == 0) & (self.name_at(moment) == name)
             return F.when(expected if self.end is None else expected & (moment < _time(self.end)), moment)
 
-        return F.transform(F.array(F.try_make_timestamp_ntz(*values, F.lit(0))), if_expected)[0]
+        return bind(F.try_make_timestamp_ntz(*values, F.lit(0)), if_expected)
 
     @property
     def _pieces(self) -> list[tuple[str, str]]:

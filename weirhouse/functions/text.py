@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from weirhouse.functions.binding import bind
+
 
 def words(text: Column | str) -> Column:
     """The non-empty pieces between spaces, exactly as written; null for null text."""
@@ -35,8 +37,7 @@ def query_pairs(query: Column) -> Column:
     def last_of_each_name(ordered: Column) -> Column:
         return F.filter(ordered, lambda pair, n: ~F.get(ordered, n + 1)["name"].eqNullSafe(pair["name"]))
 
-    # Passing the sorted pairs through a one-element array sorts them once, not once per pair.
-    return F.transform(F.array(F.sort_array(pairs)), last_of_each_name)[0]
+    return bind(F.sort_array(pairs), last_of_each_name)
 
 
 def label_of(digit: Column, labels: Sequence[str]) -> Column:

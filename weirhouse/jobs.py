@@ -1,4 +1,4 @@
-"""The jobs that run from a session and a folder of source tables alone, by name."""
+"""The jobs that the command line offers, by name."""
 
 from __future__ import annotations
 
@@ -26,7 +26,9 @@ from weirhouse.streaming import monitoring as monitoring_streams
 from weirhouse.streaming import orders as order_streams
 from weirhouse.streaming import shops as shop_streams
 from weirhouse.streaming import words as word_streams
+from weirhouse.streaming.job import StreamJob
 
+# These run from a session and a folder of source tables alone.
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     job.__name__: job
     for job in (
@@ -48,6 +50,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         facts.partition_range_scan,
         inspection.catalog_sql_counts,
         inspection.staged_field_audit,
+        inspection.staged_reject_reasons,
         inspection.wide_column_cells,
         model.model_product_build,
         model.model_order_build,
@@ -75,6 +78,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         models.repurchase_logistic,
         models.repurchase_cross_validation,
         models.repurchase_batch_scoring,
+        models.repurchase_feature_importance,
         samples.shift_window_plan,
         samples.sample_labels,
         samples.sample_order_features,
@@ -93,6 +97,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         installs.install_monthly_totals,
         monitoring.interface_calls,
         monitoring.kpi_daily_totals,
+        monitoring.interface_success_rates,
         monitoring.hourly_visit_series,
         monitoring.interface_latency_approx,
         packed.packed_log_entries,
@@ -122,3 +127,21 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         word_streams.frequent_words_approx,
     )
 }
+
+# These follow live inputs and keep their state and output in a folder.
+STREAM_JOBS: dict[str, type[StreamJob]] = {
+    "account-replica": account_streams.WholeRowReplica,
+    "account-upsert": account_streams.KeyedReplica,
+    "log-shipper": log_streams.LogShipper,
+    "read-time": log_streams.ReadTimeTotals,
+    "packed-log-decoder": log_streams.PackedLogDecoder,
+    "message-counter": monitoring_streams.MessageCounter,
+    "kpi-counters": monitoring_streams.KpiCounters,
+    "kpi-closed-days": monitoring_streams.ClosedDays,
+    "hourly-frontier": monitoring_streams.HourlyFrontier,
+    "run-totals": order_streams.RunTotals,
+    "category-revenue": order_streams.CategoryRevenue,
+    "sales-and-stock": order_streams.SalesAndStock,
+    "word-count": word_streams.WordCounter,
+    "frequent-words": word_streams.FrequentWords,
+}

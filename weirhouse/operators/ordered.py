@@ -7,7 +7,7 @@ neighbours (their total, or their last value) is computed as an aggregate and jo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -28,13 +28,75 @@ SAMPLES_PER_SLICE = 32
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def _last_non_null(value: Column | str) -> Column:
+    return F.last(value, ignorenulls=True)
+
+
+def _plus(own: Column, carried: Column) -> Column:
+    return own + F.coalesce(carried, F.lit(0))
+
+
+@dataclass(frozen=True)
+class Running:
+    """A value that runs along a key's rows, and how it is carried from slice to slice.
+
+    Attributes:
+        within: the value over a window that spans one slice.
+        summary: the aggregate that a slice hands on, given a row's position.
+        across: the aggregate of the summaries that reach a slice.
+        combine: the final value, from the one within the slice and the one carried in.
+        direction: the order of the slices in which summaries are handed on.
+    """
+
+    within: Callable[[WindowSpec], Column]
+    summary: Callable[[Column], Column]
+    across: Callable[[str], Column] = _last_non_null
+    combine: Callable[[Column, Column], Column] = F.coalesce
+    direction: Callable[[str], Column] = F.asc
+
+
+def row_number() -> Running:
+    """The row's position within its key, from 1."""
+    return Running(
+        lambda window: F.row_number().over(window).cast("bigint"), lambda _: F.count("*"), F.sum, _plus
+    )
+
+
+def running_sum(value: Column) -> Running:
+    """The sum of a never-null value up to the row; rows that tie share one sum."""
+    return Running(F.sum(value).over, lambda _: F.sum(value), F.sum, _plus)
+
+
+def running_max(value: Column) -> Running:
+    """The greatest value up to and including the row."""
+    return Running(F.max(value).over, lambda _: F.max(value), F.max, F.greatest)
+
+
+def last_known(value: Column) -> Running:
+    """The latest non-null value up to and including the row: an as-of lookup."""
+    return Running(
+        _last_non_null(value).over, lambda position: F.max_by(value, F.when(value.isNotNull(), position))
+    )
+
+
+def previous(*columns: str) -> Running:
+    """A struct of the previous row's columns; null on a key's first row."""
+    value = F.struct(*columns)
+    return Running(F.lag(value).over, lambda position: F.max_by(value, position))
+
+
+def following(*columns: str) -> Running:
+    """A struct of the next row's columns; null on a key's last row."""
+    value = F.struct(*columns)
+    return Running(F.lead(value).over, lambda position: F.min_by(value, position), direction=F.desc)
+
+
 @dataclass(frozen=True)
 class KeyOrder:
     """The order of rows within each key: ascending ``by`` columns, nulls first.
 
     Built directly, it leaves every key whole, which suits keys of a known bounded size. Use
-    :meth:`sliced` for any other. Results never depend on where the cuts fall. Methods may add a
-    helper column starting with ``_slice``, which lets further calls reuse the same shuffle.
+    :meth:`sliced` for any other. Results never depend on where the cuts fall.
     """
 
     keys: Sequence[str]
@@ -72,112 +134,48 @@ class KeyOrder:
         cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(sample.schema), _JSON_OPTIONS)
         return cls(keys, by, F.sort_array(cuts), len(texts))
 
-    def running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the sum of a never-null value up to the row; rows that tie share one sum."""
-        return self._scan(
-            rows,
-            name,
-            within=lambda window: F.sum(value).over(window),
-            summary=F.sum(value),
-            across=F.sum,
-            combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
-        )
+    def scan(self, rows: DataFrame, **values: Running) -> DataFrame:
+        """Add one column per running value, all from the same sort.
 
-    def row_number(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the row's position within its key, from 1."""
-        return self._scan(
-            rows,
-            name,
-            within=lambda window: F.row_number().over(window).cast("bigint"),
-            summary=F.count(F.lit(1)),
-            across=F.sum,
-            combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
-        )
-
-    def running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the greatest value up to and including the row."""
-        return self._scan(
-            rows,
-            name,
-            within=lambda window: F.max(value).over(window),
-            summary=F.max(value),
-            across=F.max,
-            combine=F.greatest,
-        )
-
-    def last_known(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the latest non-null value up to and including the row: an as-of lookup."""
-        return self._scan(
-            rows,
-            name,
-            within=lambda window: _last_non_null(value).over(window),
-            summary=F.max_by(value, F.when(value.isNotNull(), F.struct(*self.by))),
-            across=_last_non_null,
-            combine=F.coalesce,
-        )
-
-    def previous(self, rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        """Add a struct of the previous row's columns; null on a key's first row."""
-        value = F.struct(*columns)
-        return self._scan(
-            rows,
-            name,
-            within=lambda window: F.lag(value).over(window),
-            summary=F.max_by(value, F.struct(*self.by)),
-            across=_last_non_null,
-            combine=F.coalesce,
-        )
-
-    def following(self, rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        """Add a struct of the next row's columns; null on a key's last row."""
-        value = F.struct(*columns)
-        return self._scan(
-            rows,
-            name,
-            within=lambda window: F.lead(value).over(window),
-            summary=F.min_by(value, F.struct(*self.by)),
-            across=_last_non_null,
-            combine=F.coalesce,
-            direction=F.desc,
+        A helper column starting with ``_slice`` may stay; it lets a further scan reuse the shuffle.
+        """
+        if self.cuts is None:
+            return self._within(rows, self.keys, values)
+        rows, group = self._with_slice(rows), [*self.keys, self._slice]
+        carried = self._carried(rows, values)
+        same_slice = F.expr(" AND ".join(f"`{column}` <=> `_carried_{column}`" for column in group))
+        combined = {
+            name: value.combine(F.col(name), F.col(f"_carried_{name}")) for name, value in values.items()
+        }
+        return (
+            self._within(rows, group, values)
+            .join(F.broadcast(carried), same_slice, "left")
+            .withColumns(combined)
+            .drop(*carried.columns)
         )
 
     @property
     def _slice(self) -> str:
         return "_".join(["_slice", *self.keys])
 
-    def _scan(
-        self,
-        rows: DataFrame,
-        name: str,
-        within: Callable[[WindowSpec], Column],
-        summary: Column,
-        across: Callable[[str], Column],
-        combine: Callable[[Column, Column], Column],
-        direction: Callable[[str], Column] = F.asc,
-    ) -> DataFrame:
-        """Combine a window value within the slice with the summaries of the slices before it."""
-        if self.cuts is None:
-            return rows.withColumn(name, within(Window.partitionBy(*self.keys).orderBy(*self.by)))
-        rows = self._with_slice(rows)
+    def _within(self, rows: DataFrame, group: Sequence[str], values: Mapping[str, Running]) -> DataFrame:
+        window = Window.partitionBy(*group).orderBy(*self.by)
+        return rows.withColumns({name: value.within(window) for name, value in values.items()})
+
+    def _carried(self, rows: DataFrame, values: Mapping[str, Running]) -> DataFrame:
+        """One row per slice of a hot key, with what the slices before it hand on."""
+
+        def handed_on(name: str) -> Column:
+            slices = Window.partitionBy(*self.keys).orderBy(values[name].direction(self._slice))
+            return values[name].across(name).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+
         group = [*self.keys, self._slice]
-        earlier = (
-            Window.partitionBy(*self.keys)
-            .orderBy(direction(self._slice))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carried = (
+        return (
             rows.where(self._has_cut_key(-1) | self._has_cut_key(0))
             .groupBy(*group)
-            .agg(summary.alias("_summary"))
-            .select(*group, across("_summary").over(earlier).alias("_carried"))
-            .toDF(*(f"_of_{column}" for column in group), "_carried")
-        )
-        same_slice = F.expr(" AND ".join(f"`{column}` <=> `_of_{column}`" for column in group))
-        return (
-            rows.withColumn(name, within(Window.partitionBy(*group).orderBy(*self.by)))
-            .join(F.broadcast(carried), same_slice, "left")
-            .withColumn(name, combine(F.col(name), F.col("_carried")))
-            .drop(*carried.columns)
+            .agg(*(value.summary(F.struct(*self.by)).alias(name) for name, value in values.items()))
+            .select(*group, *map(handed_on, values))
+            .toDF(*(f"_carried_{column}" for column in (*group, *values)))
         )
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
@@ -201,22 +199,18 @@ class KeyOrder:
         return same
 
 
-def _last_non_null(value: Column | str) -> Column:
-    return F.last(value, ignorenulls=True)
-
-
 def number_runs(
-    rows: DataFrame, order: KeyOrder, value: str, first_run_no: Column | None = None
+    rows: DataFrame, order: KeyOrder, value: str, first_run_no: Column | int = 1, **values: Running
 ) -> DataFrame:
     """Add ``run_no``, which rises whenever ``value`` differs from the key's previous row.
 
-    Null equals null. A key's first row gets ``first_run_no``, 1 by default, so that a stream can
-    go on counting where an earlier batch stopped.
+    Null equals null. A key's first row gets ``first_run_no``, so that a stream can go on counting
+    where an earlier batch stopped. Further running ``values`` are added on the way.
     """
-    rows = order.previous(rows, "_before", value)
+    rows = order.scan(rows, _before=previous(value), **values)
     step = (
-        F.when(F.col("_before").isNull(), F.lit(1) if first_run_no is None else first_run_no)
+        F.when(F.col("_before").isNull(), first_run_no)
         .when(F.col("_before")[value].eqNullSafe(F.col(value)), 0)
         .otherwise(1)
     )
-    return order.running_sum(rows, "run_no", step).drop("_before")
+    return order.scan(rows, run_no=running_sum(step)).drop("_before")

@@ -11,7 +11,7 @@ from weirhouse.functions.dates import iso_seconds
 from weirhouse.functions.text import bit_positions
 from weirhouse.operators.latest import latest_per_key
 from weirhouse.operators.lookup import lookup
-from weirhouse.operators.ordered import KeyOrder
+from weirhouse.operators.ordered import KeyOrder, following, last_known, running_sum
 from weirhouse.sources.schemas import union_all
 from weirhouse.sources.scratch import materialize
 from weirhouse.sources.tables import ACCOUNT_ROW, read_table
@@ -50,7 +50,7 @@ def row_changes(events: DataFrame, table_name: str = ACCOUNT_TABLE) -> DataFrame
         'delete', if(event_type != 'WRITE_ROWS', pair.old_row, NULL),
         'insert', if(event_type != 'DELETE_ROWS', pair.new_row, NULL)) AS (op, image)"""
     return (
-        order.last_known(events.dropDuplicates(["log_pos"]), "mapped", names)
+        order.scan(events.dropDuplicates(["log_pos"]), mapped=last_known(names))
         .where((F.col("mapped.table_name") == table_name) & (F.col("event_type") != TABLE_MAP))
         .selectExpr("log_pos", "event_type", "mapped.db_name", "posexplode(images) AS (position, pair)")
         .selectExpr("log_pos", "position + 1 AS image_no", "db_name", sides)
@@ -86,9 +86,8 @@ def versions(changes: DataFrame) -> DataFrame:
     """One row per insert, valid until the account's next change; ``changes`` should be stored."""
     changes = keyed(changes)
     order = KeyOrder.sliced(changes, ACCOUNT_KEY, CHANGE_ORDER)
-    numbered = order.running_sum(changes, "version_no", F.expr("int(op = 'insert')"))
     return (
-        order.following(numbered, "next", "log_pos")
+        order.scan(changes, version_no=running_sum(F.expr("int(op = 'insert')")), next=following("log_pos"))
         .where("op = 'insert'")
         .selectExpr(
             *ACCOUNT_KEY,

@@ -73,8 +73,9 @@ class ReportFeed:
 
     def exported(self, folder: Folder) -> StoredTable:
         """The export that :meth:`ingest` keeps under a folder."""
-        schema = {"file_path": "string", "row_no": "int", "file_dt": "date"}
-        return StoredTable(folder / "reports", schema | strings(*self.literals, *self.columns), REPORT_TEXT, BY_MONTH)
+        origin = {"file_path": "string", "row_no": "int", "file_dt": "date"}
+        schema = origin | strings(*self.literals, *self.columns)
+        return StoredTable(folder / "reports", schema, REPORT_TEXT, BY_MONTH)
 
     def ingest(self, files: DataFrame, folder: Folder) -> Iterator[DateRange]:
         """Export the reports from the stored start date on, yielding each chunk once it is marked.
@@ -100,11 +101,12 @@ class ReportFeed:
         """Per package and chunk, the reports it holds and the mark after it; reads no content."""
         start, end = (F.lit(day) for day in self.days)
         in_range = F.when(F.col("file_dt").between(start, end), F.col("file_dt"))
+        chunk_starts = F.sequence(start, end, F.make_dt_interval(F.lit(self.chunk_days)))
         chunks = (
             listed_reports(files)
             .groupBy(F.col("package").alias("package_name"))
             .agg(F.collect_set(in_range).alias("months"))
-            .withColumn("chunk_start", F.explode(F.sequence(start, end, F.make_dt_interval(F.lit(self.chunk_days)))))
+            .withColumn("chunk_start", F.explode(chunk_starts))
             .withColumn("chunk_end", F.least(F.date_add("chunk_start", self.chunk_days - 1), end))
             .withColumn("due", F.expr("filter(months, month -> month BETWEEN chunk_start AND chunk_end)"))
         )
@@ -155,7 +157,7 @@ def monthly_totals(records: DataFrame) -> DataFrame:
         latest_per_key(days, ["package_name", "day"], "file_path", "row_no")
         .groupBy("package_name", F.trunc("day", "month").alias("month_dt"))
         .agg(
-            F.count(F.lit(1)).alias("day_count"),
+            F.count("*").alias("day_count"),
             *totals(["user_installs", "user_uninstalls"]),
             F.expr("max_by(installed, day) FILTER (WHERE installed IS NOT NULL) AS closing_user_installs"),
         )

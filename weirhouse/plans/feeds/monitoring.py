@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.operators.documents import member, with_json_object
+from weirhouse.operators.documents import with_json_record
 from weirhouse.operators.lookup import lookup
 from weirhouse.operators.reshape import to_chart_points
+from weirhouse.sources.schemas import ddl, strings
 from weirhouse.sources.scratch import materialize
 from weirhouse.sources.tables import read_table, spread
 
@@ -19,7 +20,16 @@ BASIC_INFO = {
     "mobile_os": "mobileOS",
     "os_version": "mobileOSVersion",
 }
-CALLS = "array<struct<interfaceID string, state string, timeDuration double>>"
+
+# The three levels of a message. Leaves are read as text, which a value of any type converts to.
+ENVELOPE = strings("message")
+LOG_ENTRY = strings("logger_name", "message")
+REPORT = {
+    "basicInfo": f"struct<{ddl(strings(*BASIC_INFO.values()))}>",
+    "interfaceInfos": f"array<struct<{ddl(strings('interfaceID', 'state', 'timeDuration'))}>>",
+}
+
+CALL_STATES = ("ok", "error", "timeout")
 
 COUNTER_KEY = ["dt", "kind", "id"]
 # The dashboard's record: every call counts as a success, and the time total is a fixed value.
@@ -32,16 +42,15 @@ QUANTILE_ACCURACY = 2_000
 
 def reports(messages: DataFrame, logger: str = REPORT_LOGGER) -> DataFrame:
     """The messages of the logger whose three levels are all valid, with their ``calls``."""
-    rows = with_json_object(messages, "envelope", F.col("payload"))
-    rows = with_json_object(rows, "entry", member("envelope", "message"))
-    rows = rows.where(member("entry", "logger_name") == logger)
-    rows = with_json_object(rows, "report", member("entry", "message"))
-    return rows.where("report IS NOT NULL").select(
+    rows = with_json_record(messages, "envelope", F.col("payload"), ENVELOPE)
+    rows = with_json_record(rows, "entry", F.col("envelope.message"), LOG_ENTRY)
+    rows = rows.where(F.col("entry.logger_name") == logger)
+    return with_json_record(rows, "report", F.col("entry.message"), REPORT).select(
         "msg_offset",
         "msg_ts",
         F.col("msg_ts").cast("date").alias("dt"),
-        *(member("report", f"basicInfo.{key}").alias(name) for name, key in BASIC_INFO.items()),
-        F.coalesce(member("report", "interfaceInfos", CALLS), F.array()).alias("calls"),
+        *(F.col(f"report.basicInfo.{key}").alias(name) for name, key in BASIC_INFO.items()),
+        F.coalesce("report.interfaceInfos", F.array()).alias("calls"),
     )
 
 
@@ -51,7 +60,7 @@ def calls(reported: DataFrame) -> DataFrame:
         *("msg_offset", "position + 1 AS call_no", "msg_ts", "dt", *BASIC_INFO),
         "entry.interfaceID AS interface_id",
         "entry.state AS state",
-        "entry.timeDuration AS time_duration",
+        "try_cast(entry.timeDuration AS double) AS time_duration",
     )
 
 
@@ -64,12 +73,25 @@ def counted_rows(reported: DataFrame) -> DataFrame:
 
 def daily_counters(reported: DataFrame) -> DataFrame:
     """The value of every app and interface counter at the end of its day."""
-    counts = counted_rows(reported).groupBy(*COUNTER_KEY).agg(F.count(F.lit(1)).alias("total_num"))
+    counts = counted_rows(reported).groupBy(*COUNTER_KEY).agg(F.count("*").alias("total_num"))
     counts = materialize(counts, "counters")
     kinds = counts.groupBy("dt", "kind").agg(F.sum("total_num").alias("all_kind_num"))
     return lookup(counts, kinds, ["dt", "kind"]).selectExpr(*COUNTER_KEY, *COUNTER_VALUES)
 
 
+def call_outcomes(made: DataFrame) -> DataFrame:
+    """Per day, app and interface: the calls, how they ended and the time that they took."""
+    return (
+        made.groupBy("dt", "app_id", "interface_id")
+        .agg(
+            F.count("*").alias("call_count"),
+            *(F.count_if(F.col("state") == state).alias(f"{state}_count") for state in CALL_STATES),
+            F.zeroifnull(F.sum("time_duration")).alias("total_ms"),
+        )
+        .withColumn("success_rate", F.expr("ok_count / call_count"))
+    )
+
+
 def visits_by_hour(visits: DataFrame) -> DataFrame:
     """Chart points for all calls and for those that timed out, by hour of day."""
     hours = visits.groupBy(F.hour("msg_ts").alias("hour")).agg(
@@ -86,7 +108,7 @@ def latency_quantiles(timed: DataFrame) -> DataFrame:
         timed.where("time_duration IS NOT NULL")
         .groupBy("dt", "interface_id")
         .agg(
-            F.count(F.lit(1)).alias("call_count"),
+            F.count("*").alias("call_count"),
             quantiles.alias("quantiles"),
             F.max("time_duration").alias("max_ms"),
         )
@@ -108,6 +130,11 @@ def kpi_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_counters(_reports(spark, data_dir))
 
 
+def interface_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real successes and time totals behind the dashboard's counters, which take both as given."""
+    return call_outcomes(calls(_reports(spark, data_dir)))
+
+
 def hourly_visit_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart of calls and timeouts over the hours of the day."""
     return visits_by_hour(calls(_reports(spark, data_dir)))

@@ -57,7 +57,7 @@ def file_coverage(log: DataFrame, files: RollingFiles) -> DataFrame:
         .agg(F.max(F.octet_length("line")).alias("bytes"))
         .groupBy("host", "file_name")
         .agg(
-            F.count(F.lit(1)).alias("line_count"),
+            F.count("*").alias("line_count"),
             F.expr("max_by(byte_offset + bytes + 1, byte_offset) AS resume_offset"),
         )
     )
@@ -70,7 +70,7 @@ def active_readers(log: DataFrame, trailing_days: int = 7) -> DataFrame:
     """Estimated readers per day and over the trailing days, from one sketch per day."""
     counted = readings(log).where("reason IS NULL").select(*LINE_KEY, "dt", "user_id").distinct()
     daily = counted.groupBy(F.col("dt").alias("read_on")).agg(
-        F.count(F.lit(1)).alias("lines"), distinct_sketch("user_id").alias("sketch")
+        F.count("*").alias("lines"), distinct_sketch("user_id").alias("sketch")
     )
     own_day = F.col("dt") == F.col("read_on")
     return (

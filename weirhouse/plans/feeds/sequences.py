@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.text import words
 from weirhouse.functions.totals import totals
-from weirhouse.operators.ordered import KeyOrder, number_runs
+from weirhouse.operators.ordered import KeyOrder, number_runs, row_number
 from weirhouse.sources.tables import read_table, spread
 
 EVENT_ORDER = ["ts", "event_id", "event_type"]
@@ -23,7 +23,7 @@ def count_so_far(documents: DataFrame) -> DataFrame:
     """Number the occurrences of each word; the commonest words are spread over many tasks."""
     rows = occurrences(documents, "doc_id")
     order = KeyOrder.sliced(rows, ["word"], ["doc_id", "word_no"])
-    return order.row_number(rows, "running_count").select(*rows.columns, "running_count")
+    return order.scan(rows, running_count=row_number()).select(*rows.columns, "running_count")
 
 
 def event_runs(events: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def event_runs(events: DataFrame) -> DataFrame:
     order = KeyOrder.sliced(events, ["user_id"], EVENT_ORDER)
     # Events that tie in the order cannot be cut apart, so they are added up first.
     steps = events.groupBy("user_id", *EVENT_ORDER).agg(
-        F.count(F.lit(1)).alias("event_count"), F.sum("value").alias("total")
+        F.count("*").alias("event_count"), F.sum("value").alias("total")
     )
     position = F.struct("ts", "event_id")
     return (

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.operators.documents import follow, member, with_json_object
-from weirhouse.operators.ordered import KeyOrder
+from weirhouse.operators.lookup import matching
+from weirhouse.operators.ordered import KeyOrder, following, row_number, running_sum
 from weirhouse.sources.tables import read_table, spread
 
 # HTTP statuses: an answer, an unknown shop, and the faults that are worth another request.
@@ -31,9 +32,9 @@ def requests_made(replies: DataFrame) -> DataFrame:
     """
     order = KeyOrder.sliced(replies, ["shop_id"], ["attempt"])
     deciding = F.expr(f"int(status NOT IN {PASSING_FAULTS})")
-    rows = order.row_number(replies, "request_no")
-    rows = order.running_sum(rows, "decisions", deciding)
-    rows = order.following(rows, "next", "attempt")
+    rows = order.scan(
+        replies, request_no=row_number(), decisions=running_sum(deciding), next=following("attempt")
+    )
     outcome = f"""CASE
         WHEN status = {FOUND} THEN 'stored'
         WHEN status = {NOT_FOUND} THEN 'dropped'
@@ -48,7 +49,7 @@ def recorded_lookup(replies: DataFrame) -> Lookup:
     """A lookup that answers from recorded replies; an id without any gets no status."""
 
     def look_up(ids: DataFrame) -> DataFrame:
-        last = requests_made(replies.join(ids, "shop_id", "semi")).where("outcome != 'retrying'")
+        last = requests_made(matching(replies, ids, ["shop_id"])).where("outcome != 'retrying'")
         answers = ids.join(last, "shop_id", "left")
         return answers.selectExpr("shop_id", "status", "body", "zeroifnull(request_no) AS requests")
 
@@ -91,7 +92,7 @@ def fetch_retry_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shops each round of requests asks for, and what becomes of them."""
     requests = requests_made(read_table(spark, data_dir, "shop_responses"))
     return requests.groupBy(F.col("request_no").alias("round_no")).agg(
-        F.count(F.lit(1)).alias("requested"),
+        F.count("*").alias("requested"),
         *(F.expr(f"count_if(outcome = '{outcome}') AS `{outcome}`") for outcome in OUTCOMES),
     )
 

@@ -26,7 +26,7 @@ def summarise_users(items: DataFrame) -> DataFrame:
         F.count_distinct("dw_dt").alias("active_days"),
         F.count_distinct("order_id").alias("order_cnt"),
         F.count_distinct("product_dw_src_id").alias("product_cnt"),
-        F.count(F.lit(1)).alias("item_cnt"),
+        F.count("*").alias("item_cnt"),
         *totals(["quantity", *AMOUNTS, *FLAGS]),
     )
 
@@ -50,7 +50,7 @@ def revenue_by_show_role(items: DataFrame, shows: DataFrame) -> DataFrame:
         .where("show_id IS NOT NULL")
         .groupBy("show_id", "show_role")
         .agg(
-            F.count(F.lit(1)).alias("item_cnt"),
+            F.count("*").alias("item_cnt"),
             F.count_distinct("order_id").alias("order_cnt"),
             F.count_distinct("user_id").alias("buyer_cnt"),
             *totals(["revenue"]),
@@ -65,7 +65,7 @@ def revenue_by_show_role(items: DataFrame, shows: DataFrame) -> DataFrame:
 def revenue_by_promotion(items: DataFrame, events: DataFrame) -> DataFrame:
     """The totals of each promotion's items, with zeros for a promotion without any."""
     sold = items.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("item_cnt"),
+        F.count("*").alias("item_cnt"),
         F.count_distinct("user_id").alias("buyer_cnt"),
         *totals(["revenue", "discount_amount", "coupon_cnt"]),
     )

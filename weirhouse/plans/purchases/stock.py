@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.operators.frontier import frontier, side_by_side
 from weirhouse.operators.latest import latest_per_key
-from weirhouse.operators.ordered import KeyOrder, number_runs
+from weirhouse.operators.ordered import KeyOrder, following, number_runs
 from weirhouse.plans.purchases.items import staged_items
 from weirhouse.plans.warehouse.rules import INVENTORY
 from weirhouse.plans.warehouse.staged import StagedModel
@@ -53,17 +53,15 @@ def days_of_cover(inventory: DataFrame, items: DataFrame, days: int = 7) -> Data
 
 def out_of_stock_spells(inventory: DataFrame) -> DataFrame:
     """The runs of counts at or below zero, each with the day of the count that ended it."""
-    counts = final_counts(inventory).where("stock IS NOT NULL")
-    order = KeyOrder(SHELF, ["snapshot_dt"])
-    runs = number_runs(counts.withColumn("out", F.expr("stock <= 0")), order, "out")
+    counts = final_counts(inventory).where("stock IS NOT NULL").withColumn("out", F.expr("stock <= 0"))
     return (
-        order.following(runs, "next", "snapshot_dt")
+        number_runs(counts, KeyOrder(SHELF, ["snapshot_dt"]), "out", next=following("snapshot_dt"))
         .where("out")
         .groupBy(*SHELF, "run_no")
         .agg(
             F.min("snapshot_dt").alias("first_dt"),
             F.max("snapshot_dt").alias("last_dt"),
-            F.count(F.lit(1)).alias("snapshot_count"),
+            F.count("*").alias("snapshot_count"),
             F.max_by("next.snapshot_dt", "snapshot_dt").alias("restocked_dt"),
         )
         .drop("run_no")

@@ -55,13 +55,13 @@ def widen_orders(
     """
     product_columns = ["dw_id", "dw_src_id", "product_name", *CATEGORY_COLUMNS]
     product = products.selectExpr(*(name for name in product_columns if name in products.columns))
-    branches = {
-        "product": product.withColumnRenamed("product_name", "name"),
-        "event": current_promotions(events).toDF("id", "type_name", "name"),
-    }
+    branches = {}
+    # Most lines have no show, so joining the shows first keeps the rows narrow for longest.
     if shows is not None:
         show = shows.selectExpr("dw_id", "dw_src_id", "show_name AS name", "begin_ts", "end_ts")
-        branches |= dict.fromkeys(SHOW_ROLES, show)
+        branches = dict.fromkeys(SHOW_ROLES, show)
+    branches["product"] = product.withColumnRenamed("product_name", "name")
+    branches["event"] = current_promotions(events).toDF("id", "type_name", "name")
     wide = join_tree(TableTree(lines, branches), spread_by="line_seq")
     wide = wide.withColumnsRenamed({f"product_{name}": name for name in CATEGORY_COLUMNS})
     return wide.where("category_1_dw_src_id IS NOT NULL")

@@ -96,7 +96,7 @@ def derive_table(
     columns = schema_of(rows)
     levels = {level: columns.pop(level) for level in source.partitions}
     table = StoredTable(target, columns | levels, source.format, {level: level for level in levels})
-    table.replace(rows)
+    table.replace(rows, gather=False)
     return table
 
 

@@ -1,4 +1,4 @@
-"""Merging deliveries of shows and products into stored dimensions, one load at a time.
+"""Merging deliveries of shows and products into stored dimensions.
 
 Each table notes the last load it holds, and the note is swapped in together with the rows. A job
 that is started again therefore goes on with the next load and never renumbers anything.
@@ -6,7 +6,8 @@ that is started again therefore goes on with the next load and never renumbers a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +28,21 @@ from weirhouse.session import concurrently
 from weirhouse.sources.exports import read_export, restore_exports
 from weirhouse.sources.folders import Folder
 from weirhouse.sources.formats import PARQUET
+from weirhouse.sources.schemas import union_all
 from weirhouse.sources.tables import SCHEMAS, read_table
 
 # A load's name: the digits of its time down to microseconds, which sort in time order.
 LOAD_NAME = "rpad(regexp_replace(string(load_ts), '[^0-9]', ''), 20, '0')"
 
+# Every merge rewrites the dimension, so a longer backlog is merged several loads at a time.
+MAX_MERGES = 8
+
+
+def in_groups(loads: Sequence[str], merges: int = MAX_MERGES) -> list[Sequence[str]]:
+    """All the loads in at most ``merges`` consecutive groups; the grouping changes no result."""
+    size = math.ceil(len(loads) / merges) or 1
+    return [loads[first : first + size] for first in range(0, len(loads), size)]
+
 
 def deltas_of(export: DimensionExport) -> Table:
     """The delta tables of an export: one folder per load, with the last line of each key."""
@@ -40,9 +51,9 @@ def deltas_of(export: DimensionExport) -> Table:
 
 
 def merge_loads(
-    exports: Folder, export: DimensionExport, warehouse: Warehouse, table: Table
+    exports: Folder, export: DimensionExport, warehouse: Warehouse, table: Table, merges: int = MAX_MERGES
 ) -> Iterator[str]:
-    """Merge the loads that the dimension does not hold yet, yielding after each is stored."""
+    """Merge the loads that the dimension does not hold yet, yielding the newest after each merge."""
     dimension, deltas = warehouse[table], warehouse[deltas_of(export)]
     lines = read_export(exports, export.table)
     pending = export.deltas(lines).withColumn("load", F.expr(LOAD_NAME))
@@ -54,32 +65,31 @@ def merge_loads(
             lambda: deltas.replace(pending),
         ],
     )
-    for load in deltas.folder_values():
+    for loads in in_groups(deltas.folder_values(), merges):
         stored = dimension.read() if dimension.exists() else None
-        dimension.replace(export.dimension.merge(deltas.read_folders([load]), stored), load=load)
-        yield load
+        dimension.replace(export.dimension.merge(deltas.read_folders(loads), stored), load=loads[-1])
+        yield loads[-1]
     if not dimension.exists():
         dimension.replace(dimension.read())
 
 
-def merge_shows(exports: Folder, warehouse: Warehouse) -> list[str]:
-    """Bring the show dimension up to date and return the names of the loads merged."""
-    return list(merge_loads(exports, SHOWS, warehouse, ODS_SHOW))
+def merge_shows(exports: Folder, warehouse: Warehouse, merges: int = MAX_MERGES) -> list[str]:
+    """Bring the show dimension up to date and return the newest load of each merge."""
+    return list(merge_loads(exports, SHOWS, warehouse, ODS_SHOW, merges))
 
 
-def merge_products(exports: Folder, warehouse: Warehouse) -> list[str]:
-    """Bring the product dimension alone up to date and return the names of the loads merged."""
-    return list(merge_loads(exports, PRODUCTS, warehouse, ODS_PRODUCT))
+def merge_products(exports: Folder, warehouse: Warehouse, merges: int = MAX_MERGES) -> list[str]:
+    """Bring the product dimension alone up to date and return the newest load of each merge."""
+    return list(merge_loads(exports, PRODUCTS, warehouse, ODS_PRODUCT, merges))
 
 
-def merge_catalogue(exports: Folder, warehouse: Warehouse) -> None:
-    """Bring the product dimension and the category dictionary up to date, load by load.
+def merge_catalogue(exports: Folder, warehouse: Warehouse, merges: int = MAX_MERGES) -> None:
+    """Bring the product dimension and the category dictionary up to date, in step.
 
-    The two advance in step, because a word that one load brings and the next removes still gets
-    its id. The first update catches up if an earlier run stopped between the two.
+    The first update catches up if an earlier run stopped between the two.
     """
     update_dictionary(warehouse)
-    for _ in merge_loads(exports, PRODUCTS, warehouse, ODS_PRODUCT):
+    for _ in merge_loads(exports, PRODUCTS, warehouse, ODS_PRODUCT, merges):
         update_dictionary(warehouse)
 
 
@@ -89,15 +99,22 @@ def category_uses(products: DataFrame, *columns: str) -> DataFrame:
 
 
 def update_dictionary(warehouse: Warehouse) -> None:
-    """Number the category words of the stored products that the dictionary lacks."""
+    """Number the category words of the stored products that the dictionary lacks.
+
+    A word that one load brings and the next removes still gets its id. If the products are
+    several loads ahead, the words of the loads in between therefore come from their deltas.
+    """
     products, dictionary = warehouse[ODS_PRODUCT], warehouse[MODEL_KEYWORD]
-    note = products.note()
-    if dictionary.exists() and dictionary.note() == note:
+    newest, numbered = products.note().get("load", ""), dictionary.note().get("load", "")
+    if dictionary.exists() and numbered == newest:
         return
     words = dictionary.read()
     if products.exists():
-        words = extend_dictionary(category_uses(products.read()), words)
-    dictionary.replace(words, **note)
+        deltas = warehouse[deltas_of(PRODUCTS)]
+        skipped = deltas.read_folders(load for load in deltas.folder_values() if numbered < load < newest)
+        current = products.read().withColumn("load", F.lit(newest))
+        words = extend_dictionary(category_uses(union_all([skipped, current]), "load"), words, "load")
+    dictionary.replace(words, load=newest)
 
 
 def ods_show_merge(spark: SparkSession, data_dir: str) -> DataFrame:

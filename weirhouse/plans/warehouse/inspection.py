@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.staged import is_null_token, is_present
 from weirhouse.operators.reshape import to_cells
-from weirhouse.plans.warehouse.rules import ACTIVE_USERS, INVENTORY, ORDERS, PROMOTIONS, Export
+from weirhouse.plans.warehouse.rules import EXPORTS, Export
 from weirhouse.sources.schemas import union_all
 from weirhouse.sources.tables import STAGED_TABLES, read_table
 
@@ -64,11 +64,19 @@ def catalog_sql_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per typed field how many values are null, null tokens, well-formed or malformed."""
-    audits = [
-        audit_fields(read_table(spark, data_dir, export.table), export)
-        for export in (ORDERS, INVENTORY, ACTIVE_USERS, PROMOTIONS)
-    ]
-    return union_all(audits)
+    typed = [export for export in EXPORTS if export.typed]
+    return union_all(audit_fields(read_table(spark, data_dir, export.table), export) for export in typed)
+
+
+def staged_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the lines that the loads would quarantine by export and reason, before loading any."""
+
+    def reasons(export: Export) -> DataFrame:
+        rejected = export.rejected(read_table(spark, data_dir, export.table))
+        return rejected.select(F.lit(export.table).alias("table_name"), "reason")
+
+    by_reason = union_all(map(reasons, EXPORTS)).groupBy("table_name", "reason")
+    return by_reason.agg(F.count("*").alias("line_count"))
 
 
 def wide_column_cells(spark: SparkSession, data_dir: str) -> DataFrame:

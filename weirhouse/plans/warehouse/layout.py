@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.functions.staged import AMOUNT
 from weirhouse.operators.dimension import AUDIT_COLUMNS, DICTIONARY
@@ -55,6 +55,10 @@ class Warehouse:
         folder = self.root / table.name.replace(".", "/")
         return StoredTable(folder, table.schema, table.format, table.partitions)
 
+    def read(self, table: Table) -> DataFrame:
+        """The rows of a table that an earlier step must have written."""
+        return self[table].required().read()
+
 
 def quarantine_of(export: rules.Export, load: str = "full") -> Table:
     """The lines that one load of an export rejected, as they were staged and with the reason."""

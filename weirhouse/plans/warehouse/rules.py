@@ -140,3 +140,4 @@ SHOWS = DimensionExport(
     required=("show_id",),
     dimension=Dimension("show_id", ("show_name", "begin_ts", "end_ts"), time_attribute="begin_ts"),
 )
+EXPORTS = (ORDERS, ACTIVE_USERS, PROMOTIONS, INVENTORY, PRODUCTS, SHOWS)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
 
@@ -54,10 +56,22 @@ class Folder:
 
     def create_temporary(self, label: str) -> Folder:
         """Make a new, uniquely named child that is removed when the application ends."""
-        child = (self / f"{label}-{uuid.uuid4().hex}").create()
+        child = self._new_child(label)
         self._files.deleteOnExit(child._location)
         return child
 
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[Folder]:
+        """Make a new, uniquely named child that is removed when the block ends."""
+        child = self._new_child(label)
+        try:
+            yield child
+        finally:
+            self._files.delete(child._location, True)
+
+    def _new_child(self, label: str) -> Folder:
+        return (self / f"{label}-{uuid.uuid4().hex}").create()
+
     def names(self) -> list[str]:
         """The names of the entries directly inside, sorted; none if the folder is absent."""
         if not self.exists():

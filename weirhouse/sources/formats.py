@@ -7,9 +7,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse.session import preferring
+from weirhouse.session import preferring, shuffle_partitions
 from weirhouse.sources.schemas import Schema, ddl
 
+# Compressed text cannot be split, so these also bound what one task reads back.
+MIN_TASK_BYTES, MAX_TASK_BYTES = 4 << 20, 64 << 20
+# Enough hash buckets that a small folder rarely shares one with a hot folder and is split with it.
+FOLDER_BUCKETS = 2_000
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -35,21 +40,34 @@ class FileFormat:
         path: str,
         partition_by: Sequence[str] = (),
         mode: str = "errorifexists",
+        gather: bool = True,
     ) -> None:
         """Write the rows, with one folder level per partition column.
 
-        Partitioned rows are rebalanced first: a small folder gets one file instead of one per
-        task, while a hot one is split over as many tasks as its size calls for.
+        Partitioned rows are gathered by folder first: a small folder gets one file instead of one
+        per task, while a hot one is split over as many tasks as its size calls for. Turn
+        ``gather`` off to save that shuffle when each task holds rows of only a few folders.
         """
-        if not partition_by:
-            rows.write.save(path, self.source, mode, **self.options)
+        if not (partition_by and gather):
+            rows.write.save(path, self.source, mode, list(partition_by) or None, **self.options)
             return
-        # A task's cost is its number of files, so small folders are not packed into few tasks.
-        with preferring(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", False):
-            balanced = rows.hint("rebalance", *partition_by)
+        spark = rows.sparkSession
+        with (
+            # A task's cost is its number of files, so small folders are not packed into few tasks.
+            preferring(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", 1),
+            preferring(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _task_bytes(rows)),
+        ):
+            balanced = rows.hint("rebalance", max(shuffle_partitions(spark), FOLDER_BUCKETS), *partition_by)
             balanced.write.save(path, self.source, mode, list(partition_by), **self.options)
 
 
+def _task_bytes(rows: DataFrame) -> int:
+    """One core's share of the rows by Spark's own estimate, within the bounds for a writing task."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    share = estimate // rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(share, MIN_TASK_BYTES), MAX_TASK_BYTES)
+
+
 # Quotes are doubled and nothing is trimmed, so separators, backslashes, outer blanks and line
 # breaks all survive a round trip. An empty field reads as null.
 DELIMITED = FileFormat(

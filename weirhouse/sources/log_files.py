@@ -61,7 +61,8 @@ class _Reader(DataSourceStreamReader):
 
     def latestOffset(self) -> dict[str, int]:
         listing = self.files.get_file_info(fs.FileSelector(self.root, allow_not_found=True, recursive=True))
-        return dict(sorted((entry.path[len(self.root) + 1 :], entry.size) for entry in listing if entry.is_file))
+        sizes = {entry.path.removeprefix(f"{self.root}/"): entry.size for entry in listing if entry.is_file}
+        return dict(sorted(sizes.items()))
 
     def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[_ByteRange]:
         return [

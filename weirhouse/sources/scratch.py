@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +34,17 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     The table survives the loss of any executor, lets later steps read single columns, and tells
     Spark its true size, so that a join broadcasts it only when it really is small.
     """
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for the block, so that a long-running job leaves nothing."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, label).path
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with Folder(spark, _shared_path(spark)).temporary("weirhouse-batch") as folder:
+        yield _written(rows, folder)
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -34,6 +34,12 @@ class StoredTable:
         """Whether the table has been written; a swap that was cut short is finished first."""
         return self.folder.exists() or self._finish_swap()
 
+    def required(self) -> StoredTable:
+        """The table as the input of a job, which must not take an absent table for an empty one."""
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
+        return self
+
     def read(self) -> DataFrame:
         """The declared columns; a table that has not been written yet is empty."""
         return self.read_with_partitions().selectExpr(*self.schema)
@@ -65,14 +71,15 @@ class StoredTable:
         """What the job that last replaced the table recorded about it."""
         return (self.exists() and self.folder.read_json(NOTE_FILE)) or {}
 
-    def replace(self, rows: DataFrame, **note: Any) -> None:
+    def replace(self, rows: DataFrame, *, gather: bool = True, **note: Any) -> None:
         """Stage the rows beside the table, then swap them in together with their note.
 
         The rows may be computed from the table itself. A stop at any point leaves either the
-        earlier table or the new one. The earlier table is kept under ``_retired``.
+        earlier table or the new one. The earlier table is kept under ``_retired``. For
+        ``gather``, see :meth:`FileFormat.write`.
         """
         staged = self._beside("_staging") / str(time.time_ns())
-        self._write(rows, staged, "errorifexists")
+        self._write(rows, staged, "errorifexists", gather)
         staged.write_json(NOTE_FILE, note)
         self._finish_swap()
         staged.move_to(self._ready)
@@ -107,7 +114,7 @@ class StoredTable:
         ready.move_to(self.folder)
         return True
 
-    def _write(self, rows: DataFrame, target: Folder, mode: str) -> None:
+    def _write(self, rows: DataFrame, target: Folder, mode: str, gather: bool = True) -> None:
         levels = {level: F.col(column) for level, column in self.partitions.items()}
         records = conform(rows, self.schema).withColumns(levels)
-        self.format.write(records, target.path, list(levels), mode)
+        self.format.write(records, target.path, list(levels), mode, gather)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.sources.folders import Folder
 from weirhouse.sources.formats import PARQUET, FileFormat
+from weirhouse.sources.log_files import follow_logs
 from weirhouse.sources.schemas import Schema, ddl
 
 MAX_KAFKA_PARTITIONS = 1 << 16
@@ -53,6 +54,16 @@ class KafkaTopic:
         return as_json_values(rows).writeStream.start(format="kafka", topic=self.name, **options)
 
 
+def open_stream(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
+    """Follow ``kafka://<servers>/<topic>``, ``tail:<folder of log files>`` or a Parquet folder."""
+    if location.startswith("kafka://"):
+        servers, _, name = location.removeprefix("kafka://").rpartition("/")
+        return KafkaTopic(servers, name).stream(spark)
+    if location.startswith("tail:"):
+        return follow_logs(spark, location.removeprefix("tail:"))
+    return FolderTopic(Folder(spark, location), schema).stream()
+
+
 def as_messages(records: DataFrame) -> DataFrame:
     """Kafka records in the shape that the jobs take.
 

@@ -18,12 +18,11 @@ from weirhouse.plans.feeds.accounts import (
     remaining_copies,
     row_changes,
 )
-from weirhouse.session import concurrently
 from weirhouse.sources.folders import Folder
 from weirhouse.sources.schemas import strings, union_all
-from weirhouse.sources.scratch import scratch_folder
-from weirhouse.streaming.job import StreamJob, cached
-from weirhouse.streaming.replay import Archive, replay
+from weirhouse.sources.scratch import materialized, scratch_folder
+from weirhouse.streaming.job import StreamJob
+from weirhouse.streaming.replay import replay_tables
 from weirhouse.streaming.stores import KeyedStore, Progress, Snapshot
 
 TABLE_NAMES = {"table_id": "bigint", "log_pos": "bigint", **strings("event_type", "db_name", "table_name")}
@@ -36,6 +35,8 @@ class ChangeLogJob(StreamJob):
     that are delivered again from new ones without keeping any of them.
     """
 
+    inputs = ("binlog_events",)
+
     def __init__(self, folder: Folder, table_name: str = ACCOUNT_TABLE):
         super().__init__(folder)
         self.table_name = table_name
@@ -49,16 +50,14 @@ class ChangeLogJob(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         reached = self.progress.read(batch_id).get("log_pos")
         fresh = batch if reached is None else batch.where(F.col("log_pos") > reached)
-        events = union_all([fresh, self.names.read(batch_id)])
-        maps = events.where(F.col("event_type") == TABLE_MAP).select(*TABLE_NAMES)
-        newest, *_ = concurrently(
-            self.spark,
-            [
-                lambda: fresh.agg(F.max("log_pos")).first()[0],
+        with materialized(fresh) as arrived:
+            events = union_all([arrived, self.names.read(batch_id)])
+            maps = events.where(F.col("event_type") == TABLE_MAP).select(*TABLE_NAMES)
+            newest, *_ = self.together(
+                lambda: arrived.agg(F.max("log_pos")).first()[0],
                 lambda: self.names.write(batch_id, latest_per_key(maps, ["table_id"], "log_pos")),
                 lambda: self.apply_changes(row_changes(events, self.table_name), batch_id),
-            ],
-        )
+            )
         self.progress.write(batch_id, log_pos=reached if newest is None else newest)
 
 
@@ -71,7 +70,7 @@ class WholeRowReplica(ChangeLogJob):
         self.replica = KeyedStore(folder / "replica", schema, keys=VALUES, alive="copies > 0")
 
     def apply_changes(self, changes: DataFrame, batch_id: int) -> None:
-        with cached(changes):
+        with materialized(changes) as changes:
             before = self.replica.read(batch_id, like=changes)
             self.replica.upsert(batch_id, remaining_copies(changes, before))
 
@@ -98,7 +97,7 @@ class KeyedReplica(ChangeLogJob):
 def account_replica_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the account table to a target that has no key."""
     job = WholeRowReplica(scratch_folder(spark, "replica"))
-    return replay(job, Archive.of(spark, data_dir, "binlog_events"))
+    return replay_tables(job, data_dir)
 
 
 def account_upsert_stream(
@@ -106,4 +105,4 @@ def account_upsert_stream(
 ) -> DataFrame:
     """Keep the current row of every account, and the log position that set it."""
     job = KeyedReplica(scratch_folder(spark, "accounts"), keys)
-    return replay(job, Archive.of(spark, data_dir, "binlog_events"))
+    return replay_tables(job, data_dir)

@@ -3,28 +3,34 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from weirhouse.session import preferring
+from weirhouse.session import concurrently, preferring
 from weirhouse.sources.folders import Folder
 from weirhouse.sources.schemas import union_all
 
-# State that grows with the data is kept off the heap, and only its changes are uploaded.
+# State that grows with the data is kept off the heap, only its changes are uploaded, and a write
+# does not read the key first just to keep a row count.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 class StreamJob(ABC):
-    """A job that keeps everything under one folder; started on it again, it resumes."""
+    """A job that keeps everything under one folder; started on it again, it resumes.
 
+    ``inputs`` names, for each stream that the job takes, the source table whose schema it has.
+    """
+
+    inputs: tuple[str, ...] = ()
     output_mode = "append"
 
     def __init__(self, folder: Folder):
@@ -38,7 +44,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take one micro-batch of the transformed stream into the job's stores."""
+        """Take one micro-batch of the transformed stream into the job's stores.
+
+        A batch that is used more than once must be ``materialized``. Caching it is not enough:
+        a plan that names it twice misses the cache and runs the stateful operators again.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -57,6 +67,10 @@ class StreamJob(ABC):
         """Process everything that has arrived since the stored position, then stop."""
         self.start(*streams).awaitTermination()
 
+    def together(self, *steps: Callable) -> list:
+        """Run independent steps of one batch side by side and return their results."""
+        return concurrently(self.spark, steps)
+
 
 class ClosingJob(StreamJob):
     """A job that holds rows back for later input, and releases them when the input has ended."""
@@ -74,13 +88,3 @@ class ClosingJob(StreamJob):
         if (self.folder / "finished").exists():
             raise RuntimeError(f"the job in {self.folder.path} is finished and takes no more input")
         return super().start(*streams, every=every)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a batch uses several times; lost partitions are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 from weirhouse.functions.dates import hour_label
 from weirhouse.functions.totals import totals
 from weirhouse.operators.frontier import frontier, side_by_side
-from weirhouse.operators.ordered import KeyOrder
+from weirhouse.operators.ordered import KeyOrder, running_max, running_sum
 from weirhouse.plans.feeds.monitoring import COUNTER_KEY, COUNTER_VALUES, counted_rows, reports
-from weirhouse.session import concurrently
 from weirhouse.sources.folders import Folder
 from weirhouse.sources.formats import JSON_LINES
 from weirhouse.sources.schemas import strings, union_all
-from weirhouse.sources.scratch import scratch_folder
-from weirhouse.streaming.job import ClosingJob, StreamJob, cached
-from weirhouse.streaming.replay import Archive, replay
+from weirhouse.sources.scratch import materialized, scratch_folder
+from weirhouse.streaming.job import ClosingJob, StreamJob
+from weirhouse.streaming.replay import replay_tables
 from weirhouse.streaming.stores import AppendLog, KeyedStore, Progress, Snapshot
 
 COUNTER = {"dt": "date", **strings("kind", "id"), "total_num": "bigint"}
@@ -44,14 +43,20 @@ MERGED_HOUR = {"msg_hour": "string", "totals": "array<struct<partition_no int, m
 class MessageCounter(StreamJob):
     """Keeps the number of all messages under one key."""
 
+    inputs = ("apm_topic",)
+    output_mode = "complete"
+
     def __init__(self, folder: Folder, key: str = "messages"):
         super().__init__(folder)
         self.key = F.lit(key).alias("counter_key")
         schema = {"counter_key": "string", "message_count": "bigint"}
         self.counter = KeyedStore(folder / "counter", schema, keys=["counter_key"])
 
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return messages.agg(self.key, F.count("*").alias("message_count"))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.counter.add(batch_id, batch.agg(self.key, F.count(F.lit(1)).alias("message_count")))
+        self.counter.upsert(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self.counter.read().agg(self.key, *totals(["message_count"]))
@@ -60,6 +65,8 @@ class MessageCounter(StreamJob):
 class KpiCounters(StreamJob):
     """Emits, for every message, the day's counters of its app and interfaces after that message."""
 
+    inputs = ("apm_topic",)
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.counters = KeyedStore(folder / "counters", COUNTER, keys=COUNTER_KEY)
@@ -69,11 +76,10 @@ class KpiCounters(StreamJob):
         return counted_rows(reports(messages)).selectExpr("*", "1L AS total_num", "1L AS all_kind_num")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            updates = self._running(batch, batch_id)
-            concurrently(
-                self.spark,
-                [lambda: self.topic.write(batch_id, updates), lambda: self.counters.add(batch_id, batch)],
+        with materialized(batch) as batch:
+            self.together(
+                lambda: self.topic.write(batch_id, self._running(batch, batch_id)),
+                lambda: self.counters.add(batch_id, batch),
             )
 
     def _running(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -87,7 +93,7 @@ class KpiCounters(StreamJob):
         rows = union_all([batch, per_id, per_kind])
         for counter, keys in (("total_num", COUNTER_KEY), ("all_kind_num", ["dt", "kind"])):
             order = KeyOrder.sliced(batch, keys, ["msg_offset"])
-            rows = order.running_sum(rows, counter, F.zeroifnull(counter))
+            rows = order.scan(rows, **{counter: running_sum(F.zeroifnull(counter))})
         emitted = rows.where("msg_offset IS NOT NULL")
         return emitted.selectExpr("msg_offset", "row_no", *COUNTER_KEY, *COUNTER_VALUES)
 
@@ -102,6 +108,8 @@ class ClosedDays(StreamJob):
     Here it moves at the exact offset of the message that closes a day.
     """
 
+    inputs = ("apm_topic",)
+
     def __init__(self, folder: Folder, lateness: timedelta = timedelta(hours=2)):
         super().__init__(folder)
         if lateness < timedelta(0):
@@ -119,7 +127,7 @@ class ClosedDays(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         closed = date.fromisoformat(self.progress.read(batch_id).get("closed", date.min.isoformat()))
-        with cached(batch):
+        with materialized(batch) as batch:
             # One row per calendar day: the first message that would close it.
             closers = batch.groupBy("closes").agg(F.min("msg_offset").alias("offset")).collect()
             steps = [f"dt <= DATE'{closed}'"]
@@ -133,13 +141,10 @@ class ClosedDays(StreamJob):
                 .groupBy("dt", "app_id")
                 .agg(*totals(["message_count", "call_count"]))
             )
-            concurrently(
-                self.spark,
-                [
-                    lambda: self.late.write(batch_id, batch.where(late)),
-                    lambda: self.closed.write(batch_id, counts.where(F.col("dt") <= closed)),
-                    lambda: self.open.write(batch_id, counts.where(F.col("dt") > closed)),
-                ],
+            self.together(
+                lambda: self.late.write(batch_id, batch.where(late)),
+                lambda: self.closed.write(batch_id, counts.where(F.col("dt") <= closed)),
+                lambda: self.open.write(batch_id, counts.where(F.col("dt") > closed)),
             )
         self.progress.write(batch_id, closed=closed.isoformat())
 
@@ -154,6 +159,8 @@ class HourlyFrontier(ClosingJob):
     the hour that the slowest partition is in closes too; later hours are never emitted.
     """
 
+    inputs = ("apm_topic",)
+
     def __init__(self, folder: Folder, streams: int = 4):
         super().__init__(folder)
         self.streams = streams
@@ -169,59 +176,56 @@ class HourlyFrontier(ClosingJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # The held totals have no offset and so come first; they include each stream's latest hour.
-        order = KeyOrder.sliced(batch, ["partition_no"], ["msg_offset"])
-        rows = order.running_max(union_all([batch, self.held.read(batch_id)]), "reached", F.col("msg_hour"))
-        counts = (
-            rows.where("msg_offset IS NULL OR msg_hour = reached")
-            .groupBy("partition_no", "msg_hour")
-            .agg(*totals(["message_count"]))
-        )
-        with cached(counts):
+        with materialized(batch) as messages, materialized(self._totals(messages, batch_id)) as counts:
             passed = F.col("msg_hour") < self._frontier(counts)
-            concurrently(
-                self.spark,
-                [
-                    lambda: self._emit(batch_id, counts.where(passed)),
-                    lambda: self.held.write(batch_id, counts.where(~passed)),
-                ],
+            self.together(
+                lambda: self._emit(batch_id, counts.where(passed)),
+                lambda: self.held.write(batch_id, counts.where(~passed)),
             )
 
     def release(self, batch_name: str) -> None:
         held = self.held.read()
         self._emit(batch_name, held.where(F.col("msg_hour") == self._frontier(held)))
 
+    def _totals(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        # The held totals have no offset and so come first; they include each stream's latest hour.
+        rows = union_all([messages, self.held.read(batch_id)])
+        order = KeyOrder.sliced(messages, ["partition_no"], ["msg_offset"])
+        return (
+            order.scan(rows, reached=running_max(F.col("msg_hour")))
+            .where("msg_offset IS NULL OR msg_hour = reached")
+            .groupBy("partition_no", "msg_hour")
+            .agg(*totals(["message_count"]))
+        )
+
     def _frontier(self, counts: DataFrame) -> str:
         return frontier(counts, "partition_no", "msg_hour", self.streams) or ""
 
     def _emit(self, batch: int | str, counts: DataFrame) -> None:
-        self.hours.write(batch, side_by_side(counts, ["msg_hour"], "partition_no", ["message_count"], "totals"))
+        merged = side_by_side(counts, ["msg_hour"], "partition_no", ["message_count"], "totals")
+        self.hours.write(batch, merged)
 
     def result(self) -> DataFrame:
         return self.hours.read()
 
 
-def _topic(spark: SparkSession, data_dir: str) -> Archive:
-    return Archive.of(spark, data_dir, "apm_topic")
-
-
 def message_counter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every message on the monitoring topic, readable or not."""
-    return replay(MessageCounter(scratch_folder(spark, "messages")), _topic(spark, data_dir))
+    return replay_tables(MessageCounter(scratch_folder(spark, "messages")), data_dir)
 
 
 def kpi_counter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the live dashboard: running daily counters per app and interface after each report."""
-    return replay(KpiCounters(scratch_folder(spark, "kpi")), _topic(spark, data_dir))
+    return replay_tables(KpiCounters(scratch_folder(spark, "kpi")), data_dir)
 
 
 def kpi_closed_days_stream(
     spark: SparkSession, data_dir: str, lateness: timedelta = timedelta(hours=2)
 ) -> DataFrame:
     """Publish final daily counters per app, setting aside reports that come after the close."""
-    return replay(ClosedDays(scratch_folder(spark, "closed-days"), lateness), _topic(spark, data_dir))
+    return replay_tables(ClosedDays(scratch_folder(spark, "closed-days"), lateness), data_dir)
 
 
 def frontier_merge_stream(spark: SparkSession, data_dir: str, streams: int = 4) -> DataFrame:
     """Compare the partitions' hourly traffic, for the hours that all of them have reached."""
-    return replay(HourlyFrontier(scratch_folder(spark, "frontier"), streams), _topic(spark, data_dir))
+    return replay_tables(HourlyFrontier(scratch_folder(spark, "frontier"), streams), data_dir)

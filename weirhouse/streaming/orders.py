@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.totals import totals
 from weirhouse.operators.lookup import lookup, matching
-from weirhouse.operators.ordered import KeyOrder, number_runs
+from weirhouse.operators.ordered import KeyOrder, following, number_runs
 from weirhouse.plans.purchases.items import AMOUNTS, ITEM_KEY, MONEY, winning_lines
 from weirhouse.plans.warehouse.conformed import with_role_keys
 from weirhouse.plans.warehouse.rules import INVENTORY, ORDERS
@@ -15,9 +15,9 @@ from weirhouse.plans.warehouse.staged import StagedModel
 from weirhouse.session import concurrently
 from weirhouse.sources.folders import Folder
 from weirhouse.sources.schemas import strings, union_all
-from weirhouse.sources.scratch import materialize, scratch_folder
-from weirhouse.streaming.job import ClosingJob, StreamJob, cached
-from weirhouse.streaming.replay import Archive, replay
+from weirhouse.sources.scratch import materialize, materialized, scratch_folder
+from weirhouse.streaming.job import ClosingJob, StreamJob
+from weirhouse.streaming.replay import Archive, replay, replay_tables
 from weirhouse.streaming.stores import AppendLog, KeyedStore, Progress, Snapshot
 
 RUN = {
@@ -35,6 +35,8 @@ SALES_AND_STOCK = {**SHELF_DAY, "order_lines": "bigint", "stock": "int", "stock_
 class RunTotals(ClosingJob):
     """Emits the total of a user's consecutive lines of one pay day when that day changes."""
 
+    inputs = ("stg_order",)
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.closed = AppendLog(folder / "runs", RUN)
@@ -45,24 +47,26 @@ class RunTotals(ClosingJob):
         return ORDERS.accepted(lines).selectExpr("user_id", "pay_dt", *as_run)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # A user's open run goes in front of their new lines and hands on its number.
-            pieces = union_all([batch, self.open.read(batch_id, like=batch)])
-            order = KeyOrder.sliced(batch, ["user_id"], ["first_seq"])
-            pieces = order.following(pieces, "next", "first_seq")
-            runs = (
-                number_runs(pieces, order, "pay_dt", first_run_no=F.coalesce("run_no", F.lit(1)))
-                .groupBy("user_id", "run_no", "pay_dt")
-                .agg(
-                    F.min("first_seq").alias("first_seq"),
-                    F.max("last_seq").alias("last_seq"),
-                    *totals(["line_count", "quantity"]),
-                    F.bool_or(F.isnull("next")).alias("is_open"),
-                )
+        with materialized(batch) as lines, materialized(self._runs(lines, batch_id)) as runs:
+            self.together(
+                lambda: self.closed.write(batch_id, runs.where("NOT is_open")),
+                lambda: self.open.upsert(batch_id, runs.where("is_open")),
             )
-            with cached(runs):
-                self.closed.write(batch_id, runs.where("NOT is_open"))
-                self.open.upsert(batch_id, runs.where("is_open"))
+
+    def _runs(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        # A user's open run goes in front of their new lines and hands on its number.
+        pieces = union_all([lines, self.open.read(batch_id, like=lines)])
+        order = KeyOrder.sliced(lines, ["user_id"], ["first_seq"])
+        return (
+            number_runs(pieces, order, "pay_dt", F.coalesce("run_no", F.lit(1)), next=following("first_seq"))
+            .groupBy("user_id", "run_no", "pay_dt")
+            .agg(
+                F.min("first_seq").alias("first_seq"),
+                F.max("last_seq").alias("last_seq"),
+                *totals(["line_count", "quantity"]),
+                F.bool_or(F.isnull("next")).alias("is_open"),
+            )
+        )
 
     def release(self, batch_name: str) -> None:
         self.closed.write(batch_name, self.open.read())
@@ -77,13 +81,15 @@ class CategoryRevenue(StreamJob):
     Each item's winning line is stored, so that a correction can take its contribution back.
     """
 
+    inputs = ("stg_order",)
+
     def __init__(self, folder: Folder, products: DataFrame):
         super().__init__(folder)
         self.categories = products.selectExpr(
             "dw_src_id AS product_dw_src_id", "category_1_dw_id", "category_1_dw_src_id AS category_1"
         )
         item = {**strings(*ITEM_KEY), **CATEGORY_DAY, "line_seq": "bigint", **CONTRIBUTION}
-        self.items = KeyedStore(folder / "items", item, keys=ITEM_KEY)
+        self.items = KeyedStore(folder / "items", item, keys=ITEM_KEY, day="dw_dt")
         self.totals = KeyedStore(folder / "totals", CATEGORY_DAY | CONTRIBUTION, keys=list(CATEGORY_DAY))
 
     def transform(self, lines: DataFrame) -> DataFrame:
@@ -91,18 +97,19 @@ class CategoryRevenue(StreamJob):
         return with_role_keys(ORDERS.audited(lines)).selectExpr(*ITEM_KEY, "line_seq", *amounts)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = lookup(winning_lines(batch), self.categories, ["product_dw_src_id"], "inner")
-        with cached(arrived):
-            stored = self.items.read(batch_id, like=arrived)
-            stored = stored.select(*ITEM_KEY, F.struct(*self.items.schema).alias("old"))
-            winners = arrived.join(stored, ITEM_KEY, "left").where("old IS NULL OR line_seq > old.line_seq")
-            with cached(winners):
-                taken_back = winners.where("old IS NOT NULL").selectExpr(
-                    *(f"old.{name}" for name in CATEGORY_DAY),
-                    *(f"-old.{name} AS {name}" for name in CONTRIBUTION),
-                )
-                self.items.upsert(batch_id, winners)
-                self.totals.add(batch_id, winners.select(*self.totals.schema).unionByName(taken_back))
+        known = lookup(winning_lines(batch), self.categories, ["product_dw_src_id"], "inner")
+        with materialized(known) as arrived, materialized(self._winners(arrived, batch_id)) as winners:
+            replaced = winners.where("old IS NOT NULL").select("old.*")
+            taken_back = replaced.withColumns({name: -F.col(name) for name in CONTRIBUTION})
+            self.together(
+                lambda: self.items.upsert(batch_id, winners),
+                lambda: self.totals.add(batch_id, winners.drop("old").unionByName(taken_back)),
+            )
+
+    def _winners(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The lines that count from now on, each with the ``old`` one that it replaces, if any."""
+        stored = self.items.read(batch_id, like=arrived).select(*ITEM_KEY, F.struct("*").alias("old"))
+        return arrived.join(stored, ITEM_KEY, "left").where("old IS NULL OR line_seq > old.line_seq")
 
     def result(self) -> DataFrame:
         return self.totals.read().where("item_cnt > 0")
@@ -115,6 +122,7 @@ class SalesAndStock(StreamJob):
     row of state per key where a stream-stream join would hold every line.
     """
 
+    inputs = ("stg_order", "stg_inventory")
     output_mode = "update"
 
     def __init__(self, folder: Folder):
@@ -137,7 +145,7 @@ class SalesAndStock(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with materialized(batch) as batch:
             latest = batch.selectExpr(
                 "string(max(dw_dt) FILTER (WHERE order_lines IS NOT NULL)) AS orders",
                 "string(max(dw_dt) FILTER (WHERE stock_seq IS NOT NULL)) AS stock",
@@ -146,12 +154,9 @@ class SalesAndStock(StreamJob):
             reached = {side: max(day or "", before.get(side, "")) for side, day in latest.asDict().items()}
             released = F.col("dw_dt").cast("string") <= min(reached.values())
             rows = batch.unionByName(matching(self.held.read(batch_id), batch, list(SHELF_DAY), "anti"))
-            concurrently(
-                self.spark,
-                [
-                    lambda: self.table.upsert(batch_id, rows.where(released)),
-                    lambda: self.held.write(batch_id, rows.where(~released)),
-                ],
+            self.together(
+                lambda: self.table.upsert(batch_id, rows.where(released)),
+                lambda: self.held.write(batch_id, rows.where(~released)),
             )
         self.progress.write(batch_id, **reached)
 
@@ -161,7 +166,7 @@ class SalesAndStock(StreamJob):
 
 def run_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each user's bursts of order lines, as they arrive, by the pay day they belong to."""
-    return replay(RunTotals(scratch_folder(spark, "runs")), Archive.of(spark, data_dir, "stg_order"))
+    return replay_tables(RunTotals(scratch_folder(spark, "runs")), data_dir)
 
 
 def category_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,5 +184,4 @@ def category_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_stock_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each product's order lines beside its stock, per day and warehouse."""
-    archives = [Archive.of(spark, data_dir, table) for table in ("stg_order", "stg_inventory")]
-    return replay(SalesAndStock(scratch_folder(spark, "sales-stock")), *archives)
+    return replay_tables(SalesAndStock(scratch_folder(spark, "sales-stock")), data_dir)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.session import concurrently, preferring
 from weirhouse.sources.schemas import schema_of
 from weirhouse.sources.scratch import scratch_folder
 from weirhouse.sources.tables import read_table, spread
@@ -17,6 +19,7 @@ from weirhouse.streaming.job import ClosingJob, StreamJob
 # Session setting: the number of batches that an archive is replayed in.
 BATCHES_SETTING = "spark.weirhouse.replayBatches"
 DEFAULT_BATCHES = 3
+OPEN_FILES = 4
 
 # The column that gives each archived table's order of arrival.
 POSITIONS = {
@@ -43,20 +46,22 @@ class Archive:
         folder = scratch_folder(spark, "replay")
         self._waiting = folder / "waiting"
         self.topic = FolderTopic(folder / "topic", schema_of(rows))
-        ranges = rows.withColumn("range", F.expr(f"format_string('%09d', size({passed}))"))
-        ranges.write.partitionBy("range").parquet(self._waiting.path)
+        ranges = rows.withColumn("range", F.expr(f"size({passed})"))
+        # With a file open per range, a task need not sort its rows before it writes them.
+        with preferring(spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES):
+            ranges.write.partitionBy("range").parquet(self._waiting.path)
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, table: str, batches: int | None = None) -> Archive:
         """The archive of one source table."""
         return cls(spread(read_table(spark, data_dir, table)), POSITIONS[table], batches)
 
-    def deliveries(self) -> Iterator[str]:
+    def deliveries(self) -> Iterator[int]:
         """Move the next range into the topic at each step."""
-        for name in self._waiting.names():
-            if name.startswith("range="):
-                (self._waiting / name).move_to(self.topic.folder / name.removeprefix("range="))
-                yield name
+        numbers = [name.removeprefix("range=") for name in self._waiting.names()]
+        for number in sorted(int(number) for number in numbers if number.isdigit()):
+            (self._waiting / f"range={number}").move_to(self.topic.folder / str(number))
+            yield number
 
 
 def replay(job: StreamJob, *archives: Archive) -> DataFrame:
@@ -70,3 +75,9 @@ def replay(job: StreamJob, *archives: Archive) -> DataFrame:
     if isinstance(job, ClosingJob):
         job.finish()
     return job.result()
+
+
+def replay_tables(job: StreamJob, data_dir: str) -> DataFrame:
+    """Run the job over the archived tables of all its inputs and return its result."""
+    archives = [partial(Archive.of, job.spark, data_dir, table) for table in job.inputs]
+    return replay(job, *concurrently(job.spark, archives))

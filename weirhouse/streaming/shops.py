@@ -40,8 +40,10 @@ class ShopEnrichment(StreamJob):
                 "store_value": F.coalesce("body", F.lit("")),
             }
         )
-        self.shops.upsert(batch_id, found)
-        self.failures.write(batch_id, answers.where(f"status IS NULL OR status NOT IN ({FOUND}, {NOT_FOUND})"))
+        failed = answers.where(f"status IS NULL OR status NOT IN ({FOUND}, {NOT_FOUND})")
+        self.together(
+            lambda: self.shops.upsert(batch_id, found), lambda: self.failures.write(batch_id, failed)
+        )
 
     def result(self) -> DataFrame:
         return self.shops.read()

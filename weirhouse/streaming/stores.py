@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weirhouse.functions.totals import totals
 from weirhouse.operators.latest import latest_per_key
@@ -55,7 +56,7 @@ class BatchFolders:
     def _batch(self, batch_id: int | str) -> Folder:
         return self.folder / f"{BATCH}={batch_id}"
 
-    def _read(self, batch_ids: range) -> DataFrame:
+    def _read(self, batch_ids: Sequence[int]) -> DataFrame:
         schema = {**self.schema, BATCH: "bigint"}
         if not batch_ids:
             return empty(self.folder.spark, schema)
@@ -90,35 +91,48 @@ class Snapshot(BatchFolders):
 class KeyedStore(BatchFolders):
     """A table that batches upsert into, at a cost in writes that follows the batch's size.
 
-    A batch stores only the rows it changes, and reading takes each key's newest row. Every
-    ``compact_every``-th batch stores the whole table instead, which bounds the folders that a
-    read opens. Rows that fail the ``alive`` condition stand for deleted keys.
+    A batch stores only the rows it changes, and reading takes each key's newest row. Every 16th
+    batch also takes in the 15 before it, every 256th the 255 before it, and so on. A read thus
+    opens few folders, and a row is rewritten only a few times however long the job runs.
+
+    Attributes:
+        keys: the columns that name a row.
+        alive: rows that fail this condition stand for deleted keys.
+        day: a never-null date among the keys. Files are sorted by it, so that looking up a batch
+            skips the days that the batch does not touch.
     """
 
     keys: Sequence[str]
     alive: str = "true"
+    day: str | None = None
     compact_every: int = 16
 
+    def __post_init__(self):
+        if self.compact_every < 2:
+            raise ValueError("compaction needs at least two batches to merge")
+
     def read(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
         """The table as batch ``before`` finds it; by default the newest.
 
         With ``like``, only the rows that match one of its rows on the key columns that it has.
         """
-        end = self.batch_count() if before is None else before
-        batch_ids = range(max(end - 1, 0) // self.compact_every * self.compact_every, end)
+        batch_ids = self._folders(0, self.batch_count() if before is None else before)
         rows = self._read(batch_ids)
-        if like is not None:
-            rows = matching(rows, like, [key for key in self.keys if key in like.columns])
+        if like is not None and batch_ids:
+            rows = self._matching(rows, like)
         if len(batch_ids) > 1:
             rows = latest_per_key(rows, self.keys, BATCH)
         return rows.where(self.alive).selectExpr(*self.schema)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Set the rows, which must be unique on the keys."""
-        if batch_id % self.compact_every == 0:
-            unchanged = matching(self.read(batch_id), rows, self.keys, "anti")
-            rows = conform(rows, self.schema).where(self.alive).unionByName(unchanged)
-        self.write(batch_id, rows)
+        rows, first = conform(rows, self.schema), self._first_held_by(batch_id)
+        if earlier := self._folders(first, batch_id):
+            both = rows.withColumn(BATCH, F.lit(batch_id)).unionByName(self._read(earlier))
+            rows = latest_per_key(both, self.keys, BATCH)
+        if first == 0:
+            rows = rows.where(self.alive)
+        self.write(batch_id, rows.sortWithinPartitions(self.day) if self.day else rows)
 
     def add(self, batch_id: int, increments: DataFrame) -> None:
         """Raise every column besides the keys by the sum of its increments."""
@@ -126,6 +140,27 @@ class KeyedStore(BatchFolders):
         amounts = [name for name in self.schema if name not in self.keys]
         self.upsert(batch_id, both.groupBy(*self.keys).agg(*totals(amounts)))
 
+    def _matching(self, rows: DataFrame, like: DataFrame) -> DataFrame:
+        if self.day in like.columns:
+            days = [row[0] for row in like.select(self.day).distinct().collect()]
+            rows = rows.where(F.col(self.day).isin(days))
+        return matching(rows, like, [key for key in self.keys if key in like.columns])
+
+    def _first_held_by(self, batch_id: int) -> int:
+        """The earliest batch whose changes the folder of this batch holds."""
+        held = 1
+        while (batch_id + 1) % (held * self.compact_every) == 0:
+            held *= self.compact_every
+        return batch_id + 1 - held
+
+    def _folders(self, start: int, end: int) -> list[int]:
+        """The batches whose folders together hold the changes from ``start`` up to ``end``."""
+        batch_ids = []
+        while end > start:
+            batch_ids.append(end - 1)
+            end = self._first_held_by(end - 1)
+        return batch_ids
+
 
 @dataclass(frozen=True)
 class Progress:

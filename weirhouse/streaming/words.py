@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.text import words
+from weirhouse.functions.totals import totals
+from weirhouse.operators.lookup import lookup
 from weirhouse.plans.feeds.sequences import occurrences
 from weirhouse.sources.folders import Folder
 from weirhouse.sources.schemas import literal_table, union_all
-from weirhouse.sources.scratch import scratch_folder
+from weirhouse.sources.scratch import materialized, scratch_folder
 from weirhouse.sources.tables import read_table
 from weirhouse.streaming.job import StreamJob
-from weirhouse.streaming.replay import Archive, replay
+from weirhouse.streaming.replay import Archive, replay, replay_tables
 from weirhouse.streaming.stores import KeyedStore, Progress, Snapshot
 
 
@@ -25,6 +27,7 @@ def _all_words(*streams: DataFrame) -> DataFrame:
 class WordCounter(StreamJob):
     """Counts the words of any number of text streams, publishing changed counts after each batch."""
 
+    inputs = ("documents", "conversations")
     output_mode = "update"
 
     def __init__(self, folder: Folder):
@@ -32,7 +35,7 @@ class WordCounter(StreamJob):
         self.counts = KeyedStore(folder / "counts", {"word": "string", "word_count": "bigint"}, keys=["word"])
 
     def transform(self, *streams: DataFrame) -> DataFrame:
-        return _all_words(*streams).groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
+        return _all_words(*streams).groupBy("word").agg(F.count("*").alias("word_count"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.upsert(batch_id, batch)
@@ -44,7 +47,7 @@ class WordCounter(StreamJob):
         """Look each word of each query text up in the stored counts; null if it was never seen."""
         asked = occurrences(queries, key)
         known = self.counts.read(like=asked)
-        return asked.join(known, "word", "left").select(*asked.columns, "word_count")
+        return lookup(asked, known, ["word"]).select(*asked.columns, "word_count")
 
 
 class FrequentWords(StreamJob):
@@ -55,6 +58,8 @@ class FrequentWords(StreamJob):
     is thus too low by at most ``error`` times the number of words, however the batches fall.
     """
 
+    inputs = ("documents",)
+
     def __init__(self, folder: Folder, share: float = 0.002, error: float = 0.0005):
         super().__init__(folder)
         if not 0 < error < share:
@@ -68,15 +73,14 @@ class FrequentWords(StreamJob):
         return _all_words(*streams)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merged = batch.withColumn("est_count", F.lit(1)).unionByName(self.summary.read(batch_id))
-        counts = merged.groupBy("word").agg(F.sum("est_count").alias("est_count"))
-        top = counts.orderBy(F.desc("est_count"), "word").limit(self.capacity + 1).collect()
+        with materialized(batch.groupBy("word").agg(F.count("*").alias("est_count"))) as counts:
+            arrived = counts.agg(*totals(["est_count"])).first()[0]
+            merged = counts.union(self.summary.read(batch_id)).groupBy("word").agg(*totals(["est_count"]))
+            top = merged.orderBy(F.desc("est_count"), "word").limit(self.capacity + 1).collect()
         cut = top[-1].est_count if len(top) > self.capacity else 0
         kept = [(word, count - cut) for word, count in top if count > cut]
         before = self.progress.read(batch_id)
-        self.progress.write(
-            batch_id, words=before.get("words", 0) + batch.count(), cut=before.get("cut", 0) + cut
-        )
+        self.progress.write(batch_id, words=before.get("words", 0) + arrived, cut=before.get("cut", 0) + cut)
         self.summary.write(batch_id, literal_table(self.spark, kept, self.summary.schema))
 
     def result(self) -> DataFrame:
@@ -89,8 +93,7 @@ class FrequentWords(StreamJob):
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of the document stream and the conversation stream together."""
-    archives = [Archive.of(spark, data_dir, table) for table in ("documents", "conversations")]
-    return replay(WordCounter(scratch_folder(spark, "word-count")), *archives)
+    return replay_tables(WordCounter(scratch_folder(spark, "word-count")), data_dir)
 
 
 def word_state_query(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
@@ -106,4 +109,4 @@ def word_state_query(spark: SparkSession, data_dir: str, batch_size: int | None
 def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the commonest words of the document stream without keeping its vocabulary."""
     job = FrequentWords(scratch_folder(spark, "frequent-words"))
-    return replay(job, Archive.of(spark, data_dir, "documents"))
+    return replay_tables(job, data_dir)
