@@ -38,6 +38,7 @@ def test_sql_runs_the_callers_text(spark, awkward_dir, capsys):
 
 
 def test_decode_reads_files_of_packed_lines(spark, tmp_path):
+    # A made-up log record, and a line that is deliberately none.
     packed = base64.b64encode(gzip.compress(b"05#,#7pay#,#9declined")).decode()
     (tmp_path / "packed.log").write_text(f"12#;#5#;#{packed}\nnot a record\n")
     main(["decode", str(tmp_path / "packed.log"), "--output", str(tmp_path / "out")])

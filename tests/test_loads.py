@@ -1,9 +1,14 @@
-"""What the loads do besides their result: quarantine, reruns and resuming after a stop."""
+"""What the loads do besides their result: quarantine, reruns and resuming after a stop.
+
+The exports and documents here are made up for the tests, and some are damaged on purpose.
+"""
 
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward import LOADS
 from tests.support import (
@@ -30,7 +35,7 @@ from weirhouse.sources.database import Database
 from weirhouse.sources.exports import read_export, restore_exports
 from weirhouse.sources.folders import Mark
 from weirhouse.sources.stored import StoredTable
-from weirhouse.sources.tables import STAGED_TABLES, read_table
+from weirhouse.sources.tables import SCHEMAS, STAGED_TABLES, read_table
 
 
 @pytest.fixture
@@ -102,6 +107,16 @@ def test_an_incremental_load_stopped_before_its_mark_repeats_no_line(spark, awkw
     assert first_files < files == data_files(table)
 
 
+def test_a_later_incremental_load_quarantines_a_record_without_an_arrival_day(folder, warehouse):
+    header, rest = ",".join(SCHEMAS["stg_order"]) + "\n", "2016-01-01,u,o,b" + "," * 12 + "\n"
+    for name, lines in {"a": [f"1,2016-01-02,{rest}"], "b": [f"2,2016-01-03,{rest}", f"3,?,{rest}"]}.items():
+        put(folder, f"stg_order/{name}.csv", header, *lines)
+        load_new_orders(read_export(folder, "stg_order"), warehouse)
+    assert_rows(warehouse.read(ODS_ORDER).select("line_seq"), [(1,), (2,)])
+    quarantined = warehouse.read(quarantine_of(ORDERS, "after_2016-01-02"))
+    assert_rows(quarantined.select("line_seq", "reason"), [(3, "broken record")])
+
+
 def test_incremental_loads_go_on_from_a_full_load(spark, awkward_dir, warehouse):
     exports = restore_exports(spark, awkward_dir, "stg_order")
     load_new_orders(read_export(exports, "stg_order").where("load_dt <= DATE'2016-06-28'"), warehouse)
@@ -163,6 +178,19 @@ def test_a_database_target_emptied_by_a_stopped_run_is_restored(spark, folder):
     assert_rows(found, [(1, "b", "kept "), (2, "c", None), (3, "a", "new")])
 
 
+def test_a_refill_in_which_a_task_ran_twice_is_done_again(spark, monkeypatch):
+    database, save, attempts = Database.of_session(spark), DataFrameWriter.save, count()
+
+    def save_twice_at_first(writer, **options):
+        save(writer, **options)
+        if next(attempts) == 0:
+            save(writer, mode="append")
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_at_first)
+    database.refill("numbers", spark.range(3))
+    assert_rows(database.read(spark, "numbers", "id"), spark.range(3))
+
+
 def test_a_stopped_full_run_resumes_without_redoing_finished_tables(spark, awkward_dir, warehouse):
     exports = restore_exports(spark, awkward_dir, *STAGED_TABLES)
     with stopping(history, "build_history"):

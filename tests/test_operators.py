@@ -1,5 +1,6 @@
 """The generic operators on small rows, against plain Python."""
 
+from dataclasses import replace
 from datetime import date
 from itertools import groupby
 from random import Random
@@ -19,7 +20,7 @@ from weirhouse.operators.numbering import number_rows
 from weirhouse.operators.ordered import KeyOrder, number_runs
 from weirhouse.operators.reshape import to_cells, to_chart_points
 from weirhouse.operators.trees import KeyRange, Level, Tree
-from weirhouse.operators.windows import DateWindows, timelines, window_totals
+from weirhouse.operators.windows import DateWindows, Timelines
 from weirhouse.sources.schemas import literal_table, strings
 
 SERIES = {"key": "string", "place": "int", "value": "int"}
@@ -153,6 +154,14 @@ def test_a_deep_merge_keeps_the_greater_version_and_can_be_repeated(spark, leave
         assert_rows(TREE.select(trees), leaves[1:] + news[1:])
 
 
+def test_merged_trees_equal_a_full_rebuild(spark, leaves):
+    tree, rows = replace(TREE, part_leaves=1000), literal_table(spark, leaves, LEAVES)
+    late = F.expr("(day > 3 AND item > 'i5') OR day = 2 OR user = 'idle'")
+    merged = tree.merge(tree.nest(rows.where(~late)), rows.where(late), "version")
+    assert_rows(merged, tree.nest(rows))
+    assert_rows(merged.select("user", "leaf_count"), [("hot", 72), ("cold", 2), ("idle", 1)])
+
+
 def test_feeds_are_merged_up_to_the_slowest(spark):
     rows = literal_table(spark, [("a", 1, 10), ("a", 3, 30), ("b", 1, None), ("b", 2, 7)], SERIES)
     assert frontier(rows, "key", "place") == 2
@@ -172,14 +181,18 @@ def test_window_sums_include_both_ends_and_fill_idle_windows(spark):
     windows = DateWindows(strings("name"), [((name,), days) for name, days in ranges.items()])
     assert_rows(windows.assign(rows, "dt").groupBy("key", "name").agg(*totals(["n"])), sparse)
 
-    cuts = [
-        window_totals("timeline", *map(F.lit, days), {"n": "bigint"}, name=F.lit(name))
-        for name, days in ranges.items()
-    ]
-    assert_rows(timelines(rows, ["key"], "dt").select("key", F.inline(F.array(*cuts))), sparse + idle)
+    timelines = Timelines(windows.reach, ["n"])
+    per_key = timelines.build(rows.withColumn("dt", timelines.day("dt")), ["key"], "dt")
+    found = []
+    for name, days in ranges.items():
+        cut = timelines.cut("timeline", f"DATE'{days.start}'", f"DATE'{days.end}'")
+        found += per_key.selectExpr("key", f"'{name}'", cut.or_zeros()["n"], cut.active).collect()
+    assert_rows([row[:3] for row in found if row[3]], sparse)
+    assert_rows([row[:3] for row in found if not row[3]], idle)
 
 
 def test_only_text_that_is_one_whole_json_object_is_read(spark):
+    # Made up for the test; the bad ones are damaged on purpose.
     good = ['{"a":{"n":1}}', ' {"a":[{"n":1},2]}\n']
     bad = ['{"a":{"n":1}} x', '{"a":{"n":1}}]', '{"a":{"n":1}},{}', '[{"a":{"n":1}}]', "{'a':{'n':1}}"]
     texts = literal_table(spark, zip([*good, *bad, "null", "7", "", None]), strings("text"))

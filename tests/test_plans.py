@@ -51,6 +51,21 @@ def test_a_report_reads_only_the_columns_and_tables_that_it_needs(spark, awkward
     assert re.search(r"PushedFilters: \[.*IsNotNull\(user_id\)", plan)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["sample_order_features", "sample_product_features", "sample_category_features", "user_samples_build"],
+)
+def test_rows_are_not_shuffled_once_they_are_repeated_per_shift(strained, awkward_dir, name):
+    def shuffles_shifts(node, shuffled=False):
+        if shuffled and node.nodeName() == "Generate" and "y_end" in node.schema().fieldNames():
+            return True
+        shuffled, children = shuffled or node.nodeName() == "Exchange", node.children()
+        return any(shuffles_shifts(children.apply(n), shuffled) for n in range(children.size()))
+
+    plan = JOBS[name](strained, awkward_dir)._jdf.queryExecution().executedPlan().initialPlan()
+    assert not shuffles_shifts(plan)
+
+
 @pytest.mark.parametrize(
     "name",
     [

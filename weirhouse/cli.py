@@ -12,6 +12,7 @@ from weirhouse.plans.feeds.installs import DEFAULT_FEED
 from weirhouse.plans.feeds.packed import decode_files
 from weirhouse.plans.full_run import PUBLISHED, TABLES, row_counts, run_warehouse
 from weirhouse.plans.purchases.history import stored_items
+from weirhouse.plans.repurchase.features import ORDER_INPUTS
 from weirhouse.plans.repurchase.models import MLOUT_SCORES, retrain, score_users
 from weirhouse.plans.warehouse.derived import derive_table
 from weirhouse.plans.warehouse.facts import load_new_orders
@@ -80,7 +81,7 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse = Warehouse(Folder(spark, args.warehouse))
-    score_users(warehouse, stored_items(warehouse))
+    score_users(warehouse, stored_items(warehouse, ORDER_INPUTS))
     return warehouse[MLOUT_SCORES].read()
 
 

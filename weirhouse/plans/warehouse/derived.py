@@ -14,6 +14,7 @@ from weirhouse.plans.warehouse.layout import ODS_INVENTORY, ODS_ORDER
 from weirhouse.plans.warehouse.rules import INVENTORY, ORDER_AMOUNTS, ORDERS
 from weirhouse.plans.warehouse.staged import StagedModel
 from weirhouse.sources.folders import Folder
+from weirhouse.sources.formats import reading_compressed_text
 from weirhouse.sources.schemas import Schema, schema_of
 from weirhouse.sources.stored import StoredTable
 
@@ -96,7 +97,8 @@ def derive_table(
     columns = schema_of(rows)
     levels = {level: columns.pop(level) for level in source.partitions}
     table = StoredTable(target, columns | levels, source.format, {level: level for level in levels})
-    table.replace(rows, gather=False)
+    with reading_compressed_text(target.spark):
+        table.replace(rows, gather=False)
     return table
 
 

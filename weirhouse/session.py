@@ -10,12 +10,14 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
 QUERY_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Many day folders are small; charging less per file balances scan tasks by bytes, not by files.
+    "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth an extra shuffle afterwards.
@@ -90,6 +92,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bytes_per_core(rows: DataFrame) -> int:
+    """One core's share of the rows, by the optimizer's estimate: for a scan, its size in files."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate // rows.sparkSession.sparkContext.defaultParallelism
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     actions = [inheritable_thread_target(spark)(action) for action in actions]

@@ -12,6 +12,7 @@ from weirhouse.session import is_local
 
 # Session setting: the JDBC URL that jobs use when they are not handed a database.
 URL_SETTING = "spark.weirhouse.jdbc.url"
+REFILL_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -63,15 +64,18 @@ class Database:
     def refill(self, table: str, rows: DataFrame) -> None:
         """Empty a table, or create it, and insert the rows in batches.
 
-        The rows must not be computed from the table itself.
+        The rows must not be computed from the table itself. A task that commits just before its
+        executor is lost inserts its rows twice, so the table is counted and, if need be, refilled.
         """
-        writer = rows.write.format("jdbc").options(url=self.url, dbtable=table, **self.options)
-        writer.save(
-            mode="overwrite",
-            truncate=True,
-            batchsize=self.batch_rows,
-            numPartitions=self.connections,
-        )
+        spark, expected = rows.sparkSession, rows.count()
+        writer = rows.repartition(self.connections).write.format("jdbc")
+        writer = writer.options(url=self.url, dbtable=table, batchsize=self.batch_rows, **self.options)
+        for _ in range(REFILL_ATTEMPTS):
+            writer.save(mode="overwrite", truncate=True)
+            found = self.query(spark, f"SELECT count(*) AS row_total FROM {table}").collect()[0][0]
+            if found == expected:
+                return
+        raise RuntimeError(f"{table} holds {found} rows after a refill with {expected}")
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         options = {"url": self.url, "fetchsize": self.batch_rows, **self.options}

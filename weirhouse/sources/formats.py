@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse.session import preferring, shuffle_partitions
+from weirhouse.session import bytes_per_core, preferring, shuffle_partitions
 from weirhouse.sources.schemas import Schema, ddl
 
 # Compressed text cannot be split, so these also bound what one task reads back.
@@ -51,21 +52,22 @@ class FileFormat:
         if not (partition_by and gather):
             rows.write.save(path, self.source, mode, list(partition_by) or None, **self.options)
             return
-        spark = rows.sparkSession
+        spark, task_bytes = rows.sparkSession, min(max(bytes_per_core(rows), MIN_TASK_BYTES), MAX_TASK_BYTES)
         with (
             # A task's cost is its number of files, so small folders are not packed into few tasks.
             preferring(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", 1),
-            preferring(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _task_bytes(rows)),
+            preferring(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", task_bytes),
         ):
             balanced = rows.hint("rebalance", max(shuffle_partitions(spark), FOLDER_BUCKETS), *partition_by)
             balanced.write.save(path, self.source, mode, list(partition_by), **self.options)
 
 
-def _task_bytes(rows: DataFrame) -> int:
-    """One core's share of the rows by Spark's own estimate, within the bounds for a writing task."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    share = estimate // rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(share, MIN_TASK_BYTES), MAX_TASK_BYTES)
+def reading_compressed_text(spark: SparkSession) -> AbstractContextManager:
+    """Size the scans inside the block for text that is some eight times its stored size.
+
+    Spark packs the largest files together, which would put a hot day's files into one task.
+    """
+    return preferring(spark, "spark.sql.files.maxPartitionBytes", "16m")
 
 
 # Quotes are doubled and nothing is trimmed, so separators, backslashes, outer blanks and line
@@ -84,7 +86,7 @@ DELIMITED = FileFormat(
 
 STAGED_EXPORT = DELIMITED.using(sep=",", header=True, recursiveFileLookup=True)
 RAW_TEXT = DELIMITED.using(sep="\u0001", lineSep="\n")
-WAREHOUSE_TEXT = RAW_TEXT.using(compression="gzip")
+WAREHOUSE_TEXT = RAW_TEXT.using(compression="gzip", **{"zlib.compress.level": "BEST_SPEED"})
 REPORT_TEXT = DELIMITED.using(sep="\u0007", lineSep="\n")
 PARQUET = FileFormat("parquet")
 JSON_LINES = FileFormat("json", {"lineSep": "\n", "ignoreNullFields": False})

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weirhouse.session import bytes_per_core
 from weirhouse.sources.schemas import Schema, ddl, strings
 
+# With less than this per core, a table usually has fewer row groups than there are cores.
+SMALL_SHARE_BYTES = 3 << 20
+
 ACCOUNT_ROW = {
     "openid": "string",
     "state": "int",
@@ -90,9 +94,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan of fewer splits than cores out to all cores, ahead of costly per-row work.
+    """Deal a scan that is too small to keep all cores busy out to them, ahead of costly work.
 
     Larger inputs are parallel already and are returned as they are, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    if bytes_per_core(rows) >= SMALL_SHARE_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
