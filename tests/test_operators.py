@@ -73,6 +73,17 @@ def test_no_slice_of_a_hot_key_is_much_larger_than_a_fair_share(strained):
     assert numbered.groupBy("key", "_slice_key").count().agg(F.max("count")).first()[0] < 30_000 / 8 * 1.6
 
 
+def test_thousands_of_slices_give_a_plan_that_still_compiles(spark):
+    session = session_with(spark, {ordered.MIN_SLICE_ROWS: "2", "spark.sql.codegen.fallback": "false"})
+    rows = session.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id", "id div 21 AS value")
+    session.conf.set("spark.sql.shuffle.partitions", "10000")
+    order = KeyOrder.sliced(rows, ["key"], ["id"])
+    assert order.cut_count > 3000
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    expected = [(n, n // 21 + 1 if n % 3 == 0 else 1) for n in range(30_000)]
+    assert_rows(number_runs(rows, order, "value").select("id", "run_no"), expected)
+
+
 def test_evenly_spread_keys_are_left_whole(strained):
     rows = strained.range(30_000).selectExpr("id % 500 AS key", "id")
     assert KeyOrder.sliced(rows, ["key"], ["id"]).cuts is None

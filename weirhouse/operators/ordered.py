@@ -103,6 +103,7 @@ class KeyOrder:
     by: Sequence[str]
     cuts: Column | None = None
     cut_count: int = 0
+    is_hot: Column | None = None
 
     @classmethod
     def sliced(cls, rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> KeyOrder:
@@ -128,11 +129,12 @@ class KeyOrder:
             .groupBy(*keys, "_piece")
             .agg(F.to_json(F.min(F.struct(*keys, *by)), _JSON_OPTIONS).alias("cut"))
         )
-        texts = {row.cut for row in found.select("cut").collect()}
-        if not texts:
+        key_hash = F.xxhash64(F.lit(0), *keys)
+        hashes = dict(found.select("cut", key_hash).collect())
+        if not hashes:
             return cls(keys, by)
-        cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(sample.schema), _JSON_OPTIONS)
-        return cls(keys, by, F.sort_array(cuts), len(texts))
+        cuts = F.from_json(F.lit(f"[{','.join(hashes)}]"), ArrayType(sample.schema), _JSON_OPTIONS)
+        return cls(keys, by, F.sort_array(cuts), len(hashes), key_hash.isin(set(hashes.values())))
 
     def scan(self, rows: DataFrame, **values: Running) -> DataFrame:
         """Add one column per running value, all from the same sort.
@@ -171,7 +173,7 @@ class KeyOrder:
 
         group = [*self.keys, self._slice]
         return (
-            rows.where(self._has_cut_key(-1) | self._has_cut_key(0))
+            rows.where(self.is_hot)
             .groupBy(*group)
             .agg(*(value.summary(F.struct(*self.by)).alias(name) for name, value in values.items()))
             .select(*group, *map(handed_on, values))
@@ -179,24 +181,20 @@ class KeyOrder:
         )
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts at or before each row, by a binary search unrolled into projections."""
+        """Count the cuts at or before each row of a hot key, by a binary search.
+
+        The search is one fold. As a chain of columns, the optimizer would inline each step into
+        the next, and the plan would grow exponentially with the number of steps.
+        """
         if self._slice in rows.columns:
             return rows
-        position, found = F.struct(*self.keys, *self.by), F.col(self._slice)
-        rows = rows.withColumn(self._slice, F.lit(0))
-        for bit in reversed(range(self.cut_count.bit_length())):
-            further = found + (1 << bit)
-            reached = F.get(self.cuts, further - 1) <= position
-            rows = rows.withColumn(self._slice, F.when(reached, further).otherwise(found))
-        return rows
-
-    def _has_cut_key(self, offset: int) -> Column:
-        """Whether the cut just before (-1) or after (0) the row belongs to the row's own key."""
-        cut = F.get(self.cuts, F.col(self._slice) + offset)
-        same = cut.isNotNull()
-        for key in self.keys:
-            same &= cut[key].eqNullSafe(F.col(key))
-        return same
+        position = F.struct(*self.keys, *self.by)
+        strides = F.lit([1 << bit for bit in reversed(range(self.cut_count.bit_length()))])
+
+        def advance(passed: Column, stride: Column) -> Column:
+            return passed + F.when(F.get(self.cuts, passed + stride - 1) <= position, stride).otherwise(0)
+
+        return rows.withColumn(self._slice, F.when(self.is_hot, F.aggregate(strides, F.lit(0), advance)))
 
 
 def number_runs(
