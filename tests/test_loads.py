@@ -25,7 +25,7 @@ from weirhouse.plans.purchases import history
 from weirhouse.plans.repurchase import samples
 from weirhouse.plans.repurchase.shifts import DEFAULT_PLAN
 from weirhouse.plans.warehouse import dimensions, layout
-from weirhouse.plans.warehouse.facts import load_facts, load_new_orders, order_mark
+from weirhouse.plans.warehouse.facts import load_facts, load_new_exports, load_new_orders, order_mark
 from weirhouse.plans.warehouse.layout import ODS_EVENT, ODS_ORDER, Warehouse, quarantine_of
 from weirhouse.plans.warehouse.model import publish
 from weirhouse.plans.warehouse.raw import partition_export, read_partitioned
@@ -81,6 +81,18 @@ def test_every_exported_line_is_either_loaded_or_quarantined_with_a_reason(folde
         )
 
 
+@pytest.mark.parametrize(("export", "table"), full_run.FACT_TABLES)
+def test_the_quarantine_holds_the_rejected_lines_as_they_were_staged(
+    spark, awkward_dir, warehouse, export, table
+):
+    exports = restore_exports(spark, awkward_dir, export.table)
+    load_facts(exports, export, warehouse, table)
+    quarantined = warehouse.read(quarantine_of(export))
+    assert_rows(quarantined, export.rejected(read_export(exports, export.table)))
+    staged = read_table(spark, awkward_dir, export.table)
+    assert 0 < quarantined.count() == staged.count() - warehouse.read(table).count()
+
+
 def test_a_raw_rerun_replaces_only_the_folders_that_receive_records(folder):
     header = "line_seq,snapshot_dt,warehouse_id,barcode,stock\n"
     put(folder, "first/stg_inventory/a.csv", header, "1,2016/01,w,b,1\n", "2,,w,b,NULL\n")
@@ -111,7 +123,7 @@ def test_a_later_incremental_load_quarantines_a_record_without_an_arrival_day(fo
     header, rest = ",".join(SCHEMAS["stg_order"]) + "\n", "2016-01-01,u,o,b" + "," * 12 + "\n"
     for name, lines in {"a": [f"1,2016-01-02,{rest}"], "b": [f"2,2016-01-03,{rest}", f"3,?,{rest}"]}.items():
         put(folder, f"stg_order/{name}.csv", header, *lines)
-        load_new_orders(read_export(folder, "stg_order"), warehouse)
+        load_new_exports(folder, warehouse)
     assert_rows(warehouse.read(ODS_ORDER).select("line_seq"), [(1,), (2,)])
     quarantined = warehouse.read(quarantine_of(ORDERS, "after_2016-01-02"))
     assert_rows(quarantined.select("line_seq", "reason"), [(3, "broken record")])

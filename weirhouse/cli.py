@@ -15,14 +15,13 @@ from weirhouse.plans.purchases.history import stored_items
 from weirhouse.plans.repurchase.features import ORDER_INPUTS
 from weirhouse.plans.repurchase.models import MLOUT_SCORES, retrain, score_users
 from weirhouse.plans.warehouse.derived import derive_table
-from weirhouse.plans.warehouse.facts import load_new_orders
+from weirhouse.plans.warehouse.facts import load_new_exports
 from weirhouse.plans.warehouse.inspection import run_sql
 from weirhouse.plans.warehouse.layout import MODEL_PRODUCT, Warehouse
 from weirhouse.plans.warehouse.model import publish
 from weirhouse.plans.warehouse.raw import partition_export
 from weirhouse.session import build_session
 from weirhouse.sources.bucket import list_bucket
-from weirhouse.sources.exports import read_export
 from weirhouse.sources.folders import Folder
 from weirhouse.sources.tables import SCHEMAS, STAGED_TABLES
 from weirhouse.sources.topics import open_stream
@@ -48,8 +47,7 @@ def _warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _new_orders(spark: SparkSession, args: Namespace) -> None:
-    lines = read_export(Folder(spark, args.exports), "stg_order")
-    load_new_orders(lines, Warehouse(Folder(spark, args.warehouse)))
+    load_new_exports(Folder(spark, args.exports), Warehouse(Folder(spark, args.warehouse)))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:

@@ -34,17 +34,22 @@ class Export:
 
     def rejected(self, lines: DataFrame) -> DataFrame:
         """The lines to quarantine, as they were staged, each with the first ``reason`` it gives."""
-        cases = (f"WHEN NOT {check} THEN '{reason}'" for reason, check in self._checks(lines).items())
-        return lines.where(~self.passes(lines)).selectExpr("*", f"CASE {' '.join(cases)} END AS reason")
+        return lines.where(~self.passes(lines)).withColumn("reason", self._reason(lines))
 
     def accepted(self, lines: DataFrame) -> DataFrame:
         """All other lines, typed and with missing fields as null."""
+        return lines.where(self.passes(lines)).selectExpr(*self._typed_fields())
+
+    def _typed_fields(self) -> list[str]:
         values = {name: name for name in SCHEMAS[self.table]}
         values |= {name: present(name) for name in self.fields if name not in self.required}
         for name, kind in self.typed.items():
             values[name] = f"try_cast({values[name]} AS {kind.sql_type})"
-        fit = lines.where(self.passes(lines))
-        return fit.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
+        return [f"{value} AS {name}" for name, value in values.items()]
+
+    def _reason(self, lines: DataFrame) -> Column:
+        cases = (f"WHEN NOT {check} THEN '{reason}'" for reason, check in self._checks(lines).items())
+        return F.expr(f"CASE {' '.join(cases)} END")
 
     def _checks(self, lines: DataFrame) -> dict[str, str]:
         """The never-null conditions that a line must meet, by the reason given if it does not."""
@@ -79,13 +84,27 @@ class FactExport(Export):
 
     def audited(self, lines: DataFrame, *extra: str) -> DataFrame:
         """The accepted lines with audit columns; a key of several fields becomes JSON text."""
+        return self._with_audit(self.accepted(lines)).selectExpr(*self.schema, *extra)
+
+    def judged(self, lines: DataFrame) -> DataFrame:
+        """Every line in the table's schema, so that one pass over an export can write them all.
+
+        A rejected line has no ``dw_dt``, and its staged form and reason as JSON in ``dw_src_id``.
+        """
+        lines = lines.withColumn("reason", self._reason(lines))
+        rejection = f"if(reason IS NULL, NULL, to_json(struct({', '.join(lines.columns)}))) AS rejection"
+        rows = self._with_audit(lines.selectExpr(*self._typed_fields(), rejection))
+        day = F.when(F.isnull("rejection"), F.col("dw_dt"))
+        return rows.withColumns({"dw_dt": day, "dw_src_id": F.coalesce("rejection", "dw_src_id")})
+
+    def _with_audit(self, rows: DataFrame) -> DataFrame:
         key = ", ".join(self.natural_key)
         audit = [
             f"{self.business_date} AS dw_dt",
             f"string({self.business_date}) || 'T00:00:00+0000' AS dw_ts",
             f"{key if len(self.natural_key) == 1 else f'to_json(struct({key}))'} AS dw_src_id",
         ]
-        return self.accepted(lines).selectExpr("*", *audit).selectExpr(*self.schema, *extra)
+        return rows.selectExpr("*", *audit)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -53,7 +53,10 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in QUERY_SETTINGS.items():
+    recommended = dict(QUERY_SETTINGS)
+    if is_local(spark):
+        recommended["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in recommended.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

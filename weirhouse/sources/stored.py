@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -15,6 +15,7 @@ from weirhouse.sources.formats import PARQUET, FileFormat
 from weirhouse.sources.schemas import Schema, conform, empty
 
 NOTE_FILE = "_note.json"
+NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -71,15 +72,25 @@ class StoredTable:
         """What the job that last replaced the table recorded about it."""
         return (self.exists() and self.folder.read_json(NOTE_FILE)) or {}
 
-    def replace(self, rows: DataFrame, *, gather: bool = True, **note: Any) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        *,
+        gather: bool = True,
+        set_aside: Callable[[DataFrame], None] | None = None,
+        **note: Any,
+    ) -> None:
         """Stage the rows beside the table, then swap them in together with their note.
 
         The rows may be computed from the table itself. A stop at any point leaves either the
         earlier table or the new one. The earlier table is kept under ``_retired``. For
-        ``gather``, see :meth:`FileFormat.write`.
+        ``gather``, see :meth:`FileFormat.write`. With ``set_aside``, the rows whose first
+        partition column is null are handed to it before the swap and stay out of the table.
         """
         staged = self._beside("_staging") / str(time.time_ns())
         self._write(rows, staged, "errorifexists", gather)
+        if set_aside:
+            self._take_out_null_folder(staged, set_aside)
         staged.write_json(NOTE_FILE, note)
         self._finish_swap()
         staged.move_to(self._ready)
@@ -114,6 +125,13 @@ class StoredTable:
         ready.move_to(self.folder)
         return True
 
+    def _take_out_null_folder(self, staged: Folder, receive: Callable[[DataFrame], None]) -> None:
+        nulls = staged / f"{next(iter(self.partitions))}={NULL_FOLDER_VALUE}"
+        with staged.parent.temporary("aside") as aside:
+            if nulls.exists():
+                nulls.move_to(aside / "rows")
+            receive(StoredTable(aside / "rows", self.schema, self.format).read())
+
     def _write(self, rows: DataFrame, target: Folder, mode: str, gather: bool = True) -> None:
         levels = {level: F.col(column) for level, column in self.partitions.items()}
         records = conform(rows, self.schema).withColumns(levels)
