@@ -25,7 +25,7 @@ from weirhouse.plans.purchases import history
 from weirhouse.plans.repurchase import samples
 from weirhouse.plans.repurchase.shifts import DEFAULT_PLAN
 from weirhouse.plans.warehouse import dimensions, layout
-from weirhouse.plans.warehouse.facts import load_facts, load_new_exports, load_new_orders, order_mark
+from weirhouse.plans.warehouse.facts import load_facts, load_new_orders, order_mark
 from weirhouse.plans.warehouse.layout import ODS_EVENT, ODS_ORDER, Warehouse, quarantine_of
 from weirhouse.plans.warehouse.model import publish
 from weirhouse.plans.warehouse.raw import partition_export, read_partitioned
@@ -34,6 +34,7 @@ from weirhouse.plans.warehouse.rules import ORDERS, PRODUCTS, PROMOTIONS
 from weirhouse.sources.database import Database
 from weirhouse.sources.exports import read_export, restore_exports
 from weirhouse.sources.folders import Mark
+from weirhouse.sources.formats import STAGED_EXPORT
 from weirhouse.sources.stored import StoredTable
 from weirhouse.sources.tables import SCHEMAS, STAGED_TABLES, read_table
 
@@ -123,7 +124,7 @@ def test_a_later_incremental_load_quarantines_a_record_without_an_arrival_day(fo
     header, rest = ",".join(SCHEMAS["stg_order"]) + "\n", "2016-01-01,u,o,b" + "," * 12 + "\n"
     for name, lines in {"a": [f"1,2016-01-02,{rest}"], "b": [f"2,2016-01-03,{rest}", f"3,?,{rest}"]}.items():
         put(folder, f"stg_order/{name}.csv", header, *lines)
-        load_new_exports(folder, warehouse)
+        full_run.add_new_orders(folder, warehouse)
     assert_rows(warehouse.read(ODS_ORDER).select("line_seq"), [(1,), (2,)])
     quarantined = warehouse.read(quarantine_of(ORDERS, "after_2016-01-02"))
     assert_rows(quarantined.select("line_seq", "reason"), [(3, "broken record")])
@@ -223,6 +224,20 @@ def test_a_stopped_full_run_resumes_without_redoing_finished_tables(spark, awkwa
     assert_matches_definition(vectors, "sample_feature_vectors", awkward_dir)
 
 
+def test_orders_that_arrive_between_full_runs_reach_the_table_and_the_history(spark, awkward_dir, warehouse):
+    exports = restore_exports(spark, awkward_dir, *(set(STAGED_TABLES) - {"stg_order"}))
+    lines, earlier = read_table(spark, awkward_dir, "stg_order"), "load_dt <= DATE'2016-06-30'"
+    STAGED_EXPORT.write(lines.where(earlier), (exports / "stg_order" / "june").path)
+    full_run.run_warehouse(exports, warehouse)
+    STAGED_EXPORT.write(lines.where(f"NOT {earlier}"), (exports / "stg_order" / "july").path)
+    with stopping(full_run, "load_new_orders"):
+        full_run.add_new_orders(exports, warehouse)
+    full_run.add_new_orders(exports, warehouse)
+    assert_matches_definition(warehouse.read(ODS_ORDER), "ods_order_load", awkward_dir)
+    items = defined_result("history_items", awkward_dir)
+    assert_rows(history.stored_items(warehouse, items.column_names).select(items.column_names), items)
+
+
 @pytest.mark.parametrize(("chunks", "next_start"), [(1, "2015-08-01"), (8, "2016-02-01")])
 def test_the_report_feed_resumes_from_its_mark_to_the_same_rows(
     spark, awkward_dir, folder, chunks, next_start

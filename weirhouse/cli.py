@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from weirhouse.jobs import JOBS, STREAM_JOBS
 from weirhouse.plans.feeds.installs import DEFAULT_FEED
 from weirhouse.plans.feeds.packed import decode_files
-from weirhouse.plans.full_run import PUBLISHED, TABLES, row_counts, run_warehouse
+from weirhouse.plans.full_run import PUBLISHED, TABLES, add_new_orders, row_counts, run_warehouse
 from weirhouse.plans.purchases.history import stored_items
 from weirhouse.plans.repurchase.features import ORDER_INPUTS
 from weirhouse.plans.repurchase.models import MLOUT_SCORES, retrain, score_users
 from weirhouse.plans.warehouse.derived import derive_table
-from weirhouse.plans.warehouse.facts import load_new_exports
 from weirhouse.plans.warehouse.inspection import run_sql
 from weirhouse.plans.warehouse.layout import MODEL_PRODUCT, Warehouse
 from weirhouse.plans.warehouse.model import publish
@@ -47,7 +46,7 @@ def _warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _new_orders(spark: SparkSession, args: Namespace) -> None:
-    load_new_exports(Folder(spark, args.exports), Warehouse(Folder(spark, args.warehouse)))
+    add_new_orders(Folder(spark, args.exports), Warehouse(Folder(spark, args.warehouse)))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -161,6 +160,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command; by default the one on the process's command line."""
     args = _parser().parse_args(arguments)
     if args.command == "list":
         for name, job in JOBS.items():

@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 
 
 class SqlFunction(NamedTuple):
+    """The parts of a ``CREATE FUNCTION`` statement."""
+
     parameters: str
     returns: str
     body: str

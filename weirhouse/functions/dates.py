@@ -31,9 +31,11 @@ class DateRange(NamedTuple):
 
     @property
     def span(self) -> int:
+        """The days from start to end, which is one less than the range holds."""
         return (self.end - self.start).days
 
     def days(self, step: int = 1) -> list[date]:
+        """Every ``step``-th day from the start."""
         return [self.start + timedelta(days=n) for n in range(0, self.span + 1, step)]
 
     def chunks(self, length: int) -> list[DateRange]:

@@ -45,6 +45,7 @@ class Dimension:
 
     @property
     def schema(self) -> Schema:
+        """The stored table: audit columns, natural key and attributes."""
         return {**AUDIT_COLUMNS, **strings(self.key, *self.attributes)}
 
     def deltas(self, lines: DataFrame) -> DataFrame:

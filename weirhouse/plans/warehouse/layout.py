@@ -33,6 +33,7 @@ class Table:
     partitions: Mapping[str, str] = field(default_factory=dict)
 
     def in_layer(self, layer: str) -> Table:
+        """The table of the same name and form in another layer."""
         return replace(self, name=f"{layer}.{self.name.partition('.')[2]}")
 
 

@@ -26,6 +26,7 @@ class StagedModel:
         self.data_dir = data_dir
 
     def lines(self, export: rules.Export) -> DataFrame:
+        """The lines of an export as they were staged."""
         return read_table(self.spark, self.data_dir, export.table)
 
     def facts(self, export: rules.FactExport) -> DataFrame:
@@ -34,14 +35,17 @@ class StagedModel:
 
     @cached_property
     def shows(self) -> DataFrame:
+        """The show dimension after all loads."""
         return rules.SHOWS.dimension.merge(rules.SHOWS.deltas(self.lines(rules.SHOWS)))
 
     @cached_property
     def products(self) -> DataFrame:
+        """The product dimension after all loads."""
         return rules.PRODUCTS.dimension.merge(self._product_deltas)
 
     @cached_property
     def dictionary(self) -> DataFrame:
+        """The category words, numbered by the load that first brought them."""
         return extend_dictionary(category_uses(self._product_deltas, "load_ts"), used_at="load_ts")
 
     def catalogue(self, product_ids: bool = True, category_ids: bool = True) -> DataFrame:

@@ -118,10 +118,12 @@ class Mark:
         return [name for name in self.folder.names() if name.endswith(".json")]
 
     def read(self) -> dict[str, Any]:
+        """The values last written; none before the first run."""
         updates = self._updates()
         return self.folder.read_json(updates[-1]) if updates else {}
 
     def write(self, **values: Any) -> None:
+        """Replace all the values at once."""
         updates = self._updates()
         number = int(updates[-1].removesuffix(".json")) + 1 if updates else 0
         self.folder.write_json(f"{number:010d}.json", values)

@@ -29,6 +29,7 @@ class FileFormat:
         return FileFormat(self.source, {**self.options, **options})
 
     def read(self, spark: SparkSession, paths: str | list[str], schema: Schema) -> DataFrame:
+        """Scan files with a declared schema; nothing is inferred."""
         reader = spark.read.format(self.source).schema(ddl(schema)).options(**self.options)
         # Spark would start one listing task per day folder, which costs more than the listing.
         listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

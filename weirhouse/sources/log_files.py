@@ -30,6 +30,8 @@ def follow_logs(spark: SparkSession, path: str, task_bytes: int = 32 << 20) -> D
 
 
 class GrowingLogs(DataSource):
+    """The data source behind :func:`follow_logs`."""
+
     @classmethod
     def name(cls) -> str:
         return "growing_logs"

@@ -26,6 +26,7 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def stream(self) -> DataFrame:
+        """Follow the folder, which is created if nothing has arrived yet."""
         options = {**self.format.options, "recursiveFileLookup": True}
         if self.files_per_batch:
             options["maxFilesPerTrigger"] = self.files_per_batch
@@ -43,6 +44,7 @@ class KafkaTopic:
     def stream(
         self, spark: SparkSession, start: str = "earliest", messages_per_batch: int | None = None
     ) -> DataFrame:
+        """Follow the topic; ``start`` only matters while there is no checkpoint."""
         options = {"kafka.bootstrap.servers": self.servers, "startingOffsets": start}
         if messages_per_batch:
             options["maxOffsetsPerTrigger"] = messages_per_batch

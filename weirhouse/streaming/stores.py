@@ -46,6 +46,7 @@ class BatchFolders:
         draft.move_to(self._batch(batch_id))
 
     def has(self, batch_id: int | str) -> bool:
+        """Whether the batch has been written completely."""
         return self._batch(batch_id).exists()
 
     def batch_count(self) -> int:
@@ -68,6 +69,7 @@ class AppendLog(BatchFolders):
     """Rows that are only ever added: an output topic or a quarantine."""
 
     def read(self) -> DataFrame:
+        """The rows of all finished batches."""
         if not self.folder.exists():
             return empty(self.folder.spark, self.schema)
         files = self.format.using(recursiveFileLookup=True)
@@ -169,8 +171,10 @@ class Progress:
     folder: Folder
 
     def read(self, before: int) -> dict[str, Any]:
+        """The values as batch ``before`` finds them."""
         return self.folder.read_json(f"{before - 1}.json") if before else {}
 
     def write(self, batch_id: int, **values: Any) -> None:
+        """Record the values after a batch, unless an earlier attempt at it already has."""
         if self.folder.read_json(f"{batch_id}.json") is None:
             self.folder.write_json(f"{batch_id}.json", values)
