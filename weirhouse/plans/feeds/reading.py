@@ -13,6 +13,7 @@ from weirhouse.functions.sketches import distinct_sketch, merged_estimate
 from weirhouse.functions.staged import INTEGER
 from weirhouse.functions.templates import RollingFiles
 from weirhouse.functions.text import query_pairs, query_value
+from weirhouse.operators.reshape import with_column_once
 from weirhouse.sources.tables import read_table
 
 # Rows that agree on these are one line, delivered more than once.
@@ -41,8 +42,10 @@ def readings(lines: DataFrame) -> DataFrame:
         WHEN dt IS NULL THEN 'bad readingTime'
         WHEN user_id IS NULL OR user_id = '' THEN 'no userId'
         WHEN read_time IS NULL THEN 'bad logTime' END"""
+    values = F.struct(*(query_value(query, parameter).alias(name) for name, parameter in texts.items()))
     return (
-        lines.withColumns({name: query_value(query, parameter) for name, parameter in texts.items()})
+        with_column_once(lines, "sent", values)
+        .select(*lines.columns, "sent.*")
         .withColumn("dt", day_of_epoch_millis(millis, READER_UTC_OFFSET_HOURS))
         .withColumn("read_time", F.expr(INTEGER.parse("seconds")))
         .withColumn("reason", F.expr(reason))

@@ -68,7 +68,8 @@ class Database:
         executor is lost inserts its rows twice, so the table is counted and, if need be, refilled.
         """
         spark, expected = rows.sparkSession, rows.count()
-        writer = rows.repartition(self.connections).write.format("jdbc")
+        tasks = min(self.connections, 1 + expected // self.batch_rows)
+        writer = rows.repartition(tasks).write.format("jdbc")
         writer = writer.options(url=self.url, dbtable=table, batchsize=self.batch_rows, **self.options)
         for _ in range(REFILL_ATTEMPTS):
             writer.save(mode="overwrite", truncate=True)
