@@ -8,6 +8,22 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.session import estimated_bytes
+
+MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 16 << 20
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast, if its files and its row count are small.
+
+    This is for joins whose other side is costly to shuffle. A session that has switched broadcasts
+    off is obeyed.
+    """
+    allowed = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    small = allowed and estimated_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS
+    return F.broadcast(stored) if small else stored
+
 
 def lookup(
     rows: DataFrame,

@@ -95,10 +95,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of the rows by the optimizer's estimate: for a scan, its size in files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def bytes_per_core(rows: DataFrame) -> int:
-    """One core's share of the rows, by the optimizer's estimate: for a scan, its size in files."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate // rows.sparkSession.sparkContext.defaultParallelism
+    """One core's share of the rows' estimated size."""
+    return estimated_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

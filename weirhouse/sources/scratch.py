@@ -8,9 +8,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse.session import is_local
+from weirhouse.session import is_local, preferring
 from weirhouse.sources.folders import Folder
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_path(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -32,9 +34,11 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute the rows once into a scratch table and return a scan of it.
 
     The table survives the loss of any executor, lets later steps read single columns, and tells
-    Spark its true size, so that a join broadcasts it only when it really is small.
+    Spark its true size, so that a join broadcasts it only when it really is small. Once it is
+    written, Spark releases the shuffles that led to it.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, label))
+    with preferring(rows.sparkSession, RELEASE_SHUFFLES, "true"):
+        return _written(rows, scratch_folder(rows.sparkSession, label))
 
 
 @contextmanager
