@@ -63,13 +63,19 @@ def slices(sizes: np.ndarray, limit: int = PIECE_BYTES) -> Iterator[slice]:
         start = end
 
 
-def byte_lengths(texts: pa.Array) -> np.ndarray:
-    """The size of each text; a null is empty."""
-    return pc.binary_length(texts).fill_null(0).to_numpy()
+def lengths_of(values: pa.Array) -> np.ndarray:
+    """The bytes of each text, or the elements of each list; a null is empty."""
+    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    return measure(values).fill_null(0).to_numpy().astype(np.int64)
+
+
+def positions_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value stands among the known ones, or -1."""
+    return pc.index_in(values.ravel(), pa.array(known)).fill_null(-1).to_numpy().reshape(values.shape)
 
 
 def text_pieces(batches: Iterable[pa.RecordBatch], limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text`` column. A text is never cut."""
     for batch in batches:
-        for rows in slices(byte_lengths(batch["text"]), limit):
+        for rows in slices(lengths_of(batch["text"]), limit):
             yield batch[rows]

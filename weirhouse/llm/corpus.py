@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from weirhouse.llm.arrays import byte_lengths, slices
+from weirhouse.llm.arrays import lengths_of, slices
 from weirhouse.operators.lookup import broadcast_if_small
 
 KEY = ("doc_id", "text_hash")
@@ -24,16 +24,20 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
 
 
-def with_facts(docs: DataFrame, facts: DataFrame, how: str = "left") -> tuple[DataFrame, Column]:
+def with_facts(
+    docs: DataFrame, facts: DataFrame, how: str = "left", text_hash: Column | None = None
+) -> tuple[DataFrame, Column]:
     """Join documents to a stored table with at most one row for each.
 
     Returns the join and the struct that holds the table's columns in it, under a name that the
     documents do not use. Texts are shuffled only if the table is too large to broadcast.
+    Rows that no longer have their text pass its hash instead.
     """
     name = "facts" + "_" * max(map(len, docs.columns))
     packed = broadcast_if_small(facts.select(F.struct(*facts.columns).alias(name)))
     found = F.col(name)
-    same = F.col("doc_id").cast("long").eqNullSafe(found.doc_id) & (F.xxhash64("text") == found.text_hash)
+    text_hash = F.xxhash64("text") if text_hash is None else text_hash
+    same = F.col("doc_id").cast("long").eqNullSafe(found.doc_id) & (text_hash == found.text_hash)
     return docs.join(packed, same, how), found
 
 
@@ -42,12 +46,12 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return with_facts(docs, unwanted.select(*KEY), "anti")[0]
 
 
-def text_column(compute: Callable[..., pa.Array], kind: pa.DataType, *inputs: Column | str) -> Column:
+def computed_column(compute: Callable[..., pa.Array], kind: pa.DataType, *inputs: Column | str) -> Column:
     """``compute`` over Arrow arrays of the inputs, in pieces bounded by the size of the first."""
 
     @F.arrow_udf(from_arrow_type(kind))
     def computed(*columns: pa.Array) -> pa.Array:
-        pieces = (compute(*(column[rows] for column in columns)) for rows in slices(byte_lengths(columns[0])))
+        pieces = (compute(*(column[rows] for column in columns)) for rows in slices(lengths_of(columns[0])))
         return pa.chunked_array([piece.cast(kind) for piece in pieces], kind).combine_chunks()
 
     # Without this, the optimizer runs the function again for every filter on its result.

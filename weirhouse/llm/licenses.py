@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from weirhouse.llm.arrays import true_runs
-from weirhouse.llm.corpus import text_column
+from weirhouse.llm.corpus import computed_column
 from weirhouse.llm.license_texts import NOTICES, PHRASES
 from weirhouse.llm.suffix_automaton import SuffixAutomaton
 from weirhouse.llm.words import ASCII_SYMBOLS, Words, splitting
@@ -68,7 +68,7 @@ def scan_licenses(
         min_coverage: the share of its template's words that a span must match.
     """
     scanner = _Scanner(templates, min_match, max_gap, min_coverage)
-    return docs.select("doc_id", text_column(scanner.scan, SCAN, "text").alias("scan")).select("doc_id", "scan.*")
+    return docs.select("doc_id", computed_column(scanner.scan, SCAN, "text").alias("scan")).select("doc_id", "scan.*")
 
 
 def chain(matches: Sequence[Match], max_gap: int) -> list[Match]:

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.llm.corpus import text_column
+from weirhouse.llm.corpus import computed_column
 
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}))
 CONTEXT_CHARACTERS = 48
@@ -196,7 +196,7 @@ def find_personal_data(docs: DataFrame, recognizers: Sequence[Recognizer] = RECO
     def spans(texts: pa.Array) -> pa.Array:
         return pa.array(_spans(texts, recognizers), SPANS)
 
-    return docs.select("doc_id", text_column(spans, SPANS, F.make_valid_utf8("text")).alias("spans"))
+    return docs.select("doc_id", computed_column(spans, SPANS, F.make_valid_utf8("text")).alias("spans"))
 
 
 def redact(docs: DataFrame, min_score: float = 0.5, recognizers: Sequence[Recognizer] = RECOGNIZERS) -> DataFrame:
@@ -206,7 +206,7 @@ def redact(docs: DataFrame, min_score: float = 0.5, recognizers: Sequence[Recogn
     all rows and other columns stay as they are.
     """
     redacted = partial(_redacted, recognizers=recognizers, min_score=min_score)
-    return docs.withColumn("text", text_column(redacted, pa.string(), F.make_valid_utf8("text")))
+    return docs.withColumn("text", computed_column(redacted, pa.string(), F.make_valid_utf8("text")))
 
 
 def _spans(texts: pa.Array, recognizers: Sequence[Recognizer]) -> list[list[Span]]:

@@ -8,12 +8,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.llm.bpe import decode, encode
+from weirhouse.llm.chats import format_chats
+from weirhouse.llm.corpus import KEY, keyed, with_facts
+from weirhouse.llm.decontamination import benchmark_matches
 from weirhouse.llm.license_texts import BASE_PHRASES
 from weirhouse.llm.licenses import scan_licenses
+from weirhouse.llm.lsh_forest import Forest
+from weirhouse.llm.near_duplicates import near_duplicate_groups
+from weirhouse.llm.neighbours import build_index, search_index
 from weirhouse.llm.pii import BASE_RECOGNIZERS, find_personal_data
+from weirhouse.llm.substrings import remove_repeats
+from weirhouse.llm.tables import is_held_out, read_corpus_table, read_documents, training_labels, word_tokenizer
+from weirhouse.llm.toxicity import THRESHOLD, fit_toxicity
 from weirhouse.llm.urls import RULE_SCHEMA, judge_urls
 from weirhouse.sources.schemas import literal_table
-from weirhouse.sources.tables import spread
+from weirhouse.sources.scratch import materialize
 
 URL_RULES = (
     ("org", "/", "allow"),
@@ -24,11 +34,6 @@ URL_RULES = (
 )
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one table with all the columns that it has."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licenses, and where it names the MIT, Apache or General Public License.
 
@@ -40,7 +45,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def labels(found: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(found.label)), ",")
 
-    return scan_licenses(_documents(spark, data_dir)).select(
+    return scan_licenses(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         F.size(base).cast("long").alias("n_base"),
@@ -63,7 +68,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(found: Column) -> Column:
         return F.array_join(F.transform(found, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return find_personal_data(_documents(spark, data_dir)).select(
+    return find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kind(*base_kinds)), 256).alias("base_sha256"),
@@ -71,10 +76,66 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes benchmark items, which ones, and how many of their words."""
+    docs = read_documents(spark, data_dir)
+    leaks = benchmark_matches(docs, read_corpus_table(spark, data_dir, "benchmark")).groupBy(*KEY).agg(
+        F.sum("matched_words").alias("matched_words"),
+        F.bool_or("reparameterized").alias("reparameterized"),
+        F.array_join(F.sort_array(F.collect_set("item_id")).cast("array<string>"), ",").alias("item_ids"),
+    )
+    joined, found = with_facts(keyed(docs).select(*KEY), materialize(leaks, "leaks"), text_hash=F.col("text_hash"))
+    return joined.select(
+        "doc_id",
+        found.isNotNull().alias("contaminated"),
+        F.coalesce(found.matched_words, F.lit(0)).alias("matched_words"),
+        F.coalesce(found.reparameterized, F.lit(False)).alias("reparameterized"),
+        F.coalesce(found.item_ids, F.lit("")).alias("item_ids"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, by the rule that fits its url or else by its aliases."""
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), literal_table(spark, URL_RULES, RULE_SCHEMA))
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_corpus_table(spark, data_dir, "documents"))
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts with at least 85% of their five-word shingles in common."""
+    groups = near_duplicate_groups(read_documents(spark, data_dir), Forest(percent=85))
+    return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that has not seen the labels of the held-out ones."""
+    docs = read_documents(spark, data_dir)
+    model = fit_toxicity(docs, training_labels(spark, data_dir))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The maximal conversations in ChatML, with the spans of the assistant's replies."""
+    return format_chats(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
+    tokenizer = word_tokenizer()
+    return decode(encode(read_documents(spark, data_dir), tokenizer), tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return search_index(materialize(build_index(vectors), "index"), vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in repeats of 20 words or more, and a digest of the rest."""
+    remainder = remove_repeats(read_documents(spark, data_dir), window=20)
+    return remainder.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from weirhouse.llm.arrays import ODD_MULTIPLIER, byte_lengths, mix, offsets_of, ranges
+from weirhouse.llm.arrays import ODD_MULTIPLIER, lengths_of, mix, offsets_of, ranges
 
 BLANK = ord(" ")
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -50,7 +50,7 @@ class Words:
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         edges += 1
         self.starts, self.ends = edges[::2], edges[1::2]
-        self.bounds = np.searchsorted(self.starts, offsets_of(byte_lengths(texts) + 1))
+        self.bounds = np.searchsorted(self.starts, offsets_of(lengths_of(texts) + 1))
 
     def __len__(self) -> int:
         return len(self.starts)
