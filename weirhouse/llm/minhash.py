@@ -37,6 +37,10 @@ class ShingleSets:
     def __iter__(self):
         return (self.hashes[start:end] for start, end in pairwise(self.offsets.tolist()))
 
+    def least(self) -> np.ndarray:
+        """The least hash of each set, which two sets share as often as they are similar."""
+        return self._per_set(np.minimum, self.hashes)
+
     def fingerprints(self) -> list[bytes]:
         """128 bits that equal sets share."""
         sums = np.column_stack([self._per_set(np.add, lane) for lane in (self.hashes, mix(self.hashes))])

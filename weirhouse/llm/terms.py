@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.llm.arrays import PIECE_BYTES, changes, positions_in, text_pieces
+from weirhouse.llm.corpus import computed_column
+from weirhouse.llm.minhash import ShingleSets
 from weirhouse.llm.words import ASCII_SYMBOLS, Words, splitting, without_wide_symbols
+from weirhouse.operators.skew import with_group_values
+from weirhouse.sources.scratch import materialize
 
 TOKENS = splitting(ASCII_SYMBOLS)
 # A term is the hash of a word or of its first bytes. Its two low bits say which.
@@ -20,10 +23,11 @@ TERM_BYTES = (None, 4, 5, 6)
 FORM_MASK = 3
 
 MAX_TERMS = 50_000
-MIN_PRECISION = 0.9
-MAX_CHANCE = 5e-6
-# One text that repeats a term over and over is little more evidence than one that repeats it twice.
-MAX_USES_PER_TEXT = 3
+# Toxic texts must have this share of a marking term's uses, and this log-likelihood ratio over chance.
+MIN_PRECISION = 0.7
+MIN_EVIDENCE = 13.0
+# A text that repeats a word over and over says no more about it than one that repeats it once.
+MAX_USES_PER_WORD = 2
 
 
 def terms_of(words: pa.Array | list[str]) -> np.ndarray:
@@ -38,44 +42,64 @@ class Terms:
 
     Attributes:
         table: a row of terms per distinct word.
-        rows, owners: for each word of the batch, its row of the table and its text.
-        lengths: the number of words of each text.
+        owners, rows, counts: each text's distinct words, as the text, the table's row and the uses.
+        lengths: the uses of all words of each text.
     """
 
     def __init__(self, texts: pa.Array):
         words = Words(without_wide_symbols(texts), TOKENS)
         encoded = words.strings().dictionary_encode()
         self.table = terms_of(pc.utf8_lower(encoded.dictionary))
-        self.rows, self.owners, self.lengths = encoded.indices.to_numpy(), words.owners, words.counts
+        self.owners, self.rows, counts = _tally(words.owners, encoded.indices.to_numpy())
+        self.counts = np.minimum(counts, MAX_USES_PER_WORD)
+        self.lengths = np.bincount(self.owners, self.counts, len(texts))
 
     def uses(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sparse counts of the vocabulary's terms: the text, the term's index and its uses."""
         indices = positions_in(vocabulary, self.table)
         used = np.flatnonzero((indices >= 0).any(axis=1)[self.rows])
+        used = np.repeat(used, self.counts[used])
         found = indices[self.rows[used]]
-        pairs = np.sort((self.owners[used, None] << 32 | found)[found >= 0])
-        firsts = np.flatnonzero(changes(pairs))
-        return pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(pairs))
+        return _tally(self.owners[used[np.nonzero(found >= 0)[0]]], found[found >= 0])
 
 
 def marking_terms(examples: DataFrame) -> np.ndarray:
-    """The terms that nearly only toxic texts use, in more than one text and too often for chance.
+    """The terms that mostly toxic texts use, in more than one text and too often for chance.
 
-    ``examples`` is a stored table of ``text`` and the probability ``toxic``. Terms are counted over
-    all of it, and the ``MAX_TERMS`` with the most evidence are returned in ascending order.
+    ``examples`` has ``text`` and the probability ``toxic``. Terms are counted over all of it, and
+    the ``MAX_TERMS`` with the most evidence are returned in ascending order. Texts that share their
+    least shingle share one weight, or every rare word of a much copied text would seem to mark it.
     """
+    family = computed_column(_least_shingles, pa.int64(), "text").alias("family")
+    examples = materialize(examples.select("text", "toxic", family), "examples")
     size = F.octet_length("text")
-    share = examples.agg(F.try_divide(F.sum(size * F.col("toxic")), F.sum(size))).first()[0]
-    if not share:
+    families = examples.groupBy("family").agg(F.avg(size * F.col("toxic")).alias("toxic"), F.avg(size).alias("size"))
+    share = families.agg(F.try_divide(F.sum("toxic"), F.sum("size"))).first()[0] or 0
+    if not 0 < share < 1:
         return np.array([], np.int64)
-    counts = examples.select("text", "toxic").mapInArrow(_count, "term long, texts long, toxic double, uses double")
-    totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "uses")))
-    marking = totals.where(
-        (F.col("texts") > 1)
-        & (F.col("toxic") >= MIN_PRECISION * F.col("texts"))
-        & (F.col("uses") * math.log(share) <= math.log(MAX_CHANCE))
-    )
-    return np.sort(marking.orderBy(F.desc("uses"), "term").limit(MAX_TERMS).toArrow()["term"].to_numpy())
+    weighted = with_group_values(examples, ["family"], "text", weight=1 / F.count("*"))
+    counts = weighted.mapInArrow(_count, "term long, texts double, toxic double, clean double")
+    totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "clean")))
+    toxic, clean = F.col("toxic"), F.col("clean")
+
+    def surprise(uses: Column, expected_share: float) -> Column:
+        return F.coalesce(uses * F.log(uses / (toxic + clean) / expected_share), F.lit(0))
+
+    evidence = surprise(toxic, share) + surprise(clean, 1 - share)
+    is_precise = toxic > max(MIN_PRECISION, share) * (toxic + clean)
+    marking = totals.where((F.round("texts") > 1) & is_precise & (evidence >= MIN_EVIDENCE))
+    return np.sort(marking.orderBy(evidence.desc(), "term").limit(MAX_TERMS).toArrow()["term"].to_numpy())
+
+
+def _tally(owners: np.ndarray, indices: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of owner and index, and how often each occurs."""
+    pairs = np.sort(owners << 32 | indices)
+    firsts = np.flatnonzero(changes(pairs))
+    return pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(pairs))
+
+
+def _least_shingles(texts: pa.Array) -> pa.Array:
+    return pa.array(ShingleSets(texts, 5).least().view(np.int64))
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +107,7 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = Terms(piece["text"])
         vocabulary = pc.unique(terms.table.ravel()).to_numpy()
         texts, indices, uses = terms.uses(vocabulary)
-        toxic = piece["toxic"].to_numpy()[texts]
-        sums = {"toxic": toxic, "uses": toxic * np.minimum(uses, MAX_USES_PER_TEXT)}
+        toxic, weight = (piece[name].to_numpy()[texts] for name in ("toxic", "weight"))
+        sums = {"texts": weight, "toxic": weight * uses * toxic, "clean": weight * uses * (1 - toxic)}
         columns = {name: np.bincount(indices, values).astype(float) for name, values in sums.items()}
-        yield pa.record_batch({"term": vocabulary, "texts": np.bincount(indices)} | columns)
+        yield pa.record_batch({"term": vocabulary} | columns)
