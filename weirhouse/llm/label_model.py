@@ -16,7 +16,9 @@ ROUNDS = 50
 PRIOR_CLASS_SHARES = np.array([0.9, 0.1])
 PRIOR_FIRING_RATES = np.array([[0.01], [0.5]])
 PRIOR_STRENGTH = 2.0
-MIN_CORRELATION = 0.2
+# The chance of being toxic that the fit starts from, by the number of voters that fired.
+FIRST_GUESSES = (0.0, 0.1, 0.5, 0.9, 0.99)
+FIRST_MIN_CORRELATION, MIN_CORRELATION = 0.9, 0.2
 
 
 @dataclass(frozen=True)
@@ -39,10 +41,15 @@ class LabelModel:
 
     @classmethod
     def fit(cls, votes: np.ndarray, known: np.ndarray, counts: np.ndarray) -> LabelModel:
-        """Fit to rows of votes that occur ``counts`` times; ``known`` is their class, or NaN."""
-        toxic = np.where(np.isnan(known), votes.sum(axis=1) >= 2, known)
-        for _ in range(ROUNDS):
-            model = cls._estimate(votes, np.stack([1 - toxic, toxic]) * counts)
+        """Fit to rows of votes that occur ``counts`` times; ``known`` is their class, or NaN.
+
+        At first only near-identical voters may depend on each other, and then ever weaker ones, so
+        that the class gets to explain agreement before the tree does.
+        """
+        first_guess = np.take(FIRST_GUESSES, votes.sum(axis=1), mode="clip")
+        toxic = np.where(np.isnan(known), first_guess, known)
+        for min_correlation in np.linspace(FIRST_MIN_CORRELATION, MIN_CORRELATION, ROUNDS):
+            model = cls._estimate(votes, np.stack([1 - toxic, toxic]) * counts, min_correlation)
             toxic = model.posterior(votes, known)
         return model
 
@@ -53,14 +60,14 @@ class LabelModel:
         return np.where(np.isnan(known), sigmoid(evidence[:, 1] - evidence[:, 0]), known)
 
     @classmethod
-    def _estimate(cls, votes: np.ndarray, weights: np.ndarray) -> LabelModel:
+    def _estimate(cls, votes: np.ndarray, weights: np.ndarray, min_correlation: float) -> LabelModel:
         totals = weights.sum(axis=1, keepdims=True)
         shares = (totals[:, 0] + PRIOR_STRENGTH * PRIOR_CLASS_SHARES) / (totals.sum() + PRIOR_STRENGTH)
         firing = (weights @ votes + PRIOR_STRENGTH * PRIOR_FIRING_RATES) / (totals + PRIOR_STRENGTH)
         scatter = sum(((votes - rate).T * weight) @ (votes - rate) for rate, weight in zip(firing, weights))
         scatter += PRIOR_STRENGTH * np.eye(votes.shape[1])
         correlations = scatter / np.sqrt(np.outer(scatter.diagonal(), scatter.diagonal()))
-        parents = _spanning_forest(np.abs(correlations))
+        parents = _spanning_forest(np.abs(correlations), min_correlation)
         given = [_parent_votes(votes, parents) == vote for vote in (0, 1)]
         rates = [(weights @ (votes & rows) + PRIOR_STRENGTH * firing) / (weights @ rows + PRIOR_STRENGTH) for rows in given]
         accuracies = shares[0] * (1 - firing[0]) + shares[1] * firing[1]
@@ -76,14 +83,14 @@ def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return (votes[:, parents] & (parents != np.arange(len(parents)))).astype(int)
 
 
-def _spanning_forest(strength: np.ndarray) -> np.ndarray:
+def _spanning_forest(strength: np.ndarray, least: float) -> np.ndarray:
     """Each voter's parent in the maximum spanning tree, with the weak edges taken out."""
     parents = np.arange(len(strength))
     reached = parents == 0
     while not reached.all():
         crossing = np.where(np.outer(reached, ~reached), strength, -1)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        if strength[parent, child] >= MIN_CORRELATION:
+        if strength[parent, child] >= least:
             parents[child] = parent
         reached[child] = True
     return parents
