@@ -51,10 +51,14 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 def defined_result(name: str, data_dir: str) -> pa.Table:
     """The rows that the SQL definition of a result gives."""
+    return query_result(definition(name), data_dir)
+
+
+def query_result(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for file in Path(data_dir).glob("*.parquet"):
             database.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
-        return database.sql(definition(name)).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def source_rows(data_dir: str, table: str) -> list[dict]:
@@ -104,6 +108,36 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_nodes(rows: DataFrame) -> Iterator:
+    """Run the rows and walk the final plan, through the stages of adaptive execution."""
+
+    def walk(node) -> Iterator:
+        yield node
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        for number in range(node.children().size()):
+            yield from walk(node.children().apply(number))
+
+    rows = rows.select("*")
+    rows.collect()
+    return walk(rows._jdf.queryExecution().executedPlan())
+
+
+def files_scanned(rows: DataFrame) -> int:
+    return _scan_metric(rows, "numFiles")
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    return _scan_metric(rows, "numOutputRows")
+
+
+def _scan_metric(rows: DataFrame, name: str) -> int:
+    scans = (node for node in plan_nodes(rows) if node.getClass().getSimpleName() == "FileSourceScanExec")
+    return sum(scan.metrics().apply(name).value() for scan in scans)
+
+
 def _without(rows: pa.Table, others: pa.Table) -> pa.Table:
     with duckdb.connect() as database:
         database.register("these", rows)

@@ -9,16 +9,19 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.awkward import LOADS
 from tests.support import (
     assert_matches_definition,
     assert_rows,
     defined_result,
+    files_scanned,
+    session_with,
     source_frame,
     stopping,
 )
-from weirhouse.plans import full_run
+from weirhouse.plans import full_run, incremental_run
 from weirhouse.plans.feeds.descriptions import extract_fields, malformed_documents
 from weirhouse.plans.feeds.installs import DEFAULT_FEED, ReportFeed
 from weirhouse.plans.purchases import history
@@ -28,13 +31,15 @@ from weirhouse.plans.warehouse import dimensions, layout
 from weirhouse.plans.warehouse.facts import load_facts, load_new_orders, order_mark
 from weirhouse.plans.warehouse.layout import ODS_EVENT, ODS_ORDER, Warehouse, quarantine_of
 from weirhouse.plans.warehouse.model import publish
-from weirhouse.plans.warehouse.raw import partition_export, read_partitioned
+from weirhouse.plans.warehouse.raw import partition_export, partition_files, read_partitioned, read_partitioned_files
 from weirhouse.plans.warehouse.relational import DatabaseMerge
 from weirhouse.plans.warehouse.rules import ORDERS, PRODUCTS, PROMOTIONS
+from weirhouse.sources.bucket import list_bucket
 from weirhouse.sources.database import Database
-from weirhouse.sources.exports import read_export, restore_exports
-from weirhouse.sources.folders import Mark
+from weirhouse.sources.exports import SINGLE_LINE_SETTING, read_export, restore_exports
+from weirhouse.sources.folders import Folder, Mark
 from weirhouse.sources.formats import STAGED_EXPORT
+from weirhouse.sources.scratch import materialize
 from weirhouse.sources.stored import StoredTable
 from weirhouse.sources.tables import SCHEMAS, STAGED_TABLES, read_table
 
@@ -106,6 +111,39 @@ def test_a_raw_rerun_replaces_only_the_folders_that_receive_records(folder):
         partition_export(folder / "first", "stg_inventory", [], folder / "raw")
 
 
+def test_any_partition_value_comes_back_from_its_folder_and_can_be_filtered_on(folder):
+    values = ["上海", "a/b=c%20~!*+ $@", "..", "__HIVE_DEFAULT_PARTITION__", "x" * 200, "x" * 201, "海" * 100]
+    lines = [f"{number},{value},w,b,1\n" for number, value in enumerate([*values, "", "y" * 9000])]
+    put(folder, "stg_inventory/a.csv", "header\n", *lines)
+    partition_export(folder, "stg_inventory", [("p_date", 0), ("p_warehouse", 1)], folder / "raw")
+    records = read_partitioned(folder / "raw", "stg_inventory", ["p_date", "p_warehouse"])
+    assert_rows(records.select("p_date", "p_warehouse"), [(value, "w") for value in [*values, None, None]])
+    chosen = records.where("p_date = '上海'").select("line_seq")
+    assert (chosen.collect(), files_scanned(chosen)) == ([(0,)], 1)
+
+
+def test_files_without_a_schema_keep_the_width_of_each_record(folder):
+    put(folder, "first/2016/a+b.csv", "any,header\r\n", 'd1,"x,""y""\n\x01%0A",\r\n', "\r\n", "d2\r\n", ",a,b,c")
+    put(folder, "first/notes.txt", "header\n", "d1,ignored\n")
+    put(folder, "second/c.csv", "header\n", "d2,new\n")
+    for delivery in ("first", "second"):
+        partition_files(list_bucket(folder / delivery), "utf-8", [("p_date", 0)], folder / "raw")
+    expected = [
+        ("p_date=d1", "2016/a+b.csv", 1, ["d1", 'x,"y"\n\x01%0A', None], "d1"),
+        ("p_date=", "2016/a+b.csv", 3, [None, "a", "b", "c"], None),
+        ("p_date=d2", "c.csv", 1, ["d2", "new"], "d2"),
+    ]
+    assert_rows(read_partitioned_files(folder / "raw", ["p_date"]), expected)
+
+
+def test_an_export_without_line_breaks_can_be_read_by_many_tasks(spark, folder):
+    put(folder, "stg_dau/a.csv", "rn,dt,dau\n", *(f"{number},2016-01-01,5\n" for number in range(1000)))
+    session = session_with(spark, {SINGLE_LINE_SETTING: "true", "spark.sql.files.maxPartitionBytes": "4k"})
+    lines = read_export(Folder(session, folder.path), "stg_dau").selectExpr("int(rn)", "spark_partition_id()")
+    numbers, tasks = zip(*lines.collect())
+    assert sorted(numbers) == list(range(1000)) and len(set(tasks)) > 3
+
+
 def test_an_incremental_load_stopped_before_its_mark_repeats_no_line(spark, awkward_dir, warehouse):
     lines, table = read_table(spark, awkward_dir, "stg_order"), warehouse[ODS_ORDER]
     load_new_orders(lines.where("load_dt <= DATE'2016-06-28'"), warehouse)
@@ -120,11 +158,12 @@ def test_an_incremental_load_stopped_before_its_mark_repeats_no_line(spark, awkw
     assert first_files < files == data_files(table)
 
 
-def test_a_later_incremental_load_quarantines_a_record_without_an_arrival_day(folder, warehouse):
+def test_later_loads_read_only_new_files_and_quarantine_a_record_without_an_arrival_day(folder, warehouse):
     header, rest = ",".join(SCHEMAS["stg_order"]) + "\n", "2016-01-01,u,o,b" + "," * 12 + "\n"
     for name, lines in {"a": [f"1,2016-01-02,{rest}"], "b": [f"2,2016-01-03,{rest}", f"3,?,{rest}"]}.items():
         put(folder, f"stg_order/{name}.csv", header, *lines)
         full_run.add_new_orders(folder, warehouse)
+        put(folder, f"stg_order/{name}.csv", header, f"9,2016-02-01,{rest}")
     assert_rows(warehouse.read(ODS_ORDER).select("line_seq"), [(1,), (2,)])
     quarantined = warehouse.read(quarantine_of(ORDERS, "after_2016-01-02"))
     assert_rows(quarantined.select("line_seq", "reason"), [(3, "broken record")])
@@ -134,26 +173,35 @@ def test_incremental_loads_go_on_from_a_full_load(spark, awkward_dir, warehouse)
     exports = restore_exports(spark, awkward_dir, "stg_order")
     load_new_orders(read_export(exports, "stg_order").where("load_dt <= DATE'2016-06-28'"), warehouse)
     load_facts(exports, ORDERS, warehouse, ODS_ORDER)
-    load_new_orders(read_export(exports, "stg_order"), warehouse)
+    assert load_new_orders(read_export(exports, "stg_order"), warehouse).isEmpty()
     assert_matches_definition(warehouse[ODS_ORDER].read(), "ods_order_load", awkward_dir)
 
 
 def test_a_catalogue_merge_stopped_between_its_two_tables_resumes_with_the_same_ids(
     spark, awkward_dir, warehouse
 ):
-    exports = restore_exports(spark, awkward_dir, "stg_product")
+    lines = read_export(restore_exports(spark, awkward_dir, "stg_product"), "stg_product")
     with stopping(dimensions, "update_dictionary", on_call=3):
-        dimensions.merge_catalogue(exports, warehouse)
-    dimensions.merge_catalogue(exports, warehouse)
-    assert dimensions.merge_products(exports, warehouse) == []
+        dimensions.merge_catalogue(lines, warehouse)
+    dimensions.merge_catalogue(lines, warehouse)
+    assert dimensions.merge_products(lines, warehouse) == []
     assert_matches_definition(warehouse[layout.ODS_PRODUCT].read(), "ods_product_merge", awkward_dir)
     assert_matches_definition(warehouse[layout.MODEL_KEYWORD].read(), "keyword_dictionary_merge", awkward_dir)
     assert_rows(warehouse[quarantine_of(PRODUCTS)].read().select("reason").distinct(), [("missing barcode",)])
 
 
-@pytest.mark.parametrize("merges", [1, 2])
-def test_a_backlog_merged_in_groups_gets_the_same_ids(spark, awkward_dir, warehouse, merges):
-    dimensions.merge_catalogue(restore_exports(spark, awkward_dir, "stg_product"), warehouse, merges)
+def test_any_number_of_loads_is_merged_one_by_one(folder, warehouse):
+    lines = [f"{day},2016-01-{day:02}T00:00:00,b{20 - day:02},n,c,d\n" for day in range(1, 13)]
+    put(folder, "stg_product/a.csv", ",".join(SCHEMAS["stg_product"]) + "\n", *lines)
+    merged = dimensions.merge_products(read_export(folder, "stg_product"), warehouse)
+    assert [load[:8] for load in merged] == [f"201601{day:02}" for day in range(1, 13)]
+    ids = warehouse.read(layout.ODS_PRODUCT).select("dw_id", "barcode")
+    assert_rows(ids, [(day, f"b{20 - day:02}") for day in range(1, 13)])
+
+
+def test_a_backlog_merged_at_once_gets_the_same_ids(spark, awkward_dir, warehouse):
+    lines = read_export(restore_exports(spark, awkward_dir, "stg_product"), "stg_product")
+    dimensions.merge_catalogue(lines, warehouse, at_once=True)
     assert_matches_definition(warehouse.read(layout.ODS_PRODUCT), "ods_product_merge", awkward_dir)
     assert_matches_definition(warehouse.read(layout.MODEL_KEYWORD), "keyword_dictionary_merge", awkward_dir)
 
@@ -238,6 +286,46 @@ def test_orders_that_arrive_between_full_runs_reach_the_table_and_the_history(sp
     assert_rows(history.stored_items(warehouse, items.column_names).select(items.column_names), items)
 
 
+def test_increments_with_stops_equal_a_rebuild_and_a_further_run_changes_nothing(spark, awkward_dir, folder, warehouse):
+    exports = folder / "exports"
+
+    def deliver(name, **conditions):
+        for table, condition in conditions.items():
+            STAGED_EXPORT.write(read_table(spark, awkward_dir, table).where(condition), (exports / table / name).path)
+
+    first_load, june = f"load_ts = TIMESTAMP_NTZ'{LOADS[0]}'", "load_dt <= DATE'2016-06-30'"
+    deliver("a", stg_order=june, stg_event="line_seq % 2 = 0", stg_product=first_load, stg_show=first_load)
+    incremental_run.run_incremental(exports, warehouse)
+    deliver("b [2]", stg_order=f"NOT {june}")
+    with stopping(incremental_run, "history_leaves"):
+        incremental_run.run_incremental(exports, warehouse)
+    deliver("c", stg_event="line_seq % 2 != 0", stg_product=f"NOT {first_load}", stg_show=f"NOT {first_load}")
+    with stopping(incremental_run.model, "build_products"):
+        incremental_run.run_incremental(exports, warehouse)
+    incremental_run.run_incremental(exports, warehouse)
+
+    assert_matches_definition(warehouse.read(layout.MODEL_ORDER), "model_order_build", awkward_dir)
+    assert_rows(warehouse.read(history.AGG_USER_HISTORY), history.user_history_tree(spark, awkward_dir))
+    files = set(Path(warehouse.root.path).rglob("*"))
+    incremental_run.run_incremental(exports, warehouse)
+    assert set(Path(warehouse.root.path).rglob("*")) == files
+
+
+def test_merging_a_large_user_equals_a_rebuild_and_rewrites_only_the_days_it_touches(spark, awkward_dir, warehouse):
+    leaf = history.HISTORY.select(history.user_history_tree(spark, awkward_dir)).limit(1)
+    varied = {"dw_dt": "DATE'2016-01-01' + n % 5", "order_id": "string(n % 11000)", "line_seq": "bigint(n)"}
+    lines = materialize(leaf).withColumn("n", F.expr("explode(sequence(0, 11999))"))
+    lines = lines.withColumns({name: F.expr(value) for name, value in varied.items()})
+    table = warehouse[history.AGG_USER_HISTORY]
+    table.replace(history.HISTORY.nest(lines.where("n < 10500")))
+    before = data_files(table)
+    history.merge_history(warehouse, lines.where("n >= 10500 AND n % 5 = 0"))
+    winners = lines.where("if(n % 5 = 0, n >= 1000, n < 10500)")
+    assert_rows(table.read(), history.HISTORY.nest(winners))
+    assert {file.parent.name for file in before ^ data_files(table)} == {"dw_dt=2016-01-01"}
+    assert files_scanned(history.stored_items(warehouse, [], {"dw_dt": {date(2016, 1, 2)}})) == 1
+
+
 @pytest.mark.parametrize(("chunks", "next_start"), [(1, "2015-08-01"), (8, "2016-02-01")])
 def test_the_report_feed_resumes_from_its_mark_to_the_same_rows(
     spark, awkward_dir, folder, chunks, next_start
@@ -251,6 +339,12 @@ def test_the_report_feed_resumes_from_its_mark_to_the_same_rows(
     assert_rows(DEFAULT_FEED.exported(folder).read(), DEFAULT_FEED.records(files))
 
 
+def test_a_chunk_reads_no_report_of_a_later_chunk(spark, awkward_dir, folder):
+    unreadable = F.expr("if(file_path LIKE '%201508%', content, raise_error('read too early'))")
+    next(DEFAULT_FEED.ingest(read_table(spark, awkward_dir, "landed_files").withColumn("content", unreadable), folder))
+    assert DEFAULT_FEED.exported(folder).folder_values() == ["2015-08-01"]
+
+
 def test_the_newest_month_is_replaced_when_its_report_has_changed(spark, folder):
     feed = ReportFeed(columns={"day": "Date"}, literals={"shop": "it's ours"})
     path = "stats/installs/installs_app_201509_overview.csv"

@@ -1,6 +1,5 @@
 """The generic operators on small rows, against plain Python."""
 
-from dataclasses import replace
 from datetime import date
 from itertools import groupby
 from random import Random
@@ -25,7 +24,8 @@ from weirhouse.sources.schemas import literal_table, strings
 
 SERIES = {"key": "string", "place": "int", "value": "int"}
 LEAVES = {"user": "string", "day": "int", "weather": "string", "item": "string", "version": "int"}
-TREE = Tree("user", [Level("days", "day", ["weather"]), Level("items", "item", ["version"])], part_leaves=10)
+LEVELS = [Level("users", "user"), Level("days", "day", ["weather"]), Level("items", "item", ["version"])]
+TREE = Tree(LEVELS[:2], LEVELS[2:])
 
 
 @pytest.fixture(scope="module")
@@ -136,12 +136,12 @@ def test_a_branch_without_a_shared_column_is_rejected(spark):
         join_tree(TableTree(spark.range(1), {"other": spark.range(1)}))
 
 
-def test_a_large_tree_is_stored_in_bounded_parts_that_flatten_back(spark, leaves):
-    trees = TREE.nest(literal_table(spark, leaves, LEAVES))
-    sizes = [(row.user, sum(len(day["items"]) for day in row.days)) for row in trees.collect()]
-    assert [size for user, size in sizes if user == "cold"] == [2]
-    assert max(size for _, size in sizes) <= 2 * TREE.part_leaves
-    assert_rows(TREE.select(trees), leaves)
+@pytest.mark.parametrize("depth", [1, 2])
+def test_a_tree_has_one_row_per_path_through_its_trunk_and_flattens_back(spark, leaves, depth):
+    tree = Tree(LEVELS[:depth], LEVELS[depth:])
+    trees = tree.nest(literal_table(spark, leaves, LEAVES))
+    assert_rows(trees.select(tree.row_keys), list({leaf[:depth] for leaf in leaves}))
+    assert_rows(tree.select(trees), leaves)
 
 
 def test_a_path_takes_ranges_sets_and_wildcards(spark, leaves):
@@ -165,12 +165,12 @@ def test_a_deep_merge_keeps_the_greater_version_and_can_be_repeated(spark, leave
         assert_rows(TREE.select(trees), leaves[1:] + news[1:])
 
 
-def test_merged_trees_equal_a_full_rebuild(spark, leaves):
-    tree, rows = replace(TREE, part_leaves=1000), literal_table(spark, leaves, LEAVES)
+@pytest.mark.parametrize("depth", [1, 2])
+def test_merged_trees_equal_a_full_rebuild(spark, leaves, depth):
+    tree, rows = Tree(LEVELS[:depth], LEVELS[depth:]), literal_table(spark, leaves, LEAVES)
     late = F.expr("(day > 3 AND item > 'i5') OR day = 2 OR user = 'idle'")
     merged = tree.merge(tree.nest(rows.where(~late)), rows.where(late), "version")
     assert_rows(merged, tree.nest(rows))
-    assert_rows(merged.select("user", "leaf_count"), [("hot", 72), ("cold", 2), ("idle", 1)])
 
 
 def test_feeds_are_merged_up_to_the_slowest(spark):
@@ -206,6 +206,7 @@ def test_only_text_that_is_one_whole_json_object_is_read(spark):
     # Made up for the test; the bad ones are damaged on purpose.
     good = ['{"a":{"n":1}}', ' {"a":[{"n":1},2]}\n']
     bad = ['{"a":{"n":1}} x', '{"a":{"n":1}}]', '{"a":{"n":1}},{}', '[{"a":{"n":1}}]', "{'a':{'n':1}}"]
+    bad += ['{"a":{"n":1}},{"end of document":true}', '{"a":{"n":1}},"end of document"']
     texts = literal_table(spark, zip([*good, *bad, "null", "7", "", None]), strings("text"))
     rows = with_json_object(texts, "doc", F.col("text"))
     found = follow(rows, "doc", "a", "no", "part").select("text", "no", member("part", "n", "int"))

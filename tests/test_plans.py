@@ -1,10 +1,11 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed data."""
 
 import re
+from datetime import date, datetime
 
 import pytest
 
-from tests.support import physical_plan, session_with
+from tests.support import physical_plan, plan_nodes, session_with, write_source
 from weirhouse.jobs import JOBS
 from weirhouse.operators.latest import latest_per_key
 from weirhouse.operators.lookup import lookup
@@ -39,6 +40,55 @@ def test_rows_without_a_key_are_scattered_instead_of_piling_up(spark):
     assert "SortMergeJoin" in plan and "skew=true" not in plan
 
 
+@pytest.mark.parametrize("name", ["order_star_join", "history_items"])
+def test_a_best_seller_is_spread_over_tasks_without_any_skew_setting(spark, tmp_path, name):
+    line = {"load_dt": date(2016, 1, 1), "pay_dt": "2016-01-01", "user_id": "u"}
+    lines = [{**line, "line_seq": n, "order_id": str(n), "barcode": str(n % 900 * (n % 2))} for n in range(20_000)]
+    product = {"load_ts": datetime(2016, 1, 1), "category_1": "c", "category_2": "d"}
+    products = [{**product, "line_seq": n, "barcode": str(n)} for n in range(900)]
+    for table, rows in {"stg_order": lines, "stg_product": products, "stg_show": [], "stg_event": []}.items():
+        write_source(tmp_path, table, rows)
+    rows = JOBS[name](session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), str(tmp_path))
+    stages = [node for node in plan_nodes(rows) if node.nodeName() == "ShuffleQueryStage"]
+    by_product = [stage for stage in stages if "(product_dw_src_id" in stage.outputPartitioning().toString()]
+    sizes = max((list(stage.mapStats().get().bytesByPartitionId()) for stage in by_product), key=sum)
+    assert max(sizes) < 0.25 * sum(sizes)
+
+
+def initial_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().initialPlan().toString()
+
+
+@pytest.mark.parametrize("name", ["sample_labels", "user_category_sets", "shift_window_plan"])
+def test_no_winner_is_picked_where_any_line_gives_the_same_answer(strained, awkward_dir, name):
+    assert not re.search(r"hashpartitioning\(.*order_id", initial_plan(JOBS[name](strained, awkward_dir)))
+
+
+def test_order_features_shuffle_by_user_four_times(strained, awkward_dir):
+    assert initial_plan(JOBS["sample_order_features"](strained, awkward_dir)).count("hashpartitioning(user_id") == 4
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [("sample_category_features", r"GreaterThanOrEqual\(pay_dt,2015"), ("account_row_changes", r"(In|EqualTo)\(table_id")],
+)
+def test_the_filter_reaches_the_scan(spark, awkward_dir, name, pushed):
+    session = session_with(spark, {"spark.sql.maxMetadataStringLength": "9000"})
+    assert re.search(f"PushedFilters: .*{pushed}", initial_plan(JOBS[name](session, awkward_dir)))
+
+
+def test_row_images_are_shuffled_once(spark, awkward_dir):
+    assert initial_plan(JOBS["account_row_changes"](spark, awkward_dir)).count("Exchange") == 1
+
+
+def test_lines_of_ignored_files_are_not_shuffled(spark, awkward_dir):
+    assert re.search(r"Filter .*readtime_.*\n.*FileScan", initial_plan(JOBS["log_file_coverage"](spark, awkward_dir)))
+
+
+def test_sliced_runs_compute_their_input_once(strained, awkward_dir):
+    assert not any("events.parquet" in file for file in JOBS["runs_per_key"](strained, awkward_dir).inputFiles())
+
+
 def test_last_value_wins_shrinks_each_key_before_the_shuffle(spark):
     plan = physical_plan(latest_per_key(facts(spark, 7), ["key"], "id"))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)

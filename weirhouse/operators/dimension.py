@@ -12,6 +12,7 @@ from weirhouse.functions.staged import DATE
 from weirhouse.operators.latest import latest_per_key
 from weirhouse.operators.numbering import next_id, number_rows
 from weirhouse.sources.schemas import Schema, strings
+from weirhouse.sources.scratch import materialize
 
 AUDIT_COLUMNS = {
     "dw_id": "bigint",
@@ -22,6 +23,7 @@ AUDIT_COLUMNS = {
     "dw_latest_ts": "string",
 }
 DICTIONARY = {"dw_id": "bigint", "dw_keyword": "string"}
+_NEW_KEY_ORDER = ("first_load_ts", "dw_src_id")
 
 
 @dataclass(frozen=True)
@@ -80,13 +82,16 @@ class Dimension:
 
         New keys are numbered after the greatest stored id, by load and then by key.
         """
-        change = self.net_change(deltas)
-        order = ["first_load_ts", "dw_src_id"]
         if stored is None:
-            return self._complete(number_rows(change, order, "dw_id"))
-        unknown = change.join(stored, "dw_src_id", "anti")
-        added = number_rows(unknown, order, "dw_id", start=next_id(stored, "dw_id"))
-        return self._complete(self._update(stored, change)).unionByName(self._complete(added))
+            return self._complete(number_rows(self.net_change(deltas), _NEW_KEY_ORDER, "dw_id"))
+        known, added = self.changes(deltas, stored, next_id(stored, "dw_id"))
+        return known.unionByName(added)
+
+    def changes(self, deltas: DataFrame, stored: DataFrame, first_id: int) -> tuple[DataFrame, DataFrame]:
+        """The two halves of a merge: all stored rows, updated, and the new ones, numbered from ``first_id``."""
+        change = materialize(self.net_change(deltas), "change")
+        added = number_rows(change.join(stored, "dw_src_id", "anti"), _NEW_KEY_ORDER, "dw_id", first_id)
+        return self._complete(self._update(stored, change)), self._complete(added)
 
     def _update(self, stored: DataFrame, change: DataFrame) -> DataFrame:
         # A left join, unlike a full one, lets Spark broadcast a small delivery and leave a large

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.session import estimated_bytes
+from weirhouse.session import estimated_bytes, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 16 << 20
+# These bound the hot keys of a column, and the copies that a table's row gets for each of them.
+MAX_HOT_KEYS = 1_000
+MAX_SALTS = 512
+HOT_KEY_SAMPLE = 0.1
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -25,25 +29,43 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if small else stored
 
 
+def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[int]]:
+    """For each column, the hashes of the values that may each fill a shuffle partition.
+
+    This takes one pass without a shuffle. The rows only have to be distributed like those that are
+    joined later, and a key that is wrongly taken for hot changes no result.
+    """
+    hashed = rows.sample(HOT_KEY_SAMPLE, seed=0).select(*(F.xxhash64(name).alias(name) for name in columns))
+    capacity = min(4 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
+    return dict(zip(columns, hashed.freqItems(list(columns), 1 / capacity).first()))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
     how: str = "left",
     spread_by: str | None = None,
+    hot: Collection[int] = (),
 ) -> DataFrame:
     """Join rows to a table that has at most one row per key; a null key matches nothing.
 
     Dimensions grow with the data, so there is no broadcast hint: Spark broadcasts the table while
-    its size is under the session's threshold and shuffles both sides beyond it. For that case
-    the join gets one more key, which scatters rows without a key by their ``spread_by`` value.
-    It also gives both sides a shuffle of their own, whatever came before, and adaptive execution
-    needs that to split the partition of a hot key.
+    its size is under the session's threshold and shuffles both sides beyond it. For that case the
+    join gets a salt as one more key. It scatters rows by their ``spread_by`` value if they have no
+    key, or if its first column holds one of the ``hot`` keys, whose row of the table is repeated for
+    every salt. It also gives both sides a shuffle of their own, which lets adaptive execution split
+    any other hot key.
     """
     keyless = " OR ".join(f"`{name}` IS NULL" for name in on)
     scatter = f"xxhash64(`{spread_by}`)" if spread_by else "1L"
-    left = rows.withColumn("_salt", F.expr(f"if({keyless}, {scatter}, 0L)"))
-    right = table.withColumn("_salt", F.expr(f"if({keyless}, 1L, 0L)"))
+    left_salt, right_salt = f"if({keyless}, {scatter}, 0L)", f"if({keyless}, 1L, 0L)"
+    if hot:
+        salts = min(2 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
+        is_hot = f"xxhash64(`{on[0]}`) IN ({', '.join(f'{key}L' for key in hot)})"
+        left_salt = f"CASE WHEN {keyless} THEN {scatter} WHEN {is_hot} THEN pmod({scatter}, {salts}) ELSE 0L END"
+        right_salt = f"explode(sequence(0L, if({is_hot}, {salts - 1}L, 0L)))"
+    left, right = rows.withColumn("_salt", F.expr(left_salt)), table.withColumn("_salt", F.expr(right_salt))
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
@@ -65,19 +87,23 @@ class TableTree:
     branches: Mapping[str, TableTree | DataFrame] = field(default_factory=dict)
 
 
-def join_tree(tree: TableTree, spread_by: str | None = None) -> DataFrame:
+def join_tree(
+    tree: TableTree, spread_by: str | None = None, hot: Mapping[str, Collection[int]] | None = None
+) -> DataFrame:
     """Widen the root table with all its branches, keeping exactly its rows.
 
     A branch's columns get its role and ``_`` as a prefix, at every level, and it joins its parent
     on all the names that the two then share. One table can therefore play several roles, and no
-    join condition is written down. Branches must be unique on the shared columns.
+    join condition is written down. Branches must be unique on the shared columns. ``hot`` holds
+    the :func:`hot_keys` of the root table.
     """
-    joined = tree.rows
+    joined, hot = tree.rows, hot or {}
     for role, branch in tree.branches.items():
         table = join_tree(branch) if isinstance(branch, TableTree) else branch
         table = table.toDF(*(f"{role}_{name}" for name in table.columns))
         shared = [name for name in table.columns if name in tree.rows.columns]
         if not shared:
             raise ValueError(f"branch {role!r} shares no column name with its parent")
-        joined = lookup(joined, table, shared, spread_by=spread_by or tree.rows.columns[0])
+        shared.sort(key=lambda name: name not in hot)
+        joined = lookup(joined, table, shared, "left", spread_by or tree.rows.columns[0], hot.get(shared[0], ()))
     return joined

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from weirhouse.session import shuffle_partitions
+from weirhouse.sources.scratch import materialize
 
 # Session setting: a key with fewer rows than this is never worth slicing.
 MIN_SLICE_ROWS = "spark.weirhouse.minSliceRows"
@@ -156,6 +157,10 @@ class KeyOrder:
             .drop(*carried.columns)
         )
 
+    def pinned(self, rows: DataFrame) -> DataFrame:
+        """Store rows that are costly to compute if a key is sliced, as each scan then reads them twice."""
+        return rows if self.cuts is None else materialize(self._with_slice(rows), "sliced")
+
     @property
     def _slice(self) -> str:
         return "_".join(["_slice", *self.keys])

@@ -16,7 +16,7 @@ from weirhouse.functions.totals import totals
 from weirhouse.operators.latest import latest_per_key
 from weirhouse.sources.bucket import current_uploads
 from weirhouse.sources.folders import Folder, Mark
-from weirhouse.sources.formats import PARQUET, REPORT_TEXT
+from weirhouse.sources.formats import REPORT_TEXT
 from weirhouse.sources.schemas import strings
 from weirhouse.sources.scratch import scratch_folder
 from weirhouse.sources.stored import StoredTable
@@ -37,7 +37,6 @@ REPORT_COLUMNS = {
     "daily_user_installs": "Daily User Installs",
     "daily_user_uninstalls": "Daily User Uninstalls",
 }
-PARSED = {"file_path": "string", "file_dt": "date", "records": "array<array<string>>"}
 BY_MONTH = {"p_file_dt": "file_dt"}
 
 
@@ -69,7 +68,7 @@ class ReportFeed:
 
     def records(self, files: DataFrame) -> DataFrame:
         """The data records of the newest upload of every report in the range."""
-        return self._as_rows(self._parsed(files, self.days))
+        return self._parsed(self._current(files, self.days))
 
     def exported(self, folder: Folder) -> StoredTable:
         """The export that :meth:`ingest` keeps under a folder."""
@@ -80,18 +79,17 @@ class ReportFeed:
     def ingest(self, files: DataFrame, folder: Folder) -> Iterator[DateRange]:
         """Export the reports from the stored start date on, yielding each chunk once it is marked.
 
-        The bucket is read once, into month folders, so a chunk reads only its own reports.
+        The listing says which months there are; a report is parsed only when its chunk is due.
         """
         mark, export = Mark(folder / "mark"), self.exported(folder)
         resume = mark.read().get("next_start", self.days.start.isoformat())
         pending = DateRange(max(date.fromisoformat(resume), self.days.start), self.days.end)
-        fetched = StoredTable(scratch_folder(folder.spark, "fetched") / "reports", PARSED, PARQUET, BY_MONTH)
-        fetched.replace(self._parsed(files, pending))
-        months = [date.fromisoformat(month) for month in fetched.folder_values()]
+        reports = self._current(files, pending)
+        months = [month for month, in reports.select("file_dt").distinct().collect()]
         for chunk in pending.chunks(self.chunk_days):
             due = [month for month in months if chunk.start <= month <= chunk.end]
             for month in due:
-                export.replace_folder(month, self._as_rows(fetched.read_folders([month])))
+                export.replace_folder(month, self._parsed(reports.where(F.col("file_dt") == month)))
             if due or not mark.read():
                 latest = max(due, default=self._day_before)
                 mark.write(next_start=str(latest + timedelta(days=1 + self.offset_days)))
@@ -124,13 +122,12 @@ class ReportFeed:
     def _day_before(self) -> date:
         return self.days.start - timedelta(days=1)
 
-    def _parsed(self, files: DataFrame, days: DateRange) -> DataFrame:
-        reports = current_uploads(listed_reports(files).where(F.col("file_dt").between(*days)))
-        records = csv_records(F.col("content"), list(self.columns.values()), REPORT_ENCODING)
-        return reports.select("file_path", "file_dt", records.alias("records"))
+    def _current(self, files: DataFrame, days: DateRange) -> DataFrame:
+        return current_uploads(listed_reports(files).where(F.col("file_dt").between(*days)))
 
-    def _as_rows(self, parsed: DataFrame) -> DataFrame:
-        return parsed.selectExpr("*", "posexplode(records) AS (position, fields)").select(
+    def _parsed(self, reports: DataFrame) -> DataFrame:
+        records = csv_records(F.col("content"), list(self.columns.values()), REPORT_ENCODING)
+        return reports.select("file_path", "file_dt", F.posexplode(records).alias("position", "fields")).select(
             "file_path",
             F.expr("position + 1 AS row_no"),
             "file_dt",

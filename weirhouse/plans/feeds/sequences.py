@@ -35,7 +35,7 @@ def event_runs(events: DataFrame) -> DataFrame:
     )
     position = F.struct("ts", "event_id")
     return (
-        number_runs(steps, order, "event_type")
+        number_runs(order.pinned(steps), order, "event_type")
         .groupBy("user_id", "run_no", "event_type")
         .agg(
             F.min(position)["event_id"].alias("first_event_id"),

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.functions.dates import DateRange
 from weirhouse.functions.totals import totals
 from weirhouse.operators.latest import latest_per_key
 from weirhouse.operators.lookup import lookup
-from weirhouse.plans.warehouse.conformed import widen_orders, with_role_keys
+from weirhouse.plans.warehouse.conformed import best_sellers, widen_orders, with_role_keys
 from weirhouse.plans.warehouse.rules import ORDERS, PROMOTIONS
 from weirhouse.plans.warehouse.staged import StagedModel
 
@@ -40,7 +41,8 @@ def purchase_items(
     lines: DataFrame, products: DataFrame, events: DataFrame, shows: DataFrame | None = None
 ) -> DataFrame:
     """One wide row per item of a known product, with its ``AMOUNTS`` and ``FLAGS``."""
-    return widen_orders(winning_lines(lines), products, events, shows).selectExpr(
+    hot = best_sellers(lines, shows is not None)
+    return widen_orders(winning_lines(lines), products, events, shows, hot).selectExpr(
         "*",
         *(f"cast({formula} AS {MONEY}) AS {name}" for name, formula in AMOUNTS.items()),
         *(f"if({condition}, 1, 0) AS {name}" for name, condition in FLAGS.items()),
@@ -48,11 +50,21 @@ def purchase_items(
 
 
 def staged_items(
-    staged: StagedModel, product_ids: bool = False, category_ids: bool = False
+    staged: StagedModel, product_ids: bool = False, category_ids: bool = False, days: DateRange | None = None
 ) -> DataFrame:
-    """The items of the staged orders, with the surrogate ids that the caller needs."""
+    """The items of the staged orders, with the surrogate ids and of the days that the caller needs."""
     products = staged.catalogue(product_ids, category_ids)
-    return purchase_items(with_role_keys(staged.facts(ORDERS)), products, staged.facts(PROMOTIONS))
+    return purchase_items(with_role_keys(staged.facts(ORDERS, days)), products, staged.facts(PROMOTIONS))
+
+
+def staged_purchases(staged: StagedModel, days: DateRange | None = None) -> DataFrame:
+    """The ``ITEM_KEY`` and category words of every item, repeated as often as it was sent.
+
+    Where repeats make no difference, this saves the shuffle that picks each item's last line.
+    """
+    lines = with_role_keys(staged.facts(ORDERS, days))
+    wide = widen_orders(lines, staged.catalogue(product_ids=False, category_ids=False), staged.facts(PROMOTIONS))
+    return wide.select(*ITEM_KEY, "category_1_dw_src_id", "category_2_dw_src_id")
 
 
 def reconcile(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -66,8 +78,9 @@ def reconcile(lines: DataFrame, products: DataFrame) -> DataFrame:
         "if(product_dw_src_id IS NULL, count, 0) AS quarantined_lines",
         "if(known, count, 0) AS matched_lines",
     )
-    winners = winning_lines(with_role_keys(ORDERS.audited(lines, "load_dt")))
-    kept = lookup(winners, known, ["product_dw_src_id"], "inner")
+    accepted = with_role_keys(ORDERS.audited(lines, "load_dt"))
+    hot = best_sellers(accepted, shows=False)["product_dw_src_id"]
+    kept = lookup(winning_lines(accepted), known, ["product_dw_src_id"], "inner", "line_seq", hot)
     return (
         arrivals.unionByName(kept.selectExpr("load_dt", "1 AS kept_lines"), True)
         .groupBy("load_dt")

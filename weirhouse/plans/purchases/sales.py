@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.totals import totals
-from weirhouse.plans.purchases.items import AMOUNTS, FLAGS, staged_items
+from weirhouse.plans.purchases.items import AMOUNTS, FLAGS, staged_items, staged_purchases
 from weirhouse.plans.warehouse.conformed import current_promotions
 from weirhouse.plans.warehouse.rules import ACTIVE_USERS, PROMOTIONS
 from weirhouse.plans.warehouse.staged import StagedModel
@@ -94,7 +94,7 @@ def user_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's interests: the broad and narrow categories of everything they bought."""
-    return category_sets(staged_items(StagedModel(spark, data_dir)))
+    return category_sets(staged_purchases(StagedModel(spark, data_dir)))
 
 
 def show_role_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

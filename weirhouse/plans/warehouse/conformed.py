@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame
 
 from weirhouse.operators.latest import latest_per_key
-from weirhouse.operators.lookup import TableTree, join_tree
+from weirhouse.operators.lookup import TableTree, hot_keys, join_tree
 from weirhouse.plans.warehouse.layout import CATEGORY_LEVELS, MODEL_ORDER, SHOW_ROLES
+from weirhouse.sources.schemas import union_all
 
 CATEGORY_COLUMNS = [f"{level}_{key}" for level in CATEGORY_LEVELS for key in ("dw_id", "dw_src_id")]
+SHOW_KEYS = [f"{role}_dw_src_id" for role in SHOW_ROLES]
+
+HotKeys = Mapping[str, Collection[int]]
 
 
 def categorised(products: DataFrame) -> DataFrame:
@@ -35,33 +41,46 @@ def with_role_keys(orders: DataFrame) -> DataFrame:
     return orders.withColumnsRenamed({"barcode": "product_dw_src_id", **keys})
 
 
+def best_sellers(lines: DataFrame, shows: bool = True) -> HotKeys:
+    """The products, and if asked the shows, that a large share of the lines name."""
+    return hot_keys(lines, ["product_dw_src_id", *(SHOW_KEYS if shows else [])])
+
+
 def key_orders(orders: DataFrame, products: DataFrame, shows: DataFrame) -> DataFrame:
     """The order fact: the lines of known products, with surrogate keys for product and shows."""
-    branches = {
-        "product": products.select("dw_id", "dw_src_id"),
-        **dict.fromkeys(SHOW_ROLES, shows.select("dw_id", "dw_src_id")),
-    }
-    keyed = join_tree(TableTree(with_role_keys(orders), branches), spread_by="line_seq")
+    lines = with_role_keys(orders)
+    hot = best_sellers(lines)
+    lines = _with_shows(lines, shows.select("dw_id", "dw_src_id"), hot)
+    keyed = join_tree(TableTree(lines, {"product": products.select("dw_id", "dw_src_id")}), "line_seq", hot)
     return keyed.where("product_dw_id IS NOT NULL").selectExpr(*MODEL_ORDER.schema)
 
 
 def widen_orders(
-    lines: DataFrame, products: DataFrame, events: DataFrame, shows: DataFrame | None = None
+    lines: DataFrame, products: DataFrame, events: DataFrame, shows: DataFrame | None = None, hot: HotKeys | None = None
 ) -> DataFrame:
     """Give the lines of known products their product, their promotion and their shows.
 
     Lines need the role keys; whichever surrogate keys they lack come along with the attributes,
-    so ods lines are keyed and widened in the same five joins.
+    so ods lines are keyed and widened in the same five joins. If the lines are costly to compute,
+    hand in the :func:`best_sellers` of cheaper ones.
     """
-    product_columns = ["dw_id", "dw_src_id", "product_name", *CATEGORY_COLUMNS]
-    product = products.selectExpr(*(name for name in product_columns if name in products.columns))
-    branches = {}
-    # Most lines have no show, so joining the shows first keeps the rows narrow for longest.
+    hot = hot or best_sellers(lines, shows is not None)
     if shows is not None:
         show = shows.selectExpr("dw_id", "dw_src_id", "show_name AS name", "begin_ts", "end_ts")
-        branches = dict.fromkeys(SHOW_ROLES, show)
-    branches["product"] = product.withColumnRenamed("product_name", "name")
-    branches["event"] = current_promotions(events).toDF("id", "type_name", "name")
-    wide = join_tree(TableTree(lines, branches), spread_by="line_seq")
+        lines = _with_shows(lines, show, hot)
+    product_columns = ["dw_id", "dw_src_id", "product_name", *CATEGORY_COLUMNS]
+    product = products.selectExpr(*(name for name in product_columns if name in products.columns))
+    branches = {
+        "product": product.withColumnRenamed("product_name", "name"),
+        "event": current_promotions(events).toDF("id", "type_name", "name"),
+    }
+    wide = join_tree(TableTree(lines, branches), "line_seq", hot)
     wide = wide.withColumnsRenamed({f"product_{name}": name for name in CATEGORY_COLUMNS})
     return wide.where("category_1_dw_src_id IS NOT NULL")
+
+
+def _with_shows(lines: DataFrame, shows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Look the shows up in all their roles. Most lines name none, and go around the three joins."""
+    named = " OR ".join(f"{key} IS NOT NULL" for key in SHOW_KEYS)
+    joined = join_tree(TableTree(lines.where(named), dict.fromkeys(SHOW_ROLES, shows)), "line_seq", hot)
+    return union_all([joined, lines.where(f"NOT ({named})")])

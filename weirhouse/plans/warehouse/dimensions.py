@@ -1,19 +1,19 @@
 """Merging deliveries of shows and products into stored dimensions.
 
-Each table notes the last load it holds, and the note is swapped in together with the rows. A job
-that is started again therefore goes on with the next load and never renumbers anything.
+Each table notes the last load it holds and its next free id, and the note is swapped in together
+with the rows. A job that is started again goes on with the next load and never renumbers anything.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.operators.dimension import extend_dictionary
+from weirhouse.operators.numbering import next_id
 from weirhouse.plans.warehouse.layout import (
     CATEGORY_LEVELS,
     MODEL_KEYWORD,
@@ -26,7 +26,6 @@ from weirhouse.plans.warehouse.layout import (
 from weirhouse.plans.warehouse.rules import PRODUCTS, SHOWS, DimensionExport
 from weirhouse.session import concurrently
 from weirhouse.sources.exports import read_export, restore_exports
-from weirhouse.sources.folders import Folder
 from weirhouse.sources.formats import PARQUET
 from weirhouse.sources.schemas import union_all
 from weirhouse.sources.tables import SCHEMAS, read_table
@@ -34,15 +33,6 @@ from weirhouse.sources.tables import SCHEMAS, read_table
 # A load's name: the digits of its time down to microseconds, which sort in time order.
 LOAD_NAME = "rpad(regexp_replace(string(load_ts), '[^0-9]', ''), 20, '0')"
 
-# Every merge rewrites the dimension, so a longer backlog is merged several loads at a time.
-MAX_MERGES = 8
-
-
-def in_groups(loads: Sequence[str], merges: int = MAX_MERGES) -> list[Sequence[str]]:
-    """All the loads in at most ``merges`` consecutive groups; the grouping changes no result."""
-    size = math.ceil(len(loads) / merges) or 1
-    return [loads[first : first + size] for first in range(0, len(loads), size)]
-
 
 def deltas_of(export: DimensionExport) -> Table:
     """The delta tables of an export: one folder per load, with the last line of each key."""
@@ -51,45 +41,53 @@ def deltas_of(export: DimensionExport) -> Table:
 
 
 def merge_loads(
-    exports: Folder, export: DimensionExport, warehouse: Warehouse, table: Table, merges: int = MAX_MERGES
+    lines: DataFrame, export: DimensionExport, warehouse: Warehouse, table: Table, at_once: bool, run: str
 ) -> Iterator[str]:
-    """Merge the loads that the dimension does not hold yet, yielding the newest after each merge."""
+    """Merge the loads that the dimension does not hold yet, yielding the newest after each merge.
+
+    Args:
+        at_once: fold all loads into one merge instead of one each. The rows and ids are the same;
+            the dimension is rewritten once, but a stop loses all progress.
+        run: names the quarantine of the rejected lines.
+    """
     dimension, deltas = warehouse[table], warehouse[deltas_of(export)]
-    lines = read_export(exports, export.table)
     pending = export.deltas(lines).withColumn("load", F.expr(LOAD_NAME))
     pending = pending.where(F.col("load") > dimension.note().get("load", ""))
     concurrently(
         warehouse.spark,
         [
-            lambda: warehouse[quarantine_of(export)].replace(export.rejected(lines)),
+            lambda: warehouse[quarantine_of(export, run)].replace(export.rejected(lines)),
             lambda: deltas.replace(pending),
         ],
     )
-    for loads in in_groups(deltas.folder_values(), merges):
-        stored = dimension.read() if dimension.exists() else None
-        dimension.replace(export.dimension.merge(deltas.read_folders(loads), stored), load=loads[-1])
-        yield loads[-1]
+    loads = deltas.folder_values()
+    for step in [loads] if at_once and loads else [[load] for load in loads]:
+        stored = dimension.read()
+        first_id = dimension.note().get("next_id") or next_id(stored, "dw_id")
+        known, added = export.dimension.changes(deltas.read_folders(step), stored, first_id)
+        dimension.replace(known.unionByName(added), load=step[-1], next_id=first_id + added.count())
+        yield step[-1]
     if not dimension.exists():
         dimension.replace(dimension.read())
 
 
-def merge_shows(exports: Folder, warehouse: Warehouse, merges: int = MAX_MERGES) -> list[str]:
+def merge_shows(lines: DataFrame, warehouse: Warehouse, at_once: bool = False, run: str = "full") -> list[str]:
     """Bring the show dimension up to date and return the newest load of each merge."""
-    return list(merge_loads(exports, SHOWS, warehouse, ODS_SHOW, merges))
+    return list(merge_loads(lines, SHOWS, warehouse, ODS_SHOW, at_once, run))
 
 
-def merge_products(exports: Folder, warehouse: Warehouse, merges: int = MAX_MERGES) -> list[str]:
+def merge_products(lines: DataFrame, warehouse: Warehouse, at_once: bool = False, run: str = "full") -> list[str]:
     """Bring the product dimension alone up to date and return the newest load of each merge."""
-    return list(merge_loads(exports, PRODUCTS, warehouse, ODS_PRODUCT, merges))
+    return list(merge_loads(lines, PRODUCTS, warehouse, ODS_PRODUCT, at_once, run))
 
 
-def merge_catalogue(exports: Folder, warehouse: Warehouse, merges: int = MAX_MERGES) -> None:
+def merge_catalogue(lines: DataFrame, warehouse: Warehouse, at_once: bool = False, run: str = "full") -> None:
     """Bring the product dimension and the category dictionary up to date, in step.
 
     The first update catches up if an earlier run stopped between the two.
     """
     update_dictionary(warehouse)
-    for _ in merge_loads(exports, PRODUCTS, warehouse, ODS_PRODUCT, merges):
+    for _ in merge_loads(lines, PRODUCTS, warehouse, ODS_PRODUCT, at_once, run):
         update_dictionary(warehouse)
 
 
@@ -117,24 +115,28 @@ def update_dictionary(warehouse: Warehouse) -> None:
     dictionary.replace(words, load=newest)
 
 
+def _exported(spark: SparkSession, data_dir: str, export: DimensionExport) -> DataFrame:
+    return read_export(restore_exports(spark, data_dir, export.table), export.table)
+
+
 def ods_show_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries of shows; a show's audit time is the first begin time known for it."""
     warehouse = Warehouse.temporary(spark)
-    merge_shows(restore_exports(spark, data_dir, SHOWS.table), warehouse)
+    merge_shows(_exported(spark, data_dir, SHOWS), warehouse)
     return warehouse[ODS_SHOW].read()
 
 
 def ods_product_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries of the catalogue; a missing attribute keeps its stored value."""
     warehouse = Warehouse.temporary(spark)
-    merge_products(restore_exports(spark, data_dir, PRODUCTS.table), warehouse)
+    merge_products(_exported(spark, data_dir, PRODUCTS), warehouse)
     return warehouse[ODS_PRODUCT].read()
 
 
 def keyword_dictionary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every category word an id that it keeps, on whichever level it is used."""
     warehouse = Warehouse.temporary(spark)
-    merge_catalogue(restore_exports(spark, data_dir, PRODUCTS.table), warehouse)
+    merge_catalogue(_exported(spark, data_dir, PRODUCTS), warehouse)
     return warehouse[MODEL_KEYWORD].read()
 
 

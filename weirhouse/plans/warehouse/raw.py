@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from weirhouse.functions.codecs import csv_records
+from weirhouse.sources.bucket import current_uploads
 from weirhouse.sources.exports import read_export, restore_exports
 from weirhouse.sources.folders import Folder
-from weirhouse.sources.formats import RAW_TEXT
-from weirhouse.sources.schemas import Schema
-from weirhouse.sources.scratch import scratch_folder
-from weirhouse.sources.tables import SCHEMAS
+from weirhouse.sources.formats import RAW_TEXT, TEXT_LINES
+from weirhouse.sources.schemas import Schema, strings
+from weirhouse.sources.scratch import materialized, scratch_folder
+from weirhouse.sources.tables import SCHEMAS, read_table, spread
+from weirhouse.sources.text_folders import folder_value, write_by_text
 
+Levels = Sequence[tuple[str, int]]
 
-def partition_export(
-    exports: Folder, table: str, levels: Sequence[tuple[str, int]], target: Folder
-) -> None:
+SEPARATOR = "\x01"
+# What a field of a record without a schema cannot hold, and what stands for it.
+ESCAPES = (("%", "%25"), (SEPARATOR, "%01"), ("\n", "%0A"), ("\r", "%0D"))
+
+
+def partition_export(exports: Folder, table: str, levels: Levels, target: Folder) -> None:
     """Write an export under one folder level per ``(name, field position)``.
 
     Positions count the export's own fields from 0. Each record starts with ``prt_path``, the
@@ -25,35 +34,63 @@ def partition_export(
     fields = [name for name, kind in SCHEMAS[table].items() if kind == "string"]
     if not levels or not all(0 <= position < len(fields) for _, position in levels):
         raise ValueError(f"{table} needs levels with field positions from 0 to {len(fields) - 1}")
-    steps = [f"'{name}=' || coalesce({fields[position]}, '')" for name, position in levels]
-    records = read_export(exports, table).selectExpr(
-        f"concat_ws('/', {', '.join(steps)}) AS prt_path",
-        *_record(table),
-        *(f"{_folder_value(fields[position])} AS {name}" for name, position in levels),
+    values = {name: F.col(fields[position]) for name, position in levels}
+    write_by_text(read_export(exports, table), [_path(values), *_record(table)], values, RAW_TEXT, target)
+
+
+def read_partitioned(target: Folder, table: str, level_names: Sequence[str] = ()) -> DataFrame:
+    """The records that :func:`partition_export` wrote, and the values of the named folder levels."""
+    schema = {"prt_path": "string", **_record(table)}
+    records = RAW_TEXT.using(recursiveFileLookup=True).read(target.spark, target.path, schema)
+    return records.select(*schema, *map(folder_value, level_names))
+
+
+def partition_files(files: DataFrame, encoding: str, levels: Levels, target: Folder) -> None:
+    """Like :func:`partition_export`, for the ``.csv`` files of a bucket, whatever their columns.
+
+    A record keeps its own width, after ``prt_path``, its file and its number in that file. One
+    that is too short to have a level's field counts as having an empty one.
+    """
+    if not levels or any(position < 0 for _, position in levels):
+        raise ValueError("the files need levels with field positions from 0")
+    delivered = spread(current_uploads(files.where(F.col("file_path").endswith(".csv"))))
+    parsed = F.posexplode(csv_records(F.col("content"), None, encoding)).alias("position", "fields")
+    values = {name: F.get("fields", position) for name, position in levels}
+    fields = F.concat(F.array(_path(values), "file_path", F.expr("string(position + 1)")), "fields")
+    line = F.array_join(F.transform(fields, lambda text: _replaced(text, ESCAPES)), SEPARATOR, "")
+    with materialized(delivered.select("file_path", parsed)) as records:
+        write_by_text(records, [line.alias("record")], values, TEXT_LINES, target)
+
+
+def read_partitioned_files(target: Folder, level_names: Sequence[str] = ()) -> DataFrame:
+    """The records that :func:`partition_files` wrote, and the values of the named folder levels."""
+    undone = [(code, character) for character, code in reversed(ESCAPES)]
+    fields = F.transform(F.split("record", SEPARATOR), lambda text: F.when(text != "", _replaced(text, undone)))
+    lines = TEXT_LINES.using(recursiveFileLookup=True).read(target.spark, target.path, strings("record"))
+    return lines.select(fields.alias("record"), *map(folder_value, level_names)).selectExpr(
+        "record[0] AS prt_path",
+        "record[1] AS file_path",
+        "int(record[2]) AS row_no",
+        "slice(record, 4, size(record)) AS fields",
+        *level_names,
     )
-    touched_folders = RAW_TEXT.using(partitionOverwriteMode="dynamic")
-    touched_folders.write(records, target.path, [name for name, _ in levels], mode="overwrite")
 
 
-def _record(table: str) -> Schema:
-    """A line's position and fields, without the time of its load."""
-    return {name: kind for name, kind in SCHEMAS[table].items() if not name.startswith("load_")}
+def _path(values: Mapping[str, Column]) -> Column:
+    steps = (F.concat_ws("", F.lit(f"{name}="), value) for name, value in values.items())
+    return F.concat_ws("/", *steps).alias("prt_path")
 
 
-def _folder_value(field: str) -> str:
-    """Raw text can be anything; what no file system could take as a name goes by its digest."""
-    return f"if({field} RLIKE r'\\A[ -~]{{0,64}}\\z', {field}, md5({field}))"
+def _replaced(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:
+    return reduce(lambda done, pair: F.replace(done, *map(F.lit, pair)), pairs, text)
 
 
-def read_partitioned(target: Folder, table: str) -> DataFrame:
-    """The records that :func:`partition_export` wrote."""
-    schema = {"prt_path": "string", **_record(table)}
-    return RAW_TEXT.using(recursiveFileLookup=True).read(target.spark, target.path, schema)
+def _record(table: str) -> Schema:
+    """A line's position and fields, without the time of its load."""
+    return {name: kind for name, kind in SCHEMAS[table].items() if not name.startswith("load_")}
 
 
-def _partitioned(
-    spark: SparkSession, data_dir: str, table: str, levels: Sequence[tuple[str, int]]
-) -> DataFrame:
+def _partitioned(spark: SparkSession, data_dir: str, table: str, levels: Levels) -> DataFrame:
     target = scratch_folder(spark, "raw")
     partition_export(restore_exports(spark, data_dir, table), table, levels, target)
     return read_partitioned(target, table)
@@ -67,3 +104,10 @@ def raw_order_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_multilevel_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw stock lines in folders by snapshot date and, within it, by warehouse."""
     return _partitioned(spark, data_dir, "stg_inventory", [("p_date", 0), ("p_warehouse", 1)])
+
+
+def schemaless_export_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the records of all delivered CSV files by their first field, without knowing their columns."""
+    target = scratch_folder(spark, "raw")
+    partition_files(read_table(spark, data_dir, "landed_files"), "utf-16-le", [("p_date", 0)], target)
+    return read_partitioned_files(target)

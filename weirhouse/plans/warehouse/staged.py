@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weirhouse.functions.dates import DateRange
 from weirhouse.operators.dimension import extend_dictionary
 from weirhouse.plans.warehouse import rules
 from weirhouse.plans.warehouse.conformed import categorised, with_category_ids
@@ -29,9 +30,13 @@ class StagedModel:
         """The lines of an export as they were staged."""
         return read_table(self.spark, self.data_dir, export.table)
 
-    def facts(self, export: rules.FactExport) -> DataFrame:
-        """The audited lines of a fact export."""
-        return export.audited(self.lines(export))
+    def facts(self, export: rules.FactExport, days: DateRange | None = None) -> DataFrame:
+        """The audited lines of a fact export, or those of some business days.
+
+        Well-formed dates sort like their text, so the days are picked as text, in the scan.
+        """
+        lines = self.lines(export)
+        return export.audited(lines.where(lines[export.business_date].between(*map(str, days))) if days else lines)
 
     @cached_property
     def shows(self) -> DataFrame:

@@ -5,20 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.operators.latest import latest_per_key
+from weirhouse.operators.lookup import broadcast_if_small
 from weirhouse.sources.folders import Folder
+from weirhouse.sources.scratch import materialize
 
 
 def list_bucket(bucket: Folder) -> DataFrame:
-    """The files below a folder, with paths relative to it; content is read only where needed."""
+    """The files below a folder, with paths relative to it; a filter on the path leaves the others unread."""
     files = bucket.spark.read.format("binaryFile").load(bucket.path, recursiveFileLookup=True)
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return files.select(
         F.unix_micros("modificationTime").alias("upload_no"),
-        F.substr("path", F.lit(len(bucket.uri) + 2)).alias("file_path"),
+        F.substr(path, F.lit(len(bucket.uri) + 2)).alias("file_path"),
         "content",
     )
 
 
 def current_uploads(files: DataFrame) -> DataFrame:
-    """The newest upload of each path, which has replaced the earlier ones."""
-    return latest_per_key(files, ["file_path"], "upload_no")
+    """The newest upload of each path, which has replaced the earlier ones.
+
+    Those are found from the listing alone, and content is shuffled only if they are very many.
+    """
+    listing = files.select("file_path", "upload_no")
+    replaced = listing.subtract(listing.groupBy("file_path").agg(F.max("upload_no")))
+    return files.join(broadcast_if_small(materialize(replaced, "replaced")), listing.columns, "anti")

@@ -2,25 +2,70 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
+from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.session import concurrently
 from weirhouse.sources.folders import Folder
 from weirhouse.sources.formats import STAGED_EXPORT
+from weirhouse.sources.schemas import empty
 from weirhouse.sources.scratch import scratch_folder
 from weirhouse.sources.tables import SCHEMAS, read_table, spread
 
 # Holds the text of a record that does not fit the declared schema, and is null otherwise.
 BROKEN_RECORD = "broken_record"
+# Session setting: "true" promises that no field holds a line break, so many tasks can share a file.
+SINGLE_LINE_SETTING = "spark.weirhouse.exports.singleLine"
 
 
-def read_export(exports: Folder, table: str) -> DataFrame:
-    """The lines of one export with its declared schema, plus the ``BROKEN_RECORD`` column."""
-    files = STAGED_EXPORT.using(columnNameOfCorruptRecord=BROKEN_RECORD)
-    schema = {**SCHEMAS[table], BROKEN_RECORD: "string"}
-    return files.read(exports.spark, (exports / table).path, schema)
+def read_export(exports: Folder, table: str, files: Sequence[str] | None = None) -> DataFrame:
+    """The lines of one export with its declared schema, plus the ``BROKEN_RECORD`` column.
+
+    ``files``, relative to the folder of all exports, narrows it down to some deliveries.
+    """
+    spark, schema = exports.spark, {**SCHEMAS[table], BROKEN_RECORD: "string"}
+    if files is not None and not files:
+        return empty(spark, schema)
+    multi_line = spark.conf.get(SINGLE_LINE_SETTING, "false") != "true"
+    reader = STAGED_EXPORT.using(columnNameOfCorruptRecord=BROKEN_RECORD, multiLine=multi_line)
+    not_patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in files or [table]]
+    return reader.read(spark, [(exports / name).path for name in not_patterns], schema)
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """The export files that the runs of a load have taken, one entry per run.
+
+    A delivered file must never change, because it is read only once.
+    """
+
+    folder: Folder
+
+    def size(self) -> int:
+        """The number of entries."""
+        return sum(name.endswith(".json") for name in self.folder.names())
+
+    def entry(self, number: int) -> list[str]:
+        """The files of one run, relative to the folder of all exports."""
+        return self.folder.read_json(f"{number}.json")
+
+    def add(self, files: Sequence[str]) -> int:
+        """Record a run's files and return its number."""
+        number = self.size()
+        self.folder.write_json(f"{number}.json", files)
+        return number
+
+    def unseen(self, exports: Folder, *tables: str) -> list[str]:
+        """The files of the given exports that no entry has."""
+        root = f"{unquote(urlsplit(quote(exports.uri, safe=':/')).path)}/"
+        delivered = [read_export(exports, table).inputFiles() for table in tables if (exports / table).exists()]
+        names = {unquote(urlsplit(file).path).removeprefix(root) for files in delivered for file in files}
+        return sorted(names.difference(*map(self.entry, range(self.size()))))
 
 
 def restore_exports(spark: SparkSession, data_dir: str, *tables: str) -> Folder:

@@ -8,7 +8,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 Schema = Mapping[str, str]
 
@@ -20,12 +20,19 @@ def strings(*names: str) -> dict[str, str]:
 
 def ddl(schema: Schema) -> str:
     """The schema as the text that Spark's readers take."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
+    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in schema.items())
 
 
 def schema_of(rows: DataFrame) -> dict[str, str]:
     """The schema that the rows have."""
-    return dict(rows.dtypes)
+    return {field.name: _type_text(field.dataType) for field in rows.schema}
+
+
+def _type_text(kind: DataType) -> str:
+    """Like ``simpleString``, but with the names of nested fields quoted."""
+    if isinstance(kind, StructType):
+        return f"struct<{ddl({field.name: _type_text(field.dataType) for field in kind})}>"
+    return f"array<{_type_text(kind.elementType)}>" if isinstance(kind, ArrayType) else kind.simpleString()
 
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:

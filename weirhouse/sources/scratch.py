@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, _shared_path(spark)).create_temporary(f"weirhouse-{label}")
 
 
-def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+def materialize(rows: DataFrame, label: str = "rows", partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once into a scratch table and return a scan of it.
 
     The table survives the loss of any executor, lets later steps read single columns, and tells
@@ -38,7 +38,7 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     written, Spark releases the shuffles that led to it.
     """
     with preferring(rows.sparkSession, RELEASE_SHUFFLES, "true"):
-        return _written(rows, scratch_folder(rows.sparkSession, label))
+        return _written(rows, scratch_folder(rows.sparkSession, label), partition_by)
 
 
 @contextmanager
@@ -49,6 +49,6 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, folder)
 
 
-def _written(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+def _written(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(folder.path, "append", list(partition_by) or None)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -33,6 +33,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether the table has been written; a swap that was cut short is finished first."""
+        self._finish_folder_swap()
         return self.folder.exists() or self._finish_swap()
 
     def required(self) -> StoredTable:
@@ -108,6 +109,22 @@ class StoredTable:
         self._finish_swap()
         StoredTable(self.folder / f"{level}={value}", records, self.format).replace(rows)
 
+    def replace_folders(self, rows: DataFrame) -> None:
+        """Replace the first-level folders that the rows belong in, and leave the others as they are.
+
+        The rows may be computed from the table itself. They are staged whole before the first
+        folder is swapped, and a swap that is cut short is finished before the table is next read.
+        """
+        staged = self._beside("_staging") / str(time.time_ns())
+        self._write(rows, staged, "errorifexists")
+        self._finish_swap()
+        staged.move_to(self._ready_folders)
+        self._finish_folder_swap()
+
+    @property
+    def _ready_folders(self) -> Folder:
+        return self._beside("_staging") / "ready-folders"
+
     @property
     def _ready(self) -> Folder:
         return self._beside("_staging") / "ready"
@@ -117,6 +134,7 @@ class StoredTable:
 
     def _finish_swap(self) -> bool:
         """Put a completely staged table in place, if there is one."""
+        self._finish_folder_swap()
         ready = self._ready
         if not ready.exists():
             return False
@@ -125,6 +143,18 @@ class StoredTable:
         ready.move_to(self.folder)
         return True
 
+    def _finish_folder_swap(self) -> None:
+        """Put completely staged folders in place, if there are any."""
+        ready = self._ready_folders
+        if not ready.exists():
+            return
+        retired, present = self._beside("_retired") / str(time.time_ns()), set(self.folder.create().names())
+        for name in (name for name in ready.names() if "=" in name):
+            if name in present:
+                (self.folder / name).move_to(retired / name)
+            (ready / name).move_to(self.folder / name)
+        ready.move_to(retired / "_staged")
+
     def _take_out_null_folder(self, staged: Folder, receive: Callable[[DataFrame], None]) -> None:
         nulls = staged / f"{next(iter(self.partitions))}={NULL_FOLDER_VALUE}"
         with staged.parent.temporary("aside") as aside:
