@@ -87,6 +87,39 @@ def test_a_stream_job_names_the_inputs_that_it_needs(spark, tmp_path):
         main(["stream", "sales-and-stock", str(tmp_path), str(tmp_path)])
 
 
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["kpi-closed-days", "state", "kafka://broker/topic"], "needs --partitions"),
+        (["shop-enrichment", "state", "ids"], "needs --lookup"),
+        (["run-totals", "state", "lines", "--lateness", "5"], "does not take --lateness"),
+    ],
+)
+def test_a_stream_job_checks_its_settings(spark, arguments, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        main(["stream", *arguments])
+
+
+def test_a_replica_takes_its_table_columns_and_keys(spark, awkward_dir, tmp_path):
+    state, topic, output = (str(tmp_path / part) for part in ("state", "topic", "output"))
+    Path(topic).mkdir()
+    shutil.copy(Path(awkward_dir, "binlog_events.parquet"), topic)
+    settings = ["--table", "WxAccountTable=openid:string,active_bits:bits", "--key", "openid", "--batch-size", "1"]
+    main(["stream", "account-upsert", state, topic, *settings, "--output", output])
+    expected = defined_result("account_upsert_stream", awkward_dir).select(["openid", "active_bits", "last_pos"])
+    assert_rows(spark.read.parquet(output), expected)
+
+
+def test_the_shipper_takes_a_template_a_start_and_a_sink(spark, tmp_path):
+    (tmp_path / "logs" / "web").mkdir(parents=True)
+    for day in ("01", "02"):
+        (tmp_path / "logs" / "web" / f"app-202001{day}.txt").write_text(f"day {day}\n")
+    files = ["--template", "app-{year}{month}{day}.txt", "--start", "2020-01-02", "--period", "1440"]
+    sink = str(tmp_path / "sink")
+    main(["stream", "log-shipper", str(tmp_path / "state"), f"tail:{tmp_path / 'logs'}", *files, "--sink", sink])
+    assert_rows(spark.read.parquet(sink, recursiveFileLookup=True).select("line"), [("day 02",)])
+
+
 def test_an_unknown_job_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["run", "no_such_job", "anywhere"])

@@ -12,8 +12,11 @@ from xml.parsers.expat import ExpatError
 import pytest
 
 from tests.support import assert_rows, source_rows
-from weirhouse.plans.feeds.packed import LEVELS, LOG_TYPES
 
+# The labels of the levels and log types, by their code from 1, and the columns of an install report.
+LEVELS = "TRACE DEBUG INFO WARN ERROR FATAL".split()
+LOG_TYPES = """柜面输入接口 网关输入接口 核心输入接口 输入接口 数据库日志
+    输出接口 核心输出接口 网关输出接口 柜面输出接口""".split()
 REPORT_HEADER = (
     "Date,Package Name,Current Device Installs,Daily Device Installs,Daily Device Uninstalls,"
     "Daily Device Upgrades,Current User Installs,Total User Installs,Daily User Installs,"
@@ -102,6 +105,16 @@ def install_report_feed(data_dir):
     return rows
 
 
+def schemaless_export_partition(data_dir):
+    return [
+        (f"p_date={record[0]}", path, row_no, [field or None for field in record])
+        for path, content in newest_files(data_dir).items()
+        if path.endswith(".csv")
+        for row_no, record in enumerate(csv_by_hand(content.decode("utf-16-le", "replace").lstrip("\ufeff")))
+        if row_no
+    ]
+
+
 def install_monthly_totals(data_dir):
     def count(text):
         return int(text) if re.fullmatch(r"-?[0-9]{1,9}", text or "") else None
@@ -150,6 +163,7 @@ BY_HAND = {
         service_error_rates,
         install_report_feed,
         install_monthly_totals,
+        schemaless_export_partition,
         xml_field_attributes,
     )
 }

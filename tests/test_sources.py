@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import ODD_TEXTS
-from tests.support import Stopped, assert_rows, session_with
+from tests.support import Stopped, assert_rows, session_with, stopping
 from weirhouse.session import preferring
 from weirhouse.sources.bucket import list_bucket
 from weirhouse.sources.folders import Folder, Mark
@@ -85,6 +85,15 @@ def test_a_stop_during_the_swap_leaves_one_whole_table_with_its_own_note(table,
     assert (table.read().count(), table.note()["version"]) == (1, 3)
 
 
+@pytest.mark.parametrize("moves", range(1, 6))
+def test_a_stop_while_folders_are_swapped_leaves_all_or_none_of_them_replaced(spark, table, moves):
+    wednesday = date(2016, 1, 6)
+    with stopping(Folder, "move_to", on_call=moves):
+        table.replace_folders(literal_table(spark, [(MONDAY, "c"), (wednesday, "d")], DATED))
+    replaced = [(MONDAY, "c"), (wednesday, "d")] if moves > 1 else [(MONDAY, "a")]
+    assert_rows(table.read(), [*replaced, (TUESDAY, "b")])
+
+
 def test_the_newest_mark_counts(folder):
     mark = Mark(folder / "mark")
     assert mark.read() == {}
@@ -135,7 +144,7 @@ def test_kafka_records_become_messages_and_rows_become_json(strained):
     records = strained.sql(
         "SELECT 2L AS offset, 3 AS partition, timestamp_seconds(86400) AS timestamp, binary('é') AS value"
     )
-    assert_rows(as_messages(records), [(2 * 65536 + 3, 3, datetime(1970, 1, 2), "é")])
+    assert_rows(as_messages(records), [(2, 3, datetime(1970, 1, 2), "é")])
     assert_rows(as_json_values(strained.sql("SELECT 1 AS n, string(NULL) AS id")), [('{"n":1,"id":null}',)])
 
 
@@ -147,11 +156,15 @@ def test_growing_log_files_are_shipped_from_their_committed_offsets(spark, folde
         with open(host / f"readtime_20160601{hour}.log", "ab") as file:
             file.write(text.encode())
         job = LogShipper(folder / "job", remember_for="1 day")
-        job.catch_up(follow_logs(spark, str(host.parent), task_bytes=4))
+        job.catch_up(follow_logs(folder / "logs", folder / "journal", task_bytes=4))
         return job.result().selectExpr("host", "right(file_hour, 2)", "byte_offset", "line")
 
     shipped = [("web-1", "00", 0, "één"), ("web-1", "00", 6, "")]
     assert_rows(ship_after_appending("00", "één\n\nunfini"), shipped)
     shipped += [("web-1", "00", 7, "unfinished")]
     assert_rows(ship_after_appending("00", "shed\n"), shipped)
-    assert_rows(ship_after_appending("02", "later\n"), [*shipped, ("web-1", "02", 0, "later")])
+    shipped += [("web-1", "02", 0, "later")]
+    assert_rows(ship_after_appending("02", "later\n"), shipped)
+    (host / "readtime_2016060100.log").write_bytes(b"")
+    assert_rows(ship_after_appending("00", "anew\n"), [*shipped, ("web-1", "00", 0, "anew")])
+    assert "2016060102" not in Path(folder.path, "journal", "3.json").read_text()

@@ -1,6 +1,7 @@
 """Stream jobs give the same result whatever the batches, and take a replayed batch only once."""
 
 import json
+import re
 from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -9,29 +10,32 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Stopped, assert_rows, physical_plan, source_frame
+from tests.support import Stopped, assert_rows, physical_plan, rows_scanned, session_with, source_frame, stopping
 from weirhouse.plans.feeds.shops import client_lookup, recorded_lookup
 from weirhouse.plans.warehouse.staged import StagedModel
 from weirhouse.sources.schemas import literal_table
 from weirhouse.sources.scratch import scratch_folder
 from weirhouse.sources.tables import read_table
-from weirhouse.streaming import accounts, logs, monitoring, orders, words
+from weirhouse.sources.topics import FolderTopic
+from weirhouse.streaming import accounts, closing_days, logs, monitoring, orders, words
 from weirhouse.streaming.job import ClosingJob
-from weirhouse.streaming.replay import Archive, replay
+from weirhouse.streaming.reading_chain import ReadingChain
+from weirhouse.streaming.replay import BATCH_ROWS_SETTING, Archive, replay
 from weirhouse.streaming.shops import ShopEnrichment
 from weirhouse.streaming.stores import KeyedStore
 
 COUNTS = {"key": "string", "n": "bigint"}
 
 STREAMS = {
-    "account_replica_stream": accounts.WholeRowReplica,
+    "declared_tables_replica_stream": accounts.WholeRowReplicas,
     "account_upsert_stream": accounts.KeyedReplica,
     "log_shipper_stream": logs.LogShipper,
     "read_time_stream": logs.ReadTimeTotals,
     "packed_log_decode_stream": logs.PackedLogDecoder,
     "message_counter_stream": monitoring.MessageCounter,
     "kpi_counter_stream": monitoring.KpiCounters,
-    "kpi_closed_days_stream": monitoring.ClosedDays,
+    "kpi_closed_days_stream": closing_days.ClosedDays,
+    "kpi_peak_rate_stream": closing_days.PeakRates,
     "frontier_merge_stream": monitoring.HourlyFrontier,
     "run_totals_stream": orders.RunTotals,
     "category_revenue_stream": orders.CategoryRevenue,
@@ -55,6 +59,10 @@ def run_with_stops(name, spark, data_dir):
         arguments.append(StagedModel(spark, data_dir).catalogue())
     if kind is ShopEnrichment:
         arguments.append(recorded_lookup(read_table(spark, data_dir, "shop_responses")))
+    if kind is accounts.WholeRowReplicas:
+        arguments.append(accounts.ACCOUNT_FAMILY)
+    if kind is closing_days.PeakRates:
+        arguments += [timedelta(hours=2), 4]
 
     class Stopping(kind):
         def apply(self, batch, batch_id):
@@ -90,7 +98,8 @@ def stopped_runs(request, results):
 @pytest.mark.parametrize("data", ["awkward"])
 @pytest.mark.parametrize("job", STREAMS)
 def test_other_batches_and_replays_give_the_same_result(results, stopped_runs, job, data):
-    assert_rows(stopped_runs[job].result(), results.table(job, data))
+    expected = results.table(job, data)
+    assert_rows(stopped_runs[job].result().select(expected.column_names), expected)
 
 
 def test_a_keyed_store_adds_deletes_and_compacts(spark, folder):
@@ -116,6 +125,22 @@ def test_a_keyed_store_equals_a_dictionary_through_every_level_of_compaction(spa
         assert_rows(store.read(), [(key, n) for key, n in expected.items() if n])
     opened = {Path(file).parent.name for file in store.read().inputFiles()}
     assert opened == {"batch_id=8", "batch_id=11", "batch_id=12"}
+    assert {folder.name for folder in store.superseded()} == {f"batch_id={n}" for n in range(13)} - opened
+
+
+def test_a_small_batch_does_not_scan_a_large_store(spark, folder):
+    store = KeyedStore(folder, COUNTS, keys=["key"])
+    store.upsert(0, spark.range(0, 1_000_000, 1, 2).selectExpr("string(id) AS key", "id AS n"))
+    wanted = [(str(n), n) for n in range(0, 1_000_000, 80_000)]
+    found = store.read(like=literal_table(spark, wanted, COUNTS))
+    assert_rows(found, wanted)
+    assert rows_scanned(found) < 150_000
+    assert store.read(like=spark.range(900).selectExpr("string(id) AS key")).count() == 900
+
+
+def test_a_large_archive_is_replayed_in_more_batches(spark):
+    rows = session_with(spark, {BATCH_ROWS_SETTING: "100"}).range(750)
+    assert len(list(Archive(rows, "id").deliveries())) == 8
 
 
 def test_looking_up_a_batch_reads_only_its_days(spark, folder):
@@ -123,11 +148,11 @@ def test_looking_up_a_batch_reads_only_its_days(spark, folder):
     store = KeyedStore(folder, schema, keys=["dt", "key"], day="dt")
     store.upsert(0, literal_table(spark, [(day, key, 1) for day in days for key in "ab"], schema))
     found = store.read(like=literal_table(spark, [(days[1], "a", 7)], schema))
-    assert "PushedFilters: [IsNotNull(dt), EqualTo(dt,2016-01-02)]" in physical_plan(found)
+    assert re.search(r"PushedFilters: .*EqualTo\(dt,2016-01-02\)", physical_plan(found))
     assert_rows(found, [(days[1], "a", 1)])
 
 
-@pytest.mark.parametrize("kind", [logs.ReadTimeTotals, orders.SalesAndStock, accounts.WholeRowReplica])
+@pytest.mark.parametrize("kind", [logs.ReadTimeTotals, orders.SalesAndStock, accounts.WholeRowReplicas])
 def test_a_batch_is_read_from_its_source_only_once(spark, awkward_dir, folder, kind):
     job, archives = kind(folder), [Archive.of(spark, awkward_dir, table, 2) for table in kind.inputs]
     rows_read = 0
@@ -138,11 +163,11 @@ def test_a_batch_is_read_from_its_source_only_once(spark, awkward_dir, folder, k
     assert rows_read == sum(read_table(spark, awkward_dir, table).count() for table in kind.inputs)
 
 
-def report(offset, moment):
+def report(offset, moment, partition=0):
     entry = {"logger_name": "APMInfoDev", "message": json.dumps({"basicInfo": {"appID": "app"}})}
     return {
         "msg_offset": offset,
-        "partition_no": 0,
+        "partition_no": partition,
         "msg_ts": moment,
         "payload": json.dumps({"message": json.dumps(entry)}),
     }
@@ -152,12 +177,79 @@ def test_a_closed_day_releases_its_state_and_late_messages_are_set_aside(spark,
     noon, closing = datetime(2018, 8, 9, 12), datetime(2018, 8, 10, 0, 30)
     moments = [noon, closing - timedelta(microseconds=1), noon, closing, noon]
     messages = source_frame(spark, "apm_topic", [report(*message) for message in enumerate(moments)])
-    job = monitoring.ClosedDays(folder, lateness=timedelta(minutes=30))
+    job = closing_days.ClosedDays(folder, lateness=timedelta(minutes=30))
     assert_rows(replay(job, Archive(messages, "msg_offset", 1)), [(date(2018, 8, 9), "app", 2, 0)])
     assert_rows(job.late.read().select("msg_offset"), [(4,)])
     assert_rows(job.open.read(), [(date(2018, 8, 10), "app", 2, 0)])
 
 
+def uneven_partitions(spark):
+    """A busy and a quiet partition, each numbered from 0. The quiet one passes the day first."""
+    noon, next_day = datetime(2018, 8, 9, 12), datetime(2018, 8, 10, 2)
+    busy = [noon + timedelta(seconds=second) for second in (0, 5, 5.5, 7, 7, 9)] + [next_day]
+    messages = [report(*message, 0) for message in enumerate(busy)]
+    return source_frame(spark, "apm_topic", messages + [report(*m, 1) for m in enumerate([noon, next_day, noon])])
+
+
+@pytest.mark.parametrize("batches_by", ["msg_offset", "partition_no"])
+def test_a_day_closes_only_when_every_partition_has_passed_it(spark, folder, batches_by):
+    sink = FolderTopic(folder / "sink", closing_days.PeakRates.summary)
+    job = closing_days.PeakRates(folder / "rates", partitions=2, sink=sink)
+    published = replay(job, Archive(uneven_partitions(spark), batches_by, 2))
+    assert_rows(published, [(date(2018, 8, 9), "app", "app", 2, "12:00:00", 1)])
+    assert_rows(job.late.read().select("partition_no", "msg_offset"), [(1, 2)])
+    assert_rows(spark.read.parquet(sink.folder.path, recursiveFileLookup=True), published)
+
+
+def test_offsets_per_partition_lose_no_message_that_is_in_time(spark, folder):
+    def replayed(job):
+        return replay(job, Archive(uneven_partitions(spark), "msg_offset", 1))
+
+    assert_rows(replayed(closing_days.ClosedDays(folder / "days", partitions=2)), [(date(2018, 8, 9), "app", 7, 0)])
+    assert replayed(closing_days.ClosedDays(folder / "one silent", partitions=3)).isEmpty()
+    updates = replayed(monitoring.KpiCounters(folder / "counters", partitions=2)).where("dt = DATE'2018-08-09'")
+    in_time_order = [(0, 0), (1, 0), (1, 2), (0, 1), (0, 2), (0, 3), (0, 4), (0, 5)]
+    expected = [(*message, number) for number, message in enumerate(in_time_order, start=1)]
+    assert_rows(updates.select("partition_no", "msg_offset", "total_num"), expected)
+
+
+def test_tables_are_replicated_with_any_columns(spark, folder):
+    tables = {"a": {"op": "decimal(5,2)", "seen at.": "timestamp_ntz"}, "A": {"flags": "bits"}}
+    row = {"op": 1, "seen at.": datetime(2016, 1, 2, 3, 4, 5, 6), "flags": 5}
+    writes, other = [{"new_row": row}] * 2, {**row, "op": 2}
+    events = [
+        (1, None, "TABLE_MAP", 1, "db", "a", None),
+        (2, None, "TABLE_MAP", 2, "db", "A", None),
+        *((position, None, "WRITE_ROWS", position - 2, None, None, writes) for position in (3, 4)),
+        *((position, None, "DELETE_ROWS", position - 4, None, None, [{"old_row": other}]) for position in (5, 6)),
+        (7, None, "WRITE_ROWS", 2, None, None, writes[:1]),
+    ]
+    log = literal_table(spark, events, accounts.change_log_schema(tables))
+    job = accounts.WholeRowReplicas(folder, tables)
+    assert_rows(replay(job, Archive(log, "log_pos", 2)), [("a", ["1.00", "2016-01-02T03:04:05"], 2), ("A", ["{0, 2}"], 1)])
+    assert job.table("a").columns == ["op", "seen at.", "copies"]
+
+
+def test_the_reading_chain_accounts_for_every_line_across_stops_and_a_truncation(spark, folder):
+    # Log lines made up for the test.
+    first, second = (f"t|reader|readingTime=0&userId={user}&logTime={seconds}\n" for user, seconds in ("a5", "b7"))
+    host = Path(folder.path, "logs", "web")
+    host.mkdir(parents=True)
+    (host / "notes.txt").write_text(first)
+    log = host / "readtime_2016060100.log"
+
+    def chain():
+        return ReadingChain(folder / "job", folder / "logs", topic=FolderTopic(folder / "topic", logs.SHIPPED_LINE), batch_bytes=100)
+
+    log.write_text(first * 2 + "\n" + second[:9])
+    with pytest.raises(StreamingQueryException), stopping(FolderTopic, "send", on_call=2):
+        chain().ship()
+    assert_rows(chain().run(), [("web", log.name, 2 * len(first) + 1, 3, 2, 1, 10, 1)])
+    log.write_text(second)
+    assert_rows(chain().run(), [("web", log.name, len(second), 4, 3, 1, 17, 2)])
+    assert_rows(chain().consumer.result().select("user_id", "read_time"), [("a", 10), ("b", 7)])
+
+
 def test_runs_are_emitted_as_they_close_and_a_finished_job_takes_no_more_input(spark, folder):
     line = {"load_dt": date(2016, 1, 9), "user_id": "u", "order_id": "o", "barcode": "b", "quantity": "2"}
     lines = [{**line, "line_seq": n, "pay_dt": f"2016-01-0{day}"} for n, day in enumerate([1, 1, 2])]
@@ -172,11 +264,11 @@ def test_runs_are_emitted_as_they_close_and_a_finished_job_takes_no_more_input(s
 
 
 def test_a_client_is_asked_again_only_after_passing_faults(spark, folder):
-    replies = {1: [500, 502, 200], 2: [404, 200], 3: [502, 403], 4: [500] * 9}
-    lookup = client_lookup(lambda shop_id: (replies[shop_id].pop(0), None), max_requests=4, pause_seconds=0)
+    replies = {1: [500, 502] * 45 + [200], 2: [404, 200], 3: [502, 403], 4: [500] * 4}
+    lookup = client_lookup(lambda shop_id: (replies[shop_id].pop(0), None) if replies[shop_id] else None, 0)
     job = ShopEnrichment(folder, lookup)
     stored = replay(job, Archive(spark.range(1, 5).toDF("shop_id"), "shop_id", 1))
-    assert_rows(stored, [(1, "shop:1:json", "", 3)])
+    assert_rows(stored, [(1, "shop:1:json", "", 91)])
     assert_rows(job.failures.read(), [(3, 403, 2), (4, 500, 4)])
 
 

@@ -7,25 +7,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse.jobs import JOBS, STREAM_JOBS
+from weirhouse import stream_commands
+from weirhouse.jobs import JOBS
 from weirhouse.plans.feeds.installs import DEFAULT_FEED
 from weirhouse.plans.feeds.packed import decode_files
 from weirhouse.plans.full_run import PUBLISHED, TABLES, add_new_orders, row_counts, run_warehouse
+from weirhouse.plans.incremental_run import run_incremental
 from weirhouse.plans.purchases.history import stored_items
 from weirhouse.plans.repurchase.features import ORDER_INPUTS
 from weirhouse.plans.repurchase.models import MLOUT_SCORES, retrain, score_users
 from weirhouse.plans.warehouse.derived import derive_table
 from weirhouse.plans.warehouse.inspection import run_sql
-from weirhouse.plans.warehouse.layout import MODEL_PRODUCT, Warehouse
+from weirhouse.plans.warehouse.layout import Warehouse
 from weirhouse.plans.warehouse.model import publish
-from weirhouse.plans.warehouse.raw import partition_export
+from weirhouse.plans.warehouse.raw import partition_export, partition_files
 from weirhouse.session import build_session
 from weirhouse.sources.bucket import list_bucket
 from weirhouse.sources.folders import Folder
-from weirhouse.sources.tables import SCHEMAS, STAGED_TABLES
-from weirhouse.sources.topics import open_stream
-from weirhouse.streaming.job import ClosingJob
-from weirhouse.streaming.orders import CategoryRevenue
+from weirhouse.sources.tables import STAGED_TABLES
 
 PUBLISHABLE = {table.name.removeprefix("ods."): table for table in PUBLISHED}
 STORED = {table.name: table for table in TABLES}
@@ -49,6 +48,10 @@ def _new_orders(spark: SparkSession, args: Namespace) -> None:
     add_new_orders(Folder(spark, args.exports), Warehouse(Folder(spark, args.warehouse)))
 
 
+def _increment(spark: SparkSession, args: Namespace) -> None:
+    run_incremental(Folder(spark, args.exports), Warehouse(Folder(spark, args.warehouse)))
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     publish(Warehouse(Folder(spark, args.warehouse)), PUBLISHABLE[args.table])
 
@@ -57,6 +60,10 @@ def _partition(spark: SparkSession, args: Namespace) -> None:
     partition_export(Folder(spark, args.exports), args.table, args.levels, Folder(spark, args.target))
 
 
+def _partition_files(spark: SparkSession, args: Namespace) -> None:
+    partition_files(list_bucket(Folder(spark, args.source)), args.encoding, args.levels, Folder(spark, args.target))
+
+
 def _installs(spark: SparkSession, args: Namespace) -> None:
     files = list_bucket(Folder(spark, args.bucket))
     for chunk in DEFAULT_FEED.ingest(files, Folder(spark, args.target)):
@@ -82,22 +89,6 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     return warehouse[MLOUT_SCORES].read()
 
 
-def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    kind, arguments = STREAM_JOBS[args.job], [Folder(spark, args.folder)]
-    if len(args.inputs) != len(kind.inputs):
-        raise SystemExit(f"{args.job} takes one input for each of: {', '.join(kind.inputs)}")
-    if kind is CategoryRevenue:
-        if not args.warehouse:
-            raise SystemExit(f"{args.job} needs --warehouse for its products")
-        arguments.append(Warehouse(Folder(spark, args.warehouse)).read(MODEL_PRODUCT))
-    job = kind(*arguments)
-    streams = [open_stream(spark, place, SCHEMAS[table]) for place, table in zip(args.inputs, kind.inputs)]
-    job.start(*streams, every=args.every).awaitTermination()
-    if args.finish and isinstance(job, ClosingJob):
-        job.finish()
-    return job.result()
-
-
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -130,12 +121,16 @@ def _parser() -> ArgumentParser:
     command("sql", _sql, "run SQL text over the staged tables", "data_dir", "text", shows=True)
     full = command("warehouse", _warehouse, "build every table", "exports", "warehouse", shows=True)
     full.add_argument("--run-id", default="initial", help="the same id resumes, a new one reruns")
+    command("increment", _increment, "carry new deliveries through ods, model and agg", "exports", "warehouse")
     command("new-orders", _new_orders, "add newly arrived order lines", "exports", "warehouse")
     one = command("publish", _publish, "copy one ods table to the model layer", "warehouse")
     one.add_argument("table", choices=PUBLISHABLE)
     raw = command("partition", _partition, "split a raw export into folders", "exports", "target")
     raw.add_argument("table", choices=STAGED_TABLES)
     raw.add_argument("levels", nargs="+", type=_level, metavar="name=position")
+    loose = command("partition-files", _partition_files, "split any CSV files into folders", "source", "target")
+    loose.add_argument("levels", nargs="+", type=_level, metavar="name=position")
+    loose.add_argument("--encoding", default="utf-8")
     command("installs", _installs, "export new install reports from a bucket", "bucket", "target")
     command("decode", _decode, "decode files of packed log records", "path", shows=True)
 
@@ -148,14 +143,10 @@ def _parser() -> ArgumentParser:
     command("train", _train, "fit and store a forest from the stored samples", "warehouse")
     command("score", _score, "rank all users with the stored forest", "warehouse", shows=True)
 
-    live = command("stream", _stream, "run a stream job on live inputs", shows=True)
-    live.add_argument("job", choices=STREAM_JOBS)
-    live.add_argument("folder", help="where the job keeps its state and output; it resumes from there")
-    live.add_argument("inputs", nargs="+", help="Parquet folder, kafka://servers/topic or tail:folder")
-    live.add_argument("--warehouse", help="the warehouse whose products the job looks up")
-    ending = live.add_mutually_exclusive_group()
-    ending.add_argument("--every", help="keep running at an interval such as '30 seconds'")
-    ending.add_argument("--finish", action="store_true", help="the input has ended: emit what is held")
+    live = command("stream", stream_commands.run_job, "run a stream job on live inputs", shows=True)
+    stream_commands.add_job_arguments(live)
+    chain = command("reading-chain", stream_commands.run_chain, "ship and total growing reading logs", shows=True)
+    stream_commands.add_chain_arguments(chain)
     return parser
 
 

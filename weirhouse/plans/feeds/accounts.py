@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +11,17 @@ from weirhouse.functions.dates import iso_seconds
 from weirhouse.functions.text import bit_positions
 from weirhouse.operators.latest import latest_per_key
 from weirhouse.operators.lookup import lookup
-from weirhouse.operators.ordered import KeyOrder, following, last_known, running_sum
-from weirhouse.sources.schemas import union_all
+from weirhouse.operators.ordered import KeyOrder, following, last_known, previous, running_sum
+from weirhouse.sources.schemas import Schema, union_all
 from weirhouse.sources.scratch import materialize
 from weirhouse.sources.tables import ACCOUNT_ROW, read_table
 
 ACCOUNT_TABLE = "WxAccountTable"
 ACCOUNT_KEY = ("openid",)
-VALUES = list(ACCOUNT_ROW)
+# A declared column has a Spark type, or this one for an integer that stands for a set of bits.
+BITS = "bits"
+ACCOUNT_COLUMNS = {**ACCOUNT_ROW, "active_bits": BITS}
+VALUES = list(ACCOUNT_COLUMNS)
 
 # The target database cannot tell null from '', so both are written as this text.
 NIL = "nil"
@@ -28,48 +31,64 @@ CHANGE_ORDER = ["log_pos", "op", "image_no"]
 
 TABLE_MAP = "TABLE_MAP"
 ROW_EVENTS = ("WRITE_ROWS", "UPDATE_ROWS", "DELETE_ROWS")
-_TEXT_FORMS = {"subscribe_time": iso_seconds, "active_bits": bit_positions}
+# Up to this many ids of the wanted tables are picked in the scan; the result is the same without.
+MAX_PUSHED_IDS = 10_000
+_TEXT_FORMS = {"timestamp_ntz": iso_seconds, "timestamp": iso_seconds, BITS: bit_positions}
 
 
-def _as_text(name: str) -> Column:
-    value = F.col(f"image.{name}")
-    text = _TEXT_FORMS[name](value) if name in _TEXT_FORMS else F.nullif(value.cast("string"), F.lit(""))
-    return F.coalesce(text, F.lit(NIL)).alias(name)
+def as_text(columns: Schema) -> list[Column]:
+    """The declared columns of a change's ``image``, as the target database takes them."""
 
+    def text(name: str, kind: str) -> Column:
+        value = F.col("image")[name]
+        written = _TEXT_FORMS[kind](value) if kind in _TEXT_FORMS else F.nullif(value.cast("string"), F.lit(""))
+        return F.coalesce(written, F.lit(NIL)).alias(name)
 
-def row_changes(events: DataFrame, table_name: str = ACCOUNT_TABLE) -> DataFrame:
-    """The deletes and inserts of one table with values as text; an update is one of each.
+    return [text(name, kind) for name, kind in columns.items()]
+
+
+def table_changes(events: DataFrame, table_names: Collection[str]) -> DataFrame:
+    """The deletes and inserts of the named tables, each with its row's ``image``; an update is one of each.
 
     Row events carry only a table id, and ids are reused, so each event takes its name from the
-    latest map of its id. One id usually holds most of the log, hence the sliced order.
+    latest map of its id. One id usually holds most of the log, hence the sliced order, which also
+    puts the copies of an event side by side.
     """
+    is_map = F.col("event_type") == TABLE_MAP
     events = events.where(F.isnotnull("table_id") & F.col("event_type").isin(TABLE_MAP, *ROW_EVENTS))
+    mapped_ids = events.where(is_map & F.col("table_name").isin(*table_names)).select("table_id").distinct()
+    if len(ids := mapped_ids.head(MAX_PUSHED_IDS + 1)) <= MAX_PUSHED_IDS:
+        events = events.where(F.col("table_id").isin([table_id for table_id, in ids]))
     order = KeyOrder.sliced(events, ["table_id"], ["log_pos"])
-    names = F.when(F.col("event_type") == TABLE_MAP, F.struct("db_name", "table_name"))
+    names = F.when(is_map, F.struct("db_name", "table_name"))
     sides = """stack(2,
         'delete', if(event_type != 'WRITE_ROWS', pair.old_row, NULL),
         'insert', if(event_type != 'DELETE_ROWS', pair.new_row, NULL)) AS (op, image)"""
     return (
-        order.scan(events.dropDuplicates(["log_pos"]), mapped=last_known(names))
-        .where((F.col("mapped.table_name") == table_name) & (F.col("event_type") != TABLE_MAP))
-        .selectExpr("log_pos", "event_type", "mapped.db_name", "posexplode(images) AS (position, pair)")
-        .selectExpr("log_pos", "position + 1 AS image_no", "db_name", sides)
+        order.scan(events, mapped=last_known(names), before=previous("log_pos"))
+        .where(F.col("mapped.table_name").isin(*table_names) & ~is_map & F.expr("before.log_pos != log_pos"))
+        .selectExpr("log_pos", "event_type", "mapped.*", "posexplode(images) AS (position, pair)")
+        .selectExpr("log_pos", "position + 1 AS image_no", "db_name", "table_name", sides)
         .where("image IS NOT NULL")
-        .select("log_pos", "image_no", "op", "db_name", *map(_as_text, VALUES))
     )
 
 
-def remaining_copies(changes: DataFrame, before: DataFrame | None = None) -> DataFrame:
+def row_changes(events: DataFrame, table_name: str = ACCOUNT_TABLE, columns: Schema = ACCOUNT_COLUMNS) -> DataFrame:
+    """The deletes and inserts of one table, with its declared columns as text."""
+    return table_changes(events, [table_name]).select("log_pos", "image_no", "op", "db_name", *as_text(columns))
+
+
+def remaining_copies(changes: DataFrame, before: DataFrame | None = None, row: Sequence[str] = VALUES) -> DataFrame:
     """Apply changes by whole-row matching: per distinct row, its inserts since its last delete.
 
     ``before`` holds the ``copies`` from before the changes. Deleted rows come out with 0 copies.
     """
-    deletes = changes.where("op = 'delete'").groupBy(*VALUES).agg(F.max("log_pos").alias("deleted_at"))
-    added = changes.selectExpr(*VALUES, "log_pos", "if(op = 'insert', 1L, 0L) AS copies")
+    deletes = changes.where("op = 'delete'").groupBy(*row).agg(F.max("log_pos").alias("deleted_at"))
+    added = changes.selectExpr(*row, "log_pos", "if(op = 'insert', 1L, 0L) AS copies")
     if before is not None:
         added = union_all([added, before])
     surviving = "sum(if(deleted_at IS NULL OR log_pos >= deleted_at, copies, 0)) AS copies"
-    return lookup(added, deletes, VALUES).groupBy(*VALUES).agg(F.expr(surviving))
+    return lookup(added, deletes, row).groupBy(*row).agg(F.expr(surviving))
 
 
 def keyed(changes: DataFrame, keys: Sequence[str] = ACCOUNT_KEY) -> DataFrame:

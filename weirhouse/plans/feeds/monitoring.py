@@ -29,6 +29,7 @@ REPORT = {
     "interfaceInfos": f"array<struct<{ddl(strings('interfaceID', 'state', 'timeDuration'))}>>",
 }
 
+POSITION = ("msg_ts", "partition_no", "msg_offset")
 CALL_STATES = ("ok", "error", "timeout")
 
 COUNTER_KEY = ["dt", "kind", "id"]
@@ -46,8 +47,7 @@ def reports(messages: DataFrame, logger: str = REPORT_LOGGER) -> DataFrame:
     rows = with_json_record(rows, "entry", F.col("envelope.message"), LOG_ENTRY)
     rows = rows.where(F.col("entry.logger_name") == logger)
     return with_json_record(rows, "report", F.col("entry.message"), REPORT).select(
-        "msg_offset",
-        "msg_ts",
+        *POSITION,
         F.col("msg_ts").cast("date").alias("dt"),
         *(F.col(f"report.basicInfo.{key}").alias(name) for name, key in BASIC_INFO.items()),
         F.coalesce("report.interfaceInfos", F.array()).alias("calls"),
@@ -68,7 +68,7 @@ def counted_rows(reported: DataFrame) -> DataFrame:
     """What each message counts towards: its app as row 0, then one row per call."""
     ids = "posexplode(concat(array(app_id), calls.interfaceID)) AS (row_no, id)"
     kind = "if(row_no = 0, 'app', 'interface') AS kind"
-    return reported.selectExpr("msg_offset", "dt", ids).selectExpr("msg_offset", "row_no", "dt", kind, "id")
+    return reported.selectExpr(*POSITION, "dt", ids).selectExpr(*POSITION, "row_no", "dt", kind, "id")
 
 
 def daily_counters(reported: DataFrame) -> DataFrame:

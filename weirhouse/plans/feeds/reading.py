@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirhouse.functions.dates import day_of_epoch_millis
@@ -13,7 +13,10 @@ from weirhouse.functions.sketches import distinct_sketch, merged_estimate
 from weirhouse.functions.staged import INTEGER
 from weirhouse.functions.templates import RollingFiles
 from weirhouse.functions.text import query_pairs, query_value
+from weirhouse.functions.totals import totals
+from weirhouse.operators.lookup import lookup
 from weirhouse.operators.reshape import with_column_once
+from weirhouse.sources.scratch import materialize
 from weirhouse.sources.tables import read_table
 
 # Rows that agree on these are one line, delivered more than once.
@@ -56,7 +59,8 @@ def readings(lines: DataFrame) -> DataFrame:
 def file_coverage(log: DataFrame, files: RollingFiles) -> DataFrame:
     """For every host and expected file: its distinct lines and the offset after the last."""
     found = (
-        log.groupBy(*LINE_KEY)
+        log.where(files.moment_of(F.col("file_name")).isNotNull())
+        .groupBy(*LINE_KEY)
         .agg(F.max(F.octet_length("line")).alias("bytes"))
         .groupBy("host", "file_name")
         .agg(
@@ -88,6 +92,43 @@ def active_readers(log: DataFrame, trailing_days: int = 7) -> DataFrame:
     )
 
 
+def sessions(log: DataFrame, pause: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Cut each reader's distinct lines into sessions, wherever two are at least ``pause`` apart.
+
+    No session can end inside a stretch of time as long as the pause. Lines are therefore totalled
+    per such stretch first, and the calendar bounds what is sorted for even the busiest reader.
+    """
+    millis = pause // timedelta(milliseconds=1)
+    if millis < 1:
+        raise ValueError("the pause must be at least a millisecond")
+    sent = {"at": query_value(_query_string(), "readingTime").try_cast("bigint"), "book": query_value(_query_string(), "bookId")}
+    lines = readings(log).where("reason IS NULL").withColumns(sent).select(*LINE_KEY, "user_id", "read_time", *sent)
+    per_book = lines.distinct().groupBy("user_id", F.expr(f"at div {millis}").alias("stretch"), "book").agg(
+        F.min("at").alias("start_ms"), F.max("at").alias("end_ms"), F.count("*").alias("line_count"), *totals(["read_time"])
+    )
+    per_book = materialize(per_book, "stretches")
+    extent = F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")
+    in_time = Window.partitionBy("user_id").orderBy("stretch")
+    numbered = (
+        per_book.groupBy("user_id", "stretch")
+        .agg(*extent)
+        .withColumn("paused", F.col("start_ms") - F.lag("end_ms").over(in_time) >= millis)
+        .select("user_id", "stretch", F.count_if("paused").over(in_time).alias("session_no"))
+    )
+    books = F.count_distinct(F.nullif("book", F.lit(""))).alias("book_cnt")
+    return (
+        lookup(per_book, numbered, ["user_id", "stretch"], "inner")
+        .groupBy("user_id", "session_no")
+        .agg(*extent, *totals(["line_count", "read_time"]), books)
+        .drop("session_no")
+    )
+
+
+def reading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reader's sittings, across hosts and days: when, how long and in how many books."""
+    return sessions(read_table(spark, data_dir, "read_log"))
+
+
 def read_log_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters of every log line in long form, for exploring what the clients send."""
     return parameters(read_table(spark, data_dir, "read_log").distinct())

@@ -57,21 +57,29 @@ def recorded_lookup(replies: DataFrame) -> Lookup:
 
 
 def client_lookup(
-    fetch: Callable[[int], tuple[int, str | None]], max_requests: int = 10, pause_seconds: float = 0.5
+    fetch: Callable[[int], tuple[int, str | None] | None], pause_seconds: float = 0.5, max_pause_seconds: float = 30
 ) -> Lookup:
-    """A lookup that calls ``fetch(shop_id)`` for a status and a body, from the executors."""
+    """A lookup that calls ``fetch(shop_id)`` for a status and a body, from the executors.
 
-    def ask(shop_id: int) -> tuple:
-        for request in range(1, max_requests + 1):
-            status, body = fetch(shop_id)
-            if status not in PASSING_FAULTS or request == max_requests:
-                return shop_id, status, body, request
-            time.sleep(pause_seconds * request)
+    Ids that meet a passing fault are carried into the next round, after a pause that grows, for as
+    long as there are any. To give an id up, ``fetch`` returns None; its last reply then stands.
+    """
+
+    def ask(shop_ids: list[int]) -> list[tuple]:
+        answers = {shop_id: (shop_id, None, None, 0) for shop_id in shop_ids}
+        round_no = 0
+        while shop_ids:
+            time.sleep(min(pause_seconds * round_no, max_pause_seconds))
+            round_no += 1
+            replies = {shop_id: reply for shop_id in shop_ids if (reply := fetch(shop_id))}
+            answers |= {shop_id: (shop_id, *reply, round_no) for shop_id, reply in replies.items()}
+            shop_ids = [shop_id for shop_id, (status, _) in replies.items() if status in PASSING_FAULTS]
+        return list(answers.values())
 
     def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            answers = [ask(int(shop_id)) for shop_id in batch["shop_id"]]
-            yield pd.DataFrame(answers, columns=["shop_id", "status", "body", "requests"])
+            answers = ask(batch["shop_id"].tolist())
+            yield pd.DataFrame(answers, columns=["shop_id", "status", "body", "requests"], dtype=object)
 
     return lambda ids: ids.mapInPandas(ask_all, "shop_id bigint, status int, body string, requests int")
 

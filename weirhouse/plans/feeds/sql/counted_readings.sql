@@ -1,12 +1,14 @@
 -- uses: read_log_parameters
 SELECT
     (epoch_ms(try_cast(millis AS BIGINT)) + INTERVAL 8 HOUR)::DATE AS dt,
-    user_id,
+    try_cast(millis AS BIGINT) AS read_at,
+    user_id, book_id,
     try_cast(log_time AS INTEGER) AS read_time
 FROM (
     SELECT
         max(param_value) FILTER (param_name = 'readingTime') AS millis,
         max(param_value) FILTER (param_name = 'userId') AS user_id,
+        max(param_value) FILTER (param_name = 'bookId') AS book_id,
         max(param_value) FILTER (param_name = 'logTime') AS log_time
     FROM read_log_parameters
     GROUP BY host, file_name, byte_offset

@@ -1,32 +1,58 @@
 """A streaming source that follows log files while they grow.
 
-Spark's file source reads a file once and misses whatever is appended later. This source keeps
-each file's length as its offset, so the checkpoint holds the byte at which each file resumes.
+Spark's file source reads a file once and misses whatever is appended later. This source keeps a
+journal instead. Each entry lists the byte ranges by which files have grown since the one before, and
+the stream's offset is just the number of entries, so idle files cost the checkpoint nothing.
 """
 
 from __future__ import annotations
 
-import os
+import json
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from weirhouse.sources.folders import Folder
+
 _LOOK_BACK_BYTES = 1 << 16
+# Opening a file costs a task about as much as reading this many bytes.
+_OPEN_BYTES = 1 << 18
+# Every so many entries also hold all positions, so that a restart reads only the end of the journal.
+_SNAPSHOT_EVERY = 100
+
+
+def follow_logs(
+    logs: Folder, journal: Folder, batch_bytes: int | None = None, task_bytes: int = 32 << 20
+) -> DataFrame:
+    """Stream the finished lines of the files ``<logs>/<host>/<file_name>`` with their offsets.
 
+    A file that has shrunk is taken for a new one: it is read from its start, as a new ``generation``.
+    A host's folder name is percent-decoded.
 
-def follow_logs(spark: SparkSession, path: str, task_bytes: int = 32 << 20) -> DataFrame:
-    """Stream the complete lines of the files ``<path>/<host>/<file_name>`` with their offsets."""
+    Args:
+        journal: where the positions are kept. It belongs to one stream, like its checkpoint.
+        batch_bytes: the most that one batch takes in; by default all there is.
+    """
     # Sent by value, so that executors need no copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(GrowingLogs)
-    return spark.readStream.load(path, GrowingLogs.name(), task_bytes=task_bytes)
+    logs.spark.dataSource.register(GrowingLogs)
+    sizes = {"batch_bytes": batch_bytes or sys.maxsize, "task_bytes": task_bytes}
+    return logs.spark.readStream.load(logs.uri, GrowingLogs.name(), journal=journal.create().uri, **sizes)
+
+
+def open_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a location as Spark spells it."""
+    return fs.FileSystem.from_uri(quote(uri, safe=":/@"))
 
 
 class GrowingLogs(DataSource):
@@ -37,56 +63,123 @@ class GrowingLogs(DataSource):
         return "growing_logs"
 
     def schema(self) -> str:
-        return "host string, file_name string, byte_offset bigint, line string"
+        return "host string, file_name string, byte_offset bigint, line string, generation bigint"
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return _Reader(self.options["path"], int(self.options["task_bytes"]))
+        options = self.options
+        return _Reader(options["path"], options["journal"], int(options["batch_bytes"]), int(options["task_bytes"]))
 
 
-@dataclass
-class _ByteRange(InputPartition):
-    """The lines of a file whose line feed lies from ``start`` up to but excluding ``end``."""
+class _Growth(NamedTuple):
+    """The lines of a file whose line feed lies from ``start`` up to but excluding ``end``.
+
+    The ``generation`` is the number of the journal entry in which the file began.
+    """
 
     file: str
+    generation: int
     start: int
     end: int
 
 
+@dataclass
+class _Task(InputPartition):
+    ranges: list[_Growth]
+
+
+class _Journal:
+    def __init__(self, uri: str):
+        self.files, self.root = open_location(uri)
+        listing = self.files.get_file_info(fs.FileSelector(self.root))
+        self.size = sum(entry.base_name.endswith(".json") for entry in listing)
+        self.positions: dict[str, _Growth] = {}
+        for number in range(max(self.size - 1, 0) // _SNAPSHOT_EVERY * _SNAPSHOT_EVERY, self.size):
+            self._advance(self.entry(number))
+
+    def entry(self, number: int) -> list[_Growth]:
+        with self.files.open_input_stream(f"{self.root}/{number}.json") as file:
+            return [_Growth(*growth) for growth in json.loads(file.readall())]
+
+    def add(self, grown: list[_Growth]) -> None:
+        unchanged = self.positions.values() if self.size % _SNAPSHOT_EVERY == 0 else ()
+        with self.files.open_output_stream(f"{self.root}/draft") as file:
+            file.write(json.dumps([*(known._replace(start=known.end) for known in unchanged), *grown]).encode())
+        self.files.move(f"{self.root}/draft", f"{self.root}/{self.size}.json")
+        self.size += 1
+        self._advance(grown)
+
+    def _advance(self, grown: list[_Growth]) -> None:
+        for growth in grown:
+            self.positions[growth.file] = growth
+            if not growth.end:
+                del self.positions[growth.file]
+
+
 class _Reader(DataSourceStreamReader):
-    def __init__(self, path: str, task_bytes: int):
-        self.files, root = fs.FileSystem.from_uri(path if ":" in path else os.path.abspath(path))
+    def __init__(self, uri: str, journal_uri: str, batch_bytes: int, task_bytes: int):
+        self.files, root = open_location(uri)
         self.root = root.rstrip("/")
-        self.task_bytes = task_bytes
+        self.journal_uri, self.batch_bytes, self.task_bytes = journal_uri, batch_bytes, task_bytes
+
+    @cached_property
+    def journal(self) -> _Journal:
+        return _Journal(self.journal_uri)
 
     def initialOffset(self) -> dict[str, int]:
-        return {}
+        return {"entries": 0}
 
     def latestOffset(self) -> dict[str, int]:
-        listing = self.files.get_file_info(fs.FileSelector(self.root, allow_not_found=True, recursive=True))
+        if grown := list(self._changes()):
+            self.journal.add(grown)
+        return {"entries": self.journal.size}
+
+    def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[_Task]:
+        tasks, room = [_Task([])], self.task_bytes
+        for number in range(start["entries"], end["entries"]):
+            for growth in self.journal.entry(number):
+                for first in range(growth.start, growth.end, self.task_bytes):
+                    if room <= 0:
+                        tasks.append(_Task([]))
+                        room = self.task_bytes
+                    last = min(first + self.task_bytes, growth.end)
+                    tasks[-1].ranges.append(growth._replace(start=first, end=last))
+                    room -= last - first + _OPEN_BYTES
+        return tasks
+
+    def read(self, partition: _Task) -> Iterator[pa.RecordBatch]:
+        for growth in partition.ranges:
+            path = f"{self.root}/{growth.file}"
+            # If the file was cut or removed since it was listed, these lines no longer exist.
+            if (self.files.get_file_info(path).size or 0) < growth.end:
+                continue
+            with self.files.open_input_file(path) as file:
+                first = _start_of_line(file, growth.start)
+                *lines, _unfinished = file.read_at(growth.end - first, first).split(b"\n")
+            if lines:
+                host, _, name = growth.file.rpartition("/")
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "host": pa.repeat(unquote(host), len(lines)),
+                        "file_name": pa.repeat(name, len(lines)),
+                        "byte_offset": list(accumulate((len(line) + 1 for line in lines[:-1]), initial=first)),
+                        "line": [line.decode(errors="replace") for line in lines],
+                        "generation": pa.repeat(growth.generation, len(lines)),
+                    }
+                )
+
+    def _changes(self) -> Iterator[_Growth]:
+        """An empty range for each file that is gone or has shrunk, then what fits the batch of all growth."""
+        listing = self.files.get_file_info(fs.FileSelector(self.root, recursive=True))
         sizes = {entry.path.removeprefix(f"{self.root}/"): entry.size for entry in listing if entry.is_file}
-        return dict(sorted(sizes.items()))
-
-    def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[_ByteRange]:
-        return [
-            _ByteRange(file, first, min(first + self.task_bytes, size))
-            for file, size in end.items()
-            for first in range(start.get(file, 0), size, self.task_bytes)
-        ]
-
-    def read(self, partition: _ByteRange) -> Iterator[pa.RecordBatch]:
-        with self.files.open_input_file(f"{self.root}/{partition.file}") as file:
-            first = _start_of_line(file, partition.start)
-            *lines, _unfinished = file.read_at(partition.end - first, first).split(b"\n")
-        if lines:
-            host, _, name = partition.file.rpartition("/")
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "host": pa.repeat(host, len(lines)),
-                    "file_name": pa.repeat(name, len(lines)),
-                    "byte_offset": list(accumulate((len(line) + 1 for line in lines[:-1]), initial=first)),
-                    "line": [line.decode(errors="replace") for line in lines],
-                }
-            )
+        known = dict(self.journal.positions)
+        for file in [file for file, position in known.items() if sizes.get(file, 0) < position.end]:
+            yield known.pop(file)._replace(start=0, end=0)
+        room = self.batch_bytes
+        for file in sorted(sizes, key=lambda file: file.rpartition("/")[2]):
+            _, generation, _, reached = known.get(file, (file, self.journal.size, 0, 0))
+            if taken := min(sizes[file] - reached, room):
+                yield _Growth(file, generation, reached, reached + taken)
+                room -= taken
 
 
 def _start_of_line(file: pa.NativeFile, position: int) -> int:

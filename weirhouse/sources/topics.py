@@ -1,19 +1,19 @@
-"""Topics: Kafka, or a folder that new files keep arriving in."""
+"""Topics: Kafka, or a folder that new files keep arriving in. Both can be followed and sent to."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.sources.folders import Folder
 from weirhouse.sources.formats import PARQUET, FileFormat
-from weirhouse.sources.log_files import follow_logs
 from weirhouse.sources.schemas import Schema, ddl
 
-MAX_KAFKA_PARTITIONS = 1 << 16
+KAFKA_SCHEME = "kafka://"
+MESSAGE = {"msg_offset": "bigint", "partition_no": "int", "msg_ts": "timestamp_ntz", "payload": "string"}
 
 
 @dataclass(frozen=True)
@@ -33,47 +33,60 @@ class FolderTopic:
         reader = self.folder.spark.readStream.format(self.format.source).schema(ddl(self.schema))
         return reader.load(self.folder.create().path, **options)
 
+    def send(self, rows: DataFrame, name: str) -> None:
+        """Add the rows all at once, unless rows have been sent under this name before."""
+        if not (self.folder / name).exists():
+            draft = self.folder / "_drafts" / uuid.uuid4().hex
+            self.format.write(rows, draft.path)
+            draft.move_to(self.folder / name)
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; the session needs Spark's Kafka connector on its class path."""
+    """A Kafka topic; the session needs Spark's Kafka connector on its class path.
+
+    Attributes:
+        schema: columns of ``MESSAGE``, or else the members of the JSON objects that the topic holds.
+        start: where to begin while there is no checkpoint.
+    """
 
+    spark: SparkSession
     servers: str
     name: str
+    schema: Schema
+    messages_per_batch: int | None = None
+    start: str = "earliest"
 
-    def stream(
-        self, spark: SparkSession, start: str = "earliest", messages_per_batch: int | None = None
-    ) -> DataFrame:
-        """Follow the topic; ``start`` only matters while there is no checkpoint."""
-        options = {"kafka.bootstrap.servers": self.servers, "startingOffsets": start}
-        if messages_per_batch:
-            options["maxOffsetsPerTrigger"] = messages_per_batch
-        return as_messages(spark.readStream.load(format="kafka", subscribe=self.name, **options))
+    def stream(self) -> DataFrame:
+        """Follow the topic."""
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": self.start}
+        if self.messages_per_batch:
+            options["maxOffsetsPerTrigger"] = self.messages_per_batch
+        messages = as_messages(self.spark.readStream.load(format="kafka", **options))
+        if self.schema.keys() <= MESSAGE.keys():
+            return messages.select(*self.schema)
+        return messages.select(F.inline(F.array(F.from_json("payload", ddl(self.schema)))))
 
-    def publish(self, rows: DataFrame, checkpoint: Folder) -> StreamingQuery:
-        """Send each row of a stream as a JSON message without a key, at least once."""
-        options = {"kafka.bootstrap.servers": self.servers, "checkpointLocation": checkpoint.path}
-        return as_json_values(rows).writeStream.start(format="kafka", topic=self.name, **options)
+    def send(self, rows: DataFrame, name: str) -> None:
+        """Add each row as a JSON message without a key. Kafka has no use for the name, so a retry repeats them."""
+        as_json_values(rows).write.save(format="kafka", topic=self.name, **{"kafka.bootstrap.servers": self.servers})
 
 
-def open_stream(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
-    """Follow ``kafka://<servers>/<topic>``, ``tail:<folder of log files>`` or a Parquet folder."""
-    if location.startswith("kafka://"):
-        servers, _, name = location.removeprefix("kafka://").rpartition("/")
-        return KafkaTopic(servers, name).stream(spark)
-    if location.startswith("tail:"):
-        return follow_logs(spark, location.removeprefix("tail:"))
-    return FolderTopic(Folder(spark, location), schema).stream()
+Topic = FolderTopic | KafkaTopic
 
 
-def as_messages(records: DataFrame) -> DataFrame:
-    """Kafka records in the shape that the jobs take.
+def open_topic(spark: SparkSession, location: str, schema: Schema, batch_size: int | None = None) -> Topic:
+    """``kafka://<servers>/<topic>`` or a folder of Parquet files; a batch's size is in messages or files."""
+    if location.startswith(KAFKA_SCHEME):
+        servers, _, name = location.removeprefix(KAFKA_SCHEME).rpartition("/")
+        return KafkaTopic(spark, servers, name, schema, batch_size)
+    return FolderTopic(Folder(spark, location), schema, files_per_batch=batch_size)
 
-    Kafka numbers each partition on its own. Interleaving the numbers gives every message a unique
-    ``msg_offset`` that keeps the order within its partition.
-    """
+
+def as_messages(records: DataFrame) -> DataFrame:
+    """Kafka records as ``MESSAGE`` rows. Their offsets order the messages of one partition only."""
     return records.selectExpr(
-        f"`offset` * {MAX_KAFKA_PARTITIONS} + `partition` AS msg_offset",
+        "`offset` AS msg_offset",
         "`partition` AS partition_no",
         "timestampadd(MICROSECOND, unix_micros(`timestamp`), TIMESTAMP_NTZ'1970-01-01') AS msg_ts",
         "string(value) AS payload",
@@ -81,5 +94,7 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 
 def as_json_values(rows: DataFrame) -> DataFrame:
-    """Each row as one JSON text in the column ``value``."""
+    """Each row as one JSON text in the column ``value``, unless that is all it has."""
+    if rows.columns == ["value"]:
+        return rows
     return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"))

@@ -1,35 +1,60 @@
-"""Keeping copies of a database table current from its change log."""
+"""Keeping copies of database tables current from their change log."""
 
 from __future__ import annotations
 
+import zlib
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.operators.latest import latest_per_key
 from weirhouse.plans.feeds.accounts import (
+    ACCOUNT_COLUMNS,
     ACCOUNT_KEY,
     ACCOUNT_TABLE,
+    BITS,
+    CHANGE_ORDER,
     TABLE_MAP,
-    VALUES,
+    as_text,
     last_changes,
     remaining_copies,
-    row_changes,
+    table_changes,
 )
 from weirhouse.sources.folders import Folder
-from weirhouse.sources.schemas import strings, union_all
+from weirhouse.sources.schemas import Schema, ddl, strings, union_all
 from weirhouse.sources.scratch import materialized, scratch_folder
+from weirhouse.sources.tables import SCHEMAS
 from weirhouse.streaming.job import StreamJob
 from weirhouse.streaming.replay import replay_tables
 from weirhouse.streaming.stores import KeyedStore, Progress, Snapshot
 
 TABLE_NAMES = {"table_id": "bigint", "log_pos": "bigint", **strings("event_type", "db_name", "table_name")}
 
+# The columns of each replicated table, by its name.
+Tables = Mapping[str, Schema]
+
+ACCOUNTS: Tables = {ACCOUNT_TABLE: ACCOUNT_COLUMNS}
+ACCOUNT_FAMILY: Tables = {
+    **ACCOUNTS,
+    "WxAccountTable_old": {name: ACCOUNT_COLUMNS[name] for name in ("openid", "city", "coupon_date")},
+    "wxaccounttable": {
+        name: ACCOUNT_COLUMNS[name] for name in ("scan_num", "openid", "subscribe_time", "state", "active_bits")
+    },
+}
+
+
+def change_log_schema(tables: Tables) -> Schema:
+    """The schema to read a change log with, so that its row images have just the declared columns."""
+    columns = {name: "bigint" if kind == BITS else kind for table in tables.values() for name, kind in table.items()}
+    return {**SCHEMAS["binlog_events"], "images": "array<struct<old_row {0}, new_row {0}>>".format(f"struct<{ddl(columns)}>")}
+
 
 class ChangeLogJob(StreamJob):
-    """Follows one table through a change log that is delivered in order, perhaps repeatedly.
+    """Follows the declared tables through a change log that is delivered in order, perhaps repeatedly.
 
     It remembers the latest name of each table id, and the position reached, which tells events
     that are delivered again from new ones without keeping any of them.
@@ -37,15 +62,15 @@ class ChangeLogJob(StreamJob):
 
     inputs = ("binlog_events",)
 
-    def __init__(self, folder: Folder, table_name: str = ACCOUNT_TABLE):
+    def __init__(self, folder: Folder, tables: Tables):
         super().__init__(folder)
-        self.table_name = table_name
+        self.tables = tables
         self.names = Snapshot(folder / "table-names", TABLE_NAMES)
         self.progress = Progress(folder / "progress")
 
     @abstractmethod
     def apply_changes(self, changes: DataFrame, batch_id: int) -> None:
-        """Take the table's row changes of one batch into the job's stores."""
+        """Take the tables' row changes of one batch into the job's stores."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         reached = self.progress.read(batch_id).get("log_pos")
@@ -56,38 +81,60 @@ class ChangeLogJob(StreamJob):
             newest, *_ = self.together(
                 lambda: arrived.agg(F.max("log_pos")).first()[0],
                 lambda: self.names.write(batch_id, latest_per_key(maps, ["table_id"], "log_pos")),
-                lambda: self.apply_changes(row_changes(events, self.table_name), batch_id),
+                lambda: self.apply_changes(table_changes(events, self.tables), batch_id),
             )
         self.progress.write(batch_id, log_pos=reached if newest is None else newest)
 
 
-class WholeRowReplica(ChangeLogJob):
-    """A replica without a key, in which a delete removes the rows equal to it in every column."""
+class WholeRowReplicas(ChangeLogJob):
+    """Replicas without a key, in which a delete removes the rows equal to it in every declared column."""
 
-    def __init__(self, folder: Folder, table_name: str = ACCOUNT_TABLE):
-        super().__init__(folder, table_name)
-        schema = {**strings(*VALUES), "copies": "bigint"}
-        self.replica = KeyedStore(folder / "replica", schema, keys=VALUES, alive="copies > 0")
+    def __init__(self, folder: Folder, tables: Tables = ACCOUNTS):
+        super().__init__(folder, tables)
+        # The checksum keeps names that differ only in case apart on any file system.
+        self.replicas = {
+            name: KeyedStore(
+                folder / "replicas" / f"{zlib.crc32(name.encode()):08x}-{quote(name, safe='')}",
+                {"row": f"struct<{ddl(strings(*columns))}>", "copies": "bigint"},
+                keys=["row"],
+                alive="copies > 0",
+            )
+            for name, columns in tables.items()
+        }
 
     def apply_changes(self, changes: DataFrame, batch_id: int) -> None:
         with materialized(changes) as changes:
-            before = self.replica.read(batch_id, like=changes)
-            self.replica.upsert(batch_id, remaining_copies(changes, before))
+            self.together(*(partial(self._update, name, changes, batch_id) for name in self.tables))
+
+    def _update(self, name: str, changes: DataFrame, batch_id: int) -> None:
+        row, replica = F.struct(*as_text(self.tables[name])).alias("row"), self.replicas[name]
+        own = changes.where(F.col("table_name") == name).select("log_pos", "op", row)
+        replica.upsert(batch_id, remaining_copies(own, replica.read(batch_id, like=own), replica.keys))
+
+    def table(self, name: str) -> DataFrame:
+        """One replica: its declared columns, and the ``copies`` of each row."""
+        return self.replicas[name].read().select("row.*", "copies")
 
     def result(self) -> DataFrame:
-        return self.replica.read()
+        return union_all(
+            replica.read().select(F.lit(name).alias("table_name"), F.array("row.*").alias("row_values"), "copies")
+            for name, replica in self.replicas.items()
+        )
 
 
 class KeyedReplica(ChangeLogJob):
-    """A replica in which the last change of each key decides."""
-
-    def __init__(self, folder: Folder, keys: Sequence[str] = ACCOUNT_KEY, table_name: str = ACCOUNT_TABLE):
-        super().__init__(folder, table_name)
-        schema = {**strings(*VALUES), "last_pos": "bigint", "op": "string"}
+    """A replica of one table, in which the last change of each key decides."""
+
+    def __init__(self, folder: Folder, keys: Sequence[str] = ACCOUNT_KEY, tables: Tables = ACCOUNTS):
+        super().__init__(folder, tables)
+        if len(tables) != 1:
+            raise ValueError("a keyed replica follows exactly one table")
+        (self.columns,) = tables.values()
+        schema = {**strings(*self.columns), "last_pos": "bigint", "op": "string"}
         self.table = KeyedStore(folder / "table", schema, keys=keys, alive="op = 'insert'")
 
     def apply_changes(self, changes: DataFrame, batch_id: int) -> None:
-        last = last_changes(changes, self.table.keys)
+        last = last_changes(changes.select(*CHANGE_ORDER, *as_text(self.columns)), self.table.keys)
         self.table.upsert(batch_id, last.withColumnRenamed("log_pos", "last_pos"))
 
     def result(self) -> DataFrame:
@@ -96,8 +143,14 @@ class KeyedReplica(ChangeLogJob):
 
 def account_replica_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the account table to a target that has no key."""
-    job = WholeRowReplica(scratch_folder(spark, "replica"))
-    return replay_tables(job, data_dir)
+    job = WholeRowReplicas(scratch_folder(spark, "replica"))
+    replay_tables(job, data_dir)
+    return job.table(ACCOUNT_TABLE)
+
+
+def declared_tables_replica_stream(spark: SparkSession, data_dir: str, tables: Tables = ACCOUNT_FAMILY) -> DataFrame:
+    """Replicate several tables, each with its own columns, from one reading of the change log."""
+    return replay_tables(WholeRowReplicas(scratch_folder(spark, "replicas"), tables), data_dir)
 
 
 def account_upsert_stream(

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -67,6 +67,21 @@ class StreamJob(ABC):
         """Process everything that has arrived since the stored position, then stop."""
         self.start(*streams).awaitTermination()
 
+    @contextmanager
+    def running(self, *streams: DataFrame) -> Iterator[Callable[[], None]]:
+        """Keep one query running for the block, and give it a call that waits until no input is left."""
+        query = self.start(*streams, every="0 seconds")
+
+        def drain() -> None:
+            # The first wait may be ended by a look at the input that began before this call.
+            query.processAllAvailable()
+            query.processAllAvailable()
+
+        try:
+            yield drain
+        finally:
+            query.stop()
+
     def together(self, *steps: Callable) -> list:
         """Run independent steps of one batch side by side and return their results."""
         return concurrently(self.spark, steps)

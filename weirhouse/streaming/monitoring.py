@@ -6,8 +6,6 @@ state in a per-key stateful operator, which would put each of them through a sin
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +13,19 @@ from weirhouse.functions.dates import hour_label
 from weirhouse.functions.totals import totals
 from weirhouse.operators.frontier import frontier, side_by_side
 from weirhouse.operators.ordered import KeyOrder, running_max, running_sum
-from weirhouse.plans.feeds.monitoring import COUNTER_KEY, COUNTER_VALUES, counted_rows, reports
+from weirhouse.plans.feeds.monitoring import COUNTER_KEY, COUNTER_VALUES, POSITION, counted_rows, reports
 from weirhouse.sources.folders import Folder
 from weirhouse.sources.formats import JSON_LINES
 from weirhouse.sources.schemas import strings, union_all
 from weirhouse.sources.scratch import materialized, scratch_folder
+from weirhouse.sources.topics import Topic
 from weirhouse.streaming.job import ClosingJob, StreamJob
 from weirhouse.streaming.replay import replay_tables
-from weirhouse.streaming.stores import AppendLog, KeyedStore, Progress, Snapshot
+from weirhouse.streaming.stores import AppendLog, KeyedStore, Outbox, Snapshot
 
 COUNTER = {"dt": "date", **strings("kind", "id"), "total_num": "bigint"}
 COUNTER_UPDATE = {
+    "partition_no": "int",
     "msg_offset": "bigint",
     "row_no": "int",
     "dt": "date",
@@ -35,7 +35,6 @@ COUNTER_UPDATE = {
     "total_num": "bigint",
     "success_num": "bigint",
 }
-APP_DAY = {"dt": "date", "app_id": "string", "message_count": "bigint", "call_count": "bigint"}
 HOUR_TOTAL = {"partition_no": "int", "msg_hour": "string", "message_count": "bigint"}
 MERGED_HOUR = {"msg_hour": "string", "totals": "array<struct<partition_no int, message_count bigint>>"}
 
@@ -63,95 +62,46 @@ class MessageCounter(StreamJob):
 
 
 class KpiCounters(StreamJob):
-    """Emits, for every message, the day's counters of its app and interfaces after that message."""
+    """Emits, for every message, the day's counters of its app and interfaces after that message.
+
+    Args:
+        partitions: the number of partitions, if each has offsets of its own, as in Kafka. A batch is
+            then counted in order of time, partition and offset. By default offsets order the topic.
+        sink: a topic that the counters are also sent to.
+    """
 
     inputs = ("apm_topic",)
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, partitions: int | None = None, sink: Topic | None = None):
         super().__init__(folder)
-        self.counters = KeyedStore(folder / "counters", COUNTER, keys=COUNTER_KEY)
-        self.topic = AppendLog(folder / "updates", COUNTER_UPDATE, JSON_LINES)
+        self.order = list(POSITION) if partitions else ["msg_offset"]
+        self.counters = KeyedStore(folder / "counters", COUNTER, keys=COUNTER_KEY, day="dt")
+        self.topic = Outbox(folder / "updates", COUNTER_UPDATE, JSON_LINES, sink)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return counted_rows(reports(messages)).selectExpr("*", "1L AS total_num", "1L AS all_kind_num")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with materialized(batch) as batch:
+            stored = self.counters.read(batch_id, like=batch.select("dt"))
+            raised = union_all([batch, stored]).groupBy(*COUNTER_KEY).agg(*totals(["total_num", "all_kind_num"]))
             self.together(
-                lambda: self.topic.write(batch_id, self._running(batch, batch_id)),
-                lambda: self.counters.add(batch_id, batch),
+                lambda: self.topic.write(batch_id, self._running(batch, stored)),
+                lambda: self.counters.upsert(batch_id, raised.where("all_kind_num > 0")),
             )
 
-    def _running(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        # Stored counts join the batch as rows without an offset, which sort before all others.
-        per_id = self.counters.read(batch_id, like=batch)
-        per_kind = (
-            self.counters.read(batch_id, like=batch.select("dt"))
-            .groupBy("dt", "kind")
-            .agg(F.sum("total_num").alias("all_kind_num"))
-        )
-        rows = union_all([batch, per_id, per_kind])
+    def _running(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
+        # Stored counts join the batch as rows without a position, which sort before all others.
+        rows = union_all([batch, stored.withColumn("all_kind_num", F.col("total_num"))])
         for counter, keys in (("total_num", COUNTER_KEY), ("all_kind_num", ["dt", "kind"])):
-            order = KeyOrder.sliced(batch, keys, ["msg_offset"])
-            rows = order.scan(rows, **{counter: running_sum(F.zeroifnull(counter))})
+            rows = KeyOrder.sliced(batch, keys, self.order).scan(rows, **{counter: running_sum(F.col(counter))})
         emitted = rows.where("msg_offset IS NOT NULL")
-        return emitted.selectExpr("msg_offset", "row_no", *COUNTER_KEY, *COUNTER_VALUES)
+        return emitted.selectExpr("partition_no", "msg_offset", "row_no", *COUNTER_KEY, *COUNTER_VALUES)
 
     def result(self) -> DataFrame:
         return self.topic.read()
 
 
-class ClosedDays(StreamJob):
-    """Emits a day's app counters once, at the first message that is ``lateness`` past its end.
-
-    Spark's watermark moves only between batches, which would make lateness depend on their size.
-    Here it moves at the exact offset of the message that closes a day.
-    """
-
-    inputs = ("apm_topic",)
-
-    def __init__(self, folder: Folder, lateness: timedelta = timedelta(hours=2)):
-        super().__init__(folder)
-        if lateness < timedelta(0):
-            raise ValueError("the lateness cannot be negative")
-        self.lateness = lateness
-        self.closed = AppendLog(folder / "closed", APP_DAY)
-        self.open = Snapshot(folder / "open", APP_DAY)
-        self.late = AppendLog(folder / "late", {"msg_offset": "bigint", "msg_ts": "timestamp_ntz", **APP_DAY})
-        self.progress = Progress(folder / "progress")
-
-    def transform(self, messages: DataFrame) -> DataFrame:
-        closes = f"date(msg_ts - INTERVAL {self.lateness.total_seconds():f} SECONDS) - 1 AS closes"
-        counts = ["1 AS message_count", "size(calls) AS call_count"]
-        return reports(messages).selectExpr("msg_offset", "msg_ts", "dt", "app_id", *counts, closes)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        closed = date.fromisoformat(self.progress.read(batch_id).get("closed", date.min.isoformat()))
-        with materialized(batch) as batch:
-            # One row per calendar day: the first message that would close it.
-            closers = batch.groupBy("closes").agg(F.min("msg_offset").alias("offset")).collect()
-            steps = [f"dt <= DATE'{closed}'"]
-            for day, offset in sorted(closers, key=lambda closer: closer.offset):
-                if day > closed:
-                    closed = day
-                    steps.append(f"dt <= DATE'{day}' AND msg_offset > {offset}")
-            late = F.expr(f"array_contains(array({', '.join(steps)}), true)")
-            counts = (
-                union_all([batch.where(~late), self.open.read(batch_id)])
-                .groupBy("dt", "app_id")
-                .agg(*totals(["message_count", "call_count"]))
-            )
-            self.together(
-                lambda: self.late.write(batch_id, batch.where(late)),
-                lambda: self.closed.write(batch_id, counts.where(F.col("dt") <= closed)),
-                lambda: self.open.write(batch_id, counts.where(F.col("dt") > closed)),
-            )
-        self.progress.write(batch_id, closed=closed.isoformat())
-
-    def result(self) -> DataFrame:
-        return self.closed.read()
-
-
 class HourlyFrontier(ClosingJob):
     """Emits an hour's message counts of all partitions together, once the slowest is past it.
 
@@ -216,14 +166,7 @@ def message_counter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_counter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the live dashboard: running daily counters per app and interface after each report."""
-    return replay_tables(KpiCounters(scratch_folder(spark, "kpi")), data_dir)
-
-
-def kpi_closed_days_stream(
-    spark: SparkSession, data_dir: str, lateness: timedelta = timedelta(hours=2)
-) -> DataFrame:
-    """Publish final daily counters per app, setting aside reports that come after the close."""
-    return replay_tables(ClosedDays(scratch_folder(spark, "closed-days"), lateness), data_dir)
+    return replay_tables(KpiCounters(scratch_folder(spark, "kpi")), data_dir).drop("partition_no")
 
 
 def frontier_merge_stream(spark: SparkSession, data_dir: str, streams: int = 4) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.totals import totals
-from weirhouse.operators.lookup import lookup, matching
+from weirhouse.operators.lookup import lookup
 from weirhouse.operators.ordered import KeyOrder, following, number_runs
 from weirhouse.plans.purchases.items import AMOUNTS, ITEM_KEY, MONEY, winning_lines
 from weirhouse.plans.warehouse.conformed import with_role_keys
@@ -18,7 +18,7 @@ from weirhouse.sources.schemas import strings, union_all
 from weirhouse.sources.scratch import materialize, materialized, scratch_folder
 from weirhouse.streaming.job import ClosingJob, StreamJob
 from weirhouse.streaming.replay import Archive, replay, replay_tables
-from weirhouse.streaming.stores import AppendLog, KeyedStore, Progress, Snapshot
+from weirhouse.streaming.stores import AppendLog, KeyedStore, Progress
 
 RUN = {
     "user_id": "string",
@@ -90,7 +90,7 @@ class CategoryRevenue(StreamJob):
         )
         item = {**strings(*ITEM_KEY), **CATEGORY_DAY, "line_seq": "bigint", **CONTRIBUTION}
         self.items = KeyedStore(folder / "items", item, keys=ITEM_KEY, day="dw_dt")
-        self.totals = KeyedStore(folder / "totals", CATEGORY_DAY | CONTRIBUTION, keys=list(CATEGORY_DAY))
+        self.totals = KeyedStore(folder / "totals", CATEGORY_DAY | CONTRIBUTION, keys=list(CATEGORY_DAY), day="dw_dt")
 
     def transform(self, lines: DataFrame) -> DataFrame:
         amounts = ["1 AS item_cnt", "quantity", f"{AMOUNTS['revenue']} AS revenue"]
@@ -118,31 +118,21 @@ class CategoryRevenue(StreamJob):
 class SalesAndStock(StreamJob):
     """Joins order lines and stock counts in full, publishing a day once both streams have reached it.
 
-    Grouping the union of the two streams gives a full join that updates its rows, and holds one
-    row of state per key where a stream-stream join would hold every line.
+    Grouping the union of the two streams with the stored rows that they touch gives a full join
+    that updates its rows. The table is the only state: one row per key, where a stream-stream join
+    would hold every line. Days past the frontier wait in it, unseen by :meth:`result`.
     """
 
     inputs = ("stg_order", "stg_inventory")
-    output_mode = "update"
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.table = KeyedStore(folder / "table", SALES_AND_STOCK, keys=list(SHELF_DAY))
-        self.held = Snapshot(folder / "held", SALES_AND_STOCK)
+        self.table = KeyedStore(folder / "table", SALES_AND_STOCK, keys=list(SHELF_DAY), day="dw_dt")
         self.progress = Progress(folder / "progress")
 
     def transform(self, order_lines: DataFrame, stock_lines: DataFrame) -> DataFrame:
-        sales = ORDERS.audited(order_lines).where("warehouse_id IS NOT NULL")
-        counts = INVENTORY.audited(stock_lines).select(*SHELF_DAY, "stock", "line_seq")
-        return (
-            union_all([sales.selectExpr(*SHELF_DAY, "1 AS order_lines"), counts])
-            .groupBy(*SHELF_DAY)
-            .agg(
-                F.sum("order_lines").alias("order_lines"),
-                F.max_by("stock", "line_seq").alias("stock"),
-                F.max("line_seq").alias("stock_seq"),
-            )
-        )
+        sales = ORDERS.audited(order_lines).where("warehouse_id IS NOT NULL").selectExpr(*SHELF_DAY, "1L AS order_lines")
+        return union_all([sales, INVENTORY.audited(stock_lines).selectExpr(*SHELF_DAY, "stock", "line_seq AS stock_seq")])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with materialized(batch) as batch:
@@ -152,16 +142,18 @@ class SalesAndStock(StreamJob):
             ).first()
             before = self.progress.read(batch_id)
             reached = {side: max(day or "", before.get(side, "")) for side, day in latest.asDict().items()}
-            released = F.col("dw_dt").cast("string") <= min(reached.values())
-            rows = batch.unionByName(matching(self.held.read(batch_id), batch, list(SHELF_DAY), "anti"))
-            self.together(
-                lambda: self.table.upsert(batch_id, rows.where(released)),
-                lambda: self.held.write(batch_id, rows.where(~released)),
+            self.progress.write(batch_id, **reached)
+            merged = batch.unionByName(self.table.read(batch_id, like=batch)).groupBy(*SHELF_DAY).agg(
+                F.sum("order_lines").alias("order_lines"),
+                F.max_by("stock", "stock_seq").alias("stock"),
+                F.max("stock_seq").alias("stock_seq"),
             )
-        self.progress.write(batch_id, **reached)
+            self.table.upsert(batch_id, merged)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        batches = self.table.batch_count()
+        reached = F.lit(min(self.progress.read(batches).values(), default="")).try_cast("date")
+        return self.table.read(batches).where(F.col("dw_dt") <= reached)
 
 
 def run_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:

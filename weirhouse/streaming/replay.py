@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import zip_longest
@@ -16,9 +17,9 @@ from weirhouse.sources.tables import read_table, spread
 from weirhouse.sources.topics import FolderTopic
 from weirhouse.streaming.job import ClosingJob, StreamJob
 
-# Session setting: the number of batches that an archive is replayed in.
-BATCHES_SETTING = "spark.weirhouse.replayBatches"
-DEFAULT_BATCHES = 3
+# Session settings: the rows of a replayed batch, and the fewest batches that an archive is cut into.
+BATCH_ROWS_SETTING, DEFAULT_BATCH_ROWS = "spark.weirhouse.replayBatchRows", 50_000_000
+BATCHES_SETTING, DEFAULT_BATCHES = "spark.weirhouse.replayBatches", 3
 OPEN_FILES = 4
 
 # The column that gives each archived table's order of arrival.
@@ -34,14 +35,22 @@ POSITIONS = {
 }
 
 
+def range_ends(rows: DataFrame, position: str, batches: int | None = None) -> list[float]:
+    """The last positions of all but the last of so many even ranges; by default as the session sizes them."""
+    if batches is None:
+        setting = rows.sparkSession.conf.get
+        by_size = math.ceil(rows.count() / int(setting(BATCH_ROWS_SETTING, str(DEFAULT_BATCH_ROWS))))
+        batches = max(by_size, int(setting(BATCHES_SETTING, str(DEFAULT_BATCHES))))
+    shares = [n / batches for n in range(1, batches)]
+    return rows.approxQuantile(position, shares, 0.1 / batches) if shares else []
+
+
 class Archive:
     """Unchanged rows, cut into consecutive ranges of a position and delivered range by range."""
 
     def __init__(self, rows: DataFrame, position: str, batches: int | None = None):
         spark = rows.sparkSession
-        batches = batches or int(spark.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))
-        shares = [n / batches for n in range(1, batches)]
-        cuts = rows.approxQuantile(position, shares, 0.1 / batches) if shares else []
+        cuts = range_ends(rows, position, batches)
         passed = f"filter(array({', '.join(f'{cut!r}D' for cut in cuts)}), cut -> cut < {position})"
         folder = scratch_folder(spark, "replay")
         self._waiting = folder / "waiting"
@@ -65,13 +74,10 @@ class Archive:
 
 
 def replay(job: StreamJob, *archives: Archive) -> DataFrame:
-    """Run the job over whole archives and return its result.
-
-    The job is started from its checkpoint after each delivery, as a scheduled run would be.
-    """
-    streams = [archive.topic.stream() for archive in archives]
-    for _ in zip_longest(*(archive.deliveries() for archive in archives)):
-        job.catch_up(*streams)
+    """Run the job over whole archives, one delivery after another, and return its result."""
+    with job.running(*(archive.topic.stream() for archive in archives)) as drain:
+        for _ in zip_longest(*(archive.deliveries() for archive in archives)):
+            drain()
     if isinstance(job, ClosingJob):
         job.finish()
     return job.result()

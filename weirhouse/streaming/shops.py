@@ -22,6 +22,8 @@ STORED_SHOP = {"shop_id": "bigint", **strings("store_key", "store_value"), "requ
 class ShopEnrichment(StreamJob):
     """Stores the answer for each id, drops unknown ids and records those that fail."""
 
+    inputs = ("shop_responses",)
+
     def __init__(self, folder: Folder, lookup: Lookup):
         super().__init__(folder)
         self.lookup = lookup

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.totals import totals
@@ -22,9 +22,13 @@ from weirhouse.operators.lookup import matching
 from weirhouse.sources.folders import Folder
 from weirhouse.sources.formats import PARQUET, FileFormat
 from weirhouse.sources.schemas import Schema, conform, empty
-from weirhouse.sources.topics import FolderTopic
+from weirhouse.sources.topics import FolderTopic, Topic
 
 BATCH = "batch_id"
+# The hash of a stored row's key, and the most keys that a lookup hands to the scan one by one.
+SLOT = "_slot"
+MAX_PUSHED_KEYS = 1_000
+PAGE_ROWS = 4_096
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,7 @@ class BatchFolders:
             rows.write.format("noop").mode("append").save()
             return
         draft = self.folder / "_drafts" / uuid.uuid4().hex
-        self.format.write(conform(rows, self.schema), draft.path)
+        self._write_files(conform(rows, self.schema), draft)
         draft.move_to(self._batch(batch_id))
 
     def has(self, batch_id: int | str) -> bool:
@@ -54,11 +58,14 @@ class BatchFolders:
         numbers = [name.removeprefix(f"{BATCH}=") for name in self.folder.names()]
         return max((int(number) + 1 for number in numbers if number.isdigit()), default=0)
 
+    def _write_files(self, rows: DataFrame, target: Folder) -> None:
+        self.format.write(rows, target.path)
+
     def _batch(self, batch_id: int | str) -> Folder:
         return self.folder / f"{BATCH}={batch_id}"
 
-    def _read(self, batch_ids: Sequence[int]) -> DataFrame:
-        schema = {**self.schema, BATCH: "bigint"}
+    def _read(self, batch_ids: Sequence[int], **extra: str) -> DataFrame:
+        schema = {**self.schema, **extra, BATCH: "bigint"}
         if not batch_ids:
             return empty(self.folder.spark, schema)
         paths = [self._batch(batch_id).path for batch_id in batch_ids]
@@ -80,6 +87,25 @@ class AppendLog(BatchFolders):
         return FolderTopic(self.folder, self.schema, self.format)
 
 
+@dataclass(frozen=True)
+class Outbox(AppendLog):
+    """A job's output, which is also sent to a ``sink`` if there is one.
+
+    A batch is stored before it is sent, so what a retry sends is the same. A folder gets each batch
+    exactly once; Kafka gets one again if the job stops between sending it and noting that.
+    """
+
+    sink: Topic | None = None
+
+    def write(self, batch_id: int | str, rows: DataFrame) -> None:
+        super().write(batch_id, rows)
+        sent = self.folder / "_sent" / str(batch_id)
+        if self.sink and not sent.exists():
+            stored = self.format.read(self.folder.spark, self._batch(batch_id).path, self.schema)
+            self.sink.send(stored, f"{uuid.uuid5(uuid.NAMESPACE_URL, self.folder.uri)}-{batch_id}")
+            sent.create()
+
+
 class Snapshot(BatchFolders):
     """State that stays small enough for every batch to write all of it."""
 
@@ -97,11 +123,13 @@ class KeyedStore(BatchFolders):
     batch also takes in the 15 before it, every 256th the 255 before it, and so on. A read thus
     opens few folders, and a row is rewritten only a few times however long the job runs.
 
+    Files are sorted by day and by a hash of the key. Looking up a batch skips the days that it does
+    not touch and, if it has few keys, all Parquet pages but the ones that may hold them.
+
     Attributes:
         keys: the columns that name a row.
         alive: rows that fail this condition stand for deleted keys.
-        day: a never-null date among the keys. Files are sorted by it, so that looking up a batch
-            skips the days that the batch does not touch.
+        day: a never-null date among the keys, if they have one.
     """
 
     keys: Sequence[str]
@@ -119,7 +147,7 @@ class KeyedStore(BatchFolders):
         With ``like``, only the rows that match one of its rows on the key columns that it has.
         """
         batch_ids = self._folders(0, self.batch_count() if before is None else before)
-        rows = self._read(batch_ids)
+        rows = self._read(batch_ids, **{SLOT: "int"})
         if like is not None and batch_ids:
             rows = self._matching(rows, like)
         if len(batch_ids) > 1:
@@ -134,7 +162,7 @@ class KeyedStore(BatchFolders):
             rows = latest_per_key(both, self.keys, BATCH)
         if first == 0:
             rows = rows.where(self.alive)
-        self.write(batch_id, rows.sortWithinPartitions(self.day) if self.day else rows)
+        self.write(batch_id, rows)
 
     def add(self, batch_id: int, increments: DataFrame) -> None:
         """Raise every column besides the keys by the sum of its increments."""
@@ -142,11 +170,32 @@ class KeyedStore(BatchFolders):
         amounts = [name for name in self.schema if name not in self.keys]
         self.upsert(batch_id, both.groupBy(*self.keys).agg(*totals(amounts)))
 
+    def superseded(self) -> list[Folder]:
+        """The batch folders that neither a read nor a replay of the last batch opens; they may be expired."""
+        end = self.batch_count()
+        needed = {*self._folders(0, end), *self._folders(0, end - 1)}
+        return [self._batch(batch_id) for batch_id in range(end) if batch_id not in needed and self.has(batch_id)]
+
+    @property
+    def _slot(self) -> Column:
+        return F.hash(*(F.col(key).cast(self.schema[key]) for key in self.keys))
+
+    def _write_files(self, rows: DataFrame, target: Folder) -> None:
+        ordered = rows.withColumn(SLOT, self._slot).sortWithinPartitions(*filter(None, [self.day, SLOT]))
+        self.format.using(**{"parquet.page.row.count.limit": PAGE_ROWS}).write(ordered, target.path)
+
     def _matching(self, rows: DataFrame, like: DataFrame) -> DataFrame:
-        if self.day in like.columns:
-            days = [row[0] for row in like.select(self.day).distinct().collect()]
+        keys = [key for key in self.keys if key in like.columns]
+        days = F.collect_set(self.day) if self.day in keys else F.lit(None)
+        key_count = F.approx_count_distinct(self._slot) if len(keys) == len(self.keys) else F.lit(None)
+        days, key_count = like.agg(days, key_count).first()
+        if days is not None:
             rows = rows.where(F.col(self.day).isin(days))
-        return matching(rows, like, [key for key in self.keys if key in like.columns])
+        if key_count is not None and key_count <= MAX_PUSHED_KEYS:
+            # Parquet prunes pages by each of several equalities, but by an IN list only as one range.
+            slots = like.select(self._slot).distinct().collect()
+            rows = rows.where(" OR ".join(f"{SLOT} = {slot}" for slot, in slots) or "false")
+        return matching(rows, like, keys)
 
     def _first_held_by(self, batch_id: int) -> int:
         """The earliest batch whose changes the folder of this batch holds."""
