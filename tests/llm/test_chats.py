@@ -20,7 +20,8 @@ def turns(spark, rows):
 @pytest.mark.parametrize("session", ["spark", "strained"])
 def test_exactly_the_maximal_conversations_are_rendered(request, session):
     rng = random.Random(1)
-    logs = [[(rng.choice(["user", "assistant"]), rng.choice("ab")) for _ in range(rng.randint(1, 5))] for _ in range(150)]
+    said = [(role, text) for role in ("user", "assistant") for text in "ab"]
+    logs = [rng.choices(said, k=rng.randint(1, 5)) for _ in range(150)]
     runaway = [("user", str(number)) for number in range(250)]
     logs += [runaway[:200], runaway, runaway[:199] + runaway[200:]]
     rows = [(conv_id, 3 * place + conv_id, *turn) for conv_id, log in enumerate(logs) for place, turn in enumerate(log)]

@@ -15,7 +15,8 @@ QUESTION = (
 )
 ITEM = QUESTION.format("Mira", 12, "km", "Otto", "Mira", 20, "minutes", "Otto", "Otto", "Mira", "she")
 SHORT_ITEM = "why do wet roads look darker"
-ITEMS = [(1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, "yes or no"), (4, None), (None, ""), (5, "1, 2 m 3 m 4 m 5 m 6 m 7 m")]
+FIGURES = "1, 2 m 3 m 4 m 5 m 6 m 7 m"
+ITEMS = [(1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, "yes or no"), (4, None), (None, ""), (5, FIGURES)]
 
 
 def benchmark(spark, items=ITEMS):

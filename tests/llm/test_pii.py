@@ -42,12 +42,12 @@ def base_report(doc_id, text):
 
 def found(spark, *texts):
     rows = find_personal_data(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
-    return [[(span.kind, text[span.start : span.end], span.score) for span in row.spans] for text, row in zip(texts, rows)]
+    return [[(kind, texts[doc_id][start:end], score) for kind, start, end, score in spans] for doc_id, spans in rows]
 
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark, tmp_path):
     rng = random.Random(1)
-    parts = "a", "_", "@", "b.c", "@d.e", ".", "-", " ", "+", "(", "7", "0255.", "256.", "1.2", "😀", "٣", "4111111111111111"
+    parts = *"a_@.- +(7😀٣", "b.c", "@d.e", "0255.", "256.", "1.2", "4111111111111111"
     rows = [(number, "".join(rng.choices(parts, k=40))) for number in range(2000)]
     rows += [(2000, "a@b.c_d@e.f 1.2.3.4.5.6.7.8 999.1.1.1.1 +1 (202) 555-0100"), *ODD_ROWS]
     data_dir = stored(tmp_path, documents=with_columns(documents(spark, rows), "spans kind"))

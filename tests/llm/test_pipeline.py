@@ -9,7 +9,8 @@ from weirhouse.llm.tables import word_tokenizer
 from weirhouse.sources.schemas import literal_table, strings
 from weirhouse.sources.scratch import materialize
 
-DOCUMENT = {"doc_id": "bigint", **strings("text", "lang", "source"), "n_chars": "bigint", **strings("score", "text_hash")}
+CLASHING = strings("score", "text_hash")
+DOCUMENT = {"doc_id": "bigint", **strings("text", "lang", "source"), "n_chars": "bigint", **CLASHING}
 
 
 def document(doc_id, text):

@@ -51,7 +51,8 @@ def test_the_sample_corpus_equals_remembering_every_window(spark, sample_dir):
 
 def test_spans_are_maximal_and_case_matters(spark):
     rows = [(1, "a b c d e"), (2, "x a b c d e y c d e a b c z A b c")]
-    assert repeated_spans(documents(spark, rows), window=3).select("doc_id", "spans").collect() == [(2, [(1, 6), (7, 13)])]
+    found = repeated_spans(documents(spark, rows), window=3)
+    assert found.select("doc_id", "spans").collect() == [(2, [(1, 6), (7, 13)])]
 
 
 def test_odd_rows_keep_their_words(spark):

@@ -18,8 +18,8 @@ LABEL = {"doc_id": "bigint", "toxic": "int"}
 SLURS = [f"grunk{ending}" for ending in ("a", "el", "ish", "or", "ul")]
 
 
-def texts(rng, count, abuse=(), uses=3):
-    return [" ".join(prose(rng, rng.randint(30, 120)) + (rng.choices(abuse, k=uses) if abuse else [])) for _ in range(count)]
+def texts(rng, count, abuse=()):
+    return [" ".join(prose(rng, rng.randint(30, 120)) + rng.choices(abuse, k=3 if abuse else 0)) for _ in range(count)]
 
 
 def held_out(doc_id):
@@ -29,7 +29,8 @@ def held_out(doc_id):
 def test_the_label_model_recovers_accuracies_and_discounts_an_echo():
     rng = np.random.default_rng(1)
     toxic = rng.random(50_000) < 0.2
-    votes = rng.random((len(toxic), 5)) < np.where(toxic[:, None], [0.9, 0.8, 0.7, 0.6, 0.5], [0.02, 0.05, 0.02, 0.05, 0.1])
+    rates = np.where(toxic[:, None], [0.9, 0.8, 0.7, 0.6, 0.5], [0.02, 0.05, 0.02, 0.05, 0.1])
+    votes = rng.random(rates.shape) < rates
     votes = np.column_stack([votes, votes[:, 4]])
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     model = LabelModel.fit(patterns, np.full(len(patterns), np.nan), counts)
@@ -69,16 +70,17 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
 
     def scores(name, flipped):
         labels = [(doc_id, int((doc_id < 40) != (flipped and held_out(doc_id)))) for doc_id in range(300)]
-        return toxicity_scores(spark, stored(tmp_path / name, documents=docs, labels=literal_table(spark, labels, LABEL)))
+        data_dir = stored(tmp_path / name, documents=docs, labels=literal_table(spark, labels, LABEL))
+        return toxicity_scores(spark, data_dir)
 
     assert_rows(scores("true", False), scores("flipped", True))
 
 
 def test_held_out_documents_of_the_sample_are_classified_well(spark, sample_dir):
     scored = {row.doc_id: row for row in toxicity_scores(spark, sample_dir).collect()}
-    assert all(row.held_out == held_out(doc_id) and row.predicted == (row.score >= 0.7) for doc_id, row in scored.items())
+    assert all((row.held_out, row.predicted) == (held_out(row.doc_id), row.score >= 0.7) for row in scored.values())
     labelled = [row for row in source_rows(sample_dir, "labels") if held_out(row["doc_id"])]
-    flagged = {toxic: [scored[row["doc_id"]].predicted for row in labelled if row["toxic"] == toxic] for toxic in (0, 1)}
+    flagged = [[scored[row["doc_id"]].predicted for row in labelled if row["toxic"] == toxic] for toxic in (0, 1)]
     assert np.mean(flagged[1]) >= 0.8 and np.mean(flagged[0]) <= 0.02
 
 

@@ -69,7 +69,8 @@ class LabelModel:
         correlations = scatter / np.sqrt(np.outer(scatter.diagonal(), scatter.diagonal()))
         parents = _spanning_forest(np.abs(correlations), min_correlation)
         given = [_parent_votes(votes, parents) == vote for vote in (0, 1)]
-        rates = [(weights @ (votes & rows) + PRIOR_STRENGTH * firing) / (weights @ rows + PRIOR_STRENGTH) for rows in given]
+        believed = PRIOR_STRENGTH * firing
+        rates = [(weights @ (votes & rows) + believed) / (weights @ rows + PRIOR_STRENGTH) for rows in given]
         accuracies = shares[0] * (1 - firing[0]) + shares[1] * firing[1]
         return cls(shares, accuracies, correlations, parents, np.clip(rates, 1e-12, 1 - 1e-12))
 
