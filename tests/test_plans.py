@@ -70,7 +70,10 @@ def test_order_features_shuffle_by_user_four_times(strained, awkward_dir):
 
 @pytest.mark.parametrize(
     ("name", "pushed"),
-    [("sample_category_features", r"GreaterThanOrEqual\(pay_dt,2015"), ("account_row_changes", r"(In|EqualTo)\(table_id")],
+    [
+        ("sample_category_features", r"GreaterThanOrEqual\(pay_dt,2015"),
+        ("account_row_changes", r"(In|EqualTo)\(table_id"),
+    ],
 )
 def test_the_filter_reaches_the_scan(spark, awkward_dir, name, pushed):
     session = session_with(spark, {"spark.sql.maxMetadataStringLength": "9000"})

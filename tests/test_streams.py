@@ -226,7 +226,8 @@ def test_tables_are_replicated_with_any_columns(spark, folder):
     ]
     log = literal_table(spark, events, accounts.change_log_schema(tables))
     job = accounts.WholeRowReplicas(folder, tables)
-    assert_rows(replay(job, Archive(log, "log_pos", 2)), [("a", ["1.00", "2016-01-02T03:04:05"], 2), ("A", ["{0, 2}"], 1)])
+    expected = [("a", ["1.00", "2016-01-02T03:04:05"], 2), ("A", ["{0, 2}"], 1)]
+    assert_rows(replay(job, Archive(log, "log_pos", 2)), expected)
     assert job.table("a").columns == ["op", "seen at.", "copies"]
 
 
@@ -239,7 +240,8 @@ def test_the_reading_chain_accounts_for_every_line_across_stops_and_a_truncation
     log = host / "readtime_2016060100.log"
 
     def chain():
-        return ReadingChain(folder / "job", folder / "logs", topic=FolderTopic(folder / "topic", logs.SHIPPED_LINE), batch_bytes=100)
+        topic = FolderTopic(folder / "topic", logs.SHIPPED_LINE)
+        return ReadingChain(folder / "job", folder / "logs", topic=topic, batch_bytes=100)
 
     log.write_text(first * 2 + "\n" + second[:9])
     with pytest.raises(StreamingQueryException), stopping(FolderTopic, "send", on_call=2):

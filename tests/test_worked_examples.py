@@ -59,7 +59,7 @@ TABLES = {
         product(7, "tea", "drinks", "black"),
         product(8, "jam", None, "spreads"),
     ],
-    "stg_show": [{"load_ts": datetime(2016, 1, 1), "show_id": name, "show_name": name.upper()} for name in ("s2", "s1")],
+    "stg_show": [{"load_ts": datetime(2016, 1, 1), "show_id": f"s{n}", "show_name": f"S{n}"} for n in (2, 1)],
     "stg_event": [
         {"event_id": event_id, "type_name": "t", "event_name": name, "create_dt": "2016-01-01"}
         for event_id, name in (("sale", "old name"), ("sale", "new name"), ("flop", None))
@@ -140,8 +140,14 @@ def test_an_update_of_an_unseen_row_leaves_a_stale_one(report):
 
 
 def test_a_version_lasts_until_the_next_change_of_its_account(report):
-    versions = report("account_version_history").select("openid", "version_no", "city", "valid_from_pos", "valid_to_pos")
-    expected = [("ann", 1, "Oslo", 1, 2), ("ann", 2, "Rome", 2, 5), ("bob", 1, "Bern", 3, 4), ("bob", 2, "Riga", 4, None)]
+    columns = "openid", "version_no", "city", "valid_from_pos", "valid_to_pos"
+    versions = report("account_version_history").select(*columns)
+    expected = [
+        ("ann", 1, "Oslo", 1, 2),
+        ("ann", 2, "Rome", 2, 5),
+        ("bob", 1, "Bern", 3, 4),
+        ("bob", 2, "Riga", 4, None),
+    ]
     assert_rows(versions, expected)
 
 

@@ -101,13 +101,12 @@ def sessions(log: DataFrame, pause: timedelta = timedelta(minutes=30)) -> DataFr
     millis = pause // timedelta(milliseconds=1)
     if millis < 1:
         raise ValueError("the pause must be at least a millisecond")
-    sent = {"at": query_value(_query_string(), "readingTime").try_cast("bigint"), "book": query_value(_query_string(), "bookId")}
+    at = query_value(_query_string(), "readingTime").try_cast("bigint")
+    sent = {"start_ms": at, "end_ms": at, "book": query_value(_query_string(), "bookId")}
     lines = readings(log).where("reason IS NULL").withColumns(sent).select(*LINE_KEY, "user_id", "read_time", *sent)
-    per_book = lines.distinct().groupBy("user_id", F.expr(f"at div {millis}").alias("stretch"), "book").agg(
-        F.min("at").alias("start_ms"), F.max("at").alias("end_ms"), F.count("*").alias("line_count"), *totals(["read_time"])
-    )
-    per_book = materialize(per_book, "stretches")
     extent = F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")
+    by_book = lines.distinct().groupBy("user_id", F.expr(f"start_ms div {millis}").alias("stretch"), "book")
+    per_book = materialize(by_book.agg(*extent, F.count("*").alias("line_count"), *totals(["read_time"])), "stretches")
     in_time = Window.partitionBy("user_id").orderBy("stretch")
     numbered = (
         per_book.groupBy("user_id", "stretch")

@@ -37,7 +37,9 @@ def categories_as_sold(lines: DataFrame, products: DataFrame, versions: DataFram
     """
     version = F.struct("version_no", "valid_from_dt", *CATEGORY_LEVELS)
     listed = versions.groupBy("barcode").agg(F.sort_array(F.collect_list(version), asc=False).alias("versions"))
-    known = products.join(listed, "barcode").selectExpr("barcode AS product_dw_src_id", "dw_id AS product_dw_id", "versions")
+    known = products.join(listed, "barcode").selectExpr(
+        "barcode AS product_dw_src_id", "dw_id AS product_dw_id", "versions"
+    )
     key = ["product_dw_src_id"]
     items = lookup(winning_lines(lines), known, key, "inner", "line_seq", hot_keys(lines, key)[key[0]])
     unchanged = " AND ".join(f"sold.{level} = versions[0].{level}" for level in CATEGORY_LEVELS)

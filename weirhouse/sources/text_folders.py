@@ -40,7 +40,7 @@ def write_by_text(
             for (name, text), depth in zip(escaped.items(), found)
             for n in range(depth)
         }
-        placed = rows.where(depths == F.lit(found)).select(*record, *(text.alias(name) for name, text in pieces.items()))
+        placed = rows.where(depths == F.lit(found)).withColumns(pieces).select(*record, *pieces)
         files.using(partitionOverwriteMode="dynamic").write(placed, target.path, list(pieces), mode="overwrite")
 
 

@@ -27,7 +27,13 @@ from weirhouse.streaming.reading_chain import ReadingChain
 
 TAIL_SCHEME = "tail:"
 # The option that gives each setting, where the two are named differently.
-OPTIONS = {"products": "warehouse", "keys": "key", "tables": "table", "remember_for": "remember-for", "files": "template"}
+OPTIONS = {
+    "products": "warehouse",
+    "keys": "key",
+    "tables": "table",
+    "remember_for": "remember-for",
+    "files": "template",
+}
 
 
 def add_job_arguments(parser: ArgumentParser) -> None:
@@ -35,7 +41,7 @@ def add_job_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("job", choices=STREAM_JOBS)
     parser.add_argument("folder", help="where the job keeps its state and output; it resumes from there")
     parser.add_argument("inputs", nargs="+", help="Parquet folder, kafka://servers/topic or tail:folder")
-    parser.add_argument("--batch-size", type=int, help="the most files, messages or bytes that a batch takes of an input")
+    parser.add_argument("--batch-size", type=int, help="the most files, messages or bytes per batch and input")
     ending = parser.add_mutually_exclusive_group()
     ending.add_argument("--every", help="keep running at an interval such as '30 seconds'")
     ending.add_argument("--finish", action="store_true", help="the input has ended: emit what is held")
@@ -45,7 +51,7 @@ def add_job_arguments(parser: ArgumentParser) -> None:
     some.add_argument("--partitions", type=int, help="the number of partitions, if each has offsets of its own")
     some.add_argument("--lateness", type=_minutes, metavar="MINUTES", help="how long a day stays open after its end")
     some.add_argument("--remember-for", help="how long a line may take to come again, such as '7 days'")
-    some.add_argument("--table", action="append", type=_table, metavar="NAME=COLUMN:TYPE,...", help="a table to replicate")
+    some.add_argument("--table", action="append", type=_table, help="a table to replicate, as name=column:type,...")
     some.add_argument("--key", action="append", metavar="COLUMN", help="a key column of the replicated table")
     some.add_argument("--lookup", metavar="MODULE:FUNCTION", help="takes a shop id and returns a status and a body")
     some.add_argument("--warehouse", help="the warehouse whose products the job looks up")
@@ -78,7 +84,8 @@ def run_job(spark: SparkSession, args: Namespace) -> DataFrame:
 def run_chain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring the reading-time chain up to date and return its account."""
     topic = args.topic and open_topic(spark, args.topic, SHIPPED_LINE)
-    return ReadingChain(Folder(spark, args.folder), Folder(spark, args.logs), _files(args), topic, args.batch_size).run()
+    folder, logs = Folder(spark, args.folder), Folder(spark, args.logs)
+    return ReadingChain(folder, logs, _files(args), topic, args.batch_size).run()
 
 
 def _job(spark: SparkSession, args: Namespace) -> StreamJob:
@@ -125,7 +132,7 @@ def _add_file_arguments(parser: ArgumentParser) -> None:
     files.add_argument("--template", default=LOG_FILES.template, help="their name, such as %(default)s")
     files.add_argument("--start", type=datetime.fromisoformat, default=LOG_FILES.start, help="the time of the first")
     files.add_argument("--end", type=datetime.fromisoformat, help="the time of the first that is left out")
-    files.add_argument("--period", type=_minutes, default=LOG_FILES.period, metavar="MINUTES", help="the time between two")
+    files.add_argument("--period", type=_minutes, default=LOG_FILES.period, help="the minutes between two")
 
 
 def _files(args: Namespace) -> RollingFiles:

@@ -50,7 +50,8 @@ ACCOUNT_FAMILY: Tables = {
 def change_log_schema(tables: Tables) -> Schema:
     """The schema to read a change log with, so that its row images have just the declared columns."""
     columns = {name: "bigint" if kind == BITS else kind for table in tables.values() for name, kind in table.items()}
-    return {**SCHEMAS["binlog_events"], "images": "array<struct<old_row {0}, new_row {0}>>".format(f"struct<{ddl(columns)}>")}
+    row = f"struct<{ddl(columns)}>"
+    return {**SCHEMAS["binlog_events"], "images": f"array<struct<old_row {row}, new_row {row}>>"}
 
 
 class ChangeLogJob(StreamJob):

@@ -131,8 +131,9 @@ class SalesAndStock(StreamJob):
         self.progress = Progress(folder / "progress")
 
     def transform(self, order_lines: DataFrame, stock_lines: DataFrame) -> DataFrame:
-        sales = ORDERS.audited(order_lines).where("warehouse_id IS NOT NULL").selectExpr(*SHELF_DAY, "1L AS order_lines")
-        return union_all([sales, INVENTORY.audited(stock_lines).selectExpr(*SHELF_DAY, "stock", "line_seq AS stock_seq")])
+        sales = ORDERS.audited(order_lines).where("warehouse_id IS NOT NULL")
+        counts = INVENTORY.audited(stock_lines).selectExpr(*SHELF_DAY, "stock", "line_seq AS stock_seq")
+        return union_all([sales.selectExpr(*SHELF_DAY, "1L AS order_lines"), counts])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with materialized(batch) as batch:

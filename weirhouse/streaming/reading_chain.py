@@ -52,7 +52,8 @@ class ReadingChain:
         remember_for: str = "7 days",
     ):
         self.shipper = LogShipper(folder / "shipper", files, NOT_AT_ALL, topic)
-        self.consumer = _AccountedTotals(folder / "consumer", remember_for if isinstance(topic, KafkaTopic) else NOT_AT_ALL)
+        may_repeat = isinstance(topic, KafkaTopic)
+        self.consumer = _AccountedTotals(folder / "consumer", remember_for if may_repeat else NOT_AT_ALL)
         self.lines = follow_logs(logs, self.shipper.folder / "journal", batch_bytes)
         self.messages = (topic or self.shipper.topic.as_topic()).stream()
 
