@@ -11,7 +11,10 @@ from weirhouse.llm.urls import RULE_SCHEMA, judge_urls
 from weirhouse.sources.schemas import literal_table, strings
 
 PAGE = {"page_id": "bigint", "url": "string", "html": "string"}
-RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+RULES = {
+    **dict.fromkeys(["org/", "com/fr/"], "allow"),
+    **dict.fromkeys(["example.org/es/", "example.org/en/1", "com/de/"], "block"),
+}
 
 
 def judged(page_id, url):
@@ -59,7 +62,7 @@ def test_the_sample_pages_match_a_plain_judgement(spark, sample_dir):
 
 
 def test_a_block_reaches_all_aliases_but_stops_at_an_allowed_address(spark):
-    rules = [("spam.test", "/", "block"), ("good.test", "/", "allow"), ("good.test", "/", "block"), (None, "/", "block")]
+    rules = [("good.test", "/", "allow"), *((host, "/", "block") for host in ("spam.test", "good.test", None))]
     cases = [
         ("http://a.test/1", canonical("https://SPAM.test/x#top"), "block", "spam.test/x"),
         ("http://a.test/d/e/2", "<LINK REL=canonical HREF=../.././1>", "block", "spam.test/x"),
@@ -92,3 +95,9 @@ def test_components_of_a_long_chain_and_a_large_star(strained):
     edges = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 3000)), (5000, None), (5001, 5001)]
     expected = [*((node, 0) for node in range(1, 60)), *((node, 1000) for node in range(1001, 3000))]
     assert_rows(connected_components(literal_table(strained, edges, {"x": "bigint", "y": "bigint"})), expected)
+
+
+def test_a_node_that_reaches_its_component_by_several_ways_is_listed_once(spark):
+    twice = [(0, 1), (0, 2), (1, 4), (3, 4), (2, 5), (3, 5)]
+    found = connected_components(literal_table(spark, twice, {"x": "bigint", "y": "bigint"}))
+    assert_rows(found, [(node, 0) for node in range(1, 6)])

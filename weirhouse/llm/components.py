@@ -38,7 +38,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
     with_least = with_group_values(_both_ways(links), ["node"], "other", least=F.min("other"))
     moved = with_least.where("other > node").selectExpr("other AS greater", "least(least, node) AS target")
-    return moved.toDF("node", "other")
+    return moved.toDF("node", "other").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
