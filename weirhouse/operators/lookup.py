@@ -18,15 +18,15 @@ MAX_SALTS = 512
 HOT_KEY_SAMPLE = 0.1
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast, if its files and its row count are small.
-
-    This is for joins whose other side is costly to shuffle. A session that has switched broadcasts
-    off is obeyed.
-    """
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table of narrow rows has small files and few rows, and the session allows broadcasts."""
     allowed = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    small = allowed and estimated_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS
-    return F.broadcast(stored) if small else stored
+    return allowed and estimated_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it fits, for a join whose other side is costly to shuffle."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[int]]:
