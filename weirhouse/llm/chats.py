@@ -51,6 +51,9 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     prefixes = materialize(rolled.select("conv_id", "part", *PREFIX, F.isnull("after").alias("last")), "prefixes")
     wholes = prefixes.where("last").groupBy(*PREFIX).agg(F.min("conv_id").alias("conv_id"))
     maximal = wholes.join(prefixes.where("NOT last").select(*PREFIX).distinct(), list(PREFIX), "anti")
+    if order.cuts is None:
+        # No conversation is hot, so the texts can stay where they were shuffled to be numbered.
+        return _rendered(numbered.join(maximal, "conv_id", "semi"), template)
     parts = maximal.select("conv_id", F.expr(f"explode(sequence(0, (position - 1) div {part_turns})) AS part"))
     return _rendered(numbered.join(parts, ["conv_id", "part"], "semi"), template)
 
