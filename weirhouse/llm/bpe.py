@@ -18,15 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from weirhouse.llm.arrays import PIECE_BYTES, lengths_of, nested, offsets_of, slices, text_pieces
-from weirhouse.llm.corpus import KEY, computed_column, keyed, with_facts
+from weirhouse.llm.arrays import lengths_of, nested, offsets_of, slices, text_pieces
+from weirhouse.llm.corpus import KEY, computed_column, keyed
 from weirhouse.llm.words import WHITE_SPACE, Words, splitting
 from weirhouse.sources.scratch import materialize
 
 TOKENS = splitting(WHITE_SPACE)
 BROADCAST_BYTES = 32 << 20
-# Each lookup hashes all broadcast words anew, so it takes much text at once.
-LOOKUP_BYTES = 4 * PIECE_BYTES
 ENCODER_BYTES = 32 << 10
 
 
@@ -48,31 +46,40 @@ def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return counted.withColumn("ids", computed_column(partial(_encoded, tokenizer), pa.list_(pa.int32()), "word"))
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: Tokenizer, broadcast_bytes: int = BROADCAST_BYTES, round_trip: bool = False
+) -> DataFrame:
     """Return ``doc_id`` and the token ``ids`` of every row, without added special tokens.
 
     A null or empty text has no ids, and texts of any length are encoded whole. Each row gives one
-    row, whether its id is null or repeated, and other columns are ignored. ``broadcast_bytes``
-    bounds the frequent words and their ids; it never changes the result.
+    row, whether its id is null or repeated, and other columns are ignored.
+
+    Args:
+        broadcast_bytes: bounds the frequent words and their ids. It never changes the result.
+        round_trip: also :func:`decode` the ids, without the second Python worker per task that a
+            separate call would need.
     """
     words = materialize(word_table(docs, tokenizer), "words")
-    is_frequent = F.col("count") > _greatest_rare_count(words, broadcast_bytes)
-    frequent = words.where(is_frequent).select("word", "ids").toArrow().combine_chunks()
+    frequent = words.where(F.col("count") > _greatest_rare_count(words, broadcast_bytes))
+    hashed = frequent.select(computed_column(_hashes, pa.int64(), "word").alias("hash"), "word", "ids")
+    hashes, strings, ids = (column.combine_chunks() for column in hashed.toArrow().sort_by("hash").columns)
     context = docs.sparkSession.sparkContext
-    frequent_words = context.broadcast(frequent["word"].combine_chunks().cast(pa.large_string()))
-    frequent_ids = context.broadcast(frequent["ids"].combine_chunks())
+    frequent_words, frequent_ids = context.broadcast((hashes, strings)), context.broadcast(ids)
 
     docs = keyed(docs).withColumn("text", F.make_valid_utf8("text"))
     rare = (
         docs.mapInArrow(partial(_rare_words, frequent_words), "doc_id long, text_hash long, position int, word string")
-        .join(words.where(~is_frequent), "word")
+        .join(words, "word")
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).ids.alias("ids"))
     )
     numbered = docs.mapInArrow(partial(_numbered, frequent_words), "doc_id long, text_hash long, numbers array<int>")
-    joined, found = with_facts(numbered, materialize(rare, "rare-words"), text_hash=F.col("text_hash"))
-    assembled = partial(_assembled, frequent_ids)
-    return joined.select("doc_id", "numbers", found.ids.alias("rare")).mapInArrow(assembled, "doc_id long, ids array<int>")
+    # The rare words grow with the corpus, so they are joined by a shuffle at any size.
+    rare = materialize(rare, "rare-words").toDF("rare_id", "rare_hash", "rare").hint("merge")
+    joined = numbered.join(rare, F.expr("doc_id <=> rare_id AND text_hash = rare_hash"), "left")
+    assembled = partial(_assembled, frequent_ids, _piece_table(tokenizer) if round_trip else None)
+    columns = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
+    return joined.select("doc_id", "numbers", "rare").mapInArrow(assembled, columns)
 
 
 def decode(tokens: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -82,17 +89,21 @@ def decode(tokens: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     of pieces is as small as the vocabulary, so it goes to the tasks and the ids are hash-joined to
     it in place. Unknown and null ids have no piece, a null list is empty, and other columns stay.
     """
+    decoded = partial(_decoded, _piece_table(tokenizer))
+    return tokens.withColumn("decoded", computed_column(decoded, pa.string(), F.col("ids").cast("array<int>")))
+
+
+def _piece_table(tokenizer: Tokenizer) -> pa.RecordBatch:
     if tokenizer.decoder is not None:
         raise ValueError("the tokenizer has its own decoder, which a join of pieces does not reproduce")
     vocabulary = tokenizer.get_vocab()
-    pieces = pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+    return pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
 
-    def joined(ids: pa.ListArray) -> pa.Array:
-        rows = pc.index_in(ids.flatten(), pieces["id"])
-        offsets = offsets_of(rows.is_valid().to_numpy(zero_copy_only=False))[offsets_of(lengths_of(ids))]
-        return pc.binary_join(nested(offsets, pieces["piece"].take(rows.drop_null())), " ")
 
-    return tokens.withColumn("decoded", computed_column(joined, pa.string(), F.col("ids").cast("array<int>")))
+def _decoded(pieces: pa.RecordBatch, ids: pa.ListArray) -> pa.Array:
+    rows = pc.index_in(ids.flatten(), pieces["id"])
+    offsets = offsets_of(rows.is_valid().to_numpy(zero_copy_only=False))[offsets_of(lengths_of(ids))]
+    return pc.binary_join(nested(offsets, pieces["piece"].take(rows.drop_null())), " ")
 
 
 def _encoded(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
@@ -106,7 +117,7 @@ def _encoded(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
 
 def _greatest_rare_count(words: DataFrame, broadcast_bytes: int) -> int:
     """The count above which all words fit the broadcast, from a histogram with a few hundred bins."""
-    size = F.octet_length("word") + 4 * F.size("ids") + 12
+    size = F.octet_length("word") + 4 * F.size("ids") + 16
     histogram = words.groupBy(F.floor(8 * F.log2("count"))).agg(F.max("count"), F.sum(size)).collect()
     for _, count, taken in sorted(histogram, reverse=True):
         broadcast_bytes -= taken
@@ -115,16 +126,22 @@ def _greatest_rare_count(words: DataFrame, broadcast_bytes: int) -> int:
     return 0
 
 
-def _looked_up(frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words, pa.Array]]:
-    """Pieces of the documents, their words, and each word's number among the frequent ones or -1."""
-    for piece in text_pieces(batches, LOOKUP_BYTES):
-        words = Words(piece["text"], TOKENS)
-        yield piece, words, pc.index_in(words.strings(), frequent.value).fill_null(-1)
+def _hashes(words: pa.Array) -> pa.Array:
+    return pa.array(Words(words, TOKENS).hashes().view(np.int64))
+
+
+def _numbers(words: Words, hashes: pa.Array, strings: pa.Array) -> np.ndarray:
+    """Each word's number among the frequent ones, which are sorted by their hashes, or -1."""
+    encoded = words.strings().dictionary_encode()
+    places = np.searchsorted(hashes.to_numpy(), _hashes(encoded.dictionary).to_numpy())
+    found = pc.equal(strings.take(pa.array(places, mask=places == len(strings))), encoded.dictionary)
+    return pc.if_else(found.fill_null(False), places, -1).to_numpy().astype(np.int32)[encoded.indices.to_numpy()]
 
 
 def _rare_words(frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece, words, numbers in _looked_up(frequent, batches):
-        rare = np.flatnonzero(numbers.to_numpy() < 0)
+    for piece in text_pieces(batches):
+        words = Words(piece["text"], TOKENS)
+        rare = np.flatnonzero(_numbers(words, *frequent.value) < 0)
         owners = words.owners[rare]
         places = {
             "position": (rare - words.bounds[owners]).astype(np.int32),
@@ -134,22 +151,29 @@ def _rare_words(frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Itera
 
 
 def _numbered(frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece, words, numbers in _looked_up(frequent, batches):
-        yield piece.select(KEY).append_column("numbers", nested(words.bounds, numbers))
+    for piece in text_pieces(batches):
+        words = Words(piece["text"], TOKENS)
+        yield piece.select(KEY).append_column("numbers", nested(words.bounds, _numbers(words, *frequent.value)))
 
 
-def _assembled(frequent_ids: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lay the ids of frequent and rare words out in the order of the words."""
+def _assembled(
+    frequent_ids: Broadcast, pieces: pa.RecordBatch | None, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(4 * lengths_of(batch["numbers"])):
-            piece = batch[rows]
-            numbers = piece["numbers"].flatten().to_numpy()
-            is_rare = numbers < 0
-            frequent, rare = frequent_ids.value.take(numbers[~is_rare]), piece["rare"].flatten()
-            counts = _interleaved(is_rare, lengths_of(rare), lengths_of(frequent))
-            ids = _interleaved(np.repeat(is_rare, counts), rare.flatten().to_numpy(), frequent.flatten().to_numpy())
-            offsets = offsets_of(counts)[offsets_of(lengths_of(piece["numbers"]))]
-            yield pa.record_batch({"doc_id": piece["doc_id"], "ids": nested(offsets, ids)})
+            ids = _in_word_order(frequent_ids.value, batch["numbers"][rows], batch["rare"][rows].flatten())
+            tokens = pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids})
+            yield tokens if pieces is None else tokens.append_column("decoded", _decoded(pieces, ids))
+
+
+def _in_word_order(frequent_ids: pa.ListArray, numbers: pa.ListArray, rare: pa.ListArray) -> pa.ListArray:
+    """The ids of each text: those of its frequent words, with those of the rare ones in the gaps."""
+    flat = numbers.flatten().to_numpy()
+    is_rare = flat < 0
+    frequent = frequent_ids.take(flat[~is_rare])
+    counts = _interleaved(is_rare, lengths_of(rare), lengths_of(frequent))
+    ids = _interleaved(np.repeat(is_rare, counts), rare.flatten().to_numpy(), frequent.flatten().to_numpy())
+    return nested(offsets_of(counts)[offsets_of(lengths_of(numbers))], ids)
 
 
 def _interleaved(from_first: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:

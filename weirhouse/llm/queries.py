@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.llm.bpe import decode, encode
+from weirhouse.llm.bpe import encode
 from weirhouse.llm.chats import format_chats
 from weirhouse.llm.corpus import KEY, keyed, with_facts
 from weirhouse.llm.decontamination import benchmark_matches
@@ -120,8 +120,7 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
-    tokenizer = word_tokenizer()
-    return decode(encode(read_documents(spark, data_dir), tokenizer), tokenizer).select(
+    return encode(read_documents(spark, data_dir), word_tokenizer(), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
