@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.llm.bpe import decode, encode
+from weirhouse.llm.bpe import encode
 from weirhouse.llm.decontamination import decontaminate
 from weirhouse.llm.near_duplicates import drop_near_duplicates
 from weirhouse.llm.pii import redact
@@ -40,8 +40,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, their number, and a digest of the text that they decode to."""
-    tokenizer = word_tokenizer()
-    return decode(encode(docs, tokenizer), tokenizer).select(
+    return encode(docs, word_tokenizer(), round_trip=True).select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
