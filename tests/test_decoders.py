@@ -173,3 +173,12 @@ BY_HAND = {
 @pytest.mark.parametrize("job", BY_HAND)
 def test_job_matches_its_python_version(results, job, data):
     assert_rows(results.table(job, data), BY_HAND[job](results.folder(data)))
+
+
+@pytest.mark.parametrize("data", ["sample"])
+@pytest.mark.parametrize("job", ["packed_log_file_decode"])
+def test_records_in_files_decode_like_those_on_the_topic(results, job, data):
+    lines = results.rows(job, data)
+    assert all((line["message"] is None) != (line["reason"] is None) for line in lines)
+    expected = [message for _, _, message in packed_log_decode_stream(results.folder(data))]
+    assert sorted(line["message"] for line in lines if line["message"]) == sorted(expected)

@@ -16,7 +16,7 @@ from weirhouse.plans.warehouse.staged import StagedModel
 from weirhouse.sources.schemas import literal_table
 from weirhouse.sources.scratch import scratch_folder
 from weirhouse.sources.tables import read_table
-from weirhouse.sources.topics import FolderTopic
+from weirhouse.sources.topics import FolderTopic, open_topic
 from weirhouse.streaming import accounts, closing_days, logs, monitoring, orders, words
 from weirhouse.streaming.job import ClosingJob
 from weirhouse.streaming.reading_chain import ReadingChain
@@ -138,6 +138,15 @@ def test_a_small_batch_does_not_scan_a_large_store(spark, folder):
     assert store.read(like=spark.range(900).selectExpr("string(id) AS key")).count() == 900
 
 
+def test_a_backlog_of_files_is_taken_in_batches_of_the_given_size(spark, folder):
+    topic = open_topic(spark, (folder / "topic").path, {"id": "bigint"}, batch_size=2)
+    for _ in range(2):
+        topic.send(spark.range(0, 50, 1, 5), "sent twice")
+    job = monitoring.MessageCounter(folder / "job")
+    job.catch_up(topic.stream())
+    assert (job.counter.batch_count(), job.result().first().message_count) == (3, 50)
+
+
 def test_a_large_archive_is_replayed_in_more_batches(spark):
     rows = session_with(spark, {BATCH_ROWS_SETTING: "100"}).range(750)
     assert len(list(Archive(rows, "id").deliveries())) == 8

@@ -36,6 +36,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         derived.derived_order_columns,
         derived.derived_inventory_columns,
         derived.derived_arithmetic,
+        derived.derived_line_totals,
         derived.derived_trigonometry,
         derived.derived_integer_logic,
         derived.derived_random_columns,
@@ -107,6 +108,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         monitoring.hourly_visit_series,
         monitoring.interface_latency_approx,
         packed.packed_log_entries,
+        packed.packed_log_file_decode,
         packed.service_error_rates,
         reading.read_log_parameters,
         reading.log_file_coverage,

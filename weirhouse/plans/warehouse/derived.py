@@ -19,6 +19,7 @@ from weirhouse.sources.schemas import Schema, schema_of
 from weirhouse.sources.stored import StoredTable
 
 AUDIT = ("dw_dt", "dw_ts", "dw_src_id")
+NUMBERS_AS_DOUBLES = dict.fromkeys(("quantity", "price", *ORDER_AMOUNTS), "double")
 
 # The models were built on flags that are true when the amount is zero, whatever the names suggest.
 DISCOUNT_FLAGS = {
@@ -62,6 +63,12 @@ INTEGER_MEASURES = {
     "unsigned_bits": "quantity >>> 1",
     "is_bulk": "(quantity >= 3 AND NOT cents = 0) OR cents > 20000",
 }
+LINE_TOTALS = {
+    "goods": "product_of(array(quantity, price))",
+    "charges": "sum_of(array_compact(array(tax_amount, logistics_amount)))",
+    "discounts": "sum_of(array_compact(array(copon_discount_amount, system_discount_amount)))",
+    "payable": "sum_of(array(goods, charges, -discounts))",
+}
 RANDOM_DRAWS = {
     "draw": "random_draw(line_seq, 1)",
     "bucket": "random_int(line_seq, 2, 10)",
@@ -124,8 +131,12 @@ def _per_line(rows: DataFrame, expressions: Mapping[str, str], **column_types: s
 
 def derived_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floating-point measures of each order line; no price or quantity makes them fail."""
-    doubles = dict.fromkeys(("quantity", "price", *ORDER_AMOUNTS), "double")
-    return _per_line(StagedModel(spark, data_dir).facts(ORDERS), PRICE_MEASURES, **doubles)
+    return _per_line(StagedModel(spark, data_dir).facts(ORDERS), PRICE_MEASURES, **NUMBERS_AS_DOUBLES)
+
+
+def derived_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each order line comes to, as a model input; a missing charge or discount counts as none."""
+    return _per_line(StagedModel(spark, data_dir).facts(ORDERS), LINE_TOTALS, **NUMBERS_AS_DOUBLES)
 
 
 def derived_trigonometry(spark: SparkSession, data_dir: str) -> DataFrame:
