@@ -155,7 +155,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     if args.command == "list":
         for name, job in JOBS.items():
-            print(f"{name:30}{job.__doc__.splitlines()[0]}")
+            print(f"{name:30} {job.__doc__.splitlines()[0]}")
         return
     result = args.action(build_session(f"weirhouse {args.command}"), args)
     if result is None:
