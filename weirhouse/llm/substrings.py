@@ -38,8 +38,9 @@ from weirhouse.session import shuffle_partitions
 from weirhouse.sources.scratch import materialize
 
 GROUP_BYTES = 3 << 20
+MAX_GROUPS_PER_TASK = 256
 # Frequent phrases are told from a sample of the suffixes of all documents. They only shape the groups.
-SAMPLES_PER_SHARE = 512
+SAMPLES_PER_GROUP = 512
 MAX_FREQUENT_PHRASES = 1 << 18
 # A group's snippets are merged whenever this many more have arrived, so that copies never pile up.
 MERGE_SNIPPETS = 100_000
@@ -60,11 +61,13 @@ def repeated_spans(docs: DataFrame, window: int = 20, group_bytes: int = GROUP_B
     """
     docs = keyed(docs)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    tasks = shuffle_partitions(docs.sparkSession)
-    groups = max(math.ceil(size / group_bytes), 4 * tasks)
-    frequent = _frequent_phrases(docs, window, SAMPLES_PER_SHARE / min(group_bytes, size / tasks))
-    parcels = docs.mapInArrow(partial(_deal, window, frequent, groups), "group long, runs binary, texts binary")
-    grouped = parcels.repartition("group").sortWithinPartitions("group")
+    needed = math.ceil(size / group_bytes)
+    tasks = max(shuffle_partitions(docs.sparkSession), math.ceil(needed / MAX_GROUPS_PER_TASK))
+    groups = tasks * math.ceil(needed / tasks)
+    deal = partial(_deal, window, _frequent_phrases(docs, window, groups * SAMPLES_PER_GROUP / size), groups)
+    # Parcels depend on which texts share a piece, so a task that is run again must see the same order.
+    parcels = docs.sortWithinPartitions(*KEY).mapInArrow(deal, "group long, runs binary, texts binary")
+    grouped = parcels.repartitionById(tasks, (F.col("group") % tasks).cast("int")).sortWithinPartitions("group")
     copies = grouped.mapInArrow(partial(_copies, window), "doc_id long, text_hash long, start int, end int")
 
     found = F.collect_set(F.struct("start", "end"))
@@ -93,7 +96,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, group_bytes: int = GROUP_B
 
 
 def _frequent_phrases(docs: DataFrame, window: int, samples_per_byte: float) -> np.ndarray:
-    """The phrases that could each bring half a group's or a task's share of suffixes, if prefixes ended in them."""
+    """The phrases that could each bring half a group's worth of suffixes, if prefixes ended in them."""
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(batches):
@@ -103,7 +106,7 @@ def _frequent_phrases(docs: DataFrame, window: int, samples_per_byte: float) ->
             count = min(len(phrases), lots.poisson(samples_per_byte * len(words.data)))
             yield pa.record_batch({"phrase": lots.choice(phrases, count, replace=False)})
 
-    least = SAMPLES_PER_SHARE / (2 * max(1, window - PHRASE_WORDS + 1))
+    least = SAMPLES_PER_GROUP / (2 * max(1, window - PHRASE_WORDS + 1))
     counts = docs.mapInArrow(sample, "phrase long").groupBy("phrase").count().where(F.col("count") > max(1, least))
     return counts.orderBy(F.desc("count"), "phrase").limit(MAX_FREQUENT_PHRASES).toArrow()["phrase"].to_numpy()
 
