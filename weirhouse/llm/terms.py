@@ -71,13 +71,14 @@ def marking_terms(examples: DataFrame) -> np.ndarray:
     least shingle share one weight, or every rare word of a much copied text would seem to mark it.
     """
     family = computed_column(_least_shingles, pa.int64(), "text").alias("family")
-    examples = materialize(examples.select("text", "toxic", family), "examples")
+    number = F.monotonically_increasing_id().alias("number")
+    examples = materialize(examples.select("text", "toxic", family, number), "examples")
     size = F.octet_length("text")
     families = examples.groupBy("family").agg(F.avg(size * F.col("toxic")).alias("toxic"), F.avg(size).alias("size"))
     share = families.agg(F.try_divide(F.sum("toxic"), F.sum("size"))).first()[0] or 0
     if not 0 < share < 1:
         return np.array([], np.int64)
-    weighted = with_group_values(examples, ["family"], "text", weight=1 / F.count("*"))
+    weighted = with_group_values(examples, ["family"], "number", weight=1 / F.count("*"))
     counts = weighted.mapInArrow(_count, "term long, texts double, toxic double, clean double")
     totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "clean")))
     toxic, clean = F.col("toxic"), F.col("clean")

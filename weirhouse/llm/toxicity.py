@@ -102,8 +102,7 @@ def fit_toxicity(
         labels = empty(spark, {"doc_id": "long", "toxic": "int"})
     verdict = F.max(F.col("toxic").cast("double")).alias("toxic")
     labels = materialize(labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(verdict), "labels")
-    labelled = docs.join(broadcast_if_small(labels), "doc_id").groupBy("text").agg(verdict)
-    voters = Voters(lexicons, patterns, marking_terms(materialize(labelled, "labelled")))
+    voters = Voters(lexicons, patterns, marking_terms(docs.join(broadcast_if_small(labels), "doc_id")))
 
     voted = docs.select("doc_id", "text_hash", computed_column(voters.vote, pa.int64(), "text").alias("votes"))
     voted = lookup(voted, labels, ["doc_id"], spread_by="text_hash").groupBy("text_hash", "votes").agg(verdict)
