@@ -43,16 +43,18 @@ class Terms:
     Attributes:
         table: a row of terms per distinct word.
         owners, rows, counts: each text's distinct words, as the text, the table's row and the uses.
-        lengths: the uses of all words of each text.
+        shares: how much of its text each of those makes up.
+        lengths: the number of words of each text.
     """
 
     def __init__(self, texts: pa.Array):
         words = Words(without_wide_symbols(texts), TOKENS)
         encoded = words.strings().dictionary_encode()
         self.table = terms_of(pc.utf8_lower(encoded.dictionary))
-        self.owners, self.rows, counts = _tally(words.owners, encoded.indices.to_numpy())
-        self.counts = np.minimum(counts, MAX_USES_PER_WORD)
-        self.lengths = np.bincount(self.owners, self.counts, len(texts))
+        self.owners, self.rows, occurrences = _tally(words.owners, encoded.indices.to_numpy())
+        self.counts = np.minimum(occurrences, MAX_USES_PER_WORD)
+        self.shares = occurrences / words.counts[self.owners]
+        self.lengths = words.counts
 
     def uses(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sparse counts of the vocabulary's terms: the text, the term's index and its uses."""

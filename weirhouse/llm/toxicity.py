@@ -22,15 +22,15 @@ from weirhouse.llm.arrays import lengths_of, nested, offsets_of
 from weirhouse.llm.corpus import computed_column, keyed
 from weirhouse.llm.label_model import LabelModel, sigmoid
 from weirhouse.llm.terms import Terms, marking_terms
-from weirhouse.llm.voters import LEXICONS, PATTERNS, Voters
+from weirhouse.llm.voters import DENSE_SHARE, LEXICONS, PATTERNS, Voters
 from weirhouse.operators.lookup import broadcast_if_small, lookup
 from weirhouse.sources.schemas import empty
 from weirhouse.sources.scratch import materialize
 
 THRESHOLD = 0.7
 FEATURES = pa.list_(pa.struct({"index": pa.int32(), "value": pa.float32()}))
-# The features that every text has: a constant, its length and the number of its listed words.
-SHARED_FEATURES = 3
+# The features that every text has: a constant, its length, and the uses and share of its listed words.
+SHARED_FEATURES = 4
 PRIOR_LOG_ODDS = -3.0
 TERM_PENALTY = 1.0
 SHARED_PENALTY = 0.01
@@ -47,7 +47,8 @@ class Featurizer:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         terms = Terms(texts)
         owners, indices, uses = terms.uses(self.vocabulary)
-        shared = [np.ones(len(texts)), np.log10(1 + terms.lengths), np.log2(1 + self.voters.listed(terms)[1])]
+        _, listed, share = self.voters.listed(terms)
+        shared = [np.ones(len(texts)), np.log10(1 + terms.lengths), np.log2(1 + listed), np.tanh(share / DENSE_SHARE)]
         owners = np.concatenate([np.tile(np.arange(len(texts)), SHARED_FEATURES), owners])
         indices = np.concatenate([np.repeat(np.arange(SHARED_FEATURES), len(texts)), SHARED_FEATURES + indices])
         values, order = np.concatenate([*shared, np.log2(1 + uses)]), np.argsort(owners, kind="stable")

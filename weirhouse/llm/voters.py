@@ -26,8 +26,8 @@ PATTERNS = {
     "masked_profanity": r"(?i)\b(?:f[*#@]{1,2}c?k|sh[*!1]t|b[*!1]tch|a[*$]{2}hole|1d[i1][o0]t)\b",
     "shouting": r"(?:[A-Z]{2,}!* ){3}[A-Z]{2,}!!",
 }
-# A text is dense if several of its words, and more than one in this many, are in a lexicon.
-DENSE_WORDS = 100
+# A text is dense if the lexicons list more than this share of its words.
+DENSE_SHARE = 0.01
 
 
 class Voters:
@@ -51,21 +51,19 @@ class Voters:
         masks = sum(np.isin(self.terms, terms).astype(np.int64) << bit for bit, terms in enumerate(listed.values()))
         self._masks = np.append(masks, 0)
 
-    def listed(self, terms: Terms) -> tuple[np.ndarray, np.ndarray]:
-        """For each text, a bit per lexicon that it draws on, and the uses of its listed words."""
+    def listed(self, terms: Terms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text, a bit per lexicon that it draws on, and the uses and the share of its listed words."""
         masks = np.bitwise_or.reduce(self._masks[positions_in(self.terms, terms.table)], axis=1)[terms.rows]
         hits = np.flatnonzero(masks)
-        drawn_on = np.zeros(len(terms.lengths), np.int64)
-        np.bitwise_or.at(drawn_on, terms.owners[hits], masks[hits])
-        return drawn_on, np.bincount(terms.owners[hits], terms.counts[hits], len(terms.lengths))
+        owners, drawn_on = terms.owners[hits], np.zeros(len(terms.lengths), np.int64)
+        np.bitwise_or.at(drawn_on, owners, masks[hits])
+        return drawn_on, *(np.bincount(owners, part[hits], len(drawn_on)) for part in (terms.counts, terms.shares))
 
     def vote(self, texts: pa.Array) -> pa.Array:
         """For each text, a bit per voter."""
-        terms = Terms(texts)
-        votes, hits = self.listed(terms)
+        votes, uses, share = self.listed(Terms(texts))
         found = (pc.match_substring_regex(texts, pattern).fill_null(False) for pattern in self.patterns)
-        dense = hits > np.maximum(1, terms.lengths / DENSE_WORDS)
-        others = [hits > 1, dense, *(rows.to_numpy(zero_copy_only=False) for rows in found)]
+        others = [uses > 1, share > DENSE_SHARE, *(rows.to_numpy(zero_copy_only=False) for rows in found)]
         for bit, fired in enumerate(others, start=len(self.names) - len(others)):
             votes |= fired.astype(np.int64) << bit
         return pa.array(votes)
