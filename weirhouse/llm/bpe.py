@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from weirhouse.llm.arrays import lengths_of, nested, offsets_of, slices, text_pieces
 from weirhouse.llm.corpus import KEY, computed_column, keyed
 from weirhouse.llm.words import WHITE_SPACE, Words, splitting
-from weirhouse.sources.scratch import materialize
+from weirhouse.sources.scratch import materialize, materialized
 
 TOKENS = splitting(WHITE_SPACE)
 BROADCAST_BYTES = 32 << 20
@@ -59,24 +59,12 @@ def encode(
         round_trip: also :func:`decode` the ids, without the second Python worker per task that a
             separate call would need.
     """
-    words = materialize(word_table(docs, tokenizer), "words")
-    frequent = words.where(F.col("count") > _greatest_rare_count(words, broadcast_bytes))
-    hashed = frequent.select(computed_column(_hashes, pa.int64(), "word").alias("hash"), "word", "ids")
-    hashes, strings, ids = (column.combine_chunks() for column in hashed.toArrow().sort_by("hash").columns)
-    context = docs.sparkSession.sparkContext
-    frequent_words, frequent_ids = context.broadcast((hashes, strings)), context.broadcast(ids)
-
     docs = keyed(docs).withColumn("text", F.make_valid_utf8("text"))
-    rare = (
-        docs.mapInArrow(partial(_rare_words, frequent_words), "doc_id long, text_hash long, position int, word string")
-        .join(words, "word")
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).ids.alias("ids"))
-    )
+    with materialized(word_table(docs, tokenizer)) as words:
+        frequent_words, frequent_ids = _broadcast_frequent(words, broadcast_bytes)
+        rare = _rare_ids(docs, words, frequent_words)
     numbered = docs.mapInArrow(partial(_numbered, frequent_words), "doc_id long, text_hash long, numbers array<int>")
-    # The rare words grow with the corpus, so they are joined by a shuffle at any size.
-    rare = materialize(rare, "rare-words").toDF("rare_id", "rare_hash", "rare").hint("merge")
-    joined = numbered.join(rare, F.expr("doc_id <=> rare_id AND text_hash = rare_hash"), "left")
+    joined = numbered.withColumn("key", F.struct(*KEY)).repartition("key").join(rare, "key", "left")
     assembled = partial(_assembled, frequent_ids, _piece_table(tokenizer) if round_trip else None)
     columns = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
     return joined.select("doc_id", "numbers", "rare").mapInArrow(assembled, columns)
@@ -115,6 +103,24 @@ def _encoded(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     return pa.concat_arrays([encoded(words[rows].to_pylist()) for rows in slices(lengths_of(words), ENCODER_BYTES)])
 
 
+def _broadcast_frequent(words: DataFrame, broadcast_bytes: int) -> tuple[Broadcast, Broadcast]:
+    """The frequent words with their hashes, in the order of those, and their ids in the same order."""
+    frequent = words.where(F.col("count") > _greatest_rare_count(words, broadcast_bytes))
+    hashed = frequent.select(computed_column(_hashes, pa.int64(), "word").alias("hash"), "word", "ids")
+    hashes, strings, ids = (column.combine_chunks() for column in hashed.toArrow().sort_by("hash").columns)
+    context = words.sparkSession.sparkContext
+    return context.broadcast((hashes, strings)), context.broadcast(ids)
+
+
+def _rare_ids(docs: DataFrame, words: DataFrame, frequent_words: Broadcast) -> DataFrame:
+    """A stored table of each document's ``key`` and the ids of its ``rare`` words, by position."""
+    columns = "doc_id long, text_hash long, position int, word string"
+    places = docs.mapInArrow(partial(_rare_words, frequent_words), columns)
+    with materialized(places.join(words, "word").select(*KEY, "position", "ids")) as encoded:
+        in_order = F.sort_array(F.collect_set(F.struct("position", "ids"))).ids.alias("rare")
+        return materialize(encoded.groupBy(F.struct(*KEY).alias("key")).agg(in_order), "rare-words")
+
+
 def _greatest_rare_count(words: DataFrame, broadcast_bytes: int) -> int:
     """The count above which all words fit the broadcast, from a histogram with a few hundred bins."""
     size = F.octet_length("word") + 4 * F.size("ids") + 16
