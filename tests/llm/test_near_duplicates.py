@@ -69,6 +69,13 @@ def test_a_crowd_that_hangs_on_one_original_is_whole_though_regions_are_tiny(str
     assert_exact(strained, [original, *(edited(rng, original, 2) for _ in range(300))], Forest(85, region_rows=16))
 
 
+def test_chance_links_in_a_crowd_without_a_centre_survive_tiny_regions(spark):
+    rng = random.Random(4)
+    absent, boilerplate = prose(rng, 100), prose(rng, 100)
+    texts = [edited(rng, absent, 2) for _ in range(200)] + [boilerplate + prose(rng, 25) for _ in range(60)]
+    assert_exact(spark, texts, Forest(85, region_rows=4))
+
+
 def test_the_sample_corpus_is_grouped_as_by_comparing_all_pairs(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in source_rows(sample_dir, "documents")]
     assert_rows(near_duplicates(spark, sample_dir), [(*row, row[0] == row[2]) for row in exact_groups(rows, 85)])

@@ -25,6 +25,7 @@ from weirhouse.llm.minhash import least_differences
 from weirhouse.operators.skew import with_group_values
 
 PROPOSALS_PER_BATCH = 50_000
+_PROPOSAL = "node long, other long, pull long"
 
 
 class Entry(NamedTuple):
@@ -51,7 +52,7 @@ class Forest:
     shingle_words: int = 5
     miss_rate: float = 1e-6
     root_depth: int = 5
-    region_rows: int = 1024
+    region_rows: int = 2048
 
     @property
     def trees(self) -> int:
@@ -82,29 +83,42 @@ class Forest:
         path = F.when(F.col("crowded"), F.concat(rest, F.unhex(F.hex("node"))))
         return members.select("*", F.inline("trees")).withColumns({"root": self.root(tree), "path": path})
 
-    def candidates(self, members: DataFrame, most: int) -> DataFrame:
+    def tiles(self, crowds: DataFrame) -> DataFrame:
+        """Regions, as ``root`` and ``node``, in which every ``outside`` node meets all of its crowded root.
+
+        The nodes of a root are dealt into blocks of half a region. A tile is a block of outsiders
+        together with any other block; the insiders, already one component, never meet each other.
+        """
+        half = max(1, self.region_rows // 2)
+        outside = F.col("outside")
+        blocks = {"outers": F.ceil(F.count_if(outside) / half), "inners": F.ceil(F.count_if(~outside) / half)}
+        own = "if(outside, pmod(xxhash64(node), outers), outers + pmod(xxhash64(node), inners))"
+        return (
+            with_group_values(crowds, ["root"], "node", having="outers > 0", **blocks)
+            .withColumn("own", F.expr(own))
+            .withColumn("met", F.expr("explode(sequence(0, if(outside, outers + inners, outers) - 1))"))
+            .selectExpr("xxhash64(root, least(own, met), greatest(own, met)) AS root", "node", "binary(NULL) AS path")
+        )
+
+    def candidates(self, entries: DataFrame, most: int) -> DataFrame:
         """For each ``node``, up to ``most`` candidates from other components, as ``other`` and ``rank``.
 
         Candidates that have many themselves rank first, so that a large group gathers around a few.
         """
-        entries = self.entries(members).select(*Entry._fields)
-        ordered = entries.repartitionByRange("root", "path").sortWithinPartitions("root", "path")
+        ordered = entries.select(*Entry._fields).repartitionByRange("root", "path").sortWithinPartitions("root", "path")
         proposed = ordered.mapInArrow(partial(_propose, self.percent, self.region_rows, most), _PROPOSAL)
         rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("pull"), "other"))
         pairs = proposed.repartition("node").groupBy("node", "other").agg(F.max("pull").alias("pull"))
         return pairs.select("node", "other", rank.alias("rank")).where(F.col("rank") <= most)
 
 
-_PROPOSAL = "node long, other long, pull long"
-
-
 def regions(entries: Iterable[Entry], region_rows: int) -> Iterator[list[Entry]]:
     """Cut sorted entries at every new root, and within a crowded root where the common prefix is shortest."""
     for _, same_root in groupby(entries, key=lambda entry: entry.root):
         held: list[Entry] = []
         for entry in same_root:
             held.append(entry)
-            if len(held) > region_rows:
+            if len(held) > region_rows and entry.path is not None:
                 places = range(region_rows, region_rows // 2, -1)
                 cut = min(places, key=lambda place: len(commonprefix([held[place - 1].path, held[place].path])))
                 yield held[:cut]
@@ -128,5 +142,5 @@ def _partners(region: Sequence[Entry], percent: int, most: int) -> Iterable[tupl
     nodes, pull = np.array(nodes), possible.sum(axis=0)
     order = np.lexsort((nodes, -pull))
     possible = possible[:, order]
-    rows, ranks = np.nonzero(possible & (possible.cumsum(axis=1) <= most))
+    rows, ranks = np.nonzero(possible & (possible.cumsum(axis=1, dtype=np.int32) <= most))
     return zip(nodes[rows].tolist(), nodes[order[ranks]].tolist(), pull[order[ranks]].tolist())

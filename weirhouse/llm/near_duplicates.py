@@ -6,11 +6,14 @@ link is confirmed on the full sets, and connected components turn links into gro
 A group is never expanded into its pairs. In the first round a node tries only its best candidates.
 Those with more go on to further rounds, which try many more and skip the candidates that have
 meanwhile joined the node's component, until no node has an untried one.
+
+Cutting a crowded root into regions loses no link. Its nodes are next tried against its most central
+one, and those that are still outside that one's component are compared with the whole root, in tiles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -30,6 +33,9 @@ from weirhouse.sources.scratch import materialize
 FIRST_ROUND_TRIES = 2
 TRIES_GROWTH = 16
 
+_SKETCH = "doc_id long, text_hash long, n_shingles long, fingerprint binary, signature binary"
+_SHINGLE = "node long, component long, shingle long"
+
 
 def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Return ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``leads`` for every row.
@@ -68,9 +74,6 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     return without(docs, surplus).unionByName(repeated_leaders.dropDuplicates(["doc_id", "text"]))
 
 
-_SKETCH = "doc_id long, text_hash long, n_shingles long, fingerprint binary, signature binary"
-
-
 def _sketch(shingle_words: int, digits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in text_pieces(batches):
         sets = ShingleSets(piece["text"], shingle_words)
@@ -108,27 +111,50 @@ class _Linker:
         self.components = empty(members.sparkSession, {"node": "long", "component": "long"})
 
     def link_all(self) -> DataFrame:
+        self._exhaust(self.forest.entries)
+        if self.members.where("array_contains(trees.crowded, true)").count():
+            self._confirm(self._crowds().where("outside").selectExpr("node", "hub AS other"))
+            crowds = materialize(self._crowds(), "crowds")
+            if crowds.where("outside").count():
+                linkable = materialize(self._linkable(crowds), "crowds")
+                tiles = materialize(self.forest.tiles(linkable), "tiles")
+                self._exhaust(lambda members: members.join(tiles, "node"))
+        return self.components
+
+    def _exhaust(self, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Settle all candidates in the regions that ``arrange`` puts the members in."""
         unfinished, tries = self.members, FIRST_ROUND_TRIES
         while True:
-            candidates = materialize(self.forest.candidates(self._placed(unfinished), tries + 1), "candidates")
+            entries = arrange(self._placed(unfinished))
+            candidates = materialize(self.forest.candidates(entries, tries + 1), "candidates")
             longest = candidates.agg(F.max("rank")).first()[0] or 0
             if longest:
                 self._confirm(candidates.where(F.col("rank") <= tries))
             if longest <= tries:
-                break
+                return
             # Candidacy is mutual, so a pair is untried only if both its nodes have some left.
             unfinished = self.members.join(candidates.where(F.col("rank") > tries), "node", "semi")
             tries *= TRIES_GROWTH
-        if self.members.where("array_contains(trees.crowded, true)").count():
-            self._confirm(self._across_regions())
-        return self.components
 
-    def _across_regions(self) -> DataFrame:
-        """Pair all sets of a crowded root with its most central one, from which a cut may part them."""
+    def _crowds(self) -> DataFrame:
+        """The nodes of each crowded root, its most central ``hub``, and who is ``outside`` the hub's component."""
         crowds = self.forest.entries(self._placed(self.members)).where("crowded")
         hub = F.max(F.struct("company", "node", "component"))
         paired = with_group_values(crowds.select("root", "company", "node", "component"), ["root"], "node", hub=hub)
-        return paired.where("component <> hub.component").selectExpr("node", "hub.node AS other")
+        return paired.selectExpr("root", "node", "hub.node AS hub", "component <> hub.component AS outside")
+
+    def _linkable(self, crowds: DataFrame) -> DataFrame:
+        """Leave out the nodes that share too few shingles with all other components together.
+
+        That settles crowds of texts that only have boilerplate in common, without comparing any two.
+        """
+        mixed = with_group_values(crowds, ["root"], "node", having="mixed", mixed=F.bool_or("outside"))
+        texts = self._placed(self.members.join(mixed, "node", "semi")).select("node", "component", "text")
+        shingles = texts.mapInArrow(partial(_shingles, self.forest.shingle_words), _SHINGLE)
+        apart = F.min("component") != F.max("component")
+        shared = with_group_values(shingles, ["shingle"], "node", having="apart", apart=apart).groupBy("node").count()
+        enough = shared.join(self.members, "node").where(f"100 * count >= {self.forest.percent} * n_shingles")
+        return crowds.join(enough, "node", "semi")
 
     def _placed(self, members: DataFrame) -> DataFrame:
         return members.join(self.components, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -144,6 +170,13 @@ class _Linker:
             self.components = connected_components(self.components.union(links))
 
 
+def _shingles(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in text_pieces(batches):
+        sets = ShingleSets(piece["text"], shingle_words)
+        owners = piece.select(["node", "component"]).take(np.repeat(np.arange(len(piece)), sets.sizes))
+        yield owners.append_column("shingle", pa.array(sets.hashes.view(np.int64)))
+
+
 def _similar(shingle_words: int, percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(lengths_of(batch["text"]) + lengths_of(batch["other_text"])):
