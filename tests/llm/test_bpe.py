@@ -10,9 +10,10 @@ from weirhouse.llm.queries import token_digests
 from weirhouse.llm.tables import word_tokenizer
 from weirhouse.sources.schemas import literal_table
 
+# Letters that fold or compose, invisible characters, white space, contractions and special tokens.
 PARTS = [
-    *"aZ'7.é😀ΣİẞÅ中\x00́​",
-    *" \t\n\v\f\r\x1c\x85  　",
+    *"aZ'7.é😀ΣİẞÅ中Å\x00́​",
+    *" \t\n\v\f\r\x1c\x85  　",
     *("the", "'s", "'ll", "가", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|", "</w>"),
 ]
 

@@ -1,11 +1,13 @@
 """All conversations here are made up for the tests."""
 
 import random
+from collections import defaultdict
 
 import pytest
 
 from tests.llm.support import with_columns
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, source_rows
+from weirhouse.llm.__main__ import main
 from weirhouse.llm.chats import ChatTemplate, format_chats
 from weirhouse.sources.schemas import literal_table
 
@@ -59,6 +61,14 @@ def test_nulls_ties_and_repeats_have_a_fixed_outcome(spark):
     assert_rows(chats.select("conv_id", "n_turns", "text"), expected)
 
 
+def test_the_command_line_renders_the_sample_conversations(spark, sample_dir, tmp_path):
+    expected = defaultdict(str)
+    for turn in sorted(source_rows(sample_dir, "conversations"), key=lambda turn: turn["turn"]):
+        expected[turn["conv_id"]] += "<|im_start|>{role}\n{text}<|im_end|>\n".format(**turn)
+    main(["chat_texts", sample_dir, str(tmp_path / "chats")])
+    assert_rows(spark.read.parquet(str(tmp_path / "chats")).select("conv_id", "text"), list(expected.items()))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert format_chats(turns(spark, [])).collect() == []
 
