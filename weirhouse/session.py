@@ -32,6 +32,9 @@ QUERY_SETTINGS = {
 STARTUP_SETTINGS = {
     # Recording a Python call site per column makes building wide plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Generated code is then shared by all sessions, such as the one that each stream query gets.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
