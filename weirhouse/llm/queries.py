@@ -21,17 +21,16 @@ from weirhouse.llm.pii import BASE_RECOGNIZERS, find_personal_data
 from weirhouse.llm.substrings import remove_repeats
 from weirhouse.llm.tables import is_held_out, read_corpus_table, read_documents, training_labels, word_tokenizer
 from weirhouse.llm.toxicity import THRESHOLD, fit_toxicity
-from weirhouse.llm.urls import RULE_SCHEMA, judge_urls
-from weirhouse.sources.schemas import literal_table
+from weirhouse.llm.urls import judge_urls
 from weirhouse.sources.scratch import materialize
 
-URL_RULES = (
-    ("org", "/", "allow"),
-    ("example.org", "/es/", "block"),
-    ("example.org", "/en/1", "block"),
-    ("com", "/fr/", "allow"),
-    ("com", "/de/", "block"),
-)
+URL_RULES = """VALUES
+    ('org', '/', 'allow'),
+    ('example.org', '/es/', 'block'),
+    ('example.org', '/en/1', 'block'),
+    ('com', '/fr/', 'allow'),
+    ('com', '/de/', 'block')
+    AS rules (host, path, verdict)"""
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +95,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, by the rule that fits its url or else by its aliases."""
-    return judge_urls(read_corpus_table(spark, data_dir, "pages"), literal_table(spark, URL_RULES, RULE_SCHEMA))
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), spark.sql(URL_RULES))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

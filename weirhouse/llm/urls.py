@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.llm.components import connected_components
+from weirhouse.operators.lookup import fits_broadcast
 from weirhouse.operators.skew import salted_lookup, with_group_values
 from weirhouse.sources.scratch import materialize
 
@@ -38,7 +39,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         rules: ``host``, ``path`` and ``verdict``, which is "allow" or "block". It may be of any size.
         redirects: ``url`` and ``location`` of the redirects that the crawler was sent.
     """
-    rules = rules.select(*RULE_SCHEMA).dropna().where("host <> ''")
+    book = _RuleBook(rules)
     url = F.col("url")
     located = materialize(
         pages.select("page_id", _address(url).alias("address"), _references(F.col("html")).alias("references")),
@@ -47,13 +48,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     links = located.select("address", F.explode("references").alias("reference"))
     if redirects is not None:
         links = links.union(redirects.select(_address(url), "location"))
-    inherited = _inherited_blocks(_edges(links), rules)
+    inherited = _inherited_blocks(_edges(links), book)
 
     addressed = located.select("page_id", "address", _node(F.col("address")).alias("node"))
     decisions = (
         addressed.select("address", "node")
         .distinct()
-        .join(_winning_rules(addressed.select("address").distinct(), rules), "address", "left")
+        .join(book.winners(addressed.select("address").distinct()), "address", "left")
         .join(inherited, "node", "left")
         .drop("node")
     )
@@ -132,29 +133,43 @@ def _without_dots(path: Column) -> Column:
     return F.when(path.contains("/."), applied).otherwise(path)
 
 
-def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """The ``rule`` and ``verdict`` of each address that has one, by a join on its parent domains."""
-    most_labels = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
-    address = F.col("address")
-    parents = F.array_distinct(F.array(*(F.substring_index(address.host, ".", -n - 1) for n in range(most_labels))))
-    rule = F.concat("domain", "path")
-    ranked = F.struct(F.length(rule), F.col("verdict") == "allow", rule.alias("rule"), "verdict")
-    return (
-        addresses.select("address", F.explode(parents).alias("domain"))
-        .join(rules.withColumn("domain", _ascii_lower(F.col("host"))), "domain")
-        .where(address.path.startswith(F.col("path")))
-        .groupBy("address")
-        .agg(F.max(ranked).alias("best"))
-        .select("address", "best.rule", "best.verdict")
-    )
+class _RuleBook:
+    """Finds an address's rules by equality joins, however many rules or addresses a domain has.
 
+    The first join gives the lengths of the rules under each parent domain of the address. The
+    address is cut to those lengths, and the second join finds the cuts that are rules.
+    """
 
-def _inherited_blocks(edges: DataFrame, rules: DataFrame) -> DataFrame:
+    def __init__(self, rules: DataFrame):
+        domain = _ascii_lower(F.col("host")).alias("domain")
+        usable = rules.select(*RULE_SCHEMA).dropna().where("host <> ''")
+        # "allow" sorts before "block".
+        self.rules = materialize(usable.groupBy(domain, "path").agg(F.min("verdict").alias("verdict")), "rules")
+        self.most_labels = self.rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+        self.is_small = fits_broadcast(self.rules)
+
+    def winners(self, addresses: DataFrame) -> DataFrame:
+        """The ``rule`` and ``verdict`` of each ``address`` that has one."""
+        address, rule = F.col("address"), F.concat("domain", "path")
+        parents = F.array(*(F.substring_index(address.host, ".", -n - 1) for n in range(self.most_labels)))
+        lengths = self.rules.groupBy("domain").agg(F.collect_set(F.length("path")).alias("lengths"))
+        ruled = self._joined(addresses.withColumn("domain", F.explode(F.array_distinct(parents))), lengths, ["domain"])
+        cuts = F.array_distinct(F.transform("lengths", lambda length: F.left(address.path, length)))
+        cut = ruled.select("address", "domain", F.explode(cuts).alias("path"))
+        ranked = F.struct(F.length(rule), F.col("verdict") == "allow", rule.alias("rule"), "verdict")
+        best = self._joined(cut, self.rules, ["domain", "path"]).groupBy("address").agg(F.max(ranked).alias("best"))
+        return best.select("address", "best.rule", "best.verdict")
+
+    def _joined(self, rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.join(F.broadcast(table), keys) if self.is_small else salted_lookup(rows, table, keys, "address")
+
+
+def _inherited_blocks(edges: DataFrame, book: _RuleBook) -> DataFrame:
     """The ``node`` of each alias of a blocked address, with the least such ``blocked_alias``."""
     edges = materialize(edges.where("node <> other").distinct(), "aliases")
     nodes = edges.select(F.explode(F.array("node", "other")).alias("node")).distinct()
     addresses = nodes.select(_address(F.concat(F.lit("://"), "node")).alias("address"))
-    ruled = _winning_rules(addresses, rules).select(_node(F.col("address")).alias("node"), "verdict")
+    ruled = book.winners(addresses).select(_node(F.col("address")).alias("node"), "verdict")
     ruled = materialize(ruled, "ruled")
     allowed = ruled.where("verdict = 'allow'")
     leaving = edges.join(allowed, "node", "anti")
