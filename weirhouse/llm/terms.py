@@ -15,7 +15,7 @@ from weirhouse.llm.corpus import computed_column
 from weirhouse.llm.minhash import ShingleSets
 from weirhouse.llm.words import ASCII_SYMBOLS, Words, splitting, without_wide_symbols
 from weirhouse.operators.skew import with_group_values
-from weirhouse.sources.scratch import materialize
+from weirhouse.sources.scratch import materialized
 
 TOKENS = splitting(ASCII_SYMBOLS)
 # A term is the hash of a word or of its first bytes. Its two low bits say which.
@@ -74,7 +74,11 @@ def marking_terms(examples: DataFrame) -> np.ndarray:
     """
     family = computed_column(_least_shingles, pa.int64(), "text").alias("family")
     number = F.monotonically_increasing_id().alias("number")
-    examples = materialize(examples.select("text", "toxic", family, number), "examples")
+    with materialized(examples.select("text", "toxic", family, number)) as stored:
+        return _marking_terms(stored)
+
+
+def _marking_terms(examples: DataFrame) -> np.ndarray:
     size = F.octet_length("text")
     families = examples.groupBy("family").agg(F.avg(size * F.col("toxic")).alias("toxic"), F.avg(size).alias("size"))
     share = families.agg(F.try_divide(F.sum("toxic"), F.sum("size"))).first()[0] or 0
@@ -91,7 +95,8 @@ def marking_terms(examples: DataFrame) -> np.ndarray:
     evidence = surprise(toxic, share) + surprise(clean, 1 - share)
     is_precise = toxic > max(MIN_PRECISION, share) * (toxic + clean)
     marking = totals.where((F.round("texts") > 1) & is_precise & (evidence >= MIN_EVIDENCE))
-    return np.sort(marking.orderBy(evidence.desc(), "term").limit(MAX_TERMS).toArrow()["term"].to_numpy())
+    with materialized(marking.select("term", evidence.alias("evidence"))) as found:
+        return np.sort(found.orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).toArrow()["term"].to_numpy())
 
 
 def _tally(owners: np.ndarray, indices: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -25,7 +25,7 @@ from weirhouse.llm.terms import Terms, marking_terms
 from weirhouse.llm.voters import DENSE_SHARE, LEXICONS, PATTERNS, Voters
 from weirhouse.operators.lookup import broadcast_if_small, lookup
 from weirhouse.sources.schemas import empty
-from weirhouse.sources.scratch import materialize
+from weirhouse.sources.scratch import materialize, materialized
 
 THRESHOLD = 0.7
 FEATURES = pa.list_(pa.struct({"index": pa.int32(), "value": pa.float32()}))
@@ -114,10 +114,10 @@ def fit_toxicity(
     drawn = _draw(voted, sample_size)
     posterior = pa.array(label_model.posterior(*_evidence(voters, drawn)))
     taught = spark.createDataFrame(drawn.select(["text_hash", "weight"]).append_column("toxic", posterior))
-    sample = materialize(docs.join(F.broadcast(taught), "text_hash").dropDuplicates(["text_hash"]), "sample")
-    featurizer = Featurizer(voters, np.union1d(voters.terms, marking_terms(sample)))
-    features = computed_column(featurizer, FEATURES, "text").alias("features")
-    examples = sample.select("text_hash", "toxic", "weight", features).toArrow().sort_by("text_hash")
+    with materialized(docs.join(F.broadcast(taught), "text_hash").dropDuplicates(["text_hash"])) as sample:
+        featurizer = Featurizer(voters, np.union1d(voters.terms, marking_terms(sample)))
+        features = computed_column(featurizer, FEATURES, "text").alias("features")
+        examples = sample.select("text_hash", "toxic", "weight", features).toArrow().sort_by("text_hash")
     return ToxicityModel(label_model, featurizer, _fit_logistic(examples, len(featurizer.vocabulary)))
 
 
