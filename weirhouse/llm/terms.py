@@ -23,8 +23,7 @@ TERM_BYTES = (None, 4, 5, 6)
 FORM_MASK = 3
 
 MAX_TERMS = 50_000
-# Toxic texts must have this share of a marking term's uses, and this log-likelihood ratio over chance.
-MIN_PRECISION = 0.7
+# The least log-likelihood ratio by which a marking term's uses must beat chance.
 MIN_EVIDENCE = 13.0
 # A text that repeats a word over and over says no more about it than one that repeats it once.
 MAX_USES_PER_WORD = 2
@@ -65,8 +64,8 @@ class Terms:
         return _tally(self.owners[used[np.nonzero(found >= 0)[0]]], found[found >= 0])
 
 
-def marking_terms(examples: DataFrame) -> np.ndarray:
-    """The terms that mostly toxic texts use, in more than one text and too often for chance.
+def marking_terms(examples: DataFrame, min_precision: float) -> np.ndarray:
+    """The terms that have ``min_precision`` of their uses in toxic texts, in several and beyond chance.
 
     ``examples`` has ``text`` and the probability ``toxic``. Terms are counted over all of it, and
     the ``MAX_TERMS`` with the most evidence are returned in ascending order. Texts that share their
@@ -75,10 +74,10 @@ def marking_terms(examples: DataFrame) -> np.ndarray:
     family = computed_column(_least_shingles, pa.int64(), "text").alias("family")
     number = F.monotonically_increasing_id().alias("number")
     with materialized(examples.select("text", "toxic", family, number)) as stored:
-        return _marking_terms(stored)
+        return _marking_terms(stored, min_precision)
 
 
-def _marking_terms(examples: DataFrame) -> np.ndarray:
+def _marking_terms(examples: DataFrame, min_precision: float) -> np.ndarray:
     size = F.octet_length("text")
     families = examples.groupBy("family").agg(F.avg(size * F.col("toxic")).alias("toxic"), F.avg(size).alias("size"))
     share = families.agg(F.try_divide(F.sum("toxic"), F.sum("size"))).first()[0] or 0
@@ -93,7 +92,7 @@ def _marking_terms(examples: DataFrame) -> np.ndarray:
         return F.coalesce(uses * F.log(uses / (toxic + clean) / expected_share), F.lit(0))
 
     evidence = surprise(toxic, share) + surprise(clean, 1 - share)
-    is_precise = toxic > max(MIN_PRECISION, share) * (toxic + clean)
+    is_precise = toxic > max(min_precision, share) * (toxic + clean)
     marking = totals.where((F.round("texts") > 1) & is_precise & (evidence >= MIN_EVIDENCE))
     with materialized(marking.select("term", evidence.alias("evidence"))) as found:
         return np.sort(found.orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).toArrow()["term"].to_numpy())

@@ -28,6 +28,8 @@ from weirhouse.sources.schemas import empty
 from weirhouse.sources.scratch import materialize, materialized
 
 THRESHOLD = 0.7
+# The share of a new term's uses that must be toxic: among hand labels, and in the half-toxic sample.
+LABELLED_PRECISION, SAMPLED_PRECISION = 0.7, 0.95
 FEATURES = pa.list_(pa.struct({"index": pa.int32(), "value": pa.float32()}))
 # The features that every text has: a constant, its length, and the uses and share of its listed words.
 SHARED_FEATURES = 4
@@ -39,14 +41,13 @@ TRAINING_STEPS = 400
 
 @dataclass(frozen=True)
 class Featurizer:
-    """Turns texts into sparse rows: the shared features, then the logarithm of each term's uses."""
+    """Turns texts into sparse rows: the shared features, then the logarithm of each listed term's uses."""
 
     voters: Voters
-    vocabulary: np.ndarray
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         terms = Terms(texts)
-        owners, indices, uses = terms.uses(self.vocabulary)
+        owners, indices, uses = terms.uses(self.voters.terms)
         _, listed, share = self.voters.listed(terms)
         shared = [np.ones(len(texts)), np.log10(1 + terms.lengths), np.log2(1 + listed), np.tanh(share / DENSE_SHARE)]
         owners = np.concatenate([np.tile(np.arange(len(texts)), SHARED_FEATURES), owners])
@@ -103,7 +104,8 @@ def fit_toxicity(
         labels = empty(spark, {"doc_id": "long", "toxic": "int"})
     verdict = F.max(F.col("toxic").cast("double")).alias("toxic")
     labels = materialize(labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(verdict), "labels")
-    voters = Voters(lexicons, patterns, marking_terms(docs.join(broadcast_if_small(labels), "doc_id")))
+    learned = marking_terms(docs.join(broadcast_if_small(labels), "doc_id"), LABELLED_PRECISION)
+    voters = Voters(lexicons, patterns, learned)
 
     voted = docs.select("doc_id", "text_hash", computed_column(voters.vote, pa.int64(), "text").alias("votes"))
     voted = lookup(voted, labels, ["doc_id"], spread_by="text_hash").groupBy("text_hash", "votes").agg(verdict)
@@ -115,10 +117,11 @@ def fit_toxicity(
     posterior = pa.array(label_model.posterior(*_evidence(voters, drawn)))
     taught = spark.createDataFrame(drawn.select(["text_hash", "weight"]).append_column("toxic", posterior))
     with materialized(docs.join(F.broadcast(taught), "text_hash").dropDuplicates(["text_hash"])) as sample:
-        featurizer = Featurizer(voters, np.union1d(voters.terms, marking_terms(sample)))
+        discovered = marking_terms(sample, SAMPLED_PRECISION)
+        featurizer = Featurizer(Voters(lexicons, patterns, np.union1d(learned, discovered)))
         features = computed_column(featurizer, FEATURES, "text").alias("features")
         examples = sample.select("text_hash", "toxic", "weight", features).toArrow().sort_by("text_hash")
-    return ToxicityModel(label_model, featurizer, _fit_logistic(examples, len(featurizer.vocabulary)))
+    return ToxicityModel(label_model, featurizer, _fit_logistic(examples, len(featurizer.voters.terms)))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
