@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,11 +65,11 @@ def encode(
     with materialized(word_table(docs, tokenizer)) as words:
         frequent_words, frequent_ids = _broadcast_frequent(words, broadcast_bytes)
         rare = _rare_ids(docs, words, frequent_words)
-    numbered = docs.mapInArrow(partial(_numbered, frequent_words), "doc_id long, text_hash long, numbers array<int>")
-    joined = numbered.withColumn("key", F.struct(*KEY)).repartition("key").join(rare, "key", "left")
+    ranked = docs.mapInArrow(partial(_ranked, frequent_words), "doc_id long, text_hash long, ranks binary")
+    joined = ranked.withColumn("key", F.struct(*KEY)).repartition("key").join(rare, "key", "left")
     assembled = partial(_assembled, frequent_ids, _piece_table(tokenizer) if round_trip else None)
     columns = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
-    return joined.select("doc_id", "numbers", "rare").mapInArrow(assembled, columns)
+    return joined.select("doc_id", "ranks", "rare").mapInArrow(assembled, columns)
 
 
 def decode(tokens: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -104,12 +106,14 @@ def _encoded(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
 
 
 def _broadcast_frequent(words: DataFrame, broadcast_bytes: int) -> tuple[Broadcast, Broadcast]:
-    """The frequent words with their hashes, in the order of those, and their ids in the same order."""
+    """The hashes, texts and ranks of the frequent words, ordered by hash, and their ids, ordered by rank."""
     frequent = words.where(F.col("count") > _greatest_rare_count(words, broadcast_bytes))
-    hashed = frequent.select(computed_column(_hashes, pa.int64(), "word").alias("hash"), "word", "ids")
-    hashes, strings, ids = (column.combine_chunks() for column in hashed.toArrow().sort_by("hash").columns)
+    ranked = frequent.withColumn("hash", computed_column(_hashes, pa.int64(), "word")).toArrow()
+    ranked = ranked.sort_by([("count", "descending")])
+    ranks = pc.sort_indices(ranked["hash"]).cast(pa.int32())
+    hashes, strings = (ranked[name].combine_chunks().take(ranks) for name in ("hash", "word"))
     context = words.sparkSession.sparkContext
-    return context.broadcast((hashes, strings)), context.broadcast(ids)
+    return context.broadcast((hashes, strings, ranks)), context.broadcast(ranked["ids"].combine_chunks())
 
 
 def _rare_ids(docs: DataFrame, words: DataFrame, frequent_words: Broadcast) -> DataFrame:
@@ -123,7 +127,7 @@ def _rare_ids(docs: DataFrame, words: DataFrame, frequent_words: Broadcast) -> D
 
 def _greatest_rare_count(words: DataFrame, broadcast_bytes: int) -> int:
     """The count above which all words fit the broadcast, from a histogram with a few hundred bins."""
-    size = F.octet_length("word") + 4 * F.size("ids") + 16
+    size = F.octet_length("word") + 4 * F.size("ids") + 20
     histogram = words.groupBy(F.floor(8 * F.log2("count"))).agg(F.max("count"), F.sum(size)).collect()
     for _, count, taken in sorted(histogram, reverse=True):
         broadcast_bytes -= taken
@@ -136,18 +140,19 @@ def _hashes(words: pa.Array) -> pa.Array:
     return pa.array(Words(words, TOKENS).hashes().view(np.int64))
 
 
-def _numbers(words: Words, hashes: pa.Array, strings: pa.Array) -> np.ndarray:
-    """Each word's number among the frequent ones, which are sorted by their hashes, or -1."""
+def _ranks(words: Words, hashes: pa.Array, strings: pa.Array, ranks: pa.Array) -> np.ndarray:
+    """Each word's rank among the frequent ones, or -1."""
     encoded = words.strings().dictionary_encode()
     places = np.searchsorted(hashes.to_numpy(), _hashes(encoded.dictionary).to_numpy())
-    found = pc.equal(strings.take(pa.array(places, mask=places == len(strings))), encoded.dictionary)
-    return pc.if_else(found.fill_null(False), places, -1).to_numpy().astype(np.int32)[encoded.indices.to_numpy()]
+    places = pa.array(places, mask=places == len(strings))
+    found = pc.equal(strings.take(places), encoded.dictionary).fill_null(False)
+    return pc.if_else(found, ranks.take(places), -1).to_numpy().astype(np.int32)[encoded.indices.to_numpy()]
 
 
 def _rare_words(frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in text_pieces(batches):
         words = Words(piece["text"], TOKENS)
-        rare = np.flatnonzero(_numbers(words, *frequent.value) < 0)
+        rare = np.flatnonzero(_ranks(words, *frequent.value) < 0)
         owners = words.owners[rare]
         places = {
             "position": (rare - words.bounds[owners]).astype(np.int32),
@@ -156,30 +161,41 @@ def _rare_words(frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Itera
         yield pa.record_batch({name: piece[name].take(owners) for name in KEY} | places)
 
 
-def _numbered(frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ranked(frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as the ranks of its words. Most are small, so they are compressed byte plane by byte plane."""
+    compressor = zstandard.ZstdCompressor(1)
     for piece in text_pieces(batches):
         words = Words(piece["text"], TOKENS)
-        yield piece.select(KEY).append_column("numbers", nested(words.bounds, _numbers(words, *frequent.value)))
+        planes = (_ranks(words, *frequent.value) + 1).view(np.uint8).reshape(-1, 4).T
+        packed = [compressor.compress(planes[:, start:end].tobytes()) for start, end in pairwise(words.bounds)]
+        yield piece.select(KEY).append_column("ranks", pa.array(packed))
+
+
+def _unpacked(packed: pa.Array) -> pa.ListArray:
+    decompress = zstandard.ZstdDecompressor().decompress
+    texts = [np.frombuffer(decompress(text), np.uint8).reshape(4, -1) for text in packed.to_pylist()]
+    ranks = np.frombuffer(np.hstack(texts).T.tobytes(), np.int32) - 1
+    return nested(offsets_of([planes.shape[1] for planes in texts]), ranks)
 
 
 def _assembled(
     frequent_ids: Broadcast, pieces: pa.RecordBatch | None, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in slices(4 * lengths_of(batch["numbers"])):
-            ids = _in_word_order(frequent_ids.value, batch["numbers"][rows], batch["rare"][rows].flatten())
+        for rows in slices([zstandard.frame_content_size(packed) for packed in batch["ranks"].to_pylist()]):
+            ids = _in_word_order(frequent_ids.value, _unpacked(batch["ranks"][rows]), batch["rare"][rows].flatten())
             tokens = pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids})
             yield tokens if pieces is None else tokens.append_column("decoded", _decoded(pieces, ids))
 
 
-def _in_word_order(frequent_ids: pa.ListArray, numbers: pa.ListArray, rare: pa.ListArray) -> pa.ListArray:
+def _in_word_order(frequent_ids: pa.ListArray, ranks: pa.ListArray, rare: pa.ListArray) -> pa.ListArray:
     """The ids of each text: those of its frequent words, with those of the rare ones in the gaps."""
-    flat = numbers.flatten().to_numpy()
+    flat = ranks.flatten().to_numpy()
     is_rare = flat < 0
     frequent = frequent_ids.take(flat[~is_rare])
     counts = _interleaved(is_rare, lengths_of(rare), lengths_of(frequent))
     ids = _interleaved(np.repeat(is_rare, counts), rare.flatten().to_numpy(), frequent.flatten().to_numpy())
-    return nested(offsets_of(counts)[offsets_of(lengths_of(numbers))], ids)
+    return nested(offsets_of(counts)[offsets_of(lengths_of(ranks))], ids)
 
 
 def _interleaved(from_first: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
