@@ -20,8 +20,12 @@ HOT_KEY_SAMPLE = 0.1
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table of narrow rows has small files and few rows, and the session allows broadcasts."""
-    allowed = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    return allowed and estimated_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS
+    return _is_small(stored) and stored.count() <= MAX_BROADCAST_ROWS
+
+
+def _is_small(rows: DataFrame) -> bool:
+    broadcasts = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return broadcasts and estimated_bytes(rows) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -33,8 +37,11 @@ def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[int]]:
     """For each column, the hashes of the values that may each fill a shuffle partition.
 
     This takes one pass without a shuffle. The rows only have to be distributed like those that are
-    joined later, and a key that is wrongly taken for hot changes no result.
+    joined later, and a key that is wrongly taken for hot changes no result. Rows that one task
+    could take whole are not looked at.
     """
+    if _is_small(rows):
+        return {name: [] for name in columns}
     hashed = rows.sample(HOT_KEY_SAMPLE, seed=0).select(*(F.xxhash64(name).alias(name) for name in columns))
     capacity = min(4 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
     return dict(zip(columns, hashed.freqItems(list(columns), 1 / capacity).first()))
