@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from weirhouse.llm.arrays import ODD_MULTIPLIER, lengths_of, mix, offsets_of, ranges
+from weirhouse.llm.arrays import ODD_MULTIPLIER, lengths_of, mix, nested, offsets_of, ranges
 
 BLANK = ord(" ")
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -44,8 +44,9 @@ class Words:
     def __init__(self, texts: pa.Array | Sequence[str | None], table: bytes):
         if not isinstance(texts, pa.Array):
             texts = pa.array(texts, pa.string())
-        raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        self.data = b" ".join([b"", *raw, b" " * 8]).translate(table)
+        raw = nested(np.array([0, len(texts)]), texts.cast(pa.large_binary()).fill_null(b""))
+        joined = pc.binary_join(raw, pa.scalar(b" ", pa.large_binary()))[0].as_buffer()
+        self.data = b" ".join([b"", joined, b" " * 8]).translate(table)
         inside = np.frombuffer(self.data, np.uint8) != BLANK
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         edges += 1
