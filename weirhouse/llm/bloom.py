@@ -5,11 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS_PER_KEY = 64
 MAX_BITS = 1 << 27
+# With this many keys, the largest filter still rejects six of seven strangers.
+USEFUL_KEYS = MAX_BITS // 4
 # Each probe takes its bit number from another part of the hash.
 PROBE_SHIFTS = (0, 18, 36)
 
@@ -42,6 +45,17 @@ class BloomFilter:
             passed = passed[self._probe(hashes[passed], shift)]
         return passed
 
+    def may_hold(self, hashes: Column) -> Column:
+        """Whether each hash of a column without nulls may be a member. No other column leaves the JVM."""
+
+        @F.arrow_udf("boolean")
+        def passes(values: pa.Array) -> pa.Array:
+            passed = np.zeros(len(values), bool)
+            passed[self.passing(values.to_numpy())] = True
+            return pa.array(passed)
+
+        return passes(hashes)
+
     def _probe(self, hashes: np.ndarray, shift: int) -> np.ndarray:
         bits = (hashes.view(np.int64) >> shift) & (8 * len(self.cells) - 1)
         return ((self.cells[bits >> 3] >> (bits.astype(np.uint8) & 7)) & 1).view(bool)

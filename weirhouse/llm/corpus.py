@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from weirhouse.llm.arrays import lengths_of, slices
-from weirhouse.operators.lookup import broadcast_if_small
+from weirhouse.llm.bloom import USEFUL_KEYS, BloomFilter
+from weirhouse.operators.lookup import fits_broadcast
 
 KEY = ("doc_id", "text_hash")
 
@@ -24,21 +25,39 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
 
 
+def join_stored(
+    docs: DataFrame, stored: DataFrame, on: Column | str = "doc_id", how: str = "inner", stored_id: str = "doc_id"
+) -> DataFrame:
+    """Join documents to a stored table, moving as few texts as possible. ``on`` must imply equal ids.
+
+    A small table is broadcast. Of a larger one, a Bloom filter of the ids goes to the tasks, and
+    only the texts that pass it are shuffled; a "left" or "anti" join scans again for the others.
+    A table with too many ids for the filter is joined plainly. The rows are the same in each case.
+    """
+    if fits_broadcast(stored):
+        return docs.join(F.broadcast(stored), on, how)
+    if "text" not in docs.columns or (count := stored.count()) > USEFUL_KEYS:
+        return docs.join(stored, on, how)
+    ours, theirs = (F.xxhash64(F.col(name).cast("long")) for name in ("doc_id", stored_id))
+    listed = BloomFilter.of(stored.select(theirs.alias("hash")), count).may_hold(ours)
+    joined = docs.where(listed).join(stored, on, how)
+    return joined.unionByName(docs.where(~listed), allowMissingColumns=True) if how in ("left", "anti") else joined
+
+
 def with_facts(
     docs: DataFrame, facts: DataFrame, how: str = "left", text_hash: Column | None = None
 ) -> tuple[DataFrame, Column]:
     """Join documents to a stored table with at most one row for each.
 
     Returns the join and the struct that holds the table's columns in it, under a name that the
-    documents do not use. Texts are shuffled only if the table is too large to broadcast.
-    Rows that no longer have their text pass its hash instead.
+    documents do not use. Rows that no longer have their text pass its hash instead.
     """
     name = "facts" + "_" * max(map(len, docs.columns))
-    packed = broadcast_if_small(facts.select(F.struct(*facts.columns).alias(name)))
+    packed = facts.select(F.struct(*facts.columns).alias(name))
     found = F.col(name)
     text_hash = F.xxhash64("text") if text_hash is None else text_hash
     same = F.col("doc_id").cast("long").eqNullSafe(found.doc_id) & (text_hash == found.text_hash)
-    return docs.join(packed, same, how), found
+    return join_stored(docs, packed, same, how, f"{name}.doc_id"), found
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.llm.arrays import lengths_of, nested, offsets_of
-from weirhouse.llm.corpus import computed_column, keyed
+from weirhouse.llm.corpus import computed_column, join_stored, keyed
 from weirhouse.llm.label_model import LabelModel, sigmoid
 from weirhouse.llm.terms import Terms, marking_terms
 from weirhouse.llm.voters import DENSE_SHARE, LEXICONS, PATTERNS, Voters
-from weirhouse.operators.lookup import broadcast_if_small, lookup
+from weirhouse.operators.lookup import lookup
 from weirhouse.sources.schemas import empty
 from weirhouse.sources.scratch import materialize, materialized
 
@@ -104,7 +104,7 @@ def fit_toxicity(
         labels = empty(spark, {"doc_id": "long", "toxic": "int"})
     verdict = F.max(F.col("toxic").cast("double")).alias("toxic")
     labels = materialize(labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(verdict), "labels")
-    learned = marking_terms(docs.join(broadcast_if_small(labels), "doc_id"), LABELLED_PRECISION)
+    learned = marking_terms(join_stored(docs, labels), LABELLED_PRECISION)
     voters = Voters(lexicons, patterns, learned)
 
     voted = docs.select("doc_id", "text_hash", computed_column(voters.vote, pa.int64(), "text").alias("votes"))
