@@ -261,6 +261,21 @@ def test_the_reading_chain_accounts_for_every_line_across_stops_and_a_truncation
     assert_rows(chain().consumer.result().select("user_id", "read_time"), [("a", 10), ("b", 7)])
 
 
+def test_a_log_that_is_replaced_by_a_longer_one_is_read_from_its_start(spark, folder):
+    # Log lines made up for the test.
+    first, second = (f"t|reader|readingTime=0&userId={user}&logTime={seconds}\n" for user, seconds in ("a5", "b7"))
+    log = Path(folder.path, "logs", "web", "readtime_2016060100.log")
+    log.parent.mkdir(parents=True)
+
+    def chain():
+        return ReadingChain(folder / "job", folder / "logs", topic=FolderTopic(folder / "topic", logs.SHIPPED_LINE))
+
+    for text in (first * 2, second * 3):
+        log.write_text(text)
+        chain().run()
+    assert_rows(chain().consumer.result().select("user_id", "read_time"), [("a", 10), ("b", 21)])
+
+
 def test_runs_are_emitted_as_they_close_and_a_finished_job_takes_no_more_input(spark, folder):
     line = {"load_dt": date(2016, 1, 9), "user_id": "u", "order_id": "o", "barcode": "b", "quantity": "2"}
     lines = [{**line, "line_seq": n, "pay_dt": f"2016-01-0{day}"} for n, day in enumerate([1, 1, 2])]

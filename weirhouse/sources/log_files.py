@@ -15,6 +15,7 @@ from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import quote, unquote
+from zlib import crc32
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,6 +26,8 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from weirhouse.sources.folders import Folder
 
 _LOOK_BACK_BYTES = 1 << 16
+# A file is recognised by a checksum of its first bytes, up to this many.
+_HEAD_BYTES = 1 << 10
 # Opening a file costs a task about as much as reading this many bytes.
 _OPEN_BYTES = 1 << 18
 # Every so many entries also hold all positions, so that a restart reads only the end of the journal.
@@ -36,8 +39,8 @@ def follow_logs(
 ) -> DataFrame:
     """Stream the finished lines of the files ``<logs>/<host>/<file_name>`` with their offsets.
 
-    A file that has shrunk is taken for a new one: it is read from its start, as a new ``generation``.
-    A host's folder name is percent-decoded.
+    A file that has shrunk, or that has grown and begins with other bytes than before, is taken for a
+    new one: it is read from its start, as a new ``generation``. A host's folder name is percent-decoded.
 
     Args:
         journal: where the positions are kept. It belongs to one stream, like its checkpoint.
@@ -73,13 +76,19 @@ class GrowingLogs(DataSource):
 class _Growth(NamedTuple):
     """The lines of a file whose line feed lies from ``start`` up to but excluding ``end``.
 
-    The ``generation`` is the number of the journal entry in which the file began.
+    The ``generation`` is the number of the journal entry in which the file began. The ``checksum``
+    is that of its first ``head_bytes``.
     """
 
     file: str
     generation: int
     start: int
     end: int
+    head_bytes: int = 0
+    checksum: int = 0
+
+    def fits(self, head: bytes) -> bool:
+        return crc32(head[: self.head_bytes]) == self.checksum
 
 
 @dataclass
@@ -149,10 +158,12 @@ class _Reader(DataSourceStreamReader):
     def read(self, partition: _Task) -> Iterator[pa.RecordBatch]:
         for growth in partition.ranges:
             path = f"{self.root}/{growth.file}"
-            # If the file was cut or removed since it was listed, these lines no longer exist.
+            # If the file was cut, replaced or removed since it was listed, these lines no longer exist.
             if (self.files.get_file_info(path).size or 0) < growth.end:
                 continue
             with self.files.open_input_file(path) as file:
+                if not growth.fits(file.read_at(_HEAD_BYTES, 0)):
+                    continue
                 first = _start_of_line(file, growth.start)
                 *lines, _unfinished = file.read_at(growth.end - first, first).split(b"\n")
             if lines:
@@ -176,10 +187,22 @@ class _Reader(DataSourceStreamReader):
             yield known.pop(file)._replace(start=0, end=0)
         room = self.batch_bytes
         for file in sorted(sizes, key=lambda file: file.rpartition("/")[2]):
-            _, generation, _, reached = known.get(file, (file, self.journal.size, 0, 0))
-            if taken := min(sizes[file] - reached, room):
-                yield _Growth(file, generation, reached, reached + taken)
-                room -= taken
+            unread = _Growth(file, self.journal.size, 0, 0)
+            reached = known.get(file, unread)
+            if room and sizes[file] > reached.end and (head := self._head(file, sizes[file])):
+                reached = reached if reached.fits(head) else unread
+                end = min(sizes[file], reached.end + room)
+                yield _Growth(file, reached.generation, reached.end, end, len(head), crc32(head))
+                room -= end - reached.end
+
+    def _head(self, name: str, size: int) -> bytes | None:
+        """A file's first bytes, unless they have been cut or removed since it was listed with that size."""
+        try:
+            with self.files.open_input_file(f"{self.root}/{name}") as file:
+                head = file.read_at(_HEAD_BYTES, 0)
+        except FileNotFoundError:
+            return None
+        return head if len(head) >= min(size, _HEAD_BYTES) else None
 
 
 def _start_of_line(file: pa.NativeFile, position: int) -> int:
