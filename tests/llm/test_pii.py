@@ -102,5 +102,24 @@ def test_redaction_replaces_confident_spans_and_keeps_the_rest(spark):
     assert_rows(redact(with_columns(docs, "spans")), [(*row, "other") for row in expected])
 
 
+def test_neighbouring_numbers_and_codes_hide_nothing(spark):
+    cases = [
+        ("4111 1111 1111 1111 12/27", "<EMBEDDED_CARD> 12/27"),
+        ("row 2 4111111111111111", "row 2 <EMBEDDED_CARD>"),
+        ("5555555555554444 3782-822463-10005", "<EMBEDDED_CARD> <EMBEDDED_CARD>"),
+        ("ES91 2100 0418 4502 0005 1332 EUR", "<IBAN> EUR"),
+        ("BE68 5390 0754 7034 SEPA", "<IBAN> SEPA"),
+        ("from 2001:db8::8a2e:370:7334: refused", "from <IPV6>: refused"),
+        ("[2001:db8:0:0:0:0:0:1]:80", "[<IPV6>]:80"),
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    assert_rows(redact(docs), list(enumerate(text for _, text in cases)))
+
+
+def test_lookalikes_of_cards_and_addresses_stay(spark):
+    texts = "4111 1111 1111 1112 12/27", "1999 2000 2001 2002 2003 2004", "x[1::2] at 12:30:45", "abc::def:add"
+    assert_rows(redact(documents(spark, enumerate(texts))), list(enumerate(texts)))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_personal_data(documents(spark, [])).collect() == redact(documents(spark, [])).collect() == []

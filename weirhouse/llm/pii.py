@@ -11,6 +11,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from ipaddress import AddressValueError, IPv6Address
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,6 +26,23 @@ SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.
 CONTEXT_CHARACTERS = 48
 CONTEXT_WEIGHT = 0.3
 _CONTEXT_WORD = regex.compile(r"\p{L}+")
+# How Visa, Mastercard and Discover numbers, and those of American Express, begin and are grouped.
+_ISSUED_CARD = (
+    r"(?:(?=4|5[1-5]|2[2-7]|6[045])(?:[0-9]{16}|[0-9]{4}(?:[ -][0-9]{4}){3})"
+    r"|3[47][0-9]{2}(?:[0-9]{11}|[ -][0-9]{6}[ -][0-9]{5}))"
+)
+# The countries whose IBANs end in a full group of four, by length. Nothing else shows where those end.
+FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    32: "LC",
+}
+_IBANS = [
+    *(rf"(?:{codes})[0-9]{{2}}(?: [A-Z0-9]{{4}}){{{length // 4 - 1}}}" for length, codes in FULL_GROUP_IBANS.items()),
+    r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)",
+]
 
 
 class Span(NamedTuple):
@@ -89,6 +107,15 @@ def is_ip(text: str) -> bool:
     return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in text.split("."))
 
 
+def is_ipv6(text: str) -> bool:
+    """A well-formed address that spells out three groups and a digit, unlike a slice or a scoped name."""
+    try:
+        IPv6Address(text)
+    except AddressValueError:
+        return False
+    return len(text.replace(":", " ").split()) >= 3 and bool(_digits(text))
+
+
 def is_phone(text: str) -> bool:
     """As many digits as a number with its country code has."""
     return 9 <= len(_digits(text)) <= 15
@@ -146,9 +173,28 @@ BASE_RECOGNIZERS = (
 )
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
+    # Next to an expiry date or another number, a card is part of a longer run, which fails the checksum.
+    Recognizer(
+        "embedded_card",
+        rf"(?<![0-9]){_ISSUED_CARD}(?=[ -][0-9])|(?<=[0-9][ -]){_ISSUED_CARD}(?![0-9])",
+        hint=r"(?:[0-9][ -]?){16}",
+        score=0.5,
+        confirms=is_card,
+        supporting="card credit debit visa mastercard amex cvv expires",
+        opposing="isbn tracking serial barcode",
+    ),
+    Recognizer(
+        "ipv6",
+        r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?!:?\w)",
+        hint="::|(?::[0-9A-Fa-f]{1,4}){7}",
+        score=0.7,
+        confirms=is_ipv6,
+        supporting="ip address host server client",
+        opposing="fingerprint",
+    ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
+        rf"\b(?:{'|'.join(_IBANS)})\b",
         hint="[A-Z]{2}[0-9]{2}",
         score=0.8,
         confirms=is_iban,
