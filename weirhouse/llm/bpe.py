@@ -143,10 +143,15 @@ def _hashes(words: pa.Array) -> pa.Array:
 def _ranks(words: Words, hashes: pa.Array, strings: pa.Array, ranks: pa.Array) -> np.ndarray:
     """Each word's rank among the frequent ones, or -1."""
     encoded = words.strings().dictionary_encode()
-    places = np.searchsorted(hashes.to_numpy(), _hashes(encoded.dictionary).to_numpy())
+    wanted = _hashes(encoded.dictionary).to_numpy()
+    # In the order of their hashes, the words walk through the table once instead of jumping about in it.
+    order = np.argsort(wanted)
+    places = np.searchsorted(hashes.to_numpy(), wanted[order])
     places = pa.array(places, mask=places == len(strings))
-    found = pc.equal(strings.take(places), encoded.dictionary).fill_null(False)
-    return pc.if_else(found, ranks.take(places), -1).to_numpy().astype(np.int32)[encoded.indices.to_numpy()]
+    found = pc.equal(strings.take(places), encoded.dictionary.take(order)).fill_null(False)
+    distinct_ranks = np.empty(len(order), np.int32)
+    distinct_ranks[order] = pc.if_else(found, ranks.take(places), -1).to_numpy()
+    return distinct_ranks[encoded.indices.to_numpy()]
 
 
 def _rare_words(frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
