@@ -2,9 +2,12 @@
 
 import random
 
+import pyarrow as pa
+
 from corpus_pipeline import STAGES, run
 from tests.llm.support import prose, sha256, stored
-from tests.support import assert_rows
+from tests.support import assert_rows, session_with
+from weirhouse.llm import arrays, near_duplicates
 from weirhouse.llm.tables import word_tokenizer
 from weirhouse.sources.schemas import literal_table, strings
 from weirhouse.sources.scratch import materialize
@@ -51,3 +54,37 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert run(spark, tables(spark, tmp_path, [], [])).collect() == []
+
+
+def test_a_stage_sends_texts_to_python_in_small_batches(spark):
+    session = session_with(spark, {})
+    docs = session.range(0, 2000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+    redacted = dict(STAGES)["personal_data"](session, docs, "")
+    sizes = redacted.mapInArrow(lambda batches: (pa.record_batch({"n": [rows.nbytes]}) for rows in batches), "n long")
+    assert max(size for size, in sizes.collect()) < 5 << 20
+
+
+def test_memory_is_released_after_each_batch_of_texts(monkeypatch):
+    events = []
+    monkeypatch.setattr(arrays, "release_memory", lambda: events.append("released"))
+    for piece in arrays.text_pieces([pa.record_batch({"text": ["a", "b"]})], limit=1):
+        events += piece["text"].to_pylist()
+    assert events == ["a", "b", "released"]
+
+
+def test_near_copies_are_not_broadcast_because_their_files_are_small(spark, monkeypatch):
+    def broadcasts_texts(node):
+        if node.nodeName() == "BroadcastExchange" and {"text", "other_text"} & set(node.schema().fieldNames()):
+            return True
+        return any(broadcasts_texts(node.children().apply(n)) for n in range(node.children().size()))
+
+    def checked(rows, label):
+        if label == "links":
+            found.append(broadcasts_texts(rows._jdf.queryExecution().executedPlan().initialPlan()))
+        return materialize(rows, label)
+
+    found, shared = [], " ".join(prose(random.Random(2), 1000))
+    monkeypatch.setattr(near_duplicates, "materialize", checked)
+    docs = spark.range(1000).selectExpr("id AS doc_id", f"concat('{shared} ', id) AS text")
+    assert near_duplicates.drop_near_duplicates(docs).count() == 1
+    assert found and not any(found)

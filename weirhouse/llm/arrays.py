@@ -55,12 +55,16 @@ def nested(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
 
 
 def slices(sizes: np.ndarray, limit: int = PIECE_BYTES) -> Iterator[slice]:
-    """Cut rows of the given sizes into stretches that stay under the limit or hold a single row."""
+    """Cut rows of the given sizes into stretches that stay under the limit or hold a single row.
+
+    The memory that the work on them has freed is released after the last one.
+    """
     offsets, start = offsets_of(sizes), 0
     while start < len(sizes):
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
         yield slice(start, end)
         start = end
+    release_memory()
 
 
 def lengths_of(values: pa.Array) -> np.ndarray:
@@ -79,3 +83,9 @@ def text_pieces(batches: Iterable[pa.RecordBatch], limit: int = PIECE_BYTES) ->
     for batch in batches:
         for rows in slices(lengths_of(batch["text"]), limit):
             yield batch[rows]
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. The allocators would keep it, also while the process is idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

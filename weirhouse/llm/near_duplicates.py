@@ -14,11 +14,12 @@ one, and those that are still outside that one's component are compared with the
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.llm.arrays import lengths_of, slices, text_pieces
@@ -27,6 +28,7 @@ from weirhouse.llm.corpus import KEY, computed_column, keyed, with_facts, withou
 from weirhouse.llm.lsh_forest import Forest
 from weirhouse.llm.minhash import ShingleSets
 from weirhouse.operators.skew import salted_lookup, with_group_values
+from weirhouse.session import preferring
 from weirhouse.sources.schemas import empty
 from weirhouse.sources.scratch import materialize
 
@@ -51,7 +53,8 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
     sketch = partial(_sketch, forest.shingle_words, forest.trees * forest.root_depth)
     sketches = materialize(docs.mapInArrow(sketch, _SKETCH), "sketches")
     sets = _distinct_sets(sketches)
-    components = _Linker(_members(docs, sets, forest), forest).link_all()
+    with _tiny_broadcasts(docs.sparkSession):
+        components = _Linker(_members(docs, sets, forest), forest).link_all()
 
     placed = sets.join(components, "node", "left").select(
         "fingerprint", "first", F.coalesce("component", "node").alias("component")
@@ -69,11 +72,21 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Keep one row, with all its columns, of the document that leads each group."""
     groups = near_duplicate_groups(docs, forest).groupBy(*KEY, "leads").count()
-    surplus = materialize(groups.where("NOT leads OR count > 1"), "surplus")
+    with _tiny_broadcasts(docs.sparkSession):
+        surplus = materialize(groups.where("NOT leads OR count > 1"), "surplus")
     repeated_leaders, _ = with_facts(docs, surplus.where("leads"), "semi")
     return without(docs, surplus).unionByName(repeated_leaders.dropDuplicates(["doc_id", "text"]))
 
 
+def _tiny_broadcasts(spark: SparkSession) -> AbstractContextManager:
+    """Let Spark broadcast only what it takes for tiny.
+
+    It goes by the size of files, which is many times too low for near copies, as they compress
+    well, and for rows that are repeated per tree or per shingle.
+    """
+    return preferring(spark, "spark.sql.autoBroadcastJoinThreshold", "256k")
+
+
 def _sketch(shingle_words: int, digits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in text_pieces(batches):
         sets = ShingleSets(piece["text"], shingle_words)
