@@ -136,3 +136,9 @@ def test_rows_are_not_shuffled_once_they_are_repeated_per_shift(strained, awkwar
 def test_no_pairwise_join_single_partition_or_python(strained, awkward_dir, name):
     plan = JOBS[name](strained, awkward_dir)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
+
+
+def test_one_shuffle_picks_the_last_lines_nests_them_and_gathers_their_days(strained, awkward_dir):
+    shuffles = re.findall(r"Exchange (\w+)\((\w+)#.*", initial_plan(JOBS["user_history_tree"](strained, awkward_dir)))
+    assert shuffles[0] == ("rangepartitioning", "dw_dt")
+    assert not {"user_id", "dw_dt"} & {key for _, key in shuffles[1:]}
