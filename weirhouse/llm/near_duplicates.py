@@ -175,7 +175,8 @@ class _Linker:
     def _confirm(self, candidates: DataFrame) -> None:
         ends = F.array_sort(F.array("node", "other"))
         pairs = candidates.select("node", "other", ends.alias("ends")).dropDuplicates(["ends"]).drop("ends")
-        texts = self.members.select("node", "text")
+        # However small their files are, the texts may be too large for a broadcast.
+        texts = self.members.select("node", "text").hint("merge")
         paired = salted_lookup(materialize(pairs, "pairs"), texts.toDF("other", "other_text"), ["other"], "node")
         similar = partial(_similar, self.forest.shingle_words, self.forest.percent)
         links = materialize(paired.join(texts, "node").mapInArrow(similar, "node long, other long"), "links")
