@@ -9,6 +9,7 @@ from tests.support import physical_plan, plan_nodes, session_with, write_source
 from weirhouse.jobs import JOBS
 from weirhouse.operators.latest import latest_per_key
 from weirhouse.operators.lookup import lookup
+from weirhouse.sources.formats import FileFormat
 
 LARGE_DIMENSIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -142,3 +143,21 @@ def test_one_shuffle_picks_the_last_lines_nests_them_and_gathers_their_days(stra
     shuffles = re.findall(r"Exchange (\w+)\((\w+)#.*", initial_plan(JOBS["user_history_tree"](strained, awkward_dir)))
     assert shuffles[0] == ("rangepartitioning", "dw_dt")
     assert not {"user_id", "dw_dt"} & {key for _, key in shuffles[1:]}
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The path and plan of every table that is written, and whether the write shuffles it once more."""
+    seen, write = [], FileFormat.write
+
+    def recording(form, rows, path, partition_by=(), mode="errorifexists", gather=True):
+        seen.append((path, rows._jdf.queryExecution().executedPlan().toString(), bool(partition_by and gather)))
+        write(form, rows, path, partition_by, mode, gather)
+
+    monkeypatch.setattr(FileFormat, "write", recording)
+    return seen
+
+
+def test_first_and_merged_trees_are_written_without_another_shuffle(strained, awkward_dir, writes):
+    JOBS["history_incremental_merge"](strained, awkward_dir)
+    assert [shuffled for path, _, shuffled in writes if "/user_history/" in path] == [False, False]
