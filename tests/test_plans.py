@@ -161,3 +161,8 @@ def writes(monkeypatch):
 def test_first_and_merged_trees_are_written_without_another_shuffle(strained, awkward_dir, writes):
     JOBS["history_incremental_merge"](strained, awkward_dir)
     assert [shuffled for path, _, shuffled in writes if "/user_history/" in path] == [False, False]
+
+
+def test_the_zeros_of_idle_windows_are_not_converted_row_by_row(spark, awkward_dir):
+    columns = JOBS["user_samples_build"](spark, awkward_dir)._jdf.queryExecution().optimizedPlan().expressions()
+    assert "struct(span" in columns.toString() and "cast(struct(" not in columns.toString()
