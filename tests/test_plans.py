@@ -166,3 +166,9 @@ def test_first_and_merged_trees_are_written_without_another_shuffle(strained, aw
 def test_the_zeros_of_idle_windows_are_not_converted_row_by_row(spark, awkward_dir):
     columns = JOBS["user_samples_build"](spark, awkward_dir)._jdf.queryExecution().optimizedPlan().expressions()
     assert "struct(span" in columns.toString() and "cast(struct(" not in columns.toString()
+
+
+def test_the_joins_of_the_order_fact_do_not_parse_the_order_lines_again(strained, awkward_dir, writes):
+    JOBS["model_order_build"](strained, awkward_dir)
+    (plan,) = (plan for path, plan, _ in writes if "/prepared/" in path)
+    assert not re.search(r"FileScan csv .*order_id", plan)
