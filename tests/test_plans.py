@@ -172,3 +172,8 @@ def test_the_joins_of_the_order_fact_do_not_parse_the_order_lines_again(strained
     JOBS["model_order_build"](strained, awkward_dir)
     (plan,) = (plan for path, plan, _ in writes if "/prepared/" in path)
     assert not re.search(r"FileScan csv .*order_id", plan)
+
+
+def test_an_incremental_run_does_not_shuffle_its_finished_trees(spark, awkward_dir, writes):
+    JOBS["warehouse_incremental_run"](spark, awkward_dir)
+    assert [shuffled for path, _, shuffled in writes if "/user_history/" in path] == [False, False]
